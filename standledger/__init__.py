@@ -1 +1,39 @@
 """Forest carbon reports from the raw output of a landscape simulation, on Spark."""
+
+from standledger.catalogue import Rules, load_rules
+from standledger.errors import CatalogueError, InputError, StoreError
+from standledger.operators.flat import FlatReports
+from standledger.operators.star import StarOptions, StarReports
+from standledger.plans.batches import batch_reports, compile_batches, merge_batches
+from standledger.plans.compile import compile_flat, compile_star
+from standledger.plans.incremental import merge_fluxes
+from standledger.plans.transfer import convert_to_flat, export_run, publish_reports
+from standledger.session import session_builder
+from standledger.sources.opening import open_source
+from standledger.sources.runs import FlatRun, StarRun
+from standledger.sources.store import TableStore
+
+__all__ = [
+    "CatalogueError",
+    "FlatReports",
+    "FlatRun",
+    "InputError",
+    "Rules",
+    "StarOptions",
+    "StarReports",
+    "StarRun",
+    "StoreError",
+    "TableStore",
+    "batch_reports",
+    "compile_batches",
+    "compile_flat",
+    "compile_star",
+    "convert_to_flat",
+    "export_run",
+    "load_rules",
+    "merge_batches",
+    "merge_fluxes",
+    "open_source",
+    "publish_reports",
+    "session_builder",
+]

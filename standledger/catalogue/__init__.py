@@ -14,6 +14,7 @@ array of entries, in file order, for each of the five sections.
 
 from standledger.catalogue.formats import (
     default_catalogue,
+    from_document,
     from_entries,
     read_catalogue,
     read_catalogue_folder,
@@ -23,6 +24,7 @@ from standledger.catalogue.rules import Rules, load_rules
 __all__ = [
     "Rules",
     "default_catalogue",
+    "from_document",
     "from_entries",
     "load_rules",
     "read_catalogue",

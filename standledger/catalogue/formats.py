@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Mapping
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +31,7 @@ _FILE_SCHEMA = """
     pool_indicators map<string, string>,
     _unreadable string
 """
+_MISSHAPEN = "is not valid JSON in the five-section shape"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "_unreadable"}
 
 # How the JSON value of an entry becomes its fields ...
@@ -68,7 +71,13 @@ _TARGETS = {
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
     """The built-in catalogue as a catalogue table."""
-    return _from_text(spark, "default", json.dumps(default_document()))
+    return from_document(spark, "default", default_document())
+
+
+def from_document(spark: SparkSession, name: str, document: Mapping) -> DataFrame:
+    """A catalogue that is given as a dictionary in the shape of a JSON file."""
+    row = "SELECT * FROM VALUES (:name, :text) AS file(catalogue, document)"
+    return _from_documents(spark.sql(row, args={"name": name, "text": json.dumps(document)}))
 
 
 def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
@@ -80,7 +89,12 @@ def read_catalogue(spark: SparkSession, path: str) -> DataFrame:
         document = json.loads(file.read_text())
     except ValueError as error:
         raise CatalogueError(f"catalogue file {path} isn't valid JSON: {error}") from error
-    return _from_text(spark, str(path), json.dumps(document))
+    catalogue = from_document(spark, str(path), document)
+    try:
+        catalogue.first()
+    except SparkRuntimeException as error:
+        raise CatalogueError(f"catalogue file {path} {_MISSHAPEN}") from error
+    return catalogue
 
 
 def read_catalogue_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -129,11 +143,6 @@ def describe(catalogues: DataFrame) -> DataFrame:
     )
 
 
-def _from_text(spark: SparkSession, name: str, text: str) -> DataFrame:
-    row = "SELECT * FROM VALUES (:name, :text) AS file(catalogue, document)"
-    return _from_documents(spark.sql(row, args={"name": name, "text": text}))
-
-
 def _from_documents(documents: DataFrame) -> DataFrame:
     parsed = documents.select(
         "catalogue", F.from_json("document", _FILE_SCHEMA, _STRICT_JSON).alias("parsed")
@@ -141,8 +150,8 @@ def _from_documents(documents: DataFrame) -> DataFrame:
     checked = pick(
         parsed,
         ["catalogue"],
-        file="""if(parsed IS NULL OR parsed._unreadable IS NOT NULL,
-                   raise_error(catalogue || ' is not valid JSON in the five-section shape'),
+        file=f"""if(parsed IS NULL OR parsed._unreadable IS NOT NULL,
+                   raise_error(catalogue || ' {_MISSHAPEN}'),
                    parsed)""",
     )
     sections = {

@@ -146,7 +146,7 @@ def load_rules(spark: SparkSession, path: str | None = None, strict: bool = Fals
         return Rules.of(default_catalogue(spark))
     catalogue = read_catalogue(spark, path)
     faults = [
-        f"{fault.section} '{fault.name}': {fault.problem} {fault.target!r}"
+        f"{fault.section} {fault.name!r}: {fault.problem} {fault.target!r}"
         for fault in find_faults(catalogue).collect()
     ]
     if faults:

@@ -55,10 +55,10 @@ def join_on(
     return joined.drop(*copies.values())
 
 
-def row_hash(names: Iterable[str]) -> str:
+def row_hash(names: Iterable[str], seed: int = 0) -> str:
     """SQL for a 64-bit hash of the columns that tells ``(null, 'a')`` from ``('a', null)``."""
     parts = [f", {column}, {column} IS NULL" for column in quoted(names)]
-    return f"xxhash64(0{''.join(parts)})"
+    return f"xxhash64({seed}{''.join(parts)})"
 
 
 def _aliased(expressions: dict[str, str]) -> list[str]:

@@ -10,11 +10,13 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from standledger.functions.columns import aggregate, pick
+from standledger.functions.columns import pick
 from standledger.operators import dimensions as dims
+from standledger.operators.pool_flows import pool_flows, pool_ids
 from standledger.session import concurrently
 from standledger.sources.files import working_tables
 from standledger.sources.runs import StarRun
@@ -22,53 +24,33 @@ from standledger.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-#: A transfer gets a token for each of these shares of its event's carbon that it reaches.
-SHARE_STEPS = (0.0, 0.01, 0.03, 0.1, 0.2, 0.35, 0.5, 0.7)
-
 _ROLE = """CASE WHEN disturbance_code IS NULL THEN 'unlabelled'
                 WHEN pmod(disturbancedimid, 5) = 0 THEN 'test' ELSE 'train' END"""
 _EVENT = ["disturbancedimid", "role", "disturbance_code"]
 
 
-def event_tokens(run: StarRun) -> DataFrame:
-    """Describe each event by ``tokens`` for its transfers, sources, sinks and modules.
+def event_sizes(run: StarRun) -> DataFrame:
+    """Describe each event by the ``sizes`` of what enters and leaves each pool.
 
-    Every fifth event with a known type gets the ``role`` of a test event.
+    Sizes are square roots of tonnes, so that small but telling transfers stand out. Every fifth
+    event with a known type gets the ``role`` of a test event.
     """
-    transfers = aggregate(
-        run["fluxes"].where("disturbancedimid IS NOT NULL"),
-        ["disturbancedimid", "moduleinfodimid", "poolsrcdimid", "pooldstdimid"],
-        size="coalesce(sum(abs(fluxvalue)), 0)",
-    )
-    traits = dims.with_pool_names(run, transfers, "left").selectExpr(
-        "disturbancedimid",
-        "size",
-        """explode(array(from_pool || ' to ' || to_pool, 'from ' || from_pool, 'to ' || to_pool,
-                         'module ' || moduleinfodimid, 'all')) AS trait""",
-    )
-    sizes = aggregate(traits, ["disturbancedimid", "trait"], size="sum(size)")
-    # An event has at most one trait per pair of pools, however many rows it has.
-    events = aggregate(
-        sizes.where("trait IS NOT NULL"),
-        ["disturbancedimid"],
-        traits="collect_list((trait, size))",
-        whole="max(size)",
-    )
-    steps = f"array({', '.join(f'{step}D' for step in SHARE_STEPS)})"
-    tokens = f"""flatten(transform(traits, t -> transform(
-        filter({steps}, step -> t.size >= step * whole), (step, n) -> t.trait || ':' || n)))"""
-    typed = events.join(dims.event_causes(run), "disturbancedimid", "left")
-    return pick(typed, ["disturbancedimid", "disturbance_code"], role=_ROLE, tokens=tokens)
+    disturbed = run["fluxes"].where("disturbancedimid IS NOT NULL")
+    flows = pool_flows(disturbed, ["disturbancedimid"], pool_ids(run), "abs(fluxvalue)")
+    # The trailing zero keeps the array from being empty in a run that lists no pools.
+    sizes = "transform(concat(inflow, outflow, array(0D)), tonnes -> sqrt(coalesce(tonnes, 0)))"
+    typed = flows.join(dims.event_causes(run), "disturbancedimid", "left")
+    return pick(typed, ["disturbancedimid", "disturbance_code"], role=_ROLE, sizes=sizes)
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel:
-    """Fit a multinomial logistic regression from ``tokens`` to ``disturbance_code``."""
+    """Fit a logistic regression from the proportions of the vector ``sizes`` to the type's code."""
     codes = StringIndexer(
         inputCol="disturbance_code", outputCol="label", stringOrderType="alphabetAsc"
     ).fit(training)
     stages = [
-        HashingTF(inputCol="tokens", outputCol="features", numFeatures=2**12, binary=True),
-        LogisticRegression(family="multinomial", regParam=0.003, standardization=False, maxIter=30),
+        Normalizer(inputCol="sizes", outputCol="features"),
+        LogisticRegression(family="multinomial", regParam=0.003, maxIter=20),
         IndexToString(inputCol="prediction", outputCol="predicted_code", labels=codes.labels),
     ]
     return Pipeline(stages=stages).fit(codes.transform(training))
@@ -82,7 +64,7 @@ def suggest_types(run: StarRun, target: str) -> TableStore:
     store = TableStore(run.spark, target)
     version = store.new_version()
     with working_tables(run.spark, "types") as keep:
-        events = keep("events", event_tokens(run))
+        events = keep("events", event_sizes(run)).withColumn("sizes", array_to_vector("sizes"))
         training = events.where("role = 'train'")
         if training.isEmpty():
             return store.replace({"predictions": pick(events, _EVENT, predicted_code="int(NULL)")})

@@ -9,16 +9,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standledger.errors import InputError
 from standledger.functions.columns import aggregate, pick, quoted
-from standledger.sources.files import Keeper, working_tables
+from standledger.operators.pool_flows import pool_list
+from standledger.sources.files import Keeper, broadcast_if_small, working_tables
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
 
-#: A model has a few dozen pools. Far more names than that mean that the column is corrupt.
-MAX_POOLS = 10_000
-
-_STRATA_PER_TASK = 100_000
+_STOCKS_PER_TASK = 2_000_000
 _MIN_TASKS = 4
 
 _DISTANCE = """sqrt(aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)),
@@ -34,11 +31,8 @@ def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, seed: int = 1
     """
     with working_tables(run.spark, "profiles") as keep:
         stocks = keep("stocks", _final_stocks(run))
-        counts = aggregate(stocks, ["pool"], strata="count(*)").orderBy("pool").take(MAX_POOLS + 1)
-        if len(counts) > MAX_POOLS:
-            raise InputError(f"raw_pools has more than {MAX_POOLS} different pools")
-        pools = [row.pool for row in counts]
-        tasks = _MIN_TASKS + max((row.strata for row in counts), default=0) // _STRATA_PER_TASK
+        pools = pool_list(stocks.select("pool"))
+        tasks = _MIN_TASKS + stocks.count() // _STOCKS_PER_TASK
 
         profiles = _profiles(stocks, run.classifiers, pools)
         if pools:
@@ -47,7 +41,7 @@ def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, seed: int = 1
             assigned = profiles.withColumn("cluster_id", F.lit(0))
         means = keep("means", _means(assigned))
         strata = pick(
-            assigned.join(means, "cluster_id"),
+            assigned.join(broadcast_if_small(means), "cluster_id"),
             [*run.classifiers, "total_tc", "cluster_id"],
             distance=_DISTANCE,
         )
@@ -85,10 +79,10 @@ def _assign(profiles: DataFrame, clusters: int, seed: int, tasks: int, keep: Kee
         featuresCol="_point", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100
     )
     assigned = keep("assigned", k_means.fit(arranged).transform(points).drop("_point"))
-    return _without_empty_clusters(assigned, clusters, keep)
+    return without_empty_clusters(assigned, clusters, keep)
 
 
-def _without_empty_clusters(assigned: DataFrame, clusters: int, keep: Keeper) -> DataFrame:
+def without_empty_clusters(assigned: DataFrame, clusters: int, keep: Keeper) -> DataFrame:
     """Give each empty cluster the worst-fitting profile of a mixed one, and close gaps in ids."""
     while True:
         used = aggregate(assigned, ["cluster_id"], mixed="min(profile) != max(profile)").collect()

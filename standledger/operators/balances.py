@@ -9,10 +9,12 @@ from pyspark.sql import DataFrame
 from standledger.functions.amounts import TOLERANCE, total
 from standledger.functions.columns import aggregate, join_on, pick, quote, union_all
 from standledger.functions.labels import CAUSE, IS_DISTURBANCE, previous
+from standledger.functions.years import year_before
 from standledger.operators import dimensions as dims
 from standledger.operators import routing
 from standledger.operators.batches import batched
 from standledger.operators.dimensions import lookup
+from standledger.operators.pool_flows import pool_flows, pool_ids, sum_arrays, sums_by_pool
 from standledger.operators.star import StarReports
 from standledger.operators.totals import Totals, indicator_name
 from standledger.sources.runs import BATCH, FlatRun, StarRun
@@ -62,29 +64,29 @@ def accounting_identities(
 
 def pool_mass_balance(run: StarRun) -> DataFrame:
     """Compare each pool's yearly change with its inflow minus outflow, for each work unit."""
-    run = batched(run)
-    flows = run["fluxes"].selectExpr(
-        "locationdimid",
-        """inline(array((pooldstdimid AS poolid, fluxvalue AS inflow_tc, 0D AS outflow_tc),
-                        (poolsrcdimid AS poolid, 0D AS inflow_tc, fluxvalue AS outflow_tc)))""",
+    pools = pool_ids(run)
+    held = sums_by_pool("coalesce(poolvalue, 0)", "poolid", pools)
+    by_location = pool_flows(run["fluxes"], ["locationdimid"], pools).unionByName(
+        aggregate(run["pools"], ["locationdimid"], stock=held), allowMissingColumns=True
     )
-    stocks = pick(run["pools"], ["locationdimid", "poolid"], stock="coalesce(poolvalue, 0)")
-    entries = flows.unionByName(stocks, allowMissingColumns=True)
-    known = lookup(entries, dims.dimension(run, "pooldimension", "poolid"), "poolid", "left_semi")
-
-    sums = {"stock": "sum(stock)", "inflow_tc": total("inflow_tc"), "outflow_tc": total("outflow_tc")}
-    by_location = aggregate(known, ["locationdimid", "poolid"], **sums)
-    homes = pick(dims.placed_locations(run).where("year > 0"), ["locationdimid", BATCH, "year"])
-    yearly = aggregate(by_location.join(homes, "locationdimid"), [BATCH, "poolid", "year"], **sums)
-
-    year_before = f"PARTITION BY {BATCH}, poolid ORDER BY year RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    changes = yearly.selectExpr(
-        f"{BATCH} AS batch",
-        "poolid AS pool_id",
-        "year",
-        f"stock - max(stock) OVER ({year_before}) AS stock_change_tc",
-        "inflow_tc",
-        "outflow_tc",
+    locations = dims.placed_locations(batched(run)).where("year > 0")
+    homes = pick(locations, ["locationdimid", "year"], batch=BATCH)
+    ids = f"CAST(array({', '.join(f'{pool}L' for pool in pools)}) AS array<bigint>)"
+    sums = {name: sum_arrays(name, pools) for name in ("stock", "inflow", "outflow")}
+    by_batch = aggregate(by_location.join(homes, "locationdimid"), ["batch", "year"], **sums)
+    yearly = pick(
+        by_batch.selectExpr("*", f"posexplode({ids}) AS (place, pool_id)"),
+        ["batch", "pool_id", "year"],
+        stock="stock[place]",
+        inflow_tc="coalesce(inflow[place], 0)",
+        outflow_tc="coalesce(outflow[place], 0)",
+    )
+    changes = pick(
+        yearly,
+        ["batch", "pool_id", "year"],
+        stock_change_tc=f"stock - {year_before('stock', ['batch', 'pool_id'])}",
+        inflow_tc="inflow_tc",
+        outflow_tc="outflow_tc",
     )
     return changes.where("stock_change_tc IS NOT NULL").selectExpr(
         "*", f"abs(stock_change_tc - (inflow_tc - outflow_tc)) <= {TOLERANCE} AS balanced"

@@ -12,7 +12,7 @@ from standledger.functions.columns import aggregate, join_on, pick, quoted
 from standledger.functions.labels import IS_DISTURBANCE
 from standledger.operators.flat import FlatReports
 from standledger.operators.star import StarReports
-from standledger.sources.files import working_folder
+from standledger.sources.files import broadcast_if_small, working_folder
 
 #: A quantile sketch misplaces a value by at most one in this many rows.
 SKETCH_ACCURACY = 10_000
@@ -70,7 +70,7 @@ def flux_outliers(
     quartiles = exact_quantiles(values, group, "flux_tc_per_ha", fractions, count_as="peers")
     fences = work.keep("quartiles", quartiles.where(f"peers >= {int(min_peers)}"))
     reach = f"{float(fence)}D * (upper_quartile - lower_quartile)"
-    return join_on(values, fences, group).where(
+    return join_on(values, broadcast_if_small(fences), group).where(
         f"flux_tc_per_ha < lower_quartile - {reach} OR flux_tc_per_ha > upper_quartile + {reach}"
     )
 

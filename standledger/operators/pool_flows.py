@@ -1,0 +1,50 @@
+"""What enters and leaves each pool, with one row per group and one array element per pool."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from standledger.errors import InputError
+from standledger.functions.columns import aggregate
+from standledger.sources.runs import StarRun
+
+#: A model has a few dozen pools. Far more than that means that the input is corrupt.
+MAX_POOLS = 2_000
+
+
+def pool_list(pools: DataFrame) -> list:
+    """The distinct values of a one-column table of pools, in ascending order."""
+    rows = pools.distinct().take(MAX_POOLS + 1)
+    if len(rows) > MAX_POOLS:
+        raise InputError(f"the run has more than {MAX_POOLS} different pools")
+    return sorted(row[0] for row in rows)
+
+
+def pool_ids(run: StarRun) -> list[int]:
+    return pool_list(run["pooldimension"].select("id"))
+
+
+def sums_by_pool(amount: str, pool_column: str, pools: Sequence[int]) -> str:
+    """An aggregate that gives one sum per pool id, as an array; null where a pool has no rows."""
+    sums = ", ".join(f"sum({amount}) FILTER (WHERE {pool_column} = {pool})" for pool in pools)
+    return f"CAST(array({sums}) AS array<double>)"
+
+
+def sum_arrays(column: str, pools: Sequence[int]) -> str:
+    """An aggregate that adds up such arrays, pool by pool."""
+    sums = ", ".join(f"sum({column}[{place}])" for place in range(len(pools)))
+    return f"CAST(array({sums}) AS array<double>)"
+
+
+def pool_flows(
+    fluxes: DataFrame, keys: Sequence[str], pools: Sequence[int], amount: str = "fluxvalue"
+) -> DataFrame:
+    """Each group's ``inflow`` and ``outflow`` arrays, whatever the pool at the other end."""
+    return aggregate(
+        fluxes,
+        keys,
+        inflow=sums_by_pool(amount, "pooldstdimid", pools),
+        outflow=sums_by_pool(amount, "poolsrcdimid", pools),
+    )

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from standledger.catalogue.rules import Rules
 from standledger.functions.amounts import ratio, total
-from standledger.functions.columns import aggregate, join_on, pick, quoted, row_hash
+from standledger.functions.columns import aggregate, join_on, pick, row_hash
 from standledger.functions.labels import CAUSE, IS_DISTURBANCE
 from standledger.operators import routing
 from standledger.operators.totals import has_bit, indicator_name
@@ -16,9 +15,6 @@ from standledger.sources.runs import FlatRun
 #: 2 ** 15 registers give distinct counts a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
-#: The most copies of one row that a single task writes.
-_COPIES_PER_TASK = 100_000
-
 
 def estimate_report_sizes(run: FlatRun, rules: Rules) -> DataFrame:
     """Each flux indicator's exact ``input_rows``, and its estimated ``report_rows`` and ``strata``.
@@ -64,31 +60,21 @@ def yearly_flux_totals(fluxes: DataFrame) -> DataFrame:
 def weighted_sample(
     fluxes: DataFrame, years: DataFrame, base_rate: float = 0.075, size_rate: float = 0.04
 ) -> DataFrame:
-    """Sample flux rows, with a ``weight`` that makes weighted sums unbiased.
+    """Sample flux rows that lie in Parquet files, with a ``weight`` that makes sums unbiased.
 
     A row's chance is ``base_rate`` plus ``size_rate`` times its size relative to the mean in
     ``years``, which keeps a few huge amounts from dominating the error. The draw is a hash of the
-    row's values, so neither the order of rows nor a retried task changes the sample. Identical
-    rows share that hash; they are counted, and the due share of them is taken.
+    row's place in its file. So identical rows are drawn separately, no row is shuffled, and
+    neither the number of tasks nor a retried task changes the sample.
     """
-    columns = fluxes.columns
-    copies = aggregate(fluxes, columns, _copies="count(*)")
-    # Narrowing the mean hides the last digits, which depend on the order of the addition.
+    place = "xxhash64(_metadata.file_name, _metadata.row_index, year, flux_tc)"
+    drawn = pick(fluxes, fluxes.columns, _draw=f"shiftrightunsigned({place}, 11) / pow(2, 53)")
+    # Narrowing the mean hides its last digits, which depend on the order of the addition.
     sizes = pick(years, ["year"], _mean="float(mean_size)")
-    chance = f"least(1, {base_rate}D + {size_rate}D * coalesce({ratio('abs(flux_tc)', '_mean')}, 0))"
-    draw = f"shiftrightunsigned({row_hash(columns)}, 11) / pow(2, 53)"
-    drawn = pick(
-        join_on(copies, sizes, ["year"]),
-        columns,
-        weight=f"1 / {chance}",
-        _taken=f"floor(_copies * {chance} + {draw})",
-    )
-    # The copies of a much-repeated row are dealt out to several tasks before they are written.
-    lots = drawn.where("_taken > 0").selectExpr(
-        "*", f"explode(sequence(0, _taken - 1, {_COPIES_PER_TASK})) AS _first"
-    )
-    repeats = F.expr(f"explode(array_repeat(0, int(least(_taken - _first, {_COPIES_PER_TASK}))))")
-    return lots.hint("rebalance").select("*", repeats).select(*quoted(columns), "weight")
+    relative_size = f"coalesce({ratio('abs(flux_tc)', '_mean')}, 0)"
+    chance = f"least(1, {base_rate}D + {size_rate}D * {relative_size})"
+    chosen = join_on(drawn, sizes, ["year"]).where(f"_draw < {chance}")
+    return pick(chosen, fluxes.columns, weight=f"1 / {chance}")
 
 
 def sample_accuracy(sample: DataFrame, years: DataFrame) -> DataFrame:

@@ -42,11 +42,16 @@ class StarOptions:
     error_area: Literal["stand", "location"] = "stand"
 
     def __post_init__(self) -> None:
-        for name, hint in get_type_hints(StarOptions).items():
-            choices = get_args(hint)
-            if choices and getattr(self, name) not in choices:
+        for name, choices in self.choices().items():
+            if getattr(self, name) not in choices:
                 raise ValueError(f"{name} must be one of {', '.join(choices)}")
 
+    @classmethod
+    def choices(cls) -> dict[str, tuple[str, ...]]:
+        """The values of each option that is given as text, its default first."""
+        hints = get_type_hints(cls)
+        return {name: get_args(hint) for name, hint in hints.items() if get_args(hint)}
+
 
 class StarReports:
     """Builds the reports of one star run as lazy DataFrames.
@@ -140,23 +145,19 @@ class StarReports:
     def flux_totals(self, groups: Totals | None = None) -> Totals:
         """The flux groups that are reported. ``groups`` stands in for the run's own."""
         groups = groups or self.flux_groups()
-        return self._narrowed(groups.above_zero() if self.options.positive_only else groups)
+        return groups.above_zero() if self.options.positive_only else groups
 
     def collection_totals(self, keys: Sequence[str], groups: Totals | None = None) -> Totals:
-        fluxes = self.flux_totals(groups)
-        if not self._rounded:
-            return fluxes.combine(self.rules.flux_collections, keys)
-        by_state = fluxes.combine(self.rules.flux_collections, self._state_of(fluxes))
-        return _rolled_up(by_state.compacted(), keys)
+        """The flux collections by any labels of the flux groups."""
+        return self._as_stored(self.flux_totals(groups)).combine(self.rules.flux_collections, keys)
 
     def stock_change_totals(self, keys: Sequence[str], groups: Totals | None = None) -> Totals:
-        fluxes = self.flux_totals(groups)
+        """The stock changes by any labels of the flux groups."""
         if not self._rounded:
-            return fluxes.combine(self.rules.stock_changes_of_fluxes("star"), keys)
-        state = self._state_of(fluxes)
-        collections = self.collection_totals(state, groups)
-        by_state = collections.combine(self.rules.stock_changes["star"], state)
-        return _rolled_up(by_state.compacted(), keys)
+            return self.flux_totals(groups).combine(self.rules.stock_changes_of_fluxes("star"), keys)
+        finest = list(dict.fromkeys([*self._state_of(groups), *keys]))
+        collections = self.collection_totals(finest, groups).compacted()
+        return collections.combine(self.rules.stock_changes["star"], keys)
 
     def pool_totals(self, keys: Sequence[str]) -> Totals:
         """The carbon in each pool indicator after spin-up, by any labels of the state."""
@@ -201,15 +202,15 @@ class StarReports:
 
     def flux_density(self) -> DataFrame:
         """Each flux indicator's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self.flux_totals().by(self._year))
+        return self._density(self._as_stored(self.flux_totals()).by(self._year))
 
     def flux_aggregate_density(self) -> DataFrame:
         """Each flux collection's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self.collection_totals(self._year))
+        return self._density(self._yearly(self.collection_totals))
 
     def stock_change_density(self) -> DataFrame:
         """Each stock change's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self.stock_change_totals(self._year))
+        return self._density(self._yearly(self.stock_change_totals))
 
     def pool_indicators(self) -> DataFrame:
         """Carbon held, by pool indicator and state."""
@@ -276,9 +277,15 @@ class StarReports:
         scope = scope_of(groups.frame) if groups else self.run.scope
         return [*scope, *self.run.state]
 
-    def _narrowed(self, totals: Totals) -> Totals:
+    def _as_stored(self, totals: Totals) -> Totals:
+        """The values that a report holds, which are the ones that the next stage adds up."""
         return totals.compacted() if self._rounded else totals
 
+    def _yearly(self, totals_by: Callable[[Sequence[str]], Totals]) -> Totals:
+        if self._rounded:
+            return totals_by(self._state_of()).compacted().by(self._year)
+        return totals_by(self._year)
+
     def _report(self, rows: DataFrame, labels: Sequence[str], *sums: str) -> DataFrame:
         measures = {name: compact(name) if self._rounded else name for name in sums}
         return pick(rows, [*scope_of(rows), *labels], **measures)
@@ -314,7 +321,3 @@ class StarReports:
             flux_tc="coalesce(flux_tc, 0)",
             flux_tc_per_ha=f"coalesce({ratio('flux_tc', 'area')}, 0)",
         ).orderBy(*self.run.scope, "indicator", "year")
-
-
-def _rolled_up(totals: Totals, keys: Sequence[str]) -> Totals:
-    return totals if list(keys) == list(totals.keys) else totals.by(keys)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from standledger.functions.amounts import ratio, total
 from standledger.functions.columns import aggregate, join_on, pick, quoted
+from standledger.functions.years import timeline, year_before
 from standledger.operators.flat import FlatReports
 from standledger.operators.star import StarReports
 
@@ -22,11 +23,12 @@ def cumulative_stock_change(reports: FlatReports, by: Sequence[str]) -> DataFram
     totals = reports.stock_change_totals([*by, "year"]).where("year > 0")
     keys = ["indicator", *by, "year"]
     yearly = pick(totals.rows("flux_tc"), keys, flux_tc="coalesce(flux_tc, 0)")
+    years = timeline(["indicator", *by])
     return pick(
         yearly,
         [*keys, "flux_tc"],
-        cumulative_tc=f"sum(flux_tc) OVER ({_timeline(by)})",
-        five_year_mean_tc=f"avg(flux_tc) OVER ({_timeline(by)} RANGE 4 PRECEDING)",
+        cumulative_tc=f"sum(flux_tc) OVER ({years})",
+        five_year_mean_tc=f"avg(flux_tc) OVER ({years} RANGE 4 PRECEDING)",
     )
 
 
@@ -44,11 +46,12 @@ def scenario_comparison(baseline: StarReports, scenario: FlatReports, by: Sequen
         baseline_tc=total("baseline_tc"),
         scenario_tc=total("scenario_tc"),
     )
+    years = timeline(["indicator", *by])
     return pick(
         yearly,
         yearly.columns,
         difference_tc="scenario_tc - baseline_tc",
-        cumulative_difference_tc=f"sum(scenario_tc - baseline_tc) OVER ({_timeline(by)})",
+        cumulative_difference_tc=f"sum(scenario_tc - baseline_tc) OVER ({years})",
     )
 
 
@@ -63,8 +66,7 @@ def pool_density(reports: StarReports, by: Sequence[str]) -> DataFrame:
         ["indicator", *keys, "pool_tc", "area"],
         pool_tc_per_ha=ratio("pool_tc", "area"),
     )
-    year_before = f"{_timeline(by)} RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING"
-    change = f"pool_tc_per_ha - max(pool_tc_per_ha) OVER ({year_before})"
+    change = "pool_tc_per_ha - " + year_before("pool_tc_per_ha", ["indicator", *by])
     return pick(densities, densities.columns, change_tc_per_ha=change)
 
 
@@ -128,7 +130,3 @@ def top_sources(reports: StarReports, indicator: str, top: int = 10) -> DataFram
         [*keys, "source_rank", "flux_tc"],
         share="flux_tc / _lost",
     )
-
-
-def _timeline(by: Sequence[str]) -> str:
-    return f"PARTITION BY {', '.join(quoted(['indicator', *by]))} ORDER BY year"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from standledger.functions.columns import aggregate, join_on
 from standledger.operators import audits, previews
-from standledger.sources.files import working_tables
+from standledger.sources.files import broadcast_if_small, has_row_places, working_tables
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
 
@@ -17,7 +17,7 @@ def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
     """
     with working_tables(run.spark, "quarantine") as keep:
         by_location = keep("by_location", audits.facts_by_location(run))
-        faulty = keep("faulty", audits.unplaced_ids(by_location))
+        faulty = broadcast_if_small(keep("faulty", audits.unplaced_ids(by_location)))
         tables = {
             name: join_on(run[name], faulty, ["locationdimid"]) for name in audits.LOCATED_FACTS
         }
@@ -31,6 +31,8 @@ def store_flux_sample(run: FlatRun, target: str) -> TableStore:
     """Store a weighted tenth of the flux rows as ``flux_sample``, and exact ``yearly_totals``."""
     fluxes = run["raw_fluxes"]
     with working_tables(run.spark, "sample") as keep:
+        if not has_row_places(fluxes):
+            fluxes = keep("fluxes", fluxes)
         years = keep("years", previews.yearly_flux_totals(fluxes))
-        tables = {"flux_sample": previews.weighted_sample(fluxes, years), "yearly_totals": years}
-        return TableStore(run.spark, target).replace(tables)
+        sample = previews.weighted_sample(fluxes, broadcast_if_small(years))
+        return TableStore(run.spark, target).replace({"flux_sample": sample, "yearly_totals": years})

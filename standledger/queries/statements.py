@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Mapping
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from standledger.catalogue import default
 from standledger.catalogue.formats import SECTIONS
@@ -27,6 +28,10 @@ def statement(name: str) -> str:
     return complete(_text(name))
 
 
+def has_statement(name: str) -> bool:
+    return _file(name).is_file()
+
+
 def complete(sql: str) -> str:
     """Make SQL self-contained by putting the files that it uses in front of it."""
     uses, body = _split(sql)
@@ -57,7 +62,11 @@ def _split(sql: str) -> tuple[dict[str, str], str]:
 def _text(name: str) -> str:
     if name == "default_entries":
         return _default_entries()
-    return files(__package__).joinpath(f"sql/{name}.sql").read_text(encoding="utf-8")
+    return _file(name).read_text(encoding="utf-8")
+
+
+def _file(name: str) -> Traversable:
+    return files(__package__).joinpath(f"sql/{name}.sql")
 
 
 def _default_entries() -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,8 @@ _FORMAT = {
 # A file whose header differs from the others', or a line with other fields, fails the read.
 _STRICT = {"multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
 
+_MISFIT = "struct<name: string, value: string, file: string>"
+
 
 class CsvFolder(TableSource):
     """A folder with one subfolder of CSV files, or one ``.csv`` file, per flat table.
@@ -50,22 +53,15 @@ class CsvFolder(TableSource):
 
     def _parse(self, name: str) -> DataFrame:
         reader = self.spark.read.options(**_FORMAT, **_STRICT, recursiveFileLookup=True)
-        text = reader.csv(self._paths[name])
-        core = schemas.FLAT_TABLES.get(name, {})
-        numbers = {
-            column: f"try_cast({quote(column)} AS {core[column.lower()].simpleString()})"
-            for column in text.columns
-            if core.get(column.lower(), schemas.TEXT) != schemas.TEXT
-        }
-        if not numbers:
-            return self._folder.keep(name, text)
-        checks = ", ".join(
-            f"""if({typed} IS NULL AND {column} IS NOT NULL,
-                   ('{column}' AS name, {column} AS value, _metadata.file_name AS file), NULL)"""
-            for column, typed in numbers.items()
-        )
-        columns = {column: numbers.get(column, quote(column)) for column in text.columns}
-        table = self._folder.keep(name, pick(text, [], **columns, _misfits=f"array({checks})"))
+        typed = _with_types(reader.csv(self._paths[name]), schemas.FLAT_TABLES.get(name, {}))
+        try:
+            table = self._folder.keep(name, typed)
+        except Py4JJavaError as error:
+            failure = error.java_exception
+            if "FAILED_READ_FILE" not in failure.toString():
+                raise
+            reason = failure.getCause().getMessage()
+            raise InputError(f"table {name}: {failure.getMessage()}\n{reason}") from error
         _reject_misfits(name, table)
         return table.drop("_misfits")
 
@@ -75,6 +71,22 @@ def write_csv(table: DataFrame, folder: str) -> None:
     table.write.options(**_FORMAT, emptyValue="").csv(folder)
 
 
+def _with_types(text: DataFrame, core: schemas.Columns) -> DataFrame:
+    """Cast the core numbers, and note in ``_misfits`` each value that isn't one."""
+    numbers = {
+        column: f"try_cast({column} AS {core[column.lower()].simpleString()})"
+        for column in text.columns
+        if core.get(column.lower(), schemas.TEXT) != schemas.TEXT
+    }
+    checks = ", ".join(
+        f"if({typed} IS NULL AND {column} IS NOT NULL, "
+        f"('{column}' AS name, {column} AS value, _metadata.file_name AS file), NULL)"
+        for column, typed in numbers.items()
+    )
+    columns = {column: numbers.get(column, quote(column)) for column in text.columns}
+    return pick(text, [], **columns, _misfits=f"CAST(array({checks}) AS array<{_MISFIT}>)")
+
+
 def _reject_misfits(name: str, table: DataFrame) -> None:
     misfits = table.select(F.inline("_misfits")).where("name IS NOT NULL")
     columns = aggregate(misfits, ["name"], n="count(*)", example="min((value, file))").collect()

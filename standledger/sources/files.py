@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -130,6 +131,14 @@ def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keeper]:
         folder.remove()
 
 
+def has_row_places(table: DataFrame) -> bool:
+    """Whether a table comes straight from Parquet files, so that each row has a place in one."""
+    try:
+        return "row_index" in table.select(table.metadataColumn("_metadata")).schema[0].dataType.names
+    except AnalysisException:
+        return False
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a stored table if its files are small; else leave the join to Spark."""
     spark = table.sparkSession

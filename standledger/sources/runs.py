@@ -118,10 +118,7 @@ class FlatRun(Run):
     def check(self) -> Self:
         self.open(self.present)
         if "raw_disturbances" in self:
-            columns = {name.lower() for name in self["raw_disturbances"].columns}
-            missing = [name for name in self.event_labels if name.lower() not in columns]
-            if missing:
-                raise InputError(f"table raw_disturbances lacks the column(s) {', '.join(missing)}")
+            schemas.require_columns("raw_disturbances", self["raw_disturbances"], self.event_labels)
         return self
 
     def tables(self) -> dict[str, DataFrame]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -106,17 +106,20 @@ def flat_schema(table: str, classifiers: Sequence[str]) -> T.StructType:
     return _struct(columns)
 
 
+def require_columns(table: str, frame: DataFrame, names: Iterable[str]) -> None:
+    present = {name.lower() for name in frame.columns}
+    missing = [name for name in names if name.lower() not in present]
+    if missing:
+        raise InputError(f"table {table} lacks the column(s) {', '.join(missing)}")
+
+
 def conform(table: str, frame: DataFrame, core: Columns, keep_decimals: bool = False) -> DataFrame:
     """Check a table's core columns and give them their declared spelling and type.
 
     Names match ignoring case. Other columns, and the order of all columns, stay as they are.
     """
+    require_columns(table, frame, core)
     declared = {name.lower(): (name, kind) for name, kind in core.items()}
-    present = {name.lower() for name in frame.columns}
-    missing = [name for name in core if name.lower() not in present]
-    if missing:
-        raise InputError(f"table {table} lacks the column(s) {', '.join(missing)}")
-
     changes = {}
     for field in frame.schema:
         if field.name.lower() not in declared:
