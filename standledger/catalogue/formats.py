@@ -49,7 +49,7 @@ _FIELDS_OF_VALUE = {
 # ... and how its fields become the JSON value.
 _VALUE_OF_FIELDS = {
     "pool_collections": "e.members",
-    "fluxes": "struct(e.change_type AS source, e.from_collection AS `from`, e.to_collection AS `to`)",
+    "fluxes": "(e.change_type AS source, e.from_collection AS `from`, e.to_collection AS `to`)",
     "flux_collections": "e.members",
     "stock_changes": """map_from_entries(transform(
                             array_distinct(array_compact(e.terms.sign)),
@@ -129,7 +129,8 @@ def entry_targets(catalogues: DataFrame) -> DataFrame:
     """One row per entry, with its position in its section and its ``(role, target)`` pairs."""
     sections = ", ".join(
         f"""transform({section}, (e, place) -> struct(
-                '{section}' AS section, e.name AS name, place + 1 AS position, {targets} AS targets))"""
+                '{section}' AS section, e.name AS name, place + 1 AS position,
+                {targets} AS targets))"""
         for section, targets in _TARGETS.items()
     )
     return catalogues.selectExpr("catalogue", f"inline(concat({sections}))")
@@ -164,5 +165,6 @@ def _from_documents(documents: DataFrame) -> DataFrame:
 
 def _last_values(section: str) -> str:
     """The entries of a JSON object. A repeated name keeps its first place and its last value."""
-    return f"""transform(array_distinct(map_keys({section})),
-                         name -> element_at(filter(map_entries({section}), e -> e.key = name), -1))"""
+    return f"""transform(
+        array_distinct(map_keys({section})),
+        name -> element_at(filter(map_entries({section}), e -> e.key = name), -1))"""

@@ -56,7 +56,7 @@ def resolve(catalogues: DataFrame) -> DataFrame:
             array_distinct(filter(
                 coalesce(s.terms, array()),
                 t -> t.sign IN ('+', '-') AND array_contains(flux_collections.name, t.collection))),
-            t -> struct(t.collection AS collection, if(t.sign = '+', 1, -1) AS add_sub)) AS terms))""",
+            t -> (t.collection AS collection, if(t.sign = '+', 1, -1) AS add_sub)) AS terms))""",
     )
     return pick(
         usable,

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import logging
-from collections.abc import Mapping
+from collections.abc import Container, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Literal
 
@@ -85,10 +85,7 @@ class Rules:
             raise CatalogueError(f"expected one catalogue, but got {'several' if rows else 'none'}")
         row = rows[0]
         return cls(
-            fluxes=tuple(
-                FluxRule(n, f.name, _group(f.source), _group(f.sink), False in f.causes, True in f.causes)
-                for n, f in enumerate(row.fluxes, 1)
-            ),
+            fluxes=tuple(_flux_rule(n, entry) for n, entry in enumerate(row.fluxes, 1)),
             flux_collections=tuple(
                 Formula(n, entry.name, tuple((member, 1) for member in entry.members))
                 for n, entry in enumerate(row.flux_collections, 1)
@@ -109,28 +106,23 @@ class Rules:
     def stock_changes_of_fluxes(self, layout: Layout) -> tuple[Formula, ...]:
         """The stock changes with each collection spelled out as its flux indicators."""
         members = {collection.name: collection.terms for collection in self.flux_collections}
-        return tuple(
-            replace(
-                change,
-                terms=tuple((flux, sign) for name, sign in change.terms for flux, _ in members[name]),
-            )
-            for change in self.stock_changes[layout]
-        )
+
+        def spelled_out(change: Formula) -> Formula:
+            terms = ((flux, sign) for name, sign in change.terms for flux, _ in members[name])
+            return replace(change, terms=tuple(terms))
+
+        return tuple(map(spelled_out, self.stock_changes[layout]))
 
     def fingerprint(self) -> str:
         """A digest by which a job can tell that stored reports were made with the same rules."""
         return hashlib.sha256(json.dumps(asdict(self), default=sorted).encode()).hexdigest()
 
     def only(self, *names: str) -> Rules:
-        """Keep just the named stock changes and pool indicators, so that no others are summed."""
-        return replace(
-            self,
-            stock_changes={
-                layout: tuple(change for change in changes if change.name in names)
-                for layout, changes in self.stock_changes.items()
-            },
-            pool_indicators=tuple(rule for rule in self.pool_indicators if rule.name in names),
-        )
+        """Keep just the named stock changes and pool indicators, and the rules that they need."""
+        changes = {layout: _named(rules, names) for layout, rules in self.stock_changes.items()}
+        collections = _named(self.flux_collections, _term_names(changes["star"]))
+        fluxes = _named(self.fluxes, _term_names(collections))
+        return Rules(fluxes, collections, changes, _named(self.pool_indicators, names))
 
 
 #: What jobs accept as a catalogue: rules, the path of a JSON file, or ``None`` for the default.
@@ -161,5 +153,19 @@ def as_rules(spark: SparkSession, catalogue: Catalogue) -> Rules:
     return catalogue if isinstance(catalogue, Rules) else load_rules(spark, catalogue)
 
 
+def _named(rules: tuple, names: Container[str]) -> tuple:
+    return tuple(rule for rule in rules if rule.name in names)
+
+
+def _term_names(formulas: Iterable[Formula]) -> set[str]:
+    return {name for formula in formulas for name, _ in formula.terms}
+
+
+def _flux_rule(number: int, entry: Row) -> FluxRule:
+    pools = _group(entry.source), _group(entry.sink)
+    causes = {"annual": False in entry.causes, "disturbance": True in entry.causes}
+    return FluxRule(number, entry.name, *pools, **causes)
+
+
 def _group(collection: Row) -> PoolGroup:
     return PoolGroup(frozenset(collection.members), collection.is_any)

@@ -25,7 +25,7 @@ _PROBLEM = f"""CASE
 
 
 def find_faults(catalogues: DataFrame, pools: DataFrame | None = None) -> DataFrame:
-    """One row per entry, problem and offending value: ``catalogue, section, name, problem, target``.
+    """One row per entry (``catalogue, section, name``), ``problem`` and offending ``target``.
 
     Given a run's pool dimension, members of pool collections that the run lacks are listed as
     ``absent_pool``. That is only a notice, since one catalogue serves many models.

@@ -101,7 +101,7 @@ def _publish(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Export a run's reports for hand-over, with or without its raw tables."""
-    transfer.export_run(_spark(), args.source, args.target, args.include_raw)
+    transfer.export_run(_spark(), args.source, args.target, args.include_raw, args.source_schema)
 
 
 def _follow(args: Namespace) -> None:
@@ -110,7 +110,8 @@ def _follow(args: Namespace) -> None:
     trigger = {"processingTime": f"{args.every} seconds"} if args.every else CATCH_UP
 
     def flat(table: str) -> DataFrame:
-        return arrivals(spark, f"{args.inbox}/{table}", schemas.flat_schema(table, args.classifiers))
+        schema = schemas.flat_schema(table, args.classifiers)
+        return arrivals(spark, f"{args.inbox}/{table}", schema)
 
     if args.report == "stock-changes":
         if not args.dimensions:
@@ -195,7 +196,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--schema", help="schema to copy into; it is created if need be")
     sub.add_argument("--connections", type=int, default=8, help="most connections per table")
 
-    sub = command(_export, "target")
+    sub = command(_export, "target", _add_schema)
     sub.add_argument("source", nargs="+", metavar="SOURCE", help="the reports and the raw tables")
     sub.add_argument("--include-raw", action="store_true", help="also copy the raw tables")
 

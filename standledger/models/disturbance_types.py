@@ -18,7 +18,7 @@ from standledger.functions.columns import pick
 from standledger.operators import dimensions as dims
 from standledger.operators.pool_flows import pool_flows, pool_ids
 from standledger.session import concurrently
-from standledger.sources.files import working_tables
+from standledger.sources.files import scratch_folder
 from standledger.sources.runs import StarRun
 from standledger.sources.store import TableStore
 
@@ -63,8 +63,8 @@ def suggest_types(run: StarRun, target: str) -> TableStore:
     """
     store = TableStore(run.spark, target)
     version = store.new_version()
-    with working_tables(run.spark, "types") as keep:
-        events = keep("events", event_sizes(run)).withColumn("sizes", array_to_vector("sizes"))
+    with scratch_folder(run.spark, "types") as work:
+        events = work.keep("events", event_sizes(run)).withColumn("sizes", array_to_vector("sizes"))
         training = events.where("role = 'train'")
         if training.isEmpty():
             return store.replace({"predictions": pick(events, _EVENT, predicted_code="int(NULL)")})

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from standledger.functions.columns import aggregate, pick, quoted
 from standledger.operators.distributions import state_densities
 from standledger.operators.star import StarReports
-from standledger.sources.files import working_tables
+from standledger.sources.files import scratch_folder
 from standledger.sources.store import TableStore
 
 
@@ -74,8 +74,8 @@ def store_growth_curves(
 ) -> TableStore:
     """Store the observed and fitted ``curves`` and each group's ``coefficients``."""
     spark = reports.run.spark
-    with working_tables(spark, "growth") as keep:
-        fit = keep("fit", fit_parabolas(observed_growth(reports, indicator, by), by))
+    with scratch_folder(spark, "growth") as work:
+        fit = work.keep("fit", fit_parabolas(observed_growth(reports, indicator, by), by))
         curves = pick(fit, [*by, "age", "observations", "observed_tc_per_ha", "fitted_tc_per_ha"])
         coefficients = pick(fit, [*by, "intercept", "linear", "quadratic"]).distinct()
         return TableStore(spark, target).replace({"curves": curves, "coefficients": coefficients})

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, pick, quoted
 from standledger.operators.pool_flows import pool_list
-from standledger.sources.files import Keeper, broadcast_if_small, working_tables
+from standledger.sources.files import Keeper, broadcast_if_small, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
 
@@ -29,17 +29,17 @@ def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, seed: int = 1
     mean profiles in ``cluster_profiles``. No cluster is empty, and there are fewer than
     ``clusters`` only if there are fewer distinct profiles.
     """
-    with working_tables(run.spark, "profiles") as keep:
-        stocks = keep("stocks", _final_stocks(run))
+    with scratch_folder(run.spark, "profiles") as work:
+        stocks = work.keep("stocks", _final_stocks(run))
         pools = pool_list(stocks.select("pool"))
         tasks = _MIN_TASKS + stocks.count() // _STOCKS_PER_TASK
 
         profiles = _profiles(stocks, run.classifiers, pools)
         if pools:
-            assigned = _assign(profiles, clusters, seed, tasks, keep)
+            assigned = _assign(profiles, clusters, seed, tasks, work.keep)
         else:
             assigned = profiles.withColumn("cluster_id", F.lit(0))
-        means = keep("means", _means(assigned))
+        means = work.keep("means", _means(assigned))
         strata = pick(
             assigned.join(broadcast_if_small(means), "cluster_id"),
             [*run.classifiers, "total_tc", "cluster_id"],

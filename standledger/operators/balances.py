@@ -13,7 +13,6 @@ from standledger.functions.years import year_before
 from standledger.operators import dimensions as dims
 from standledger.operators import routing
 from standledger.operators.batches import batched
-from standledger.operators.dimensions import lookup
 from standledger.operators.pool_flows import pool_flows, pool_ids, sum_arrays, sums_by_pool
 from standledger.operators.star import StarReports
 from standledger.operators.totals import Totals, indicator_name

@@ -31,8 +31,8 @@ def flat_tables(run: StarRun, locations: DataFrame) -> dict[str, Callable[[], Da
     def raw_fluxes() -> DataFrame:
         rows = placed("fluxes", ["disturbancedimid", "poolsrcdimid", "pooldstdimid"], "fluxvalue")
         rows = dims.lookup_event(rows, pick(events, ["disturbancedimid", *change]))
-        rows = dims.with_pool_names(run, rows, "left")
-        return aggregate(rows, [*run.state, *change, "from_pool", "to_pool"], flux_tc="sum(_amount)")
+        labels = [*run.state, *change, "from_pool", "to_pool"]
+        return aggregate(dims.with_pool_names(run, rows, "left"), labels, flux_tc="sum(_amount)")
 
     def raw_pools() -> DataFrame:
         names = dims.dimension(run, "pooldimension", "poolid", pool="poolname")

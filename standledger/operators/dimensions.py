@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, join_on, pick, quote
 from standledger.functions.labels import CAUSE, age_range, previous
-from standledger.sources.files import broadcast_if_small
 from standledger.sources.runs import BATCH, StarRun, scope_of
 
 _AGE_BOUNDS = ("age_class_start", "age_class_end")
@@ -20,8 +19,7 @@ _AGE_BOUNDS = ("age_class_start", "age_class_end")
 
 def dimension(run: StarRun, table: str, key: str, /, **columns: str) -> DataFrame:
     """A fixed dimension, ready to be looked up: its id as ``key``, and SQL ``columns``."""
-    frame = run[table]
-    return pick(broadcast_if_small(frame), scope_of(frame), **{key: "id"}, **columns)
+    return pick(run.fixed_dimension(table), scope_of(run[table]), **{key: "id"}, **columns)
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
@@ -30,10 +28,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return join_on(rows, table, scope, how, ids=[key]) if scope else rows.join(table, key, how)
 
 
-def lookup_event(fluxes: DataFrame, events: DataFrame) -> DataFrame:
-    """Add its event's columns to each flux row, with nulls for annual or unknown events.
+def lookup_event(fluxes: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
+    """Add its event's columns to each flux row, by default with nulls where it has no event.
 
-    Most fluxes have no event, and a join on that null would send them all to one task. They are
+    Most fluxes are annual, and a join on their null id would send them all to one task. They are
     spread by their location id instead, and the join condition keeps them from matching.
     """
     tests = ["coalesce(disturbancedimid, locationdimid) = _event", "disturbancedimid IS NOT NULL"]
@@ -41,30 +39,27 @@ def lookup_event(fluxes: DataFrame, events: DataFrame) -> DataFrame:
     if scope_of(fluxes, events):
         names[BATCH] = "_event_batch"
         tests.append(f"{BATCH} <=> _event_batch")
-    joined = fluxes.join(events.withColumnsRenamed(names), F.expr(" AND ".join(tests)), "left")
+    joined = fluxes.join(events.withColumnsRenamed(names), F.expr(" AND ".join(tests)), how)
     return joined.drop(*names.values())
 
 
 def described_locations(run: StarRun, how: str = "inner") -> DataFrame:
     """Each location with its classifiers, year, land class, age bounds and own ``area``.
 
-    With ``how="left"`` locations with broken keys stay; ``_set_known`` marks a known classifier set.
+    With ``how="left"`` locations with broken keys stay, and ``_set_known`` is null for those
+    without a classifier set.
     """
-    sets = pick(
-        run["classifiersetdimension"],
-        [*run.scope, *run.classifiers],
-        classifiersetdimid="id",
-        _set_known="true",
-    )
+    sets = run["classifiersetdimension"]
+    ages = dict(zip(_AGE_BOUNDS, ("startage", "endage")))
     dimensions = {
         "datedimid": dimension(run, "datedimension", "datedimid", year="year"),
         "landclassdimid": dimension(
             run, "landclassdimension", "landclassdimid", unfccc_land_class="name"
         ),
-        "ageclassdimid": dimension(
-            run, "ageclassdimension", "ageclassdimid", age_class_start="startage", age_class_end="endage"
+        "ageclassdimid": dimension(run, "ageclassdimension", "ageclassdimid", **ages),
+        "classifiersetdimid": pick(
+            sets, [*run.scope, *run.classifiers], classifiersetdimid="id", _set_known="true"
         ),
-        "classifiersetdimid": sets,
     }
     table = run["locationdimension"]
     locations = pick(table, [*scope_of(table), *dimensions, "area"], locationdimid="id")
@@ -107,14 +102,14 @@ def states(run: StarRun, locations: DataFrame) -> DataFrame:
 
 
 def earlier_states(run: StarRun, locations: DataFrame) -> DataFrame:
-    """Each location's labels under their ``_previous`` names, keyed by ``previouslocationdimid``."""
+    """Each location's labels under their ``_previous`` names, by ``previouslocationdimid``."""
     labels = [name for name in run.state if name != "year"]
     renamed = dict(zip(previous(labels), map(quote, labels)))
     return pick(locations, run.scope, previouslocationdimid="locationdimid", **renamed)
 
 
 def events(run: StarRun, how: str = "inner") -> DataFrame:
-    """Each disturbance with the code and name of its type; with ``how="left"`` also untyped ones."""
+    """Each disturbance with its type's code and name; with ``how="left"`` also untyped ones."""
     table = run["disturbancedimension"]
     columns = ["locationdimid", "previouslocationdimid", "disturbancetypedimid", "area"]
     types = dimension(
@@ -137,12 +132,13 @@ def event_causes(run: StarRun) -> DataFrame:
 def with_pool_names(run: StarRun, fluxes: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``from_pool`` and ``to_pool`` to rows that have the two pool ids."""
     for key, name in (("poolsrcdimid", "from_pool"), ("pooldstdimid", "to_pool")):
-        fluxes = lookup(fluxes, dimension(run, "pooldimension", key, **{name: "poolname"}), key, how)
+        names = dimension(run, "pooldimension", key, **{name: "poolname"})
+        fluxes = lookup(fluxes, names, key, how)
     return fluxes
 
 
 def sum_by_ids(facts: DataFrame, ids: list[str], /, **measures: str) -> DataFrame:
-    """Aggregate facts by ids before they are joined, which shrinks a busy location on the map side."""
+    """Aggregate facts by ids before a join, which shrinks a busy location before any shuffle."""
     return aggregate(facts, [*scope_of(facts), *ids], **measures)
 
 

@@ -19,7 +19,7 @@ SKETCH_ACCURACY = 10_000
 
 
 def state_densities(reports: StarReports) -> DataFrame:
-    """Each pool indicator's ``pool_tc``, ``area`` and ``pool_tc_per_ha`` in states that have land."""
+    """Each pool indicator's ``pool_tc``, ``area`` and ``pool_tc_per_ha`` in states with land."""
     state = reports.run.state
     land = reports.areas(state).where("area > 0")
     stocks = reports.pool_totals(state).label(lambda f: join_on(f, land, state), [*state, "area"])
@@ -95,7 +95,8 @@ def exact_quantiles(
     # In a small group the margin is less than one row, so its values stay as they are.
     ranges = aggregate(rows, keys, _edges=f"if(count(*) > {accuracy}, {sketch}, NULL)")
     moved = ", ".join(
-        f"least(greatest({value}, _edges[{2 * n}]), _edges[{2 * n + 1}])" for n in range(len(fractions))
+        f"least(greatest({value}, _edges[{2 * n}]), _edges[{2 * n + 1}])"
+        for n in range(len(fractions))
     )
     cells = join_on(rows, ranges, keys).selectExpr(
         *quoted(keys), f"posexplode(array({moved})) AS (_which, _value)"

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standledger.catalogue.rules import PoolGroup, Rules
-from standledger.functions.amounts import ratio
 from standledger.functions.columns import aggregate, join_on, pick
 from standledger.functions.labels import EVENT_AGES, IS_DISTURBANCE
 from standledger.operators import routing
+from standledger.operators.density import per_hectare
 from standledger.operators.totals import Totals, mask_words, pool_mask
 from standledger.session import Memo
 from standledger.sources.files import Keeper
@@ -106,6 +106,11 @@ class FlatReports:
         formulas = self.rules.stock_changes_of_fluxes("flat")
         return self.flux_totals().combine(formulas, self.run.state).rows("flux_tc")
 
+    def stock_change_density(self) -> DataFrame:
+        """Yearly stock changes per hectare, as a star run has them. Not one of the nine reports."""
+        simulated = self.run["raw_ages"].where("year > 0")
+        return per_hectare(self.stock_change_totals(["year"]), simulated)
+
     def spinup_year(self) -> DataFrame:
         """One row: the calendar year before the first simulated one, or 0 if there is none."""
         simulated = self.run["raw_ages"].where("year > 0")
@@ -132,7 +137,8 @@ class FlatReports:
 
     def disturbance_indicators(self) -> DataFrame:
         """The area, carbon and carbon per hectare of each disturbance record that has fluxes."""
-        return match_events(self.run["raw_disturbances"], self.event_carbon(), self.run.event_labels)
+        records = self.run["raw_disturbances"]
+        return match_events(records, self.event_carbon(), self.run.event_labels)
 
     def total_disturbed_areas(self) -> DataFrame:
         """All disturbed area, whether or not the events moved any carbon."""
@@ -155,5 +161,5 @@ def match_events(records: DataFrame, carbon: DataFrame, labels: Sequence[str]) -
         **_AGE_COLUMNS,
         dist_area="area",
         dist_carbon="flux_tc",
-        dist_carbon_per_ha=ratio("flux_tc", "area"),
+        dist_carbon_per_ha="try_divide(flux_tc, area)",
     )

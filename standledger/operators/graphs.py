@@ -20,7 +20,7 @@ _LONGER_THAN_ANY_CHAIN = 2**48
 
 
 def disturbance_chains(disturbances: DataFrame) -> DataFrame:
-    """Trace each disturbed location to the nearest undisturbed one: its ``depth`` and ``origin_id``.
+    """Trace each disturbed location to the nearest undisturbed one: ``depth`` and ``origin_id``.
 
     Among equally near origins the smallest id wins. Both columns are null where no origin leads,
     as in a closed cycle. Unbranched stretches are skipped by pointer doubling, so a chain of n
@@ -56,7 +56,8 @@ def linked_strata(run: StarRun) -> DataFrame:
     strata = pick(strata, [], classifiersetdimid="id", node="_stratum")
     strata = working_folder(run.spark, "strata").keep("sets", strata)
 
-    homes = run["locationdimension"].select("id", "classifiersetdimid").join(strata, "classifiersetdimid")
+    locations = run["locationdimension"].select("id", "classifiersetdimid")
+    homes = locations.join(strata, "classifiersetdimid")
     moves = (
         run["disturbancedimension"]
         .join(pick(homes, [], locationdimid="id", a="node"), "locationdimid")
@@ -67,7 +68,8 @@ def linked_strata(run: StarRun) -> DataFrame:
         ["classifiersetdimid"],
         region_id="coalesce(root, node)",
     )
-    return join_on(regions, aggregate(regions, ["region_id"], region_sets="count(*)"), ["region_id"])
+    sizes = aggregate(regions, ["region_id"], region_sets="count(*)")
+    return join_on(regions, sizes, ["region_id"])
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def gas_emissions(run: FlatRun, methane_potential: float = METHANE_WARMING_POTEN
 
 
 def emission_factors(run: FlatRun, by: Sequence[str]) -> DataFrame:
-    """Carbon emitted and harvested per disturbed hectare, by type, ``by`` and age before the event."""
+    """Carbon emitted and harvested per disturbed hectare, by type, ``by`` and earlier age."""
     keys = ["disturbance_type", *by, "age_range_previous"]
     counted = f"year > 0 AND {IS_DISTURBANCE}"
     areas = aggregate(run["raw_disturbances"].where(counted), keys, dist_area=total("area"))
@@ -60,7 +60,7 @@ def land_class_transitions(reports: StarReports) -> DataFrame:
 
 
 def disturbance_matrices(reports: StarReports) -> DataFrame:
-    """Where each disturbance type sent each pool's carbon, in tonnes and as a share of the pool's."""
+    """Where each disturbance type sent each pool's carbon, in tonnes and as a share."""
     transfers = reports.disturbance_fluxes([*CAUSE, "from_pool", "to_pool"])
     leaving = f"sum(flux_tc) OVER (PARTITION BY {', '.join(CAUSE)}, from_pool)"
     return pick(transfers, transfers.columns, share=ratio("flux_tc", leaving))

@@ -7,14 +7,14 @@ from dataclasses import dataclass, replace
 from typing import Literal, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from standledger.catalogue.rules import Rules
 from standledger.functions.amounts import compact, ratio
-from standledger.functions.columns import aggregate, join_on, pick
+from standledger.functions.columns import aggregate, pick
 from standledger.functions.labels import CAUSE, EVENT_AGES, previous
 from standledger.operators import dimensions as dims
 from standledger.operators import routing
+from standledger.operators.density import per_hectare
 from standledger.operators.dimensions import lookup, sum_by_ids
 from standledger.operators.simulation_errors import error_areas
 from standledger.operators.totals import Totals, mask_words
@@ -56,8 +56,8 @@ class StarOptions:
 class StarReports:
     """Builds the reports of one star run as lazy DataFrames.
 
-    Several reports start from the placed locations and the flux totals. A job that writes many
-    reports passes ``keep``, so that these two working tables are computed only once.
+    Several reports start from the placed locations, the flux totals or the areas by state. A job
+    that writes many reports passes ``keep``, so that these working tables are computed only once.
     """
 
     def __init__(
@@ -154,7 +154,8 @@ class StarReports:
     def stock_change_totals(self, keys: Sequence[str], groups: Totals | None = None) -> Totals:
         """The stock changes by any labels of the flux groups."""
         if not self._rounded:
-            return self.flux_totals(groups).combine(self.rules.stock_changes_of_fluxes("star"), keys)
+            formulas = self.rules.stock_changes_of_fluxes("star")
+            return self.flux_totals(groups).combine(formulas, keys)
         finest = list(dict.fromkeys([*self._state_of(groups), *keys]))
         collections = self.collection_totals(finest, groups).compacted()
         return collections.combine(self.rules.stock_changes["star"], keys)
@@ -202,15 +203,16 @@ class StarReports:
 
     def flux_density(self) -> DataFrame:
         """Each flux indicator's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self._as_stored(self.flux_totals()).by(self._year))
+        yearly = self._as_stored(self.flux_totals()).by(self._year)
+        return per_hectare(yearly, self.age_indicators())
 
     def flux_aggregate_density(self) -> DataFrame:
         """Each flux collection's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self._yearly(self.collection_totals))
+        return per_hectare(self._yearly(self.collection_totals), self.age_indicators())
 
     def stock_change_density(self) -> DataFrame:
         """Each stock change's yearly total for the landscape, in tonnes and per hectare."""
-        return self._density(self._yearly(self.stock_change_totals))
+        return per_hectare(self._yearly(self.stock_change_totals), self.age_indicators())
 
     def pool_indicators(self) -> DataFrame:
         """Carbon held, by pool indicator and state."""
@@ -227,7 +229,7 @@ class StarReports:
         own_area = self.options.error_area == "location"
         rows = error_areas(self.run, self.locations(), own_area)
         labels = ["year", *self.run.classifiers, "module", "error"]
-        return self._report(rows, labels + ["locations"] * own_area, "area")
+        return self._report(rows, [*labels, "locations"] if own_area else labels, "area")
 
     def total_disturbed_areas(self) -> DataFrame:
         """All disturbed area, whether or not the events moved any carbon."""
@@ -247,8 +249,8 @@ class StarReports:
             per_event = aggregate(self._event_fluxes([]), [*keys, "disturbancedimid"], **once)
             rows = aggregate(per_event, keys, events="count(*)", **sums)
             labels.append("events")
-        per_hectare = F.expr(ratio("dist_carbon", "dist_area"))
-        return self._report(rows, labels, *sums).withColumn("dist_carbon_per_ha", per_hectare)
+        report = self._report(rows, labels, *sums)
+        return pick(report, report.columns, dist_carbon_per_ha=ratio("dist_carbon", "dist_area"))
 
     def disturbance_fluxes(self, by: Sequence[str] | None = None) -> DataFrame:
         """Pool-to-pool transfers caused by disturbances, by all labels or just those in ``by``."""
@@ -303,21 +305,11 @@ class StarReports:
         return lookup(dims.events(self.run), earlier, "previouslocationdimid")
 
     def _event_fluxes(self, ids: list[str]) -> DataFrame:
-        """Disturbance fluxes by location, event and ``ids``. The flux's location gives the state."""
+        """Disturbance fluxes by location, event and ``ids``, in the state of that location."""
         disturbed = self.run["fluxes"].where("disturbancedimid IS NOT NULL")
         by_id = sum_by_ids(
             disturbed, ["locationdimid", "disturbancedimid", *ids], flux_tc="sum(fluxvalue)"
         )
         events = self._events().drop("locationdimid")
-        labelled = lookup(self._after_spinup(by_id), events, "disturbancedimid")
+        labelled = dims.lookup_event(self._after_spinup(by_id), events, "inner")
         return labelled.withColumnsRenamed(EVENT_AGES)
-
-    def _density(self, totals: Totals) -> DataFrame:
-        """Divide yearly totals by the year's area. A year with area but no totals keeps one row."""
-        areas = aggregate(self.age_indicators(), self._year, area="sum(area)")
-        return pick(
-            join_on(areas, totals.rows("flux_tc"), self._year, "left"),
-            [*self.run.scope, "indicator", "year"],
-            flux_tc="coalesce(flux_tc, 0)",
-            flux_tc_per_ha=f"coalesce({ratio('flux_tc', 'area')}, 0)",
-        ).orderBy(*self.run.scope, "indicator", "year")

@@ -24,13 +24,14 @@ def control_totals(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> D
         rows = pick(table, by, _rows="1", _amount=f"double({measure})")
         parts.append(rows.withColumn("report", F.lit(name)))
     if not by:
-        names = parts[0].sparkSession.range(1).select(F.explode(F.lit(list(tables))).alias("report"))
-        parts.append(pick(names, ["report"], _rows="0", _amount="double(NULL)"))
-    return aggregate(union_all(parts), ["report", *by], row_count="sum(_rows)", total="sum(_amount)")
+        nothing = pick(parts[0].sparkSession.range(1), [], _rows="0", _amount="double(NULL)")
+        parts.append(nothing.withColumn("report", F.explode(F.lit(list(tables)))))
+    measures = {"row_count": "sum(_rows)", "total": "sum(_amount)"}
+    return aggregate(union_all(parts), ["report", *by], **measures)
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Each column's rows, nulls and summed text length, which show whether a copy changed values."""
+    """Each column's rows, nulls and summed text length, to show that a copy changed nothing."""
     parts = []
     for name, table in tables.items():
         columns = []

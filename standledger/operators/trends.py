@@ -32,7 +32,9 @@ def cumulative_stock_change(reports: FlatReports, by: Sequence[str]) -> DataFram
     )
 
 
-def scenario_comparison(baseline: StarReports, scenario: FlatReports, by: Sequence[str]) -> DataFrame:
+def scenario_comparison(
+    baseline: StarReports, scenario: FlatReports, by: Sequence[str]
+) -> DataFrame:
     """A scenario's stock changes minus the baseline's, where and when both runs have land."""
     keys = [*by, "year"]
     sides = baseline.stock_change_totals(keys).rows("baseline_tc").unionByName(
@@ -120,7 +122,7 @@ def top_sources(reports: StarReports, indicator: str, top: int = 10) -> DataFram
     year's strata never meet in one task.
     """
     keys = ["year", *reports.run.classifiers]
-    totals = reports.stock_change_totals(keys)
+    totals = reports.only(indicator).stock_change_totals(keys)
     balances = pick(totals.frame, keys, flux_tc=totals.amount(indicator))
     sources = balances.where("year > 0 AND flux_tc < 0")
     ranked = sources.selectExpr("*", "rank() OVER (PARTITION BY year ORDER BY flux_tc) source_rank")

@@ -20,7 +20,7 @@ from standledger.catalogue.rules import Catalogue, as_rules
 from standledger.functions.columns import aggregate, row_hash
 from standledger.operators.flat import FlatReports
 from standledger.session import concurrently
-from standledger.sources.files import OwnFolder, working_tables
+from standledger.sources.files import OwnFolder, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import StoredTable, TableStore
 from standledger.sources.tables import Frames
@@ -71,7 +71,7 @@ class LiveTables:
         return list(range(self._layout["buckets"]))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's rows together after a shuffle; Spark splits a bucket that is large."""
+        """Bring each bucket's rows together for writing. Spark splits a bucket that is large."""
         return rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).drop(_BUCKET)
 
     def add(
@@ -105,7 +105,8 @@ class LiveTables:
             return self.gathered(rows)
         # Both sides are totals already, so a busy stratum has no more rows than a quiet one.
         keys = [column for column in rows.columns if column not in increment.sums]
-        spread = rows.withColumn(_BUCKET, self._bucket).repartition(max(1, len(parts)), _BUCKET)
+        bucketed = rows.withColumn(_BUCKET, self._bucket)
+        spread = bucketed.repartitionById(self._layout["buckets"], _BUCKET)
         return aggregate(spread, [_BUCKET, *keys], **increment.sums).drop(_BUCKET)
 
     def _write(
@@ -151,11 +152,13 @@ def merge_fluxes(
     rules = as_rules(spark, catalogue)
     settings = {"layout": "flat", "rules": rules.fingerprint()}
     store.require_notes(**settings)
+    if "v_disturbance_fluxes" in store.names():
+        log.warning("the disturbance reports in %s won't include delivery %s", target, delivery)
 
     run = FlatRun(Frames(spark, {"raw_fluxes": fluxes}))
     live = LiveTables(store, run.classifiers, buckets)
-    with working_tables(spark, "delivery") as keep:
-        reports = FlatReports(run, rules, keep)
+    with scratch_folder(spark, "delivery") as work:
+        reports = FlatReports(run, rules, work.keep)
         news = {
             "v_flux_indicators": reports.flux_indicators(),
             "v_flux_indicator_aggregates": reports.flux_aggregates(),

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from standledger.functions.columns import aggregate, join_on
 from standledger.operators import audits, previews
-from standledger.sources.files import broadcast_if_small, has_row_places, working_tables
+from standledger.sources.files import broadcast_if_small, has_row_places, scratch_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
 
@@ -15,9 +15,9 @@ def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
     The table ``summary`` totals every table's rows and amounts by status. The facts are first
     reduced to their location ids, so that the rows themselves only meet the few faulty ids.
     """
-    with working_tables(run.spark, "quarantine") as keep:
-        by_location = keep("by_location", audits.facts_by_location(run))
-        faulty = broadcast_if_small(keep("faulty", audits.unplaced_ids(by_location)))
+    with scratch_folder(run.spark, "quarantine") as work:
+        by_location = work.keep("by_location", audits.facts_by_location(run))
+        faulty = broadcast_if_small(work.keep("faulty", audits.unplaced_ids(by_location)))
         tables = {
             name: join_on(run[name], faulty, ["locationdimid"]) for name in audits.LOCATED_FACTS
         }
@@ -30,9 +30,10 @@ def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
 def store_flux_sample(run: FlatRun, target: str) -> TableStore:
     """Store a weighted tenth of the flux rows as ``flux_sample``, and exact ``yearly_totals``."""
     fluxes = run["raw_fluxes"]
-    with working_tables(run.spark, "sample") as keep:
+    with scratch_folder(run.spark, "sample") as work:
         if not has_row_places(fluxes):
-            fluxes = keep("fluxes", fluxes)
-        years = keep("years", previews.yearly_flux_totals(fluxes))
+            fluxes = work.keep("fluxes", fluxes)
+        years = work.keep("years", previews.yearly_flux_totals(fluxes))
         sample = previews.weighted_sample(fluxes, broadcast_if_small(years))
-        return TableStore(run.spark, target).replace({"flux_sample": sample, "yearly_totals": years})
+        tables = {"flux_sample": sample, "yearly_totals": years}
+        return TableStore(run.spark, target).replace(tables)

@@ -32,7 +32,7 @@ def default_indicator_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def any_pool(spark: SparkSession, folder: str) -> DataFrame:
-    """Yearly totals under the catalogue ``wildcard``, whose ``Any`` the layouts read differently."""
+    """Yearly totals of the catalogue ``wildcard``, whose ``Any`` the layouts read differently."""
     names = ["v_flux_indicators", "v_stock_change_indicators"]
     totals = _totals_of_both_runs(Project(spark, folder), "wildcard", names)
     return totals.withColumnRenamed("total", "flux_tc")

@@ -27,6 +27,11 @@ def flat_stock_changes(spark: SparkSession, folder: str) -> DataFrame:
     return Project(spark, folder).flat("raw_fluxes").stock_changes()
 
 
+def flat_stock_change_density(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly stock changes for the whole landscape, in tonnes and per hectare."""
+    return Project(spark, folder).flat("raw_fluxes").stock_change_density()
+
+
 def flat_pool_indicators(spark: SparkSession, folder: str) -> DataFrame:
     """Carbon held, by pool indicator and state, the initial state included."""
     return Project(spark, folder).flat("raw_pools").pool_indicators()

@@ -39,6 +39,11 @@ def flux_indicators(spark: SparkSession, folder: str) -> DataFrame:
     return Project(spark, folder).star(*FLUX_TABLES).flux_indicators()
 
 
+def flux_indicators_all_signs(spark: SparkSession, folder: str) -> DataFrame:
+    """The flux indicators including totals of zero or less, such as dieback."""
+    return Project(spark, folder).star(*FLUX_TABLES, positive_only=False).flux_indicators()
+
+
 def flux_aggregates(spark: SparkSession, folder: str) -> DataFrame:
     """Carbon moved, by flux collection and state."""
     return Project(spark, folder).star(*FLUX_TABLES).flux_aggregates()
@@ -81,7 +86,8 @@ def disturbance_indicators(spark: SparkSession, folder: str) -> DataFrame:
 
 def disturbance_indicators_per_event(spark: SparkSession, folder: str) -> DataFrame:
     """Disturbed area and carbon, with each event's area counted once."""
-    reports = Project(spark, folder).star(*FLUX_TABLES, catalogue=None, disturbance_area="per_event")
+    project = Project(spark, folder)
+    reports = project.star(*FLUX_TABLES, catalogue=None, disturbance_area="per_event")
     return reports.disturbance_indicators()
 
 

@@ -72,18 +72,18 @@ def _file(name: str) -> Traversable:
 def _default_entries() -> str:
     """The built-in catalogue as rows in the shape of ``indicator_config``."""
     sections = {
-        "pool_collections": {n: {"members": pools} for n, pools in default.POOL_COLLECTIONS.items()},
+        "pool_collections": {n: {"members": m} for n, m in default.POOL_COLLECTIONS.items()},
         "fluxes": {n: dict(zip(SECTIONS["fluxes"], rule)) for n, rule in default.FLUXES.items()},
-        "flux_collections": {n: {"members": fluxes} for n, fluxes in default.FLUX_COLLECTIONS.items()},
+        "flux_collections": {n: {"members": m} for n, m in default.FLUX_COLLECTIONS.items()},
         "stock_changes": {
             n: {"terms": [{"sign": sign, "collection": c} for sign in sides for c in sides[sign]]}
             for n, sides in default.STOCK_CHANGES.items()
         },
         "pool_indicators": {n: {"pool_collection": c} for n, c in default.POOL_INDICATORS.items()},
     }
-    blank = {field: None for fields in SECTIONS.values() for field in fields}
+    blank = {"catalogue": "default"} | {field: None for s in SECTIONS.values() for field in s}
     rows = [
-        {"entry_no": place, "catalogue": "default", "section": section, "name": name} | blank | fields
+        {**blank, "entry_no": place, "section": section, "name": name, **fields}
         for section, entries in sections.items()
         for place, (name, fields) in enumerate(entries.items())
     ]

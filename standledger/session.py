@@ -24,6 +24,7 @@ SETTINGS = {
     "spark.sql.files.openCostInBytes": "512k",
     # One compile generates a few hundred classes, and the reports share most of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

@@ -10,8 +10,8 @@ from standledger.errors import InputError
 from standledger.functions.columns import aggregate, pick, quote
 from standledger.session import Memo
 from standledger.sources import schemas
-from standledger.sources.files import ClusterPath, working_folder
-from standledger.sources.tables import TableSource
+from standledger.sources.files import working_folder
+from standledger.sources.tables import TableSource, table_paths
 
 # RFC 4180: quotes are doubled, a backslash is an ordinary character, and spaces are data.
 _FORMAT = {
@@ -37,11 +37,7 @@ class CsvFolder(TableSource):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
-        self._paths = {
-            child.lower().removesuffix(".csv"): f"{path}/{child}"
-            for child in ClusterPath(spark, path).children()
-            if not child.startswith(("_", "."))
-        }
+        self._paths = table_paths(spark, path, ".csv")
         self._folder = working_folder(spark, "csv")
         self._tables = Memo()
 

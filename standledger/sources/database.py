@@ -91,17 +91,18 @@ class Database(TableSource):
         """Conditions that deal all of a table's rows out to the connections, each exactly once.
 
         Ids are far apart and one may fill much of a table, so ranges of one column would leave
-        a single connection with most rows. Mixing all whole-number columns evens that out.
+        a single connection with most rows. Mixing the first id with the last evens that out.
         """
         n = self.connections
         numbers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
         if n == 1 or not numbers:
             return []
-        mixed = " + ".join(f"ABS(MOD(COALESCE({self._quote(name)}, 0), {n}))" for name in numbers)
+        ids = map(self._quote, dict.fromkeys([numbers[0], numbers[-1]]))
+        mixed = " + ".join(f"ABS(MOD(COALESCE({column}, 0), {n}))" for column in ids)
         return [f"MOD({mixed}, {n}) = {share}" for share in range(n)]
 
     def _fill(self, name: str, frame: DataFrame) -> None:
-        """Fill a side table, and again if a task that had committed was retried and doubled rows."""
+        """Fill a side table, and start over if a retried task has written its rows twice."""
         side, expected = _INCOMING + name, frame.count()
         for attempt in range(_COPY_ATTEMPTS):
             self._write(frame, side, "overwrite" if attempt else "append")
@@ -170,7 +171,8 @@ class Database(TableSource):
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory Derby database, for trying the database jobs on one machine.
 
-    It opens no port, so only this process sees it, and it is gone when the block ends.
+    It opens no port, so only this process sees it, and it is gone when the block ends. It
+    inserts into a table one row at a time, so more than one writing connection gains nothing.
     """
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -5,8 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
@@ -73,7 +72,10 @@ class ClusterPath:
 
 
 class OwnFolder:
-    """A folder with a fresh, unique name: the only kind of folder that this library removes."""
+    """A folder with a fresh, unique name: the only kind of folder that this library removes.
+
+    In a ``with`` block it holds a job's working tables, and is removed when the block ends.
+    """
 
     def __init__(self, parent: ClusterPath, prefix: str):
         self.name = f"{prefix}-{uuid.uuid4().hex[:16]}"
@@ -82,14 +84,22 @@ class OwnFolder:
     def __str__(self) -> str:
         return str(self.path)
 
-    def keep(self, name: str, frame: DataFrame) -> DataFrame:
-        """Write a table here and read it back.
+    def __enter__(self) -> OwnFolder:
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.remove()
+
+    def keep(self, name: str, frame: DataFrame, *more: DataFrame) -> DataFrame:
+        """Write a table here, along with ``more`` of its rows, and read it back.
 
         The copy is computed once, outlives any executor, and has a known size by which Spark
         chooses between broadcasting and shuffling it.
         """
         path = f"{self.path}/{name}"
         frame.write.parquet(path)
+        for rows in more:
+            frame.limit(0).unionByName(rows).write.parquet(path, mode="append")
         return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
     def remove(self, child: str | None = None) -> None:
@@ -121,22 +131,13 @@ def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-@contextmanager
-def working_tables(spark: SparkSession, purpose: str) -> Iterator[Keeper]:
-    """Keep tables in a scratch folder for the length of a job, and remove them afterwards."""
-    folder = scratch_folder(spark, purpose)
-    try:
-        yield folder.keep
-    finally:
-        folder.remove()
-
-
 def has_row_places(table: DataFrame) -> bool:
     """Whether a table comes straight from Parquet files, so that each row has a place in one."""
     try:
-        return "row_index" in table.select(table.metadataColumn("_metadata")).schema[0].dataType.names
+        metadata = table.select(table.metadataColumn("_metadata"))
     except AnalysisException:
         return False
+    return "row_index" in metadata.schema[0].dataType.names
 
 
 def broadcast_if_small(table: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from standledger.functions.columns import quote
 from standledger.functions.labels import EVENT_AGES, state_columns
 from standledger.session import Memo, concurrently
 from standledger.sources import schemas
+from standledger.sources.files import broadcast_if_small
 from standledger.sources.tables import TableSource
 
 #: The working column that says which batch of a distributed run a row belongs to.
@@ -73,6 +74,10 @@ class StarRun(Run):
         """The batch column if the run is compiled batch by batch, otherwise nothing."""
         return scope_of(self["classifiersetdimension"])
 
+    def fixed_dimension(self, table: str) -> DataFrame:
+        """A dimension that the model fixes, hinted for broadcast if its files are indeed small."""
+        return self._tables.get((table, "hinted"), lambda: broadcast_if_small(self[table]))
+
     def check(self) -> Self:
         missing = [table for table in schemas.STAR_TABLES if table not in self]
         if missing:

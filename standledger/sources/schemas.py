@@ -133,7 +133,8 @@ def conform(table: str, frame: DataFrame, core: Columns, keep_decimals: bool = F
         if keep_decimals and kind == AMOUNT and isinstance(field.dataType, T.DecimalType):
             kind = field.dataType
         if (name, kind) != (field.name, field.dataType):
-            changes[field.name] = f"CAST({quote(field.name)} AS {kind.simpleString()}) {quote(name)}"
+            cast = f"CAST({quote(field.name)} AS {kind.simpleString()})"
+            changes[field.name] = f"{cast} AS {quote(name)}"
     if not changes:
         return frame
     return frame.selectExpr(*(changes.get(name, quote(name)) for name in frame.columns))

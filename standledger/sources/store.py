@@ -124,7 +124,7 @@ class TableStore(TableSource):
         return self
 
     def register(self, schema: str) -> None:
-        """Make the tables queryable as ``schema.table``, through external tables in Spark's catalog."""
+        """List the tables in Spark's catalog, as external tables named ``schema.table``."""
         split = [name for name in self.names() if len(self.folders(name)) != 1]
         if split:
             raise StoreError(f"export {', '.join(split)} first: a catalog table needs one folder")

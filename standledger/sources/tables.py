@@ -109,11 +109,7 @@ class ParquetFolder(TableSource):
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
-        self._paths = {
-            child.lower().removesuffix(".parquet"): f"{path}/{child}"
-            for child in ClusterPath(spark, path).children()
-            if not child.startswith(("_", "."))
-        }
+        self._paths = table_paths(spark, path, ".parquet")
         self._stack_of = {
             table: stack
             for stack, tables in STACKS.items()
@@ -131,6 +127,13 @@ class ParquetFolder(TableSource):
         return unstack(frame, name) if name in self._stack_of else frame
 
 
+def table_paths(spark: SparkSession, folder: str, suffix: str) -> dict[str, str]:
+    """The path of each table in a folder, leaving out hidden files and those of other types."""
+    children = ClusterPath(spark, folder).children()
+    paths = {child.lower().removesuffix(suffix): f"{folder}/{child}" for child in children}
+    return {name: path for name, path in paths.items() if "." not in name and name[:1] != "_"}
+
+
 def unstack(stack: DataFrame, table: str) -> DataFrame:
     """Take one table's rows, with only its own columns, out of a stack of tables."""
     columns = [name for name in stack.columns if name.lower() != "source_table"]

@@ -20,7 +20,7 @@ from standledger.functions.columns import aggregate
 from standledger.operators.flat import FlatReports, date_spinup, match_events
 from standledger.operators.star import StarOptions, StarReports
 from standledger.plans.incremental import Increment, LiveTables
-from standledger.sources.files import working_folder, working_tables
+from standledger.sources.files import scratch_folder, working_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
 from standledger.sources.tables import STACKS, Frames
@@ -71,8 +71,8 @@ def follow_star_stock_changes(
             changes = reports.stock_changes(replace(news, frame=stored["flux_totals"]))
             return {"v_stock_change_indicators": live.gathered(changes)}
 
-        with working_tables(run.spark, "delivery") as keep:
-            labelled = keep("flux_totals", news.frame)
+        with scratch_folder(run.spark, "delivery") as work:
+            labelled = work.keep("flux_totals", news.frame)
             increments = {"flux_totals": Increment(labelled, news.roll_up)}
             live.add(live.buckets_of(labelled), increments, notes, derive)
 

@@ -67,7 +67,13 @@ STAR_ROWS = {
         (4, 2, 1, MERCH, PRODUCTS, 24.0),
         (5, 1, None, AIR, MERCH, -3.0),
     ],
-    "pools": [(1, MERCH, 100.0), (2, MERCH, 72.0), (3, MERCH, 48.0), (4, MERCH, 56.0), (2, SOIL, 30.0)],
+    "pools": [
+        (1, MERCH, 100.0),
+        (2, MERCH, 72.0),
+        (3, MERCH, 48.0),
+        (4, MERCH, 56.0),
+        (2, SOIL, 30.0),
+    ],
     "agearea": [(1, 1, 10.0), (2, 1, 6.0), (3, 1, 4.0), (4, 2, 8.0), (5, 1, 2.0), (6, 3, 10.0)],
     "locationerrordimension": [(2, 1), (3, 1)],
 }
@@ -85,7 +91,14 @@ FIRE = ("Pine", "FL", "20+", "Fire", 1)
 INSECT = ("Pine", "FL", "20+", "Insect", 2)
 
 FLAT_ROWS = {
-    "raw_ages": [(*SPINUP, 10.0), (*GROWN, 6.0), (*GROWN, 4.0), (*BURNT, 8.0), (*DYING, 2.0), (*FIELD, 10.0)],
+    "raw_ages": [
+        (*SPINUP, 10.0),
+        (*GROWN, 6.0),
+        (*GROWN, 4.0),
+        (*BURNT, 8.0),
+        (*DYING, 2.0),
+        (*FIELD, 10.0),
+    ],
     "raw_pools": [
         (*SPINUP, "SoftwoodMerch", 100.0),
         (*GROWN, "SoftwoodMerch", 72.0),
@@ -102,7 +115,10 @@ FLAT_ROWS = {
         (*DYING, *ANNUAL, "Atmosphere", "SoftwoodMerch", -3.0),
     ],
     "raw_disturbances": [(*BURNT, *FIRE, 8.0), (*DYING, *INSECT, 2.0)],
-    "raw_errors": [(2001, "Pine", "growth", "no curve", 10.0), (None, None, "decay", "unused", None)],
+    "raw_errors": [
+        (2001, "Pine", "growth", "no curve", 10.0),
+        (None, None, "decay", "unused", None),
+    ],
 }
 
 

@@ -23,8 +23,8 @@ def file(tmp_path):
 
 def test_the_default_catalogue_is_complete_and_has_no_faults(spark):
     rules = load_rules(spark)
-    sections = [rules.fluxes, rules.flux_collections, rules.stock_changes["star"], rules.pool_indicators]
-    assert list(map(len, sections)) == [50, 29, 27, 10]
+    assert (len(rules.fluxes), len(rules.flux_collections)) == (50, 29)
+    assert (len(rules.stock_changes["star"]), len(rules.pool_indicators)) == (27, 10)
     assert len(default_document()["pool_collections"]) == 49
     assert find_faults(default_catalogue(spark)).isEmpty()
 
@@ -35,7 +35,7 @@ def test_a_catalogue_survives_the_trip_through_json(spark):
 
 
 def test_a_file_replaces_the_default_whole_and_keeps_its_order(spark, file, rules):
-    loaded = load_rules(spark, file("﻿" + json.dumps({"comment": 1, **sample.CATALOGUE})))
+    loaded = load_rules(spark, file("\ufeff" + json.dumps({"comment": 1, **sample.CATALOGUE})))
     assert loaded == rules
     assert loaded.fingerprint() == rules.fingerprint() != Rules().fingerprint()
     assert [(r.id, r.name) for r in loaded.fluxes] == [(1, "Growth"), (2, "Emit"), (3, "Harvest")]
@@ -60,7 +60,9 @@ def test_a_folder_of_files_names_the_one_that_is_broken(spark, file, tmp_path):
 def test_a_repeated_name_keeps_its_first_place_and_its_last_value(spark, file, tmp_path):
     file('{"pool_indicators": {"A": "x", "B": null, "A": "z"}}')
     described = formats.describe(read_catalogue_folder(spark, str(tmp_path)))
-    assert_same_rows(described.select("name", "target", "position"), [("A", "z", 1), ("B", None, 2)])
+    assert_same_rows(
+        described.select("name", "target", "position"), [("A", "z", 1), ("B", None, 2)]
+    )
 
 
 FAULTY = {

@@ -45,9 +45,8 @@ def test_quantiles_are_exact_however_coarse_the_sketch(spark):
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     fractions = {"low": 0.25, "high": 0.75, "top": 1.0}
-    result = distributions.exact_quantiles(
-        sample.frame(spark, "name string, x double", rows), ["name"], "x", fractions, "n", accuracy=50
-    )
+    table = sample.frame(spark, "name string, x double", rows)
+    result = distributions.exact_quantiles(table, ["name"], "x", fractions, "n", accuracy=50)
     expected = [
         (name, len(xs), *(sorted(xs)[math.ceil(len(xs) * f) - 1] for f in fractions.values()))
         for name, xs in groups.items()

@@ -54,7 +54,9 @@ def test_two_spinup_years_stay_two_rows(spark, rules):
 
 @pytest.mark.parametrize("ages", [[], [(*SPINUP, 1.0), (None, *SPINUP[1:], 1.0)]])
 def test_the_spinup_year_is_zero_without_a_simulated_year(spark, rules, ages):
-    assert_same_rows(FlatReports(sample.flat_run(spark, raw_ages=ages), rules).spinup_year(), [(0,)])
+    assert_same_rows(
+        FlatReports(sample.flat_run(spark, raw_ages=ages), rules).spinup_year(), [(0,)]
+    )
 
 
 def test_disturbance_reports(flat):
@@ -105,7 +107,9 @@ def test_any_matches_every_pool_of_a_flux_but_none_of_a_stock(spark):
     assert reports.pool_indicators().isEmpty()
 
 
-def test_a_collection_under_both_signs_cancels_in_star_and_takes_the_first_in_flat(spark, star, flat):
+def test_a_collection_under_both_signs_cancels_in_star_and_takes_the_first_in_flat(
+    spark, star, flat
+):
     rules = sample.rules(spark, stock_changes={"Both": {"-": ["Out"], "+": ["Out"]}})
     for reports, expected in [
         (StarReports(star.run, rules), [(2001, 0), (2002, 0)]),
@@ -121,7 +125,9 @@ def test_further_columns_are_passed_on(spark, rules):
         for name in ("raw_fluxes", "raw_disturbances", "raw_errors")
     }
     reports = FlatReports(sample.flat_run(spark, **extended), rules)
-    for build in (reports.disturbance_fluxes, reports.disturbance_indicators, reports.error_indicators):
+    for build in (
+        reports.disturbance_fluxes, reports.disturbance_indicators, reports.error_indicators
+    ):
         assert build().first()["map.sheet"] == "092F"
     assert "map.sheet" not in reports.flux_indicators().columns
 

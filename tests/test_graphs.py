@@ -83,12 +83,17 @@ def test_components_of_a_random_graph_a_long_path_and_a_hub(spark):
     edges = [(generator.randrange(300), generator.randrange(300)) for _ in range(200)]
     edges += [*zip(path, path[1:]), *((5000, leaf) for leaf in range(2000, 2100))]
     roots = graphs.connected_components(sample.frame(spark, "a bigint, b bigint", edges))
-    assert_same_rows(roots, [pair for pair in smallest_connected(edges).items() if pair[0] != pair[1]])
+    expected = [(node, root) for node, root in smallest_connected(edges).items() if node != root]
+    assert_same_rows(roots, expected)
 
 
 def test_chains_of_a_project(spark, odd_project):
-    steps = duck(odd_project).sql("SELECT previouslocationdimid, locationdimid FROM disturbancedimension")
-    assert_same_rows(analysis.disturbance_chains(spark, odd_project), searched_chains(steps.fetchall()))
+    steps = duck(odd_project).sql(
+        "SELECT previouslocationdimid, locationdimid FROM disturbancedimension"
+    )
+    assert_same_rows(
+        analysis.disturbance_chains(spark, odd_project), searched_chains(steps.fetchall())
+    )
 
 
 def test_regions_of_a_project(spark, odd_project):

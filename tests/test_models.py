@@ -11,7 +11,7 @@ from standledger.models import disturbance_types, growth, profiles
 from standledger.queries import analysis
 from standledger.queries.project import Project
 from standledger.queries.statements import statement
-from standledger.sources.files import working_tables
+from standledger.sources.files import scratch_folder
 from tests import sample
 from tests.compare import assert_same_rows, duck, rows_of
 
@@ -38,7 +38,11 @@ def test_growth_curves_equal_a_fit_to_the_single_observations(spark, odd_project
 
 
 def test_coefficients_recover_a_parabola_a_line_and_a_constant(spark):
-    curves = {"oak": ((3, 2, -0.01), (10, 30, 50, 90)), "fir": ((1, 2, 0), (5, 9)), None: ((4, 0, 0), (7,))}
+    curves = {
+        "oak": ((3, 2, -0.01), (10, 30, 50, 90)),
+        "fir": ((1, 2, 0), (5, 9)),
+        None: ((4, 0, 0), (7,)),
+    }
     rows = [
         (name, float(age), float(age % 7 + 1), float(a + b * age + c * age**2))
         for name, ((a, b, c), ages) in curves.items()
@@ -64,7 +68,8 @@ def test_the_type_model_recognises_held_out_events_and_repeats_itself(
 
     hits = [code == guess for _, role, code, guess in events if role == "test"]
     assert len(hits) >= 50
-    assert store.head.notes["test_accuracy"] == pytest.approx(np.mean(hits)) and np.mean(hits) >= 0.9
+    assert np.mean(hits) >= 0.9
+    assert store.head.notes["test_accuracy"] == pytest.approx(np.mean(hits))
     trained = {code for _, role, code, _ in events if role == "train"}
     assert {guess for *_, guess in events} <= trained
     assert PipelineModel.load(store.head.notes["model"]).stages
@@ -133,6 +138,6 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark, target):
 def test_empty_clusters_are_filled_with_the_worst_fitting_profiles(spark):
     rows = [([0.0], 1), ([0.1], 1), ([0.9], 1), ([0.9], 1), ([0.2], 1)]
     assigned = sample.frame(spark, "profile array<double>, cluster_id int", rows)
-    with working_tables(spark, "test") as keep:
-        filled = rows_of(profiles.without_empty_clusters(assigned, 2, keep))
+    with scratch_folder(spark, "test") as work:
+        filled = rows_of(profiles.without_empty_clusters(assigned, 2, work.keep))
     assert sorted(filled) == [([0.0], 1), ([0.1], 1), ([0.2], 1), ([0.9], 0), ([0.9], 0)]

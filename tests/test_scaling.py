@@ -40,7 +40,9 @@ def plan(capsys):
 @pytest.mark.parametrize(
     ("query", "amount"), [(star.stock_changes, "fluxvalue"), (flat.flat_stock_changes, "flux_tc")]
 )
-def test_one_scan_of_the_needed_columns_serves_all_indicators(spark, small_project, plan, query, amount):
+def test_one_scan_of_the_needed_columns_serves_all_indicators(
+    spark, small_project, plan, query, amount
+):
     scans = re.findall(r"FileScan parquet \[(.*?)\]", plan(query(spark, small_project)))
     (columns,) = [scan for scan in scans if amount in scan]
     assert "moduleinfodimid" not in columns and "_previous" not in columns
@@ -53,7 +55,9 @@ def test_filters_reach_the_parquet_scan(spark, small_project, plan):
     assert re.search(r"PushedFilters: \[.*GreaterThan\(year,0\).*In\(to_pool", text)
 
 
-def test_reports_stay_in_the_jvm_and_only_broadcast_fixed_dimensions(spark, small_project, plan, settings):
+def test_reports_stay_in_the_jvm_and_only_broadcast_fixed_dimensions(
+    spark, small_project, plan, settings
+):
     settings(NO_BROADCASTS)
     project = Project(spark, small_project)
     for build in [*project.star().all().values(), *project.flat().all().values()]:
@@ -63,7 +67,9 @@ def test_reports_stay_in_the_jvm_and_only_broadcast_fixed_dimensions(spark, smal
             assert "source_table" in re.search(r"FileScan parquet \[.*?\]", broadcast)[0]
 
 
-def test_generated_code_for_the_default_catalogue_can_be_compiled(spark, small_project, plan, settings):
+def test_generated_code_for_the_default_catalogue_can_be_compiled(
+    spark, small_project, plan, settings
+):
     settings({"spark.sql.adaptive.enabled": "false"})
     project = Project(spark, small_project)
     rounded = project.star(catalogue=BUILT_IN, precision="rounded")
@@ -75,7 +81,9 @@ def test_generated_code_for_the_default_catalogue_can_be_compiled(spark, small_p
 
 def test_annual_fluxes_are_spread_over_the_tasks_of_the_event_join(spark, settings):
     settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
-    annual = spark.range(8000).selectExpr("id AS locationdimid", "if(id < 0, id, NULL) disturbancedimid")
+    annual = spark.range(8000).selectExpr(
+        "id AS locationdimid", "if(id < 0, id, NULL) disturbancedimid"
+    )
     events = spark.range(8000).selectExpr("id AS disturbancedimid", "'Fire' AS disturbance_type")
     joined = dimensions.lookup_event(annual, events)
     tasks = joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("disturbance_type"))
@@ -102,7 +110,10 @@ def test_a_stand_with_a_third_of_all_locations_is_split(spark, plan, settings):
     locations = spark.range(30_000, numPartitions=8).selectExpr(
         "id AS locationdimid",
         "if(id % 3 = 0, NULL, string(id)) AS species",
-        *("2001 AS year", "'FL' AS unfccc_land_class", "0 AS age_class_start", "19 AS age_class_end"),
+        "2001 AS year",
+        "'FL' AS unfccc_land_class",
+        "0 AS age_class_start",
+        "19 AS age_class_end",
         "1D AS area",
     )
     context = dimensions.with_stand_area(sample.star_run(spark), locations)

@@ -48,7 +48,11 @@ def test_names_match_ignoring_case_and_narrow_types_are_widened(spark, tmp_path)
     pools = sample.frame(spark, "LocationDimId int, PoolId short, PoolValue float", [(1, 2, 0.5)])
     pools.write.parquet(str(tmp_path / "Pools"))
     table = StarRun(open_source(spark, str(tmp_path)))["pools"]
-    assert table.dtypes == [("locationdimid", "bigint"), ("poolid", "bigint"), ("poolvalue", "double")]
+    assert table.dtypes == [
+        ("locationdimid", "bigint"),
+        ("poolid", "bigint"),
+        ("poolvalue", "double"),
+    ]
 
 
 def test_classifiers_are_discovered_in_column_order(spark):
@@ -88,7 +92,7 @@ def test_every_value_survives_csv(spark, tmp_path):
 
 
 def test_csv_may_come_from_windows(spark, tmp_path):
-    text = "﻿" + (AGES_HEADER + "2001,007,FL,0-19,1.5\n").replace("\n", "\r\n")
+    text = "\ufeff" + (AGES_HEADER + "2001,007,FL,0-19,1.5\n").replace("\n", "\r\n")
     assert_same_rows(csv_run(spark, tmp_path, text)["raw_ages"], [(2001, "007", "FL", "0-19", 1.5)])
 
 
@@ -122,7 +126,7 @@ def test_a_stopped_copy_leaves_the_database_as_it_was_and_can_be_repeated(spark,
     assert Database(spark, database).read("v_a").count() == 2
 
     after = Database(spark, database).replace({"v_a": spark.range(9)})
-    assert {name: table.count() for name, table in after.read_all().items()} == {"v_a": 9, "notes": 1}
+    assert {name: after.read(name).count() for name in after.names()} == {"v_a": 9, "notes": 1}
 
 
 def test_rows_that_a_retried_task_doubled_are_copied_again(spark, database):
@@ -175,8 +179,8 @@ def test_only_tables_of_a_checked_size_are_hinted_for_broadcast(spark, target, m
 
 def test_working_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    with files.working_tables(spark, "test") as keep:
-        file = files.ClusterPath(spark, keep("a", spark.range(1)).inputFiles()[0])
+    with files.scratch_folder(spark, "test") as work:
+        file = files.ClusterPath(spark, work.keep("a", spark.range(1)).inputFiles()[0])
         assert file.qualified().startswith(files.ClusterPath(spark, root).qualified())
         assert file.exists()
     assert not file.exists()

@@ -19,7 +19,14 @@ def test_sets_with_equal_values_form_one_stand(star):
     context = dimensions.with_stand_area(star.run, star.locations())
     assert_same_rows(
         context.select("locationdimid", "age_range", "area"),
-        [(1, "20+", 10), (2, "20+", 10), (3, "20+", 10), (4, "0-19", 8), (5, "20+", 2), (6, "N/A", 10)],
+        [
+            (1, "20+", 10),
+            (2, "20+", 10),
+            (3, "20+", 10),
+            (4, "0-19", 8),
+            (5, "20+", 2),
+            (6, "N/A", 10),
+        ],
     )
 
 
@@ -95,7 +102,10 @@ def test_each_error_link_adds_the_stand_unless_own_areas_are_asked_for(star):
 
 @pytest.mark.parametrize(
     ("positive_only", "expected"),
-    [(True, [("Net", 2001, 2)]), (False, [("Net", 2001, 2), ("Net", 2002, 0), ("Net", 2003, None)])],
+    [
+        (True, [("Net", 2001, 2)]),
+        (False, [("Net", 2001, 2), ("Net", 2002, 0), ("Net", 2003, None)]),
+    ],
 )
 def test_the_sign_test_applies_to_totals_and_not_to_rows(spark, rules, positive_only, expected):
     values = [(2, 5.0), (3, -3.0), (5, 3.0), (5, -3.0), (6, None)]
@@ -137,7 +147,9 @@ def test_rounding_follows_the_sign_test_and_happens_at_every_stage(spark, rules)
     run = sample.star_run(spark, fluxes=fluxes)
     changes = StarReports(run, rules, StarOptions(precision="rounded")).stock_changes()
     assert dict(changes.dtypes)["flux_tc"] == "float"
-    assert_same_rows(amounts(changes), [("Net", 2001, 0), ("Net", 2002, 0), ("Net", 2003, 16777216)])
+    assert_same_rows(
+        amounts(changes), [("Net", 2001, 0), ("Net", 2002, 0), ("Net", 2003, 16777216)]
+    )
 
 
 @pytest.mark.parametrize("names", [[], ["a.b", "a b", "name", "back`tick", "Batch"]])

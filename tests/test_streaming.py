@@ -27,7 +27,9 @@ class Inbox:
 
     def stream(self, table):
         (self.folder / table).mkdir(exist_ok=True)
-        return arrivals(self.spark, f"{self.folder}/{table}", self._schema(table), files_per_batch=1)
+        return arrivals(
+            self.spark, f"{self.folder}/{table}", self._schema(table), files_per_batch=1
+        )
 
     def _schema(self, table):
         is_star = table in schemas.STAR_TABLES
@@ -84,14 +86,18 @@ def test_a_restart_with_another_catalogue_or_checkpoint_is_refused(spark, inbox,
 def test_later_rows_withdraw_a_stock_change_and_bring_it_back(inbox, star, target, caught_up):
     for amount, expected in [(5.0, [(5,)]), (-8.0, []), (4.0, [(1,)])]:
         inbox.deliver("fluxes", [(2, 1, None, AIR, MERCH, amount)])
-        query = reports.follow_star_stock_changes(inbox.stream("fluxes"), star.run, star.rules, target)
+        query = reports.follow_star_stock_changes(
+            inbox.stream("fluxes"), star.run, star.rules, target
+        )
         assert_same_rows(caught_up(query, "v_stock_change_indicators").select("flux_tc"), expected)
 
 
 def test_spinup_rows_are_dated_anew_when_an_earlier_year_arrives(inbox, flat, target, caught_up):
     def report():
         streams = inbox.stream("raw_pools"), inbox.stream("raw_ages")
-        return caught_up(reports.follow_flat_pools(*streams, flat.rules, target), "v_pool_indicators")
+        return caught_up(
+            reports.follow_flat_pools(*streams, flat.rules, target), "v_pool_indicators"
+        )
 
     ages = sample.FLAT_ROWS["raw_ages"]
     inbox.deliver("raw_pools", sample.FLAT_ROWS["raw_pools"])
@@ -125,15 +131,17 @@ def test_the_command_line_follows_progress(spark, inbox, target):
         [row("raw_ages", 2002, "Pine", 1.0), row("raw_ages", 2001, "Pine", None)],
         [row("raw_disturbances", 2003, "Pine", 2.0), row("raw_errors", 2001, None, None)],
     ]
-    command = ["follow", str(inbox.folder), target, "--report", "progress", "--classifiers", "species"]
+    options = ["--report", "progress", "--classifiers", "species"]
     for rows in deliveries:
         inbox.deliver("raw_areas", rows)
-        assert main(command) == 0
+        assert main(["follow", str(inbox.folder), target, *options]) == 0
     expected = [("Pine", 2, 2002, 5, 2, 0, 0), (None, 0, None, 0, 0, 0, 1)]
     assert_same_rows(TableStore(spark, target).read("progress"), expected)
 
 
-def test_a_long_stream_removes_the_buckets_that_it_replaced(inbox, rules, tmp_path, target, caught_up):
+def test_a_long_stream_removes_the_buckets_that_it_replaced(
+    inbox, rules, tmp_path, target, caught_up
+):
     for _ in range(4):
         inbox.deliver("raw_fluxes", FLUXES[:1])
     query = reports.follow_flat_fluxes(inbox.stream("raw_fluxes"), rules, target)
