@@ -1,7 +1,7 @@
 """Compile forest carbon reports from the raw output of a landscape simulation.
 
 A SOURCE is a folder of Parquet tables, a folder that another command wrote, csv:FOLDER,
-catalog:SCHEMA or a jdbc: URL.
+sqlite:FILE, catalog:SCHEMA or a jdbc: URL.
 """
 
 from __future__ import annotations

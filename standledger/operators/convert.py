@@ -22,31 +22,30 @@ def flat_tables(run: StarRun, locations: DataFrame) -> dict[str, Callable[[], Da
     """
     states = dims.states(run, locations)
     change = [*previous(run.state[1:]), "disturbance_type", "disturbance_code"]
-    events = _events_with_earlier_state(run, locations)
+    events = dims.with_earlier_state(run, dims.events(run, "left"), locations, "left")
 
-    def placed(table: str, ids: list[str], amount: str) -> DataFrame:
-        by_id = sum_by_ids(run[table], ["locationdimid", *ids], _amount=f"sum({amount})")
-        return lookup(by_id, states, "locationdimid")
+    def by_ids(table: str, ids: list[str], amount: str) -> DataFrame:
+        return sum_by_ids(run[table], ["locationdimid", *ids], _amount=f"sum({amount})")
 
     def raw_fluxes() -> DataFrame:
-        rows = placed("fluxes", ["disturbancedimid", "poolsrcdimid", "pooldstdimid"], "fluxvalue")
+        rows = by_ids("fluxes", ["disturbancedimid", "poolsrcdimid", "pooldstdimid"], "fluxvalue")
+        rows = dims.lookup_location(run, rows, states)
         rows = dims.lookup_event(rows, pick(events, ["disturbancedimid", *change]))
         labels = [*run.state, *change, "from_pool", "to_pool"]
         return aggregate(dims.with_pool_names(run, rows, "left"), labels, flux_tc="sum(_amount)")
 
     def raw_pools() -> DataFrame:
         names = dims.dimension(run, "pooldimension", "poolid", pool="poolname")
-        rows = lookup(placed("pools", ["poolid"], "poolvalue"), names, "poolid", "left")
+        rows = lookup(by_ids("pools", ["poolid"], "poolvalue"), states, "locationdimid")
+        rows = lookup(rows, names, "poolid", "left")
         return aggregate(rows, [*run.state, "pool"], pool_tc="sum(_amount)")
 
     def raw_ages() -> DataFrame:
-        age_classes = dims.dimension(run, "ageclassdimension", "ageclassdimid")
-        rows = placed("agearea", ["ageclassdimid"], "area")
-        aged = lookup(rows, age_classes, "ageclassdimid", "left_semi")
-        return aggregate(aged, run.state, area="sum(_amount)")
+        rows = lookup(dims.areas_by_location(run), states, "locationdimid")
+        return aggregate(rows, run.state, area="sum(area)")
 
     def raw_disturbances() -> DataFrame:
-        rows = lookup(events, states, "locationdimid")
+        rows = dims.lookup_location(run, events, states)
         return aggregate(rows, [*run.state, *change], area="sum(area)")
 
     def raw_errors() -> DataFrame:
@@ -54,8 +53,3 @@ def flat_tables(run: StarRun, locations: DataFrame) -> dict[str, Callable[[], Da
 
     builders = (raw_fluxes, raw_pools, raw_ages, raw_disturbances, raw_errors)
     return {build.__name__: build for build in builders}
-
-
-def _events_with_earlier_state(run: StarRun, locations: DataFrame) -> DataFrame:
-    earlier = dims.earlier_states(run, locations)
-    return lookup(dims.events(run, "left"), earlier, "previouslocationdimid", "left")

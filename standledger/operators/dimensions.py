@@ -2,7 +2,7 @@
 
 Only the dimensions that the model fixes are hinted for broadcast, after a check of their size.
 Classifier sets, locations and events grow with the landscape, so Spark picks their joins from
-measured sizes and splits skewed partitions as it runs.
+measured sizes. The keys that are known to be busy are spread out beforehand.
 """
 
 from __future__ import annotations
@@ -16,6 +16,11 @@ from standledger.sources.runs import BATCH, StarRun, scope_of
 
 _AGE_BOUNDS = ("age_class_start", "age_class_end")
 
+# The busiest locations are salted. Any others are joined as they are, or split by Spark.
+_BUSY_EVENTS = 500
+_SALTED_LOCATIONS = 64
+_SALTS = 1024
+
 
 def dimension(run: StarRun, table: str, key: str, /, **columns: str) -> DataFrame:
     """A fixed dimension, ready to be looked up: its id as ``key``, and SQL ``columns``."""
@@ -28,6 +33,22 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     return join_on(rows, table, scope, how, ids=[key]) if scope else rows.join(table, key, how)
 
 
+def lookup_location(
+    run: StarRun, rows: DataFrame, table: DataFrame, key: str = "locationdimid", how: str = "inner"
+) -> DataFrame:
+    """Like ``lookup``, for rows that are given by event, of which one location may have most.
+
+    A great fire is recorded patch by patch at a single location. The rows of such busy locations
+    are salted by their event id, and the location's own row is repeated for each salt.
+    """
+    is_busy = F.array_contains(_busy_locations(run).scalar(), F.col(key))
+    salt = F.expr(f"coalesce(pmod(hash(disturbancedimid), {_SALTS}), 0)")
+    salts = F.sequence(F.lit(0), F.when(is_busy, _SALTS - 1).otherwise(0))
+    salted = rows.withColumn("_salt", F.when(is_busy, salt).otherwise(0))
+    repeated = table.withColumn("_salt", F.explode(salts))
+    return join_on(salted, repeated, scope_of(rows, table), how, ids=[key, "_salt"]).drop("_salt")
+
+
 def lookup_event(fluxes: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
     """Add its event's columns to each flux row, by default with nulls where it has no event.
 
@@ -101,11 +122,21 @@ def states(run: StarRun, locations: DataFrame) -> DataFrame:
     return pick(locations, [*run.scope, "locationdimid", *run.state])
 
 
-def earlier_states(run: StarRun, locations: DataFrame) -> DataFrame:
-    """Each location's labels under their ``_previous`` names, by ``previouslocationdimid``."""
+def with_earlier_state(
+    run: StarRun, events: DataFrame, locations: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Add the labels of each event's previous location, under their ``_previous`` names."""
     labels = [name for name in run.state if name != "year"]
     renamed = dict(zip(previous(labels), map(quote, labels)))
-    return pick(locations, run.scope, previouslocationdimid="locationdimid", **renamed)
+    earlier = pick(locations, run.scope, previouslocationdimid="locationdimid", **renamed)
+    return lookup_location(run, events, earlier, "previouslocationdimid", how)
+
+
+def areas_by_location(run: StarRun) -> DataFrame:
+    """The simulated ``area`` at each location id. A row's own age class only has to exist."""
+    age_classes = dimension(run, "ageclassdimension", "ageclassdimid")
+    aged = lookup(run["agearea"], age_classes, "ageclassdimid", "left_semi")
+    return sum_by_ids(aged, ["locationdimid"], area="sum(area)")
 
 
 def events(run: StarRun, how: str = "inner") -> DataFrame:
@@ -142,5 +173,13 @@ def sum_by_ids(facts: DataFrame, ids: list[str], /, **measures: str) -> DataFram
     return aggregate(facts, [*scope_of(facts), *ids], **measures)
 
 
+def _busy_locations(run: StarRun) -> DataFrame:
+    """One row with the ids of the few locations where the most events start or end."""
+    ends = "explode(array(locationdimid, previouslocationdimid)) AS id"
+    counts = aggregate(run["disturbancedimension"].selectExpr(ends), ["id"], events="count(*)")
+    busiest = counts.where(f"events > {_BUSY_EVENTS}").orderBy(F.desc("events"), "id")
+    return busiest.limit(_SALTED_LOCATIONS).selectExpr("collect_list(id)")
+
+
 def _stand(run: StarRun) -> list[str]:
     return [*run.scope, *run.classifiers, "year", "unfccc_land_class", *_AGE_BOUNDS]

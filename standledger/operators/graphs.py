@@ -12,6 +12,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 
 from standledger.functions.columns import aggregate, join_on, pick
+from standledger.operators.dimensions import lookup_location
 from standledger.sources.files import working_folder
 from standledger.sources.runs import StarRun
 
@@ -58,11 +59,10 @@ def linked_strata(run: StarRun) -> DataFrame:
 
     locations = run["locationdimension"].select("id", "classifiersetdimid")
     homes = locations.join(strata, "classifiersetdimid")
-    moves = (
-        run["disturbancedimension"]
-        .join(pick(homes, [], locationdimid="id", a="node"), "locationdimid")
-        .join(pick(homes, [], previouslocationdimid="id", b="node"), "previouslocationdimid")
-    )
+    ends = {"a": "locationdimid", "b": "previouslocationdimid"}
+    moves = pick(run["disturbancedimension"], ends.values(), disturbancedimid="id")
+    for end, key in ends.items():
+        moves = lookup_location(run, moves, pick(homes, [], **{key: "id", end: "node"}), key)
     regions = pick(
         strata.join(connected_components(moves), "node", "left"),
         ["classifiersetdimid"],

@@ -107,7 +107,7 @@ class StarReports:
 
     def placed_events(self) -> DataFrame:
         """The events with a known type and two placed locations, and the states of both."""
-        return lookup(self._events(), self.states(), "locationdimid")
+        return dims.lookup_location(self.run, self._events(), self.states())
 
     def sum_fluxes(self, fluxes: DataFrame) -> Totals:
         """Total flux rows by indicator, state and cause, whatever the sign of the totals."""
@@ -126,7 +126,7 @@ class StarReports:
         """Give totals by location and event id their state and cause, dropping unplaced ones."""
 
         def label(frame: DataFrame) -> DataFrame:
-            placed = lookup(frame, self.states(), "locationdimid")
+            placed = dims.lookup_location(self.run, frame, self.states())
             return dims.lookup_event(placed, dims.event_causes(self.run))
 
         return by_id.label(label, [*self.run.scope, *self.run.state, *CAUSE])
@@ -175,10 +175,8 @@ class StarReports:
 
     def areas(self, keys: Sequence[str]) -> DataFrame:
         """The simulated ``area`` after spin-up, by any labels of the state."""
-        age_classes = dims.dimension(self.run, "ageclassdimension", "ageclassdimid")
-        aged = lookup(self.run["agearea"], age_classes, "ageclassdimid", "left_semi")
-        by_id = sum_by_ids(aged, ["locationdimid"], area="sum(area)")
-        return aggregate(self._after_spinup(by_id), keys, area="sum(area)")
+        placed = self._after_spinup(dims.areas_by_location(self.run))
+        return aggregate(placed, keys, area="sum(area)")
 
     # Reports
 
@@ -301,8 +299,7 @@ class StarReports:
         )
 
     def _events(self) -> DataFrame:
-        earlier = dims.earlier_states(self.run, self.locations())
-        return lookup(dims.events(self.run), earlier, "previouslocationdimid")
+        return dims.with_earlier_state(self.run, dims.events(self.run), self.locations())
 
     def _event_fluxes(self, ids: list[str]) -> DataFrame:
         """Disturbance fluxes by location, event and ``ids``, in the state of that location."""
@@ -310,6 +307,6 @@ class StarReports:
         by_id = sum_by_ids(
             disturbed, ["locationdimid", "disturbancedimid", *ids], flux_tc="sum(fluxvalue)"
         )
-        events = self._events().drop("locationdimid")
-        labelled = dims.lookup_event(self._after_spinup(by_id), events, "inner")
+        placed = dims.lookup_location(self.run, by_id, self.states().where("year > 0"))
+        labelled = dims.lookup_event(placed, self._events().drop("locationdimid"), "inner")
         return labelled.withColumnsRenamed(EVENT_AGES)

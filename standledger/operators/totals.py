@@ -107,9 +107,8 @@ class Totals:
 
     def amounts(self) -> str:
         """SQL for an array of all totals in ``frame``: null where there is none, 0 for a null."""
-        if not self.null_totals:
-            return f"array({', '.join(self._sums)})"
-        filled = (f"if({_saw(n)}, coalesce({c}, 0), NULL)" for n, c in enumerate(self._sums))
+        columns = enumerate(self._sums)
+        filled = (f"if({self._exists(n)}, coalesce({column}, 0), NULL)" for n, column in columns)
         return f"array({', '.join(filled)})"
 
     def label(self, join: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Totals:
@@ -119,9 +118,16 @@ class Totals:
     def where(self, condition: str) -> Totals:
         return replace(self, frame=self.frame.where(condition))
 
-    def by(self, keys: Sequence[str]) -> Totals:
-        """Add the totals up to the groups of ``keys``."""
-        return replace(self, frame=aggregate(self.frame, keys, **self.roll_up), keys=keys)
+    def by(self, keys: Sequence[str], count_as: str | None = None) -> Totals:
+        """Add the totals up to the groups of ``keys``.
+
+        ``count_as`` names a column for ``rows`` that counts the totals that went into each.
+        """
+        measures = self.roll_up
+        if count_as:
+            counts = (f"sum(int({self._exists(n)}))" for n in range(len(self._sums)))
+            measures[count_as] = f"array({', '.join(counts)})"
+        return replace(self, frame=aggregate(self.frame, keys, **measures), keys=keys)
 
     def above_zero(self) -> Totals:
         """Drop the totals that are zero, negative or null."""
@@ -156,18 +162,21 @@ class Totals:
             frame = pick(frame, [*keys, *result._sums], **seen)
         return replace(result, frame=frame)
 
-    def rows(self, amount: str, id_column: str | None = None) -> DataFrame:
-        """One row per group and indicator: the optional id, ``indicator``, keys and ``amount``."""
-        spread = self.frame.selectExpr(
-            *quoted([*self.keys, *self._seen]),
-            f"posexplode(array({', '.join(self._sums)})) AS (_place, {amount})",
-        )
+    def rows(self, amount: str, id_as: str | None = None, count: str | None = None) -> DataFrame:
+        """One row per group and indicator: its optional id, ``indicator``, the keys and ``amount``.
+
+        ``count`` adds the counts that ``by`` made under that name.
+        """
+        sums = f"posexplode(array({', '.join(self._sums)})) AS (_place, {amount})"
         exists = has_bit(self._seen, "_place") if self.null_totals else f"{amount} IS NOT NULL"
-        columns = [indicator_name(self.indicators, "_place").alias("indicator")]
-        if id_column:
+        name = indicator_name(self.indicators, "_place").alias("indicator")
+        columns = [name, *quoted([*self.keys, amount])]
+        if id_as:
             ids = ", ".join(str(indicator.id) for indicator in self.indicators)
-            columns.insert(0, F.expr(f"int(get(array({ids}), _place)) AS {id_column}"))
-        return spread.where(exists).select(*columns, *quoted([*self.keys, amount]))
+            columns.insert(0, F.expr(f"int(get(array({ids}), _place)) AS {id_as}"))
+        if count:
+            columns.append(F.expr(f"{count}[_place] AS {count}"))
+        return self.frame.selectExpr("*", sums).where(exists).select(*columns)
 
     @property
     def _sums(self) -> list[str]:
@@ -182,6 +191,9 @@ class Totals:
     def _column_of(self) -> dict[str, str]:
         return {indicator.name: column for indicator, column in zip(self.indicators, self._sums)}
 
+    def _exists(self, place: int) -> str:
+        return _saw(place) if self.null_totals else f"{self._sums[place]} IS NOT NULL"
+
     def _saw_any(self, formula: Formula) -> str:
         names = {name for name, _ in formula.terms}
         words = mask(indicator.name in names for indicator in self.indicators)

@@ -8,6 +8,7 @@ from standledger.errors import InputError
 from standledger.sources.csv_folders import CsvFolder
 from standledger.sources.database import Database
 from standledger.sources.files import ClusterPath
+from standledger.sources.sqlite_file import SqliteFile
 from standledger.sources.store import TableStore
 from standledger.sources.tables import CatalogSchema, ParquetFolder, Staged, TableSource
 
@@ -15,7 +16,7 @@ Source = TableSource | str
 
 
 def open_source(spark: SparkSession, source: Source, schema: str | None = None) -> TableSource:
-    """Open ``jdbc:URL``, ``catalog:SCHEMA``, ``csv:FOLDER``, or a folder of Parquet tables.
+    """Open ``jdbc:URL``, ``sqlite:FILE``, ``catalog:SCHEMA``, ``csv:FOLDER`` or a Parquet folder.
 
     ``schema`` is lower-cased. It picks a schema of a database, or the subfolder of that name if
     the folder has one. A folder that an earlier job wrote is read as of its newest commit.
@@ -25,6 +26,8 @@ def open_source(spark: SparkSession, source: Source, schema: str | None = None)
     schema = schema.lower() if schema else None
     if source.startswith("jdbc:"):
         return Staged(Database(spark, source, schema))
+    if source.startswith("sqlite:"):
+        return Staged(SqliteFile(spark, source.removeprefix("sqlite:")))
     if source.startswith("catalog:"):
         return CatalogSchema(spark, source.removeprefix("catalog:") or schema or "default")
 

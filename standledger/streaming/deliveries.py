@@ -37,7 +37,8 @@ def arrivals(
 ) -> DataFrame:
     """The Parquet files that arrive anywhere below a folder, as a stream.
 
-    A file counts however old its timestamp is, since a work unit may deliver days after writing.
+    A file must appear whole, as by a rename. It counts however old its timestamp is, since a work
+    unit may deliver days after writing.
     """
     reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, maxFileAge="36500d")
     if files_per_batch:

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from standledger.catalogue.rules import Rules
 from standledger.functions.amounts import total
 from standledger.functions.columns import aggregate
+from standledger.functions.labels import IS_DISTURBANCE
 from standledger.operators.flat import FlatReports, date_spinup, match_events
 from standledger.operators.star import StarOptions, StarReports
 from standledger.plans.incremental import Increment, LiveTables
@@ -116,7 +117,7 @@ def follow_disturbances(
 
     Both sides are stored, so either may come first and later fluxes revise rows already reported.
     """
-    streams = {"raw_fluxes": fluxes, "raw_disturbances": disturbances}
+    streams = {"raw_fluxes": fluxes.where(IS_DISTURBANCE), "raw_disturbances": disturbances}
     live = _live_tables(streams, target)
 
     def update(batch: DataFrame, notes: Mapping) -> None:

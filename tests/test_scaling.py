@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from standledger import StarReports
+from standledger import Rules, StarReports
 from standledger.operators import dimensions
 from standledger.queries import analysis, flat, star
 from standledger.queries.project import BUILT_IN, Project
@@ -90,7 +90,15 @@ def test_annual_fluxes_are_spread_over_the_tasks_of_the_event_join(spark, settin
     assert all(rows < 1500 and typed == 0 for _, rows, typed in tasks.collect())
 
 
-def test_a_location_with_a_third_of_all_events_is_split(spark, rules, plan, settings):
+def test_the_events_of_a_busy_location_are_salted(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    run = sample.star_run(spark, disturbancedimension=[(n, 4, 2, 1, 1.0) for n in range(8000)])
+    events = StarReports(run, Rules()).placed_events()
+    sizes = [task["count"] for task in events.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 8000 and max(sizes) < 1500
+
+
+def test_a_busy_location_that_the_events_do_not_reveal_is_split(spark, rules, plan, settings):
     settings(EAGER_SKEW_HANDLING)
     fluxes = spark.range(30_000, numPartitions=8).selectExpr(
         "if(id % 3 = 0, 4, id + 10) AS locationdimid",

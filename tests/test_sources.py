@@ -1,4 +1,7 @@
-"""Reading runs from Parquet, CSV, Spark's catalog and a database."""
+"""Reading runs from Parquet, CSV, Spark's catalog and databases."""
+
+import sqlite3
+from contextlib import closing
 
 import pytest
 from pyspark.sql import functions as F
@@ -7,6 +10,7 @@ from standledger import FlatRun, InputError, StarRun, StoreError, TableStore, op
 from standledger.sources import files
 from standledger.sources.csv_folders import write_csv
 from standledger.sources.database import Database, embedded_database
+from standledger.sources.sqlite_file import SqliteFile
 from tests import sample
 from tests.compare import assert_same_rows, rows_of
 
@@ -118,6 +122,19 @@ def test_every_value_survives_a_database_and_is_read_once(spark, database):
     assert sorted(rows_of(read), key=repr) == sorted(rows, key=repr)
 
 
+def test_a_sqlite_file_is_read_whole_in_ranges_of_row_ids(spark, tmp_path):
+    ids = [-(2**63), *range(len(AWKWARD) - 2), 2**63 - 1]
+    rows = [(key, text, 0.1 + 0.2, 2) for key, text in zip(ids, AWKWARD)]
+    with closing(sqlite3.connect(tmp_path / "run 1.db")) as connection, connection:
+        connection.execute("CREATE TABLE Facts (id INTEGER PRIMARY KEY, [a b] VARCHAR, x FLOAT, y)")
+        connection.execute("CREATE TABLE Empty (id UNSIGNED BIG INT)")
+        connection.executemany("INSERT INTO Facts VALUES (?, ?, ?, ?)", rows)
+    facts = SqliteFile(spark, f"{tmp_path}/run 1.db", rows_per_range=4).read("facts")
+    assert facts.dtypes == [("id", "bigint"), ("a b", "string"), ("x", "double"), ("y", "bigint")]
+    assert sorted(rows_of(facts)) == rows
+    assert open_source(spark, f"sqlite:{tmp_path}/run 1.db").read("empty").isEmpty()
+
+
 def test_a_stopped_copy_leaves_the_database_as_it_was_and_can_be_repeated(spark, database):
     Database(spark, database).replace({"v_a": spark.range(2), "notes": spark.range(1)})
     failing = spark.range(9, numPartitions=3).selectExpr("if(id = 8, raise_error('stop'), id) id")
