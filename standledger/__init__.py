@@ -3,7 +3,8 @@
 from standledger.catalogue import Rules, load_rules
 from standledger.errors import CatalogueError, InputError, StoreError
 from standledger.operators.flat import FlatReports
-from standledger.operators.star import StarOptions, StarReports
+from standledger.operators.star import StarReports
+from standledger.operators.star_options import StarOptions
 from standledger.plans.batches import batch_reports, compile_batches, merge_batches
 from standledger.plans.compile import compile_flat, compile_star
 from standledger.plans.incremental import merge_fluxes

@@ -18,7 +18,7 @@ from standledger.catalogue import Rules, load_rules, read_catalogue
 from standledger.catalogue.default import default_document
 from standledger.catalogue.validation import find_faults
 from standledger.errors import CatalogueError, InputError, StoreError
-from standledger.operators.star import StarOptions
+from standledger.operators.star_options import StarOptions
 from standledger.plans import batches, incremental, transfer
 from standledger.plans.compile import compile_flat, compile_star
 from standledger.queries.index import all_queries

@@ -15,6 +15,8 @@ from standledger.operators import routing
 from standledger.operators.batches import batched
 from standledger.operators.pool_flows import pool_flows, pool_ids, sum_arrays, sums_by_pool
 from standledger.operators.star import StarReports
+from standledger.operators.star_events import placed_events
+from standledger.operators.star_fluxes import with_state_and_cause
 from standledger.operators.totals import Totals, indicator_name
 from standledger.sources.runs import BATCH, FlatRun, StarRun
 
@@ -41,7 +43,7 @@ def accounting_identities(
     reports: StarReports, identities: Mapping[str, Identity] = DEFAULT_IDENTITIES
 ) -> DataFrame:
     """Test identities in every state that has a stock change, and count violations by year."""
-    totals = reports.stock_change_totals(reports.run.state)
+    totals = reports.accounts().stock_change_totals(reports.run.state)
 
     def side(terms: Mapping[str, int]) -> str:
         return " + ".join(f"{s} * coalesce({totals.amount(name)}, 0)" for name, s in terms.items())
@@ -127,7 +129,7 @@ def area_conservation(run: FlatRun) -> DataFrame:
 def sign_filter_loss(reports: StarReports) -> DataFrame:
     """The groups and carbon that the above-zero test keeps and drops, by indicator and year."""
     return aggregate(
-        reports.flux_groups().rows("flux_tc"),
+        reports.accounts().groups.rows("flux_tc"),
         ["indicator", "year"],
         kept_groups="count_if(flux_tc > 0)",
         dropped_groups="count_if(flux_tc <= 0 OR flux_tc IS NULL)",
@@ -140,7 +142,7 @@ def fluxless_disturbances(reports: StarReports) -> DataFrame:
     """The events that moved no carbon, which make total exceed effective disturbed area."""
     active = pick(reports.run["fluxes"], ["disturbancedimid"], _moved_carbon="true").distinct()
     return aggregate(
-        reports.placed_events().join(active, "disturbancedimid", "left"),
+        placed_events(reports.run, reports.locations()).join(active, "disturbancedimid", "left"),
         ["year", *CAUSE],
         events="count(*)",
         dist_area=total("area"),
@@ -152,7 +154,7 @@ def fluxless_disturbances(reports: StarReports) -> DataFrame:
 def layout_reconciliation(reports: StarReports) -> DataFrame:
     """Compare a star run's stock changes, state by state, with those that the flat rules give."""
     state = reports.run.state
-    star = reports.stock_change_totals(state)
+    star = reports.accounts().stock_change_totals(state)
     flat = _stock_changes_by_flat_rules(reports)
     # The flat rules see every placed flux row, so they have every state that the star rules have.
     both = join_on(
@@ -186,5 +188,6 @@ def _stock_changes_by_flat_rules(reports: StarReports) -> Totals:
     marked = routing.mark_by_name(dims.with_pool_names(run, run["fluxes"], "left"), rules)
     ids = ["locationdimid", "disturbancedimid"]
     by_id = Totals.of_facts(marked, ids, "fluxvalue", rules, routing.by_pools(rules))
-    fluxes = reports.label_fluxes(by_id).restrict(routing.by_cause(rules, IS_DISTURBANCE))
+    labelled = with_state_and_cause(run, reports.locations(), by_id)
+    fluxes = labelled.restrict(routing.by_cause(rules, IS_DISTURBANCE))
     return fluxes.combine(reports.rules.stock_changes_of_fluxes("flat"), run.state)

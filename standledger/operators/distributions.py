@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
@@ -22,8 +21,7 @@ def state_densities(reports: StarReports) -> DataFrame:
     """Each pool indicator's ``pool_tc``, ``area`` and ``pool_tc_per_ha`` in states with land."""
     state = reports.run.state
     land = reports.areas(state).where("area > 0")
-    stocks = reports.pool_totals(state).label(lambda f: join_on(f, land, state), [*state, "area"])
-    rows = stocks.rows("pool_tc").where("pool_tc IS NOT NULL")
+    rows = reports.pool_totals(state).with_area(land).rows("pool_tc").where("pool_tc IS NOT NULL")
     return rows.selectExpr("*", "pool_tc / area AS pool_tc_per_ha")
 
 
@@ -55,10 +53,9 @@ def flux_outliers(
     run = reports.run
     work = working_folder(run.spark, "outliers")
     land = aggregate(run["raw_ages"], run.state, area="sum(area)").where("area > 0")
-    totals = reports.sum_fluxes(run.state, where=f"year > 0 AND NOT {IS_DISTURBANCE}").label(
-        lambda frame: join_on(frame, land, run.state), [*run.state, "area"]
-    )
-    rows = replace(totals, frame=work.keep("totals", totals.frame)).rows("flux_tc")
+    annual = reports.sum_fluxes(run.state, where=f"year > 0 AND NOT {IS_DISTURBANCE}")
+    totals = annual.with_area(land)
+    rows = totals.with_frame(work.keep("totals", totals.frame)).rows("flux_tc")
     values = pick(
         rows.where("flux_tc IS NOT NULL"),
         ["indicator", *run.state],

@@ -6,7 +6,6 @@ Unlike the star reports, these keep totals of every sign and keep the spin-up ye
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from standledger.operators import routing
 from standledger.operators.density import per_hectare
 from standledger.operators.totals import Totals, mask_words, pool_mask
 from standledger.session import Memo
-from standledger.sources.files import Keeper
+from standledger.sources.files import Keeper, keep_nothing
 from standledger.sources.runs import FlatRun
 
 _AGE_COLUMNS = {reported: raw for raw, reported in EVENT_AGES.items()}
@@ -31,10 +30,10 @@ class FlatReports:
     that this working table is computed only once.
     """
 
-    def __init__(self, run: FlatRun, rules: Rules, keep: Keeper | None = None):
+    def __init__(self, run: FlatRun, rules: Rules, keep: Keeper = keep_nothing):
         self.run = run
         self.rules = rules
-        self._keep = keep or (lambda name, frame: frame)
+        self._keep = keep
         self._shared = Memo()
 
     def all(self) -> dict[str, Callable[[], DataFrame]]:
@@ -64,7 +63,7 @@ class FlatReports:
 
         def compute() -> Totals:
             totals = self.sum_fluxes([*self.run.state, "disturbance_type", "disturbance_code"])
-            return replace(totals, frame=self._keep("r_flux_groups", totals.frame))
+            return totals.with_frame(self._keep("r_flux_groups", totals.frame))
 
         return self._shared.get("flux totals", compute)
 

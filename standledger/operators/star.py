@@ -3,60 +3,26 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
-from typing import Literal, get_args, get_type_hints
 
 from pyspark.sql import DataFrame
 
 from standledger.catalogue.rules import Rules
-from standledger.functions.amounts import compact, ratio
-from standledger.functions.columns import aggregate, pick
-from standledger.functions.labels import CAUSE, EVENT_AGES, previous
+from standledger.functions.columns import aggregate
 from standledger.operators import dimensions as dims
-from standledger.operators import routing
-from standledger.operators.density import per_hectare
-from standledger.operators.dimensions import lookup, sum_by_ids
+from standledger.operators import routing, star_events
 from standledger.operators.simulation_errors import error_areas
+from standledger.operators.star_fluxes import FluxAccounts, flux_groups
+from standledger.operators.star_options import StarOptions
 from standledger.operators.totals import Totals, mask_words
 from standledger.session import Memo
-from standledger.sources.files import Keeper
+from standledger.sources.files import Keeper, keep_nothing
 from standledger.sources.runs import StarRun, scope_of
 
 
-@dataclass(frozen=True)
-class StarOptions:
-    """Choices on which the figures depend. The defaults give the established figures.
-
-    Attributes:
-        positive_only: Drop flux groups whose total isn't above zero, before any roll-up.
-        precision: ``rounded`` holds six decimals in a four-byte float at every stage.
-        disturbance_area: ``per_module`` adds an event's area once for each location and module
-            that reported fluxes for it; ``per_event`` adds it once and counts the ``events``.
-        error_area: ``stand`` adds the whole stand's area for each error link; ``location`` adds
-            each failing location's own area once and counts the ``locations``.
-    """
-
-    positive_only: bool = True
-    precision: Literal["double", "rounded"] = "double"
-    disturbance_area: Literal["per_module", "per_event"] = "per_module"
-    error_area: Literal["stand", "location"] = "stand"
-
-    def __post_init__(self) -> None:
-        for name, choices in self.choices().items():
-            if getattr(self, name) not in choices:
-                raise ValueError(f"{name} must be one of {', '.join(choices)}")
-
-    @classmethod
-    def choices(cls) -> dict[str, tuple[str, ...]]:
-        """The values of each option that is given as text, its default first."""
-        hints = get_type_hints(cls)
-        return {name: get_args(hint) for name, hint in hints.items() if get_args(hint)}
-
-
 class StarReports:
     """Builds the reports of one star run as lazy DataFrames.
 
-    Several reports start from the placed locations, the flux totals or the areas by state. A job
+    Several reports start from the placed locations, the flux groups or the areas by state. A job
     that writes many reports passes ``keep``, so that these working tables are computed only once.
     """
 
@@ -65,12 +31,12 @@ class StarReports:
         run: StarRun,
         rules: Rules,
         options: StarOptions = StarOptions(),
-        keep: Keeper | None = None,
+        keep: Keeper = keep_nothing,
     ):
         self.run = run
         self.rules = rules
         self.options = options
-        self._keep = keep or (lambda name, frame: frame)
+        self._keep = keep
         self._shared = Memo()
 
     def all(self) -> dict[str, Callable[[], DataFrame]]:
@@ -94,219 +60,102 @@ class StarReports:
         """The same reports with just the named stock changes and pool indicators."""
         return StarReports(self.run, self.rules.only(*indicators), self.options)
 
-    # Working tables
-
-    def locations(self) -> DataFrame:
-        """The placed locations with their labels and own area."""
-        return self._shared.get(
-            "locations", lambda: self._keep("r_location", dims.placed_locations(self.run))
-        )
-
-    def states(self) -> DataFrame:
-        return dims.states(self.run, self.locations())
-
-    def placed_events(self) -> DataFrame:
-        """The events with a known type and two placed locations, and the states of both."""
-        return dims.lookup_location(self.run, self._events(), self.states())
-
-    def sum_fluxes(self, fluxes: DataFrame) -> Totals:
-        """Total flux rows by indicator, state and cause, whatever the sign of the totals."""
-        rules = self.rules.fluxes
-        by_id = Totals.of_facts(
-            routing.mark_by_id(fluxes, rules, self.run),
-            [*scope_of(fluxes), "locationdimid", "disturbancedimid"],
-            "fluxvalue",
-            rules,
-            routing.by_pools_and_cause(rules, "disturbancedimid IS NOT NULL"),
-        )
-        labelled = self.label_fluxes(by_id)
-        return labelled.by(labelled.keys)
-
-    def label_fluxes(self, by_id: Totals) -> Totals:
-        """Give totals by location and event id their state and cause, dropping unplaced ones."""
-
-        def label(frame: DataFrame) -> DataFrame:
-            placed = dims.lookup_location(self.run, frame, self.states())
-            return dims.lookup_event(placed, dims.event_causes(self.run))
-
-        return by_id.label(label, [*self.run.scope, *self.run.state, *CAUSE])
-
-    def flux_groups(self) -> Totals:
-        """The run's flux totals before the above-zero test and before rounding."""
-
-        def compute() -> Totals:
-            groups = self.sum_fluxes(self.run["fluxes"])
-            return replace(groups, frame=self._keep("r_flux_groups", groups.frame))
-
-        return self._shared.get("flux groups", compute)
-
-    # Totals, from which analyses can continue without going through report rows
-
-    def flux_totals(self, groups: Totals | None = None) -> Totals:
-        """The flux groups that are reported. ``groups`` stands in for the run's own."""
-        groups = groups or self.flux_groups()
-        return groups.above_zero() if self.options.positive_only else groups
-
-    def collection_totals(self, keys: Sequence[str], groups: Totals | None = None) -> Totals:
-        """The flux collections by any labels of the flux groups."""
-        return self._as_stored(self.flux_totals(groups)).combine(self.rules.flux_collections, keys)
-
-    def stock_change_totals(self, keys: Sequence[str], groups: Totals | None = None) -> Totals:
-        """The stock changes by any labels of the flux groups."""
-        if not self._rounded:
-            formulas = self.rules.stock_changes_of_fluxes("star")
-            return self.flux_totals(groups).combine(formulas, keys)
-        finest = list(dict.fromkeys([*self._state_of(groups), *keys]))
-        collections = self.collection_totals(finest, groups).compacted()
-        return collections.combine(self.rules.stock_changes["star"], keys)
-
-    def pool_totals(self, keys: Sequence[str]) -> Totals:
-        """The carbon in each pool indicator after spin-up, by any labels of the state."""
-        rules, pools = self.rules.pool_indicators, self.run["pools"]
-        masks = routing.pool_masks(self.run, "poolid", "_held", [rule.pools for rule in rules])
-        by_id = Totals.of_facts(
-            lookup(pools, masks, "poolid"),
-            [*scope_of(pools), "locationdimid"],
-            "poolvalue",
-            rules,
-            mask_words("_held", rules),
-        )
-        return by_id.label(self._after_spinup, keys).by(keys)
-
-    def areas(self, keys: Sequence[str]) -> DataFrame:
-        """The simulated ``area`` after spin-up, by any labels of the state."""
-        placed = self._after_spinup(dims.areas_by_location(self.run))
-        return aggregate(placed, keys, area="sum(area)")
-
     # Reports
 
-    def flux_indicators(self, groups: Totals | None = None) -> DataFrame:
+    def flux_indicators(self) -> DataFrame:
         """Carbon moved, by flux indicator, state and disturbance type."""
-        rows = self.flux_totals(groups).rows("flux_tc", "flux_indicator_id")
-        labels = ["unfccc_land_class", "indicator", "year", *CAUSE, "age_range"]
-        return self._report(rows, ["flux_indicator_id", *self.run.classifiers, *labels], "flux_tc")
+        return self.accounts().indicators()
 
-    def flux_aggregates(self, groups: Totals | None = None) -> DataFrame:
+    def flux_aggregates(self) -> DataFrame:
         """The flux indicators added up into flux collections, across disturbance types."""
-        totals = self.collection_totals(self._state_of(groups), groups)
-        rows = totals.rows("flux_tc", "flux_indicator_collection_id")
-        labels = ["flux_indicator_collection_id", "indicator", *self.run.state]
-        return self._report(rows, labels, "flux_tc")
+        return self.accounts().aggregates()
 
-    def stock_changes(self, groups: Totals | None = None) -> DataFrame:
+    def stock_changes(self) -> DataFrame:
         """Net changes in carbon stocks, such as NBP: signed sums of flux collections."""
-        rows = self.stock_change_totals(self._state_of(groups), groups).rows("flux_tc")
-        labels = ["indicator", *self.run.classifiers, "unfccc_land_class", "year", "age_range"]
-        return self._report(rows, labels, "flux_tc")
+        return self.accounts().stock_changes()
 
     def flux_density(self) -> DataFrame:
         """Each flux indicator's yearly total for the landscape, in tonnes and per hectare."""
-        yearly = self._as_stored(self.flux_totals()).by(self._year)
-        return per_hectare(yearly, self.age_indicators())
+        return self.accounts().indicator_density(self.age_indicators())
 
     def flux_aggregate_density(self) -> DataFrame:
         """Each flux collection's yearly total for the landscape, in tonnes and per hectare."""
-        return per_hectare(self._yearly(self.collection_totals), self.age_indicators())
+        return self.accounts().aggregate_density(self.age_indicators())
 
     def stock_change_density(self) -> DataFrame:
         """Each stock change's yearly total for the landscape, in tonnes and per hectare."""
-        return per_hectare(self._yearly(self.stock_change_totals), self.age_indicators())
+        return self.accounts().stock_change_density(self.age_indicators())
 
     def pool_indicators(self) -> DataFrame:
-        """Carbon held, by pool indicator and state."""
-        rows = self.pool_totals(self._state_of()).rows("pool_tc", "indicator_id")
-        labels = ["unfccc_land_class", "indicator", "year", "age_range"]
-        return self._report(rows, ["indicator_id", *self.run.classifiers, *labels], "pool_tc")
+        """Carbon held after spin-up, by pool indicator and state."""
+        rows = self.pool_totals(self._state).rows("pool_tc", id_as="indicator_id")
+        labels = [*self.run.classifiers, "unfccc_land_class", "indicator", "year", "age_range"]
+        return self.options.report(rows, ["indicator_id", *labels], "pool_tc")
 
     def age_indicators(self) -> DataFrame:
-        """Area by state. The age range is the location's; a row's own class only has to exist."""
-        return self._report(self._state_areas(), self.run.state, "area")
+        """Area after spin-up by state. The age range is that of the location."""
+        rows = self._shared.get("areas", lambda: self._keep("r_area", self.areas(self._state)))
+        return self.options.report(rows, self.run.state, "area")
 
     def error_indicators(self) -> DataFrame:
         """The area affected by each simulation error, by year and stratum."""
         own_area = self.options.error_area == "location"
         rows = error_areas(self.run, self.locations(), own_area)
         labels = ["year", *self.run.classifiers, "module", "error"]
-        return self._report(rows, [*labels, "locations"] if own_area else labels, "area")
-
-    def total_disturbed_areas(self) -> DataFrame:
-        """All disturbed area, whether or not the events moved any carbon."""
-        keys = [*self.run.scope, *self._transition]
-        rows = aggregate(self.placed_events(), keys, dist_area="sum(area)")
-        return self._report(rows, self._transition, "dist_area")
+        return self.options.report(rows, [*labels, "locations"] if own_area else labels, "area")
 
     def disturbance_indicators(self) -> DataFrame:
         """The area and carbon of the events that moved carbon, by the states before and after."""
-        labels = [*self._transition, *EVENT_AGES.values()]
-        keys = [*self.run.scope, *labels]
-        sums = {"dist_area": "sum(area)", "dist_carbon": "sum(flux_tc)"}
-        if self.options.disturbance_area == "per_module":
-            rows = aggregate(self._event_fluxes(["moduleinfodimid"]), keys, **sums)
-        else:
-            once = {"area": "max(area)", "flux_tc": "sum(flux_tc)"}
-            per_event = aggregate(self._event_fluxes([]), [*keys, "disturbancedimid"], **once)
-            rows = aggregate(per_event, keys, events="count(*)", **sums)
-            labels.append("events")
-        report = self._report(rows, labels, *sums)
-        return pick(report, report.columns, dist_carbon_per_ha=ratio("dist_carbon", "dist_area"))
-
-    def disturbance_fluxes(self, by: Sequence[str] | None = None) -> DataFrame:
-        """Pool-to-pool transfers caused by disturbances, by all labels or just those in ``by``."""
-        labels = by or [*self._transition, *EVENT_AGES.values(), "from_pool", "to_pool"]
-        named = dims.with_pool_names(self.run, self._event_fluxes(["poolsrcdimid", "pooldstdimid"]))
-        rows = aggregate(named, [*self.run.scope, *labels], flux_tc="sum(flux_tc)")
-        return self._report(rows, labels, "flux_tc")
-
-    # Helpers
+        return star_events.disturbance_indicators(self.run, self.locations(), self.options)
 
-    @property
-    def _rounded(self) -> bool:
-        return self.options.precision == "rounded"
+    def total_disturbed_areas(self) -> DataFrame:
+        """All disturbed area, whether or not the events moved any carbon."""
+        return star_events.total_disturbed_areas(self.run, self.locations(), self.options)
 
-    @property
-    def _year(self) -> list[str]:
-        return [*self.run.scope, "year"]
+    def disturbance_fluxes(self) -> DataFrame:
+        """Pool-to-pool transfers caused by disturbances, by the states before and after."""
+        return star_events.disturbance_fluxes(self.run, self.locations(), self.options)
 
-    @property
-    def _transition(self) -> list[str]:
-        classifiers = self.run.classifiers
-        land_classes = ["unfccc_land_class", "unfccc_land_class_previous"]
-        return [*classifiers, *previous(classifiers), *land_classes, "year", *CAUSE]
+    # Earlier stages, from which analyses can continue without going through report rows
 
-    def _state_of(self, groups: Totals | None = None) -> list[str]:
-        scope = scope_of(groups.frame) if groups else self.run.scope
-        return [*scope, *self.run.state]
-
-    def _as_stored(self, totals: Totals) -> Totals:
-        """The values that a report holds, which are the ones that the next stage adds up."""
-        return totals.compacted() if self._rounded else totals
+    def locations(self) -> DataFrame:
+        """The placed locations with their labels and own area."""
+        return self._shared.get(
+            "locations", lambda: self._keep("r_location", dims.placed_locations(self.run))
+        )
 
-    def _yearly(self, totals_by: Callable[[Sequence[str]], Totals]) -> Totals:
-        if self._rounded:
-            return totals_by(self._state_of()).compacted().by(self._year)
-        return totals_by(self._year)
+    def accounts(self) -> FluxAccounts:
+        """The run's flux groups, and the totals that follow from them."""
 
-    def _report(self, rows: DataFrame, labels: Sequence[str], *sums: str) -> DataFrame:
-        measures = {name: compact(name) if self._rounded else name for name in sums}
-        return pick(rows, [*scope_of(rows), *labels], **measures)
+        def compute() -> FluxAccounts:
+            groups = flux_groups(self.run, self.locations(), self.run["fluxes"], self.rules)
+            kept = groups.with_frame(self._keep("r_flux_groups", groups.frame))
+            return FluxAccounts(kept, self.run.classifiers, self.rules, self.options)
 
-    def _after_spinup(self, facts: DataFrame) -> DataFrame:
-        return lookup(facts, self.states().where("year > 0"), "locationdimid")
+        return self._shared.get("accounts", compute)
 
-    def _state_areas(self) -> DataFrame:
-        return self._shared.get(
-            "state areas", lambda: self._keep("r_state_area", self.areas(self._state_of()))
+    def pool_totals(self, keys: Sequence[str]) -> Totals:
+        """The carbon in each pool indicator after spin-up, by any labels of the state."""
+        rules, pools = self.rules.pool_indicators, self.run["pools"]
+        masks = routing.pool_masks(self.run, "poolid", "_held", [rule.pools for rule in rules])
+        by_id = Totals.of_facts(
+            dims.lookup(pools, masks, "poolid"),
+            [*scope_of(pools), "locationdimid"],
+            "poolvalue",
+            rules,
+            mask_words("_held", rules),
         )
+        return by_id.with_frame(self._after_spinup(by_id.frame)).by(keys)
 
-    def _events(self) -> DataFrame:
-        return dims.with_earlier_state(self.run, dims.events(self.run), self.locations())
+    def areas(self, keys: Sequence[str]) -> DataFrame:
+        """The simulated ``area`` after spin-up, by any labels of the state."""
+        placed = self._after_spinup(dims.areas_by_location(self.run))
+        return aggregate(placed, keys, area="sum(area)")
 
-    def _event_fluxes(self, ids: list[str]) -> DataFrame:
-        """Disturbance fluxes by location, event and ``ids``, in the state of that location."""
-        disturbed = self.run["fluxes"].where("disturbancedimid IS NOT NULL")
-        by_id = sum_by_ids(
-            disturbed, ["locationdimid", "disturbancedimid", *ids], flux_tc="sum(fluxvalue)"
-        )
-        placed = dims.lookup_location(self.run, by_id, self.states().where("year > 0"))
-        labelled = dims.lookup_event(placed, self._events().drop("locationdimid"), "inner")
-        return labelled.withColumnsRenamed(EVENT_AGES)
+    @property
+    def _state(self) -> list[str]:
+        return [*self.run.scope, *self.run.state]
+
+    def _after_spinup(self, by_location: DataFrame) -> DataFrame:
+        states = dims.states(self.run, self.locations()).where("year > 0")
+        return dims.lookup(by_location, states, "locationdimid")

@@ -11,7 +11,7 @@ Which indicators a row counts for is a bit mask: an array of integers with a bit
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from standledger.catalogue.rules import Formula, Indicator, PoolGroup
 from standledger.functions.amounts import compact, signed_sum
-from standledger.functions.columns import aggregate, pick, quoted
+from standledger.functions.columns import aggregate, join_on, pick, quoted
 
 _WORD = 63
 
@@ -111,9 +111,13 @@ class Totals:
         filled = (f"if({self._exists(n)}, coalesce({column}, 0), NULL)" for n, column in columns)
         return f"array({', '.join(filled)})"
 
-    def label(self, join: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Totals:
-        """Attach labels with ``join``. Until ``by`` is called, the new ``keys`` may repeat."""
-        return replace(self, frame=join(self.frame), keys=keys)
+    def with_frame(self, frame: DataFrame, keys: Sequence[str] | None = None) -> Totals:
+        """The same totals in another table: a stored copy, or one joined to further ``keys``."""
+        return replace(self, frame=frame, keys=self.keys if keys is None else keys)
+
+    def with_area(self, areas: DataFrame, how: str = "inner") -> Totals:
+        """Add the ``area`` that a table gives for the same keys, so that ``rows`` carries it."""
+        return self.with_frame(join_on(self.frame, areas, self.keys, how), [*self.keys, "area"])
 
     def where(self, condition: str) -> Totals:
         return replace(self, frame=self.frame.where(condition))

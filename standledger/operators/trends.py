@@ -6,7 +6,6 @@ Their windows run over totals, so a window holds at most one row per year or age
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,9 +36,9 @@ def scenario_comparison(
 ) -> DataFrame:
     """A scenario's stock changes minus the baseline's, where and when both runs have land."""
     keys = [*by, "year"]
-    sides = baseline.stock_change_totals(keys).rows("baseline_tc").unionByName(
-        scenario.stock_change_totals(keys).rows("scenario_tc"), allowMissingColumns=True
-    )
+    before = baseline.accounts().stock_change_totals(keys).rows("baseline_tc")
+    after = scenario.stock_change_totals(keys).rows("scenario_tc")
+    sides = before.unionByName(after, allowMissingColumns=True)
     scenario_land = pick(scenario.run["raw_ages"], keys).distinct()
     shared_land = join_on(baseline.areas(keys), scenario_land, keys, "left_semi")
     yearly = aggregate(
@@ -60,9 +59,7 @@ def scenario_comparison(
 def pool_density(reports: StarReports, by: Sequence[str]) -> DataFrame:
     """Carbon stocks per hectare, and their change since the calendar year before."""
     keys = ["year", *by]
-    stocks = reports.pool_totals(keys).label(
-        lambda frame: join_on(frame, reports.areas(keys), keys, "left"), [*keys, "area"]
-    )
+    stocks = reports.pool_totals(keys).with_area(reports.areas(keys), "left")
     densities = pick(
         stocks.rows("pool_tc"),
         ["indicator", *keys, "pool_tc", "area"],
@@ -78,7 +75,7 @@ def stock_change_subtotals(reports: StarReports, levels: Sequence[str]) -> DataF
     Each is also given per hectare of its own group's area.
     """
     keys = ["year", *levels]
-    totals = reports.stock_change_totals(keys).where("year > 0")
+    totals = reports.accounts().stock_change_totals(keys).where("year > 0")
     with_areas = totals.frame.unionByName(reports.areas(keys), allowMissingColumns=True)
     groupings = [quoted(keys[: level + 1]) for level in range(len(keys))]
     measures = {
@@ -90,7 +87,7 @@ def stock_change_subtotals(reports: StarReports, levels: Sequence[str]) -> DataF
         *(F.expr(sql).alias(name) for name, sql in measures.items())
     )
     return pick(
-        replace(totals, frame=subtotals, keys=[*keys, "level", "area"]).rows("flux_tc"),
+        totals.with_frame(subtotals, [*keys, "level", "area"]).rows("flux_tc"),
         ["indicator", "year", "level", *levels, "flux_tc", "area"],
         flux_tc_per_ha=ratio("flux_tc", "area"),
     )
@@ -122,7 +119,7 @@ def top_sources(reports: StarReports, indicator: str, top: int = 10) -> DataFram
     year's strata never meet in one task.
     """
     keys = ["year", *reports.run.classifiers]
-    totals = reports.only(indicator).stock_change_totals(keys)
+    totals = reports.only(indicator).accounts().stock_change_totals(keys)
     balances = pick(totals.frame, keys, flux_tc=totals.amount(indicator))
     sources = balances.where("year > 0 AND flux_tc < 0")
     ranked = sources.selectExpr("*", "rank() OVER (PARTITION BY year ORDER BY flux_tc) source_rank")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from standledger.catalogue.rules import Catalogue, as_rules
-from standledger.functions.columns import aggregate, row_hash
+from standledger.functions.columns import aggregate, row_hash, union_all
 from standledger.operators.flat import FlatReports
 from standledger.session import concurrently
 from standledger.sources.files import OwnFolder, scratch_folder
@@ -63,28 +63,28 @@ class LiveTables:
         self._bucket = F.expr(f"int(pmod({row_hash(classifiers)}, {self._layout['buckets']}))")
         self._own_parts: dict[str, OwnFolder] = {}
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        """The buckets that these rows fall into."""
-        return [row[0] for row in rows.select(self._bucket).distinct().collect()]
-
-    def all_buckets(self) -> list[int]:
-        return list(range(self._layout["buckets"]))
-
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each bucket's rows together for writing. Spark splits a bucket that is large."""
         return rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).drop(_BUCKET)
 
     def add(
         self,
-        buckets: Sequence[int],
         increments: Mapping[str, Increment],
         notes: Mapping[str, object],
         derive: Derivation | None = None,
+        everywhere: bool = False,
     ) -> None:
-        """Merge increments into ``buckets``, refresh the derived tables there, and commit."""
+        """Merge the increments, refresh the derived tables in the same buckets, and commit.
+
+        The increments are read twice, so they should come from a stored table. ``everywhere``
+        refreshes all buckets, for a change that also concerns strata without new rows.
+        """
         store, before = self.store, self.store.head
-        if "buckets" not in before.notes and before.tables:
-            buckets = self.all_buckets()
+        if everywhere or "buckets" not in before.notes:
+            buckets = range(self._layout["buckets"])
+        else:
+            touched = union_all(new.rows.select(self._bucket) for new in increments.values())
+            buckets = [row[0] for row in touched.distinct().collect()]
         parts = [f"{_BUCKET}={bucket}" for bucket in buckets]
         version = store.new_version()
 
@@ -165,7 +165,6 @@ def merge_fluxes(
             "v_stock_change_indicators": reports.stock_changes(),
         }
         live.add(
-            live.buckets_of(reports.flux_totals().frame),
             {name: Increment(rows, {"flux_tc": "sum(flux_tc)"}) for name, rows in news.items()},
             {**settings, "deliveries": [*applied, delivery]},
         )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from standledger.catalogue import Rules, from_entries, load_rules
 from standledger.operators.flat import FlatReports
-from standledger.operators.star import StarOptions, StarReports
+from standledger.operators.star import StarReports
+from standledger.operators.star_options import StarOptions
 from standledger.session import concurrently
-from standledger.sources.files import Keeper, scratch_folder
+from standledger.sources.files import Keeper, keep_nothing, scratch_folder
 from standledger.sources.runs import FlatRun, Run, StarRun
 from standledger.sources.tables import ParquetFolder
 
@@ -56,13 +57,13 @@ class Project:
         return Rules.of(from_entries(entries.coalesce(1)))
 
     def star(
-        self, *ahead: str, catalogue: str | None = LANDSCAPE, keep: Keeper | None = None, **options
+        self, *ahead: str, catalogue: str | None = LANDSCAPE, keep: Keeper = keep_nothing, **options
     ) -> StarReports:
         rules = self._open(self.star_run, [*_LOCATION_TABLES, *ahead], catalogue)
         return StarReports(self.star_run, rules, StarOptions(**options), keep)
 
     def flat(
-        self, *ahead: str, catalogue: str | None = LANDSCAPE, keep: Keeper | None = None
+        self, *ahead: str, catalogue: str | None = LANDSCAPE, keep: Keeper = keep_nothing
     ) -> FlatReports:
         return FlatReports(self.flat_run, self._open(self.flat_run, list(ahead), catalogue), keep)
 

@@ -112,6 +112,11 @@ class OwnFolder:
         self.path._system.deleteOnExit(self.path._path)
 
 
+def keep_nothing(name: str, frame: DataFrame) -> DataFrame:
+    """The ``Keeper`` for a single lazy result, which needs no working tables."""
+    return frame
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """Name a new folder under ``spark.checkpoint.dir``, which every executor can reach."""
     context = spark.sparkContext

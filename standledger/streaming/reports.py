@@ -8,7 +8,7 @@ split into deliveries and in whatever order those came.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import asdict, replace
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,9 +18,11 @@ from standledger.catalogue.rules import Rules
 from standledger.functions.amounts import total
 from standledger.functions.columns import aggregate
 from standledger.functions.labels import IS_DISTURBANCE
+from standledger.operators.dimensions import placed_locations
 from standledger.operators.flat import FlatReports, date_spinup, match_events
-from standledger.operators.star import StarOptions, StarReports
-from standledger.plans.incremental import Increment, LiveTables
+from standledger.operators.star_fluxes import FluxAccounts, flux_groups
+from standledger.operators.star_options import StarOptions
+from standledger.plans.incremental import Derivation, Increment, LiveTables
 from standledger.sources.files import scratch_folder, working_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
@@ -41,10 +43,9 @@ def follow_flat_fluxes(
         news = FlatReports(unstacked(batch, streams), rules).flux_totals()
 
         def derive(stored: Tables) -> Tables:
-            return {"v_flux_indicators": replace(news, frame=stored["flux_totals"]).rows("flux_tc")}
+            return {"v_flux_indicators": news.with_frame(stored["flux_totals"]).rows("flux_tc")}
 
-        increments = {"flux_totals": Increment(news.frame, news.roll_up)}
-        live.add(live.buckets_of(batch), increments, notes, derive)
+        _add(live, {"flux_totals": Increment(news.frame, news.roll_up)}, notes, derive)
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat fluxes", rules))
 
@@ -62,20 +63,18 @@ def follow_star_stock_changes(
     The dimensions of ``run`` are at rest. Flux totals are stored before the above-zero test, so
     that a later negative row can withdraw a group and a later positive one can bring it back.
     """
-    reports = StarReports(run, rules, options, working_folder(run.spark, "stream").keep)
     live = LiveTables(TableStore(run.spark, target), run.classifiers)
+    locations = working_folder(run.spark, "stream").keep("locations", placed_locations(run))
 
     def update(batch: DataFrame, notes: Mapping) -> None:
-        news = reports.sum_fluxes(batch)
+        news = flux_groups(run, locations, batch, rules)
 
         def derive(stored: Tables) -> Tables:
-            changes = reports.stock_changes(replace(news, frame=stored["flux_totals"]))
+            groups = news.with_frame(stored["flux_totals"])
+            changes = FluxAccounts(groups, run.classifiers, rules, options).stock_changes()
             return {"v_stock_change_indicators": live.gathered(changes)}
 
-        with scratch_folder(run.spark, "delivery") as work:
-            labelled = work.keep("flux_totals", news.frame)
-            increments = {"flux_totals": Increment(labelled, news.roll_up)}
-            live.add(live.buckets_of(labelled), increments, notes, derive)
+        _add(live, {"flux_totals": Increment(news.frame, news.roll_up)}, notes, derive)
 
     settings = {**_settings("star stock changes", rules), "options": asdict(options)}
     return follow(fluxes, live.store, update, trigger, settings)
@@ -100,12 +99,11 @@ def follow_flat_pools(
         news = FlatReports(run, rules).pool_totals()
 
         def derive(stored: Tables) -> Tables:
-            rows = replace(news, frame=stored["pool_totals"]).rows("pool_tc")
+            rows = news.with_frame(stored["pool_totals"]).rows("pool_tc")
             return {"v_pool_indicators": date_spinup(rows, F.lit((first_year or 1) - 1))}
 
-        buckets = live.buckets_of(run["raw_pools"]) if first_year == known else live.all_buckets()
         increments = {"pool_totals": Increment(news.frame, news.roll_up)}
-        live.add(buckets, increments, {**notes, "first_year": first_year}, derive)
+        _add(live, increments, {**notes, "first_year": first_year}, derive, first_year != known)
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat pools", rules))
 
@@ -132,7 +130,7 @@ def follow_disturbances(
             "event_records": Increment(run["raw_disturbances"]),
             "event_carbon": Increment(carbon, {"flux_tc": "sum(flux_tc)"}),
         }
-        live.add(live.buckets_of(batch), increments, notes, derive)
+        _add(live, increments, notes, derive)
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat disturbances"))
 
@@ -162,12 +160,27 @@ def follow_progress(
     def update(batch: DataFrame, notes: Mapping) -> None:
         news = aggregate(batch, [unit, "year"], done="bool_or(source_table = 'raw_ages')", **sums)
         increments = {"unit_years": Increment(news, {"done": "bool_or(done)", **roll_up})}
-        live.add(live.buckets_of(batch), increments, notes, derive)
+        _add(live, increments, notes, derive)
 
     known = areas.where((F.col("year") > 0) & F.col("source_table").isin(*STACKS["raw_areas"]))
     return follow(known, live.store, update, trigger, _settings("progress"))
 
 
+def _add(
+    live: LiveTables,
+    increments: Mapping[str, Increment],
+    notes: Mapping,
+    derive: Derivation,
+    everywhere: bool = False,
+) -> None:
+    """Store a micro-batch's totals first, so that merging them doesn't read its files again."""
+    with scratch_folder(live.store.spark, "delivery") as work:
+        kept = {
+            name: Increment(work.keep(name, new.rows), new.sums) for name, new in increments.items()
+        }
+        live.add(kept, notes, derive, everywhere)
+
+
 def _live_tables(streams: Tables, target: str) -> LiveTables:
     spark = next(iter(streams.values())).sparkSession
     run = FlatRun(Frames(spark, streams)).check()

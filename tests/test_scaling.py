@@ -5,8 +5,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from standledger import Rules, StarReports
-from standledger.operators import dimensions
+from standledger import StarReports
+from standledger.operators import dimensions, star_events
 from standledger.queries import analysis, flat, star
 from standledger.queries.project import BUILT_IN, Project
 from tests import sample
@@ -93,7 +93,7 @@ def test_annual_fluxes_are_spread_over_the_tasks_of_the_event_join(spark, settin
 def test_the_events_of_a_busy_location_are_salted(spark, settings):
     settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
     run = sample.star_run(spark, disturbancedimension=[(n, 4, 2, 1, 1.0) for n in range(8000)])
-    events = StarReports(run, Rules()).placed_events()
+    events = star_events.placed_events(run, dimensions.placed_locations(run))
     sizes = [task["count"] for task in events.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
