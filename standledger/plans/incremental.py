@@ -27,7 +27,8 @@ from standledger.sources.tables import Frames
 
 log = logging.getLogger(__name__)
 
-_BUCKET = "_bucket"
+#: The column, and folder prefix, that says which bucket a row lies in.
+BUCKET = "_bucket"
 
 
 @dataclass(frozen=True)
@@ -63,9 +64,17 @@ class LiveTables:
         self._bucket = F.expr(f"int(pmod({row_hash(classifiers)}, {self._layout['buckets']}))")
         self._own_parts: dict[str, OwnFolder] = {}
 
+    def by_bucket(self, totals: DataFrame) -> DataFrame:
+        """Give each bucket a task, so that grouping by ``BUCKET`` and more needs no shuffle.
+
+        This suits totals, in which a busy stratum has no more rows than a quiet one.
+        """
+        bucketed = totals.withColumn(BUCKET, self._bucket)
+        return bucketed.repartitionById(self._layout["buckets"], BUCKET)
+
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's rows together for writing. Spark splits a bucket that is large."""
-        return rows.withColumn(_BUCKET, self._bucket).hint("rebalance", _BUCKET).drop(_BUCKET)
+        """Bring each bucket's single rows together for writing. Spark splits a large bucket."""
+        return rows.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET).drop(BUCKET)
 
     def add(
         self,
@@ -85,7 +94,7 @@ class LiveTables:
         else:
             touched = union_all(new.rows.select(self._bucket) for new in increments.values())
             buckets = [row[0] for row in touched.distinct().collect()]
-        parts = [f"{_BUCKET}={bucket}" for bucket in buckets]
+        parts = [f"{BUCKET}={bucket}" for bucket in buckets]
         version = store.new_version()
 
         merged = {name: self._merged(name, new, parts) for name, new in increments.items()}
@@ -103,18 +112,15 @@ class LiveTables:
             rows = self.store.read_parts(name, outdated).unionByName(rows)
         if increment.sums is None:
             return self.gathered(rows)
-        # Both sides are totals already, so a busy stratum has no more rows than a quiet one.
         keys = [column for column in rows.columns if column not in increment.sums]
-        bucketed = rows.withColumn(_BUCKET, self._bucket)
-        spread = bucketed.repartitionById(self._layout["buckets"], _BUCKET)
-        return aggregate(spread, [_BUCKET, *keys], **increment.sums).drop(_BUCKET)
+        return aggregate(self.by_bucket(rows), [BUCKET, *keys], **increment.sums).drop(BUCKET)
 
     def _write(
         self, version: OwnFolder, tables: Mapping[str, DataFrame], parts: list[str]
     ) -> dict[str, StoredTable]:
         def write_one(name: str) -> StoredTable:
             folder, rows = version.path / name, tables[name]
-            rows.withColumn(_BUCKET, self._bucket).write.partitionBy(_BUCKET).parquet(str(folder))
+            rows.withColumn(BUCKET, self._bucket).write.partitionBy(BUCKET).parquet(str(folder))
             filled = set(folder.children()).intersection(parts)
             fresh = {part: f"{version.name}/{name}/{part}" for part in filled}
             self._own_parts.update(dict.fromkeys(fresh.values(), version))
@@ -173,4 +179,4 @@ def merge_fluxes(
 
 def _stays(part: str, rewritten: Sequence[str]) -> bool:
     """Whether a stored part outlives a delivery. One that isn't a bucket yet gets split up."""
-    return part.startswith(_BUCKET) and part not in rewritten
+    return part.startswith(BUCKET) and part not in rewritten

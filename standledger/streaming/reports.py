@@ -22,7 +22,7 @@ from standledger.operators.dimensions import placed_locations
 from standledger.operators.flat import FlatReports, date_spinup, match_events
 from standledger.operators.star_fluxes import FluxAccounts, flux_groups
 from standledger.operators.star_options import StarOptions
-from standledger.plans.incremental import Derivation, Increment, LiveTables
+from standledger.plans.incremental import BUCKET, Derivation, Increment, LiveTables
 from standledger.sources.files import scratch_folder, working_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
@@ -70,9 +70,9 @@ def follow_star_stock_changes(
         news = flux_groups(run, locations, batch, rules)
 
         def derive(stored: Tables) -> Tables:
-            groups = news.with_frame(stored["flux_totals"])
-            changes = FluxAccounts(groups, run.classifiers, rules, options).stock_changes()
-            return {"v_stock_change_indicators": live.gathered(changes)}
+            groups = news.with_frame(live.by_bucket(stored["flux_totals"]), [BUCKET, *news.keys])
+            accounts = FluxAccounts(groups, run.classifiers, rules, options)
+            return {"v_stock_change_indicators": accounts.stock_changes()}
 
         _add(live, {"flux_totals": Increment(news.frame, news.roll_up)}, notes, derive)
 
@@ -154,8 +154,8 @@ def follow_progress(
 
     def derive(stored: Tables) -> Tables:
         years = {"years_done": "count_if(done)", "last_year": "max(year) FILTER (WHERE done)"}
-        progress = aggregate(stored["unit_years"], [unit], **years, **roll_up)
-        return {"progress": live.gathered(progress)}
+        rows = aggregate(live.by_bucket(stored["unit_years"]), [BUCKET, unit], **years, **roll_up)
+        return {"progress": rows.drop(BUCKET)}
 
     def update(batch: DataFrame, notes: Mapping) -> None:
         news = aggregate(batch, [unit, "year"], done="bool_or(source_table = 'raw_ages')", **sums)
