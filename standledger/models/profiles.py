@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, pick, quoted
 from standledger.operators.pool_flows import pool_list
+from standledger.session import concurrently
 from standledger.sources.files import Keeper, broadcast_if_small, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
@@ -22,7 +24,7 @@ _DISTANCE = """sqrt(aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b
                               0D, (so_far, square) -> so_far + square))"""
 
 
-def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, seed: int = 1) -> TableStore:
+def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, starts: int = 3) -> TableStore:
     """Cluster the strata of a run's last year by each pool's share of their carbon, with k-means.
 
     Stores each stratum's cluster and distance from the cluster's mean in ``strata``, and the
@@ -34,9 +36,10 @@ def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, seed: int = 1
         pools = pool_list(stocks.select("pool"))
         tasks = _MIN_TASKS + stocks.count() // _STOCKS_PER_TASK
 
-        profiles = _profiles(stocks, run.classifiers, pools)
+        profiles = work.keep("profiles", _profiles(stocks, run.classifiers, pools))
         if pools:
-            assigned = _assign(profiles, clusters, seed, tasks, work.keep)
+            assigned = work.keep("assigned", _assign(profiles, clusters, starts, tasks))
+            assigned = without_empty_clusters(assigned, clusters, work.keep)
         else:
             assigned = profiles.withColumn("cluster_id", F.lit(0))
         means = work.keep("means", _means(assigned))
@@ -71,15 +74,20 @@ def _profiles(stocks: DataFrame, classifiers: Sequence[str], pools: list[str]) -
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, seed: int, tasks: int, keep: Keeper) -> DataFrame:
+def _assign(profiles: DataFrame, clusters: int, starts: int, tasks: int) -> DataFrame:
+    """Add the ``cluster_id`` of the tightest of several k-means runs."""
     points = profiles.withColumn("_point", array_to_vector("profile"))
     # The start of k-means depends on how rows lie in partitions, so that is fixed by content.
     arranged = points.repartition(tasks, *quoted(profiles.columns)).sortWithinPartitions("profile")
-    k_means = KMeans(
-        featuresCol="_point", predictionCol="cluster_id", k=clusters, seed=seed, maxIter=100
-    )
-    assigned = keep("assigned", k_means.fit(arranged).transform(points).drop("_point"))
-    return without_empty_clusters(assigned, clusters, keep)
+
+    def fit(seed: int) -> KMeansModel:
+        columns = {"featuresCol": "_point", "predictionCol": "cluster_id"}
+        return KMeans(k=clusters, seed=seed, maxIter=100, **columns).fit(arranged)
+
+    fits = concurrently(profiles.sparkSession, {seed: partial(fit, seed) for seed in range(starts)})
+    # Costs that differ only by rounding are a tie, which the lowest seed wins.
+    best = min(fits.values(), key=lambda model: float(f"{1 + model.summary.trainingCost:.6g}"))
+    return best.transform(points).drop("_point")
 
 
 def without_empty_clusters(assigned: DataFrame, clusters: int, keep: Keeper) -> DataFrame:

@@ -156,7 +156,7 @@ def layout_reconciliation(reports: StarReports) -> DataFrame:
     state = reports.run.state
     star = reports.accounts().stock_change_totals(state)
     flat = _stock_changes_by_flat_rules(reports)
-    # The flat rules see every placed flux row, so they have every state that the star rules have.
+    # The flat rules match all the pools that the star rules do, so their side has every state.
     both = join_on(
         pick(flat.frame, state, _flat=flat.amounts()),
         pick(star.frame, state, _star=star.amounts()),

@@ -66,7 +66,9 @@ class FluxAccounts:
         return collections.compacted().combine(self.rules.stock_changes["star"], keys)
 
     def indicators(self) -> DataFrame:
-        rows = self.indicator_totals().rows("flux_tc", id_as="flux_indicator_id")
+        rows = self.groups.rows("flux_tc", id_as="flux_indicator_id")
+        if self.options.positive_only:
+            rows = rows.where("flux_tc > 0")
         labels = [*self.classifiers, "unfccc_land_class", "indicator", "year", *CAUSE, "age_range"]
         return self.options.report(rows, ["flux_indicator_id", *labels], "flux_tc")
 

@@ -6,7 +6,7 @@ indicator, each location collapses into a single row before the first shuffle. J
 roll-ups then move labels once per group instead of once per indicator, and the rows of a report
 are only produced at the very end, by ``Totals.rows``.
 
-Which indicators a row counts for is a bit mask: an array of integers with a bit per indicator.
+Which indicators a row counts for is a *mask*: integers (*words*) with a bit per indicator.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from standledger.catalogue.rules import Formula, Indicator, PoolGroup
 from standledger.functions.amounts import compact, signed_sum
 from standledger.functions.columns import aggregate, join_on, pick, quoted
 
-_WORD = 63
+#: Indicators per integer of a mask, and so the most sums that one fact row updates at a time.
+#: With many more, Spark generates a method that is too long for the JVM to compile.
+_WORD = 52
 
 
 def mask(flags: Iterable[bool]) -> list[int]:
@@ -87,13 +89,33 @@ class Totals:
         words: Sequence[str],
     ) -> Totals:
         """Sum ``amount`` into the indicators of each row's mask, whose ``words`` are SQL."""
-        empty = cls(facts, keys, indicators)
-        marked = pick(facts, [*keys, amount], **dict(zip(empty._seen, words)))
+        if len(words) > 1:
+            return cls._word_by_word(facts, keys, amount, indicators, words)
+        totals = cls(pick(facts, [*keys, amount], _seen0=words[0]), keys, indicators)
+        sums = {c: f"sum({amount}) FILTER (WHERE {_saw(n)})" for n, c in enumerate(totals._sums)}
+        return totals.with_frame(aggregate(totals.frame, keys, **(totals.roll_up | sums)))
+
+    @classmethod
+    def _word_by_word(
+        cls,
+        facts: DataFrame,
+        keys: Sequence[str],
+        amount: str,
+        indicators: Sequence[Indicator],
+        words: Sequence[str],
+    ) -> Totals:
+        """Sum a large catalogue in one row per group and word, and then put those side by side."""
+        split = facts.selectExpr("*", f"posexplode(array({', '.join(words)})) AS (_word, _bits)")
+        by_word = cls.of_facts(
+            split.where("_bits != 0"), [*keys, "_word"], amount, indicators[:_WORD], ["_bits"]
+        )
+        totals = cls(by_word.frame, keys, indicators)
         sums = {
-            column: f"sum({amount}) FILTER (WHERE {_saw(place)})"
-            for place, column in enumerate(empty._sums)
+            column: f"sum(if(_word = {n // _WORD}, _sum{n % _WORD}, NULL))"
+            for n, column in enumerate(totals._sums)
         }
-        return replace(empty, frame=aggregate(marked, keys, **{**empty.roll_up, **sums}))
+        seen = {c: f"bit_or(if(_word = {n}, _seen0, 0L))" for n, c in enumerate(totals._seen)}
+        return totals.with_frame(aggregate(totals.frame, keys, **sums, **seen))
 
     @property
     def roll_up(self) -> dict[str, str]:

@@ -7,7 +7,8 @@ WITH named_collections AS (
 ), members AS (
     SELECT catalogue, section, name, unnest(members) AS target FROM entries
 ), terms AS (
-    SELECT catalogue, section, name, unnest(terms) AS term FROM entries WHERE section = 'stock_changes'
+    SELECT catalogue, section, name, unnest(terms) AS term FROM entries
+    WHERE section = 'stock_changes'
 )
 SELECT catalogue, section, name, 'unknown_change_type' AS problem, change_type AS target
 FROM entries

@@ -1,4 +1,6 @@
--- uses: catalogue, pool_names, pool_indicator_rules, labelled_locations, placed_locations, earlier_states, batch_events, batch_flux_groups, batch_flux_aggregates, batch_stock_changes
+-- uses: catalogue, pool_names, pool_indicator_rules, labelled_locations, placed_locations
+-- uses: earlier_states, batch_events, batch_flux_groups, batch_flux_aggregates
+-- uses: batch_stock_changes
 WITH places AS (
     SELECT locationdimid, batch, year, (forest_unit, eco_zone, species) AS stratum,
            unfccc_land_class AS land, age_range,
@@ -8,8 +10,10 @@ WITH places AS (
 ), moved AS (
     SELECT batch, 'v_flux_indicators' AS report, indicator, year, tonnes AS amount
     FROM batch_flux_groups WHERE tonnes > 0
-    UNION ALL SELECT batch, 'v_flux_indicator_aggregates', collection, year, flux_tc FROM batch_flux_aggregates
-    UNION ALL SELECT batch, 'v_stock_change_indicators', indicator, year, flux_tc FROM batch_stock_changes
+    UNION ALL SELECT batch, 'v_flux_indicator_aggregates', collection, year, flux_tc
+    FROM batch_flux_aggregates
+    UNION ALL SELECT batch, 'v_stock_change_indicators', indicator, year, flux_tc
+    FROM batch_stock_changes
 ), ages AS (
     SELECT batch, year, sum(area) AS amount
     FROM agearea JOIN places USING (locationdimid)
@@ -18,7 +22,8 @@ WITH places AS (
     GROUP BY batch, year, stratum, land, age_range
 ), years AS (
     SELECT DISTINCT batch, year,
-           unnest(['v_flux_indicators', 'v_flux_indicator_aggregates', 'v_stock_change_indicators']) AS report
+           unnest(['v_flux_indicators', 'v_flux_indicator_aggregates',
+                   'v_stock_change_indicators']) AS report
     FROM ages
 ), changes AS (
     SELECT disturbancedimid, event_location, event_batch, event_area, age_range_previous,
@@ -34,7 +39,8 @@ WITH places AS (
     SELECT listed.batch, year, stratum, module, error, stand_area
     FROM (
         SELECT * FROM (SELECT DISTINCT jobid AS batch FROM classifiersetdimension),
-                      (SELECT id, module, error FROM smalldimensions WHERE source_table = 'errordimension')
+                      (SELECT id, module, error FROM smalldimensions
+                       WHERE source_table = 'errordimension')
     ) listed
     LEFT JOIN (
         SELECT locationdimid, errordimid, batch
@@ -47,7 +53,8 @@ WITH places AS (
     UNION ALL
     SELECT y.batch, y.report || '_density', coalesce(sum(amount), 0)
     FROM years y
-    LEFT JOIN moved m ON m.report = y.report AND m.year = y.year AND m.batch IS NOT DISTINCT FROM y.batch
+    LEFT JOIN moved m ON m.report = y.report AND m.year = y.year
+      AND m.batch IS NOT DISTINCT FROM y.batch
     GROUP BY y.batch, y.report, y.year, m.indicator
     UNION ALL
     SELECT batch, 'v_pool_indicators', sum(poolvalue)
@@ -57,7 +64,8 @@ WITH places AS (
     UNION ALL
     SELECT batch, 'v_age_indicators', amount FROM ages
     UNION ALL
-    SELECT batch, 'v_error_indicators', sum(stand_area) FROM failures GROUP BY batch, year, stratum, module, error
+    SELECT batch, 'v_error_indicators', sum(stand_area) FROM failures
+    GROUP BY batch, year, stratum, module, error
     UNION ALL
     SELECT batch, 'v_disturbance_indicators', sum(fluxvalue) FROM disturbed GROUP BY batch, labels
     UNION ALL

@@ -2,7 +2,8 @@
 WITH records AS (
     SELECT *, struct_pack(*COLUMNS(* EXCLUDE (area))) AS labels FROM flat_disturbances
 ), carbon AS (
-    SELECT struct_pack(*COLUMNS(* EXCLUDE (from_pool, to_pool, flux_tc))) AS labels, sum(flux_tc) AS tonnes
+    SELECT struct_pack(*COLUMNS(* EXCLUDE (from_pool, to_pool, flux_tc))) AS labels,
+           sum(flux_tc) AS tonnes
     FROM raw_fluxes WHERE disturbance_type <> '' GROUP BY ALL
 )
 SELECT records.* EXCLUDE (age_range, age_range_previous, area, labels),

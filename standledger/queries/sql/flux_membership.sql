@@ -1,5 +1,6 @@
 -- uses: entries, usable_fluxes
-SELECT c.catalogue, c.name AS collection, f.indicator, c.flux_indicator_collection_id, f.flux_indicator_id
+SELECT c.catalogue, c.name AS collection, f.indicator, c.flux_indicator_collection_id,
+       f.flux_indicator_id
 FROM (
     SELECT *, row_number() OVER (PARTITION BY catalogue ORDER BY entry_no)::INTEGER
                   AS flux_indicator_collection_id

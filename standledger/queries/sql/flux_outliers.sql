@@ -16,11 +16,13 @@ WITH annual AS (
     SELECT peer_group, len(ordered) AS peers, ordered[(len(ordered) + 3) // 4] AS lower_quartile,
            ordered[(3 * len(ordered) + 3) // 4] AS upper_quartile
     FROM (
-        SELECT (indicator, eco_zone, age_range) AS peer_group, list_sort(list(flux_tc_per_ha)) AS ordered
+        SELECT (indicator, eco_zone, age_range) AS peer_group,
+               list_sort(list(flux_tc_per_ha)) AS ordered
         FROM densities GROUP BY ALL
     )
 )
 SELECT * EXCLUDE (peer_group)
 FROM densities JOIN quartiles ON peer_group IS NOT DISTINCT FROM (indicator, eco_zone, age_range)
-WHERE peers >= 20 AND flux_tc_per_ha NOT BETWEEN lower_quartile - 3 * (upper_quartile - lower_quartile)
-                                             AND upper_quartile + 3 * (upper_quartile - lower_quartile)
+WHERE peers >= 20
+  AND flux_tc_per_ha NOT BETWEEN lower_quartile - 3 * (upper_quartile - lower_quartile)
+                             AND upper_quartile + 3 * (upper_quartile - lower_quartile)

@@ -1,7 +1,8 @@
 SELECT place.id AS locationdimid, place.area, strata.id AS set_id, strata.jobid AS batch,
        strata.forest_unit, strata.eco_zone, strata.species, calendar.year,
        land.name AS land_class, ages.startage AS age_class_start, ages.endage AS age_class_end,
-       strata.id IS NOT NULL AND calendar.id IS NOT NULL AND land.id IS NOT NULL AND ages.id IS NOT NULL
+       strata.id IS NOT NULL AND calendar.id IS NOT NULL AND land.id IS NOT NULL
+         AND ages.id IS NOT NULL
            AS keys_match
 FROM locationdimension place
 LEFT JOIN classifiersetdimension strata ON strata.id = place.classifiersetdimid

@@ -1,6 +1,7 @@
 -- uses: pool_indicators, age_indicators
 WITH stocks AS (
-    SELECT indicator, year, eco_zone, species, sum(pool_tc) AS pool_tc FROM pool_indicators GROUP BY ALL
+    SELECT indicator, year, eco_zone, species, sum(pool_tc) AS pool_tc FROM pool_indicators
+    GROUP BY ALL
 ), land AS (
     SELECT (year, eco_zone, species) AS labels, sum(area) AS area FROM age_indicators GROUP BY ALL
 ), densities AS (

@@ -10,7 +10,8 @@ FROM (
         UNION ALL BY NAME SELECT * RENAME (flux_tc AS scenario) FROM flat_stock_changes
     ) side
     SEMI JOIN (
-        SELECT forest_unit, year FROM age_indicators INTERSECT SELECT forest_unit, year FROM flat_ages
+        SELECT forest_unit, year FROM age_indicators INTERSECT SELECT forest_unit, year
+        FROM flat_ages
     ) shared ON shared.year = side.year AND shared.forest_unit IS NOT DISTINCT FROM side.forest_unit
     GROUP BY ALL
 )

@@ -23,13 +23,16 @@ WITH keys(table_name, column_name, target) AS (VALUES
     UNION ALL SELECT 'disturbancedimension', id FROM disturbancedimension
 ), stacked AS (
     SELECT 'locationdimension' AS table_name, COLUMNS('.id$') FROM locationdimension
-    UNION ALL BY NAME SELECT 'disturbancedimension' AS table_name, COLUMNS('.id$') FROM disturbancedimension
+    UNION ALL BY NAME SELECT 'disturbancedimension' AS table_name, COLUMNS('.id$')
+    FROM disturbancedimension
     UNION ALL BY NAME SELECT 'fluxes' AS table_name, COLUMNS('.id$') FROM fluxes
     UNION ALL BY NAME SELECT 'pools' AS table_name, COLUMNS('.id$') FROM pools
     UNION ALL BY NAME SELECT 'agearea' AS table_name, COLUMNS('.id$') FROM agearea
-    UNION ALL BY NAME SELECT 'locationerrordimension' AS table_name, COLUMNS('.id$') FROM locationerrordimension
+    UNION ALL BY NAME SELECT 'locationerrordimension' AS table_name, COLUMNS('.id$')
+    FROM locationerrordimension
 ), cells AS (
-    SELECT *, 1 AS cell FROM stacked UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('id$')))
+    SELECT *, 1 AS cell FROM stacked
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('id$')))
 )
 SELECT table_name, column_name, count(cell) AS row_count, count(cell) - count(value) AS null_rows,
        count(value) FILTER (id IS NULL) AS dangling_rows,

@@ -1,11 +1,13 @@
--- uses: flux_indicators, flux_aggregates, stock_changes, pool_indicators, age_indicators, error_indicators, disturbance_indicators, total_disturbed_areas, disturbance_fluxes
+-- uses: flux_indicators, flux_aggregates, stock_changes, pool_indicators, age_indicators
+-- uses: error_indicators, disturbance_indicators, total_disturbed_areas, disturbance_fluxes
 WITH moved AS (
     SELECT 'v_flux_indicators' AS report, indicator, year, flux_tc AS amount FROM flux_indicators
     UNION ALL SELECT 'v_flux_indicator_aggregates', indicator, year, flux_tc FROM flux_aggregates
     UNION ALL SELECT 'v_stock_change_indicators', indicator, year, flux_tc FROM stock_changes
 ), years AS (
     SELECT DISTINCT year,
-           unnest(['v_flux_indicators', 'v_flux_indicator_aggregates', 'v_stock_change_indicators']) AS report
+           unnest(['v_flux_indicators', 'v_flux_indicator_aggregates',
+                   'v_stock_change_indicators']) AS report
     FROM age_indicators
 )
 SELECT * FROM moved

@@ -1,9 +1,11 @@
 -- uses: entries
 WITH listed AS (
-    SELECT catalogue, name AS indicator, unnest(terms) AS term, generate_subscripts(terms, 1) AS place
+    SELECT catalogue, name AS indicator, unnest(terms) AS term,
+           generate_subscripts(terms, 1) AS place
     FROM entries WHERE section = 'stock_changes'
 ), kept AS (
-    SELECT t.catalogue, t.indicator, c.name AS collection, if(t.term.sign = '+', 1, -1) AS add_sub, t.place
+    SELECT t.catalogue, t.indicator, c.name AS collection, if(t.term.sign = '+', 1, -1) AS add_sub,
+           t.place
     FROM listed t
     JOIN entries c
       ON c.catalogue = t.catalogue AND c.section = 'flux_collections' AND c.name = t.term.collection

@@ -1,6 +1,6 @@
 """The SQL in ``sql/``, which states each query's result independently of Spark (DuckDB dialect).
 
-A file may select from the result of another, which it names in a first line such as
+A file may select from the result of another, which it names in leading lines such as
 ``-- uses: location_context, flux_routes``. A use like ``catalogue=timber_catalogue`` puts another
 file in the place of ``catalogue`` for the whole statement.
 """
@@ -52,11 +52,10 @@ def _gather(uses: Mapping[str, str], chosen: Mapping[str, str], tables: dict[str
 
 
 def _split(sql: str) -> tuple[dict[str, str], str]:
-    first, _, rest = sql.strip().partition("\n")
-    if not first.startswith(_USES):
-        return {}, sql.strip()
-    uses = [use.strip().partition("=") for use in first.removeprefix(_USES).split(",")]
-    return {name: file or name for name, _, file in uses}, rest
+    lines = sql.strip().splitlines()
+    header = [line.removeprefix(_USES) for line in lines if line.startswith(_USES)]
+    uses = [use.strip().partition("=") for line in header for use in line.split(",")]
+    return {name: file or name for name, _, file in uses}, "\n".join(lines[len(header) :])
 
 
 def _text(name: str) -> str:

@@ -153,7 +153,14 @@ def test_a_catalogue_may_have_more_indicators_than_one_mask_word_holds(spark):
     values = {0: 1.0, 62: 2.0, 63: None, 69: 8.0}
     fluxes = [(*GROWN, *ANNUAL, f"p{n}", "CO2", value) for n, value in values.items()]
     report = FlatReports(sample.flat_run(spark, raw_fluxes=fluxes), rules).flux_aggregates()
-    assert_same_rows(
-        report.select("indicator", "flux_tc"),
-        [("g0", 9), ("g69", 9), ("g62", 2), ("g7", 2), ("g63", None), ("g6", None)],
+    positive = [("g0", 9), ("g69", 9), ("g62", 2), ("g7", 2)]
+    expected = [*positive, ("g63", None), ("g6", None)]
+    assert_same_rows(report.select("indicator", "flux_tc"), expected)
+
+    run = sample.star_run(
+        spark,
+        pooldimension=[(n, f"p{n}") for n in numbers],
+        fluxes=[(2, 1, None, n, 0, value) for n, value in values.items()],
     )
+    report = StarReports(run, rules).flux_aggregates()
+    assert_same_rows(report.select("indicator", "flux_tc"), positive)

@@ -27,6 +27,10 @@ EAGER_SKEW_HANDLING = {
 JIT_LIMIT = 8000
 
 
+def longest_method(code):
+    return max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code)))
+
+
 @pytest.fixture
 def plan(capsys):
     def explained(frame, mode="simple"):
@@ -75,8 +79,15 @@ def test_generated_code_for_the_default_catalogue_can_be_compiled(
     rounded = project.star(catalogue=BUILT_IN, precision="rounded")
     for reports in (project.star(catalogue=BUILT_IN), project.flat(catalogue=BUILT_IN), rounded):
         for build in (reports.flux_indicators, reports.flux_aggregates, reports.stock_changes):
-            sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan(build(), "codegen"))
-            assert max(map(int, sizes)) < JIT_LIMIT
+            assert longest_method(plan(build(), "codegen")) < JIT_LIMIT
+
+
+def test_generated_code_for_a_large_catalogue_can_be_compiled(spark, small_project, plan, settings):
+    settings({"spark.sql.adaptive.enabled": "false"})
+    rule = {"source": "Combined", "from": "Eco", "to": "Gas"}
+    rules = sample.rules(spark, fluxes={f"flux {n}": rule for n in range(85)})
+    report = StarReports(Project(spark, small_project).star_run, rules).flux_indicators()
+    assert longest_method(plan(report, "codegen")) < JIT_LIMIT
 
 
 def test_annual_fluxes_are_spread_over_the_tasks_of_the_event_join(spark, settings):
