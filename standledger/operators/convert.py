@@ -1,55 +1,94 @@
-"""Converting a star run into the flat layout, so that both kinds can share tools and archives."""
+"""Converting a star run into the flat layout, so that both kinds can share tools and archives.
 
-from __future__ import annotations
+Ids become labels, and rows with equal labels are added up. Facts at unplaced locations are left
+out. Any other id that matches nothing gives null labels, so no placed carbon is lost. Each
+function takes the run's placed ``locations``.
+"""
 
-from collections.abc import Callable
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from standledger.functions.columns import aggregate, pick
+from standledger.functions.columns import aggregate, pick, quoted
 from standledger.functions.labels import previous
+from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import dimensions as dims
-from standledger.operators.dimensions import lookup, sum_by_ids
 from standledger.operators.simulation_errors import error_areas
 from standledger.sources.runs import StarRun
 
+_BUSY_ROWS = 20_000
+
+
+def raw_fluxes(run: StarRun, locations: DataFrame) -> DataFrame:
+    """Only the disturbance fluxes, a small part of all, go through the join with the events."""
+    fluxes, states = run["fluxes"], _packed_states(run, locations)
+    ids = ["locationdimid", "poolsrcdimid", "pooldstdimid"]
+    annual = _placed(pick(fluxes.where("disturbancedimid IS NULL"), [*ids, "fluxvalue"]), states)
+
+    disturbed = fluxes.where("disturbancedimid IS NOT NULL")
+    by_event = aggregate(disturbed, [*ids, "disturbancedimid"], fluxvalue="sum(fluxvalue)")
+    changes = pick(_events(run, locations), ["disturbancedimid"], _change=_packed(_change(run)))
+    changed = dims.lookup_event(dims.lookup_location(run, by_event, states), changes)
+
+    rows = dims.with_pool_names(run, annual.unionByName(changed, allowMissingColumns=True), "left")
+    sums = aggregate(rows, ["_state", "_change", "from_pool", "to_pool"], flux_tc="sum(fluxvalue)")
+    return sums.select("_state.*", "_change.*", "from_pool", "to_pool", "flux_tc")
+
+
+def raw_pools(run: StarRun, locations: DataFrame) -> DataFrame:
+    pools = pick(run["pools"], ["locationdimid", "poolid", "poolvalue"])
+    names = dims.dimension(run, "pooldimension", "poolid", pool="poolname")
+    rows = dims.lookup(_placed(pools, _packed_states(run, locations)), names, "poolid", "left")
+    sums = aggregate(rows, ["_state", "pool"], pool_tc="sum(poolvalue)")
+    return sums.select("_state.*", "pool", "pool_tc")
+
+
+def raw_ages(run: StarRun, locations: DataFrame) -> DataFrame:
+    placed = dims.lookup(dims.areas_by_location(run), dims.states(run, locations), "locationdimid")
+    return aggregate(placed, run.state, area="sum(area)")
+
+
+def raw_disturbances(run: StarRun, locations: DataFrame) -> DataFrame:
+    placed = dims.lookup_location(run, _events(run, locations), dims.states(run, locations))
+    return aggregate(placed, [*run.state, *_change(run)], area="sum(area)")
+
+
+def raw_errors(run: StarRun, locations: DataFrame) -> DataFrame:
+    """Errors carry the own area of each failing location."""
+    return error_areas(run, locations, own_area=True).drop("locations")
+
+
+#: The conversion to each flat table, by the table's name.
+CONVERSIONS = {
+    "raw_fluxes": raw_fluxes,
+    "raw_pools": raw_pools,
+    "raw_ages": raw_ages,
+    "raw_disturbances": raw_disturbances,
+    "raw_errors": raw_errors,
+}
+
 
-def flat_tables(run: StarRun, locations: DataFrame) -> dict[str, Callable[[], DataFrame]]:
-    """The builder of each of the five flat tables, given the run's placed ``locations``.
+def _change(run: StarRun) -> list[str]:
+    labels = [name for name in run.state if name != "year"]
+    return [*previous(labels), "disturbance_type", "disturbance_code"]
 
-    Ids become labels, and rows with equal labels are added up. Facts at unplaced locations are
-    left out. Any other id that matches nothing gives null labels, so no carbon is lost.
-    """
-    states = dims.states(run, locations)
-    change = [*previous(run.state[1:]), "disturbance_type", "disturbance_code"]
-    events = dims.with_earlier_state(run, dims.events(run, "left"), locations, "left")
 
-    def by_ids(table: str, ids: list[str], amount: str) -> DataFrame:
-        return sum_by_ids(run[table], ["locationdimid", *ids], _amount=f"sum({amount})")
+def _events(run: StarRun, locations: DataFrame) -> DataFrame:
+    return dims.with_earlier_state(run, dims.events(run, "left"), locations, "left")
 
-    def raw_fluxes() -> DataFrame:
-        rows = by_ids("fluxes", ["disturbancedimid", "poolsrcdimid", "pooldstdimid"], "fluxvalue")
-        rows = dims.lookup_location(run, rows, states)
-        rows = dims.lookup_event(rows, pick(events, ["disturbancedimid", *change]))
-        labels = [*run.state, *change, "from_pool", "to_pool"]
-        return aggregate(dims.with_pool_names(run, rows, "left"), labels, flux_tc="sum(_amount)")
 
-    def raw_pools() -> DataFrame:
-        names = dims.dimension(run, "pooldimension", "poolid", pool="poolname")
-        rows = lookup(by_ids("pools", ["poolid"], "poolvalue"), states, "locationdimid")
-        rows = lookup(rows, names, "poolid", "left")
-        return aggregate(rows, [*run.state, "pool"], pool_tc="sum(_amount)")
+def _placed(facts: DataFrame, states: DataFrame) -> DataFrame:
+    """Join stored rows to their state. Few share all ids, so summing them first wouldn't pay."""
+    busy = busiest(facts, "locationdimid", _BUSY_ROWS)
+    rows, copies = salted(facts, states, "locationdimid", busy, deal_by="spark_partition_id()")
+    return rows.join(copies, ["locationdimid", SALT])
 
-    def raw_ages() -> DataFrame:
-        rows = lookup(dims.areas_by_location(run), states, "locationdimid")
-        return aggregate(rows, run.state, area="sum(area)")
 
-    def raw_disturbances() -> DataFrame:
-        rows = dims.lookup_location(run, events, states)
-        return aggregate(rows, [*run.state, *change], area="sum(area)")
+def _packed_states(run: StarRun, locations: DataFrame) -> DataFrame:
+    return pick(locations, ["locationdimid"], _state=_packed(run.state))
 
-    def raw_errors() -> DataFrame:
-        return error_areas(run, locations, own_area=True).drop("locations")
 
-    builders = (raw_fluxes, raw_pools, raw_ages, raw_disturbances, raw_errors)
-    return {build.__name__: build for build in builders}
+def _packed(labels: list[str]) -> str:
+    """Labels as one struct, which Spark copies and compares as a block; null if they all are."""
+    blank = " AND ".join(f"{label} IS NULL" for label in quoted(labels))
+    return f"if({blank}, NULL, struct({', '.join(quoted(labels))}))"

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, join_on, pick, quote
 from standledger.functions.labels import CAUSE, age_range, previous
+from standledger.functions.salting import SALT, busiest, salted
 from standledger.sources.runs import BATCH, StarRun, scope_of
 
 _AGE_BOUNDS = ("age_class_start", "age_class_end")
-
-# The busiest locations are salted. Any others are joined as they are, or split by Spark.
 _BUSY_EVENTS = 500
-_SALTED_LOCATIONS = 64
-_SALTS = 1024
 
 
 def dimension(run: StarRun, table: str, key: str, /, **columns: str) -> DataFrame:
@@ -38,15 +35,13 @@ def lookup_location(
 ) -> DataFrame:
     """Like ``lookup``, for rows that are given by event, of which one location may have most.
 
-    A great fire is recorded patch by patch at a single location. The rows of such busy locations
-    are salted by their event id, and the location's own row is repeated for each salt.
+    A great fire is recorded patch by patch at a single location. The events show which locations
+    are that busy, and their rows are salted.
     """
-    is_busy = F.array_contains(_busy_locations(run).scalar(), F.col(key))
-    salt = F.expr(f"coalesce(pmod(hash(disturbancedimid), {_SALTS}), 0)")
-    salts = F.sequence(F.lit(0), F.when(is_busy, _SALTS - 1).otherwise(0))
-    salted = rows.withColumn("_salt", F.when(is_busy, salt).otherwise(0))
-    repeated = table.withColumn("_salt", F.explode(salts))
-    return join_on(salted, repeated, scope_of(rows, table), how, ids=[key, "_salt"]).drop("_salt")
+    ends = "explode(array(locationdimid, previouslocationdimid))"
+    busy = busiest(run["disturbancedimension"], ends, _BUSY_EVENTS)
+    sides = salted(rows, table, key, busy, deal_by="disturbancedimid")
+    return join_on(*sides, scope_of(rows, table), how, ids=[key, SALT]).drop(SALT)
 
 
 def lookup_event(fluxes: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:
@@ -173,13 +168,5 @@ def sum_by_ids(facts: DataFrame, ids: list[str], /, **measures: str) -> DataFram
     return aggregate(facts, [*scope_of(facts), *ids], **measures)
 
 
-def _busy_locations(run: StarRun) -> DataFrame:
-    """One row with the ids of the few locations where the most events start or end."""
-    ends = "explode(array(locationdimid, previouslocationdimid)) AS id"
-    counts = aggregate(run["disturbancedimension"].selectExpr(ends), ["id"], events="count(*)")
-    busiest = counts.where(f"events > {_BUSY_EVENTS}").orderBy(F.desc("events"), "id")
-    return busiest.limit(_SALTED_LOCATIONS).selectExpr("collect_list(id)")
-
-
 def _stand(run: StarRun) -> list[str]:
     return [*run.scope, *run.classifiers, "year", "unfccc_land_class", *_AGE_BOUNDS]

@@ -16,6 +16,8 @@ from standledger.sources.files import broadcast_if_small, working_folder
 #: A quantile sketch misplaces a value by at most one in this many rows.
 SKETCH_ACCURACY = 10_000
 
+_SMALL_GROUP = 100
+
 
 def state_densities(reports: StarReports) -> DataFrame:
     """Each pool indicator's ``pool_tc``, ``area`` and ``pool_tc_per_ha`` in states with land."""
@@ -86,11 +88,7 @@ def exact_quantiles(
     values outside the range are moved to its ends. That leaves the answer unchanged, and
     counting equal values then shrinks the group to the few that lie inside.
     """
-    margin = 3 / accuracy
-    edges = [min(max(f + side, 0), 1) for f in fractions.values() for side in (-margin, margin)]
-    sketch = f"percentile_approx({value}, array({', '.join(f'{e}D' for e in edges)}), {accuracy})"
-    # In a small group the margin is less than one row, so its values stay as they are.
-    ranges = aggregate(rows, keys, _edges=f"if(count(*) > {accuracy}, {sketch}, NULL)")
+    ranges = aggregate(rows, keys, _edges=_range_edges(value, list(fractions.values()), accuracy))
     moved = ", ".join(
         f"least(greatest({value}, _edges[{2 * n}]), _edges[{2 * n + 1}])"
         for n in range(len(fractions))
@@ -110,3 +108,21 @@ def exact_quantiles(
         for n, (name, fraction) in enumerate(fractions.items())
     }
     return aggregate(ranked, keys, **{count_as: "max(_size)"}, **answers)
+
+
+def _range_edges(value: str, fractions: Sequence[float], accuracy: int) -> str:
+    """An aggregate for an array with a value just below and one just above each quantile.
+
+    The margin must cover the sketch's error and a whole row, so smaller groups get a wider one.
+    The smallest get null, and their values stay as they are.
+    """
+    sizes = (accuracy, min(accuracy, _SMALL_GROUP))
+    edges = [f + side * 3 / size for size in sizes for f in fractions for side in (-1, 1)]
+    percentages = ", ".join(f"{min(max(edge, 0), 1)}D" for edge in edges)
+    sketch = f"percentile_approx({value}, array({percentages}), {accuracy})"
+    width = 2 * len(fractions)
+    cases = (
+        f"WHEN count(*) > {size} THEN slice({sketch}, {tier * width + 1}, {width})"
+        for tier, size in enumerate(sizes)
+    )
+    return f"CASE {' '.join(cases)} END"

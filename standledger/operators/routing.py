@@ -35,9 +35,10 @@ def mark_by_id(fluxes: DataFrame, rules: Sequence[FluxRule], run: StarRun) -> Da
 
 
 def pool_masks(run: StarRun, key: str, name: str, groups: Sequence[PoolGroup]) -> DataFrame:
-    """The pool dimension with its id as ``key`` and the mask of ``groups`` as ``name``."""
+    """The pools that are in any of ``groups``: their id as ``key`` and their mask as ``name``."""
     pools = dimension(run, "pooldimension", key, _pool="poolname")
-    return pools.withColumn(name, pool_mask("_pool", groups)).drop("_pool")
+    masked = pools.withColumn(name, pool_mask("_pool", groups))
+    return masked.where(f"array_max({name}) > 0").drop("_pool")
 
 
 def by_pools(rules: Sequence[FluxRule]) -> list[str]:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from standledger.catalogue.rules import Catalogue, as_rules
 from standledger.functions.columns import aggregate, row_hash, union_all
 from standledger.operators.flat import FlatReports
-from standledger.session import concurrently
+from standledger.session import concurrently, parallelism
 from standledger.sources.files import OwnFolder, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import StoredTable, TableStore
@@ -50,14 +50,13 @@ Derivation = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
 class LiveTables:
     """Bucketed tables in a store that deliveries are added to.
 
-    ``buckets`` is fixed when the tables are first written, by default at one per core.
+    ``buckets`` is fixed when the tables are first written, by default to suit the cluster.
     """
 
     def __init__(self, store: TableStore, classifiers: Sequence[str], buckets: int | None = None):
         self.store = store
-        cores = store.spark.sparkContext.defaultParallelism
         self._layout = {
-            "buckets": store.head.notes.get("buckets") or buckets or cores,
+            "buckets": store.head.notes.get("buckets") or buckets or parallelism(store.spark),
             "classifiers": list(classifiers),
         }
         store.require_notes(**self._layout)

@@ -54,7 +54,7 @@ class Project:
         if catalogue == BUILT_IN:
             return load_rules(self.spark)
         entries = self.source.read("indicator_config").where(F.col("catalogue") == catalogue)
-        return Rules.of(from_entries(entries.coalesce(1)))
+        return Rules.of(from_entries(entries))
 
     def star(
         self, *ahead: str, catalogue: str | None = LANDSCAPE, keep: Keeper = keep_nothing, **options

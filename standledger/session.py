@@ -1,7 +1,8 @@
-"""The Spark session of the command line, and running several Spark jobs side by side."""
+"""Setting up and inspecting the Spark session, and running several Spark jobs side by side."""
 
 from __future__ import annotations
 
+import re
 import threading
 from collections.abc import Callable, Hashable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -25,6 +26,8 @@ SETTINGS = {
     # One compile generates a few hundred classes, and the reports share most of them.
     "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.sql.codegen.useIdInClassName": "false",
+    # Plans with a column per indicator are costly to describe and to annotate with call sites.
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -34,6 +37,18 @@ def session_builder(app_name: str = "standledger") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all of Spark runs in this one process."""
+    return bool(re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master))
+
+
+def parallelism(spark: SparkSession) -> int:
+    """How many tasks a large stage should have. A cluster may not have all its cores yet."""
+    cores = spark.sparkContext.defaultParallelism
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return cores if is_local(spark) else max(cores, partitions)
+
+
 def concurrently(
     spark: SparkSession, tasks: Mapping[Key, Callable[[], Result]]
 ) -> dict[Key, Result]:

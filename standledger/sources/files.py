@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 import uuid
 from collections.abc import Callable
@@ -12,6 +11,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from standledger.session import is_local
+
 #: A dimension is only hinted for broadcast if its files are no larger than this.
 BROADCAST_BYTES = 4 * 1024 * 1024
 BROADCAST_FILES = 64
@@ -122,7 +123,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="standledger-"))
         root = context.getCheckpointDir()

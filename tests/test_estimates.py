@@ -4,6 +4,8 @@ import math
 import random
 from bisect import bisect_left, bisect_right
 
+import pytest
+
 from standledger.operators import distributions, previews
 from standledger.plans.screening import quarantine_unplaced, store_flux_sample
 from standledger.queries import analysis, quality
@@ -36,17 +38,19 @@ def test_report_sizes_are_within_five_percent(spark, odd_project):
         assert all(abs(a - b) <= max(2, 0.05 * b) for a, b in zip(guess[2:], truth[2:]))
 
 
-def test_quantiles_are_exact_however_coarse_the_sketch(spark):
+@pytest.mark.parametrize("accuracy", [50, 3000])
+def test_quantiles_are_exact_however_coarse_the_sketch(spark, accuracy):
     generator = random.Random(1)
+    sizes = (1, 2, 4, 50, 51, 52, 77, 100, 101, 102, 103)
     groups = {
         None: [generator.gauss(0, 1) for _ in range(5003)],
         "ties": [float(generator.randrange(3)) for _ in range(2000)],
-        **{f"size {n}": [generator.random() for _ in range(n)] for n in (1, 2, 4, 50, 51, 52, 77)},
+        **{f"size {n}": [generator.random() for _ in range(n)] for n in sizes},
     }
     rows = [(name, value) for name, values in groups.items() for value in values]
     fractions = {"low": 0.25, "high": 0.75, "top": 1.0}
     table = sample.frame(spark, "name string, x double", rows)
-    result = distributions.exact_quantiles(table, ["name"], "x", fractions, "n", accuracy=50)
+    result = distributions.exact_quantiles(table, ["name"], "x", fractions, "n", accuracy)
     expected = [
         (name, len(xs), *(sorted(xs)[math.ceil(len(xs) * f) - 1] for f in fractions.values()))
         for name, xs in groups.items()

@@ -6,10 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from standledger import StarReports
+from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import dimensions, star_events
 from standledger.queries import analysis, flat, star
 from standledger.queries.project import BUILT_IN, Project
 from tests import sample
+from tests.compare import assert_same_rows
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -109,6 +111,15 @@ def test_the_events_of_a_busy_location_are_salted(spark, settings):
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
 
+def test_salting_changes_no_row_of_a_join(spark):
+    rows = spark.range(20_000).selectExpr("id", "if(id < 500, NULL, id % 100) AS key")
+    table = spark.range(5, 200).selectExpr("id AS key", "-id AS label")
+    left, right = salted(rows, table, "key", busiest(rows, "key", min_rows=10), deal_by="id")
+    assert left.where(f"{SALT} > 0").select("key").distinct().count() == 64
+    joined = left.join(right, ["key", SALT], "left").drop(SALT)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
 def test_a_busy_location_that_the_events_do_not_reveal_is_split(spark, rules, plan, settings):
     settings(EAGER_SKEW_HANDLING)
     fluxes = spark.range(30_000, numPartitions=8).selectExpr(
