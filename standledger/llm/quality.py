@@ -189,7 +189,7 @@ def _starts_repeated_phrase(hashes: np.ndarray, counts: np.ndarray) -> np.ndarra
 
 
 def _hashed_features(texts: pa.StringArray) -> Features:
-    """The share of each text that every word, trait and combination of traits makes up."""
+    """The root of the share of each text that a word, trait or combination of traits makes up."""
     hashes, counts, traits = _word_traits(texts)
     owners = owners_of(counts)
     combinations = sum(flags.astype(np.int32) << bit for bit, flags in enumerate(traits.values()))
@@ -202,4 +202,5 @@ def _hashed_features(texts: pa.StringArray) -> Features:
     keys, times = np.unique(np.concatenate(keys), return_counts=True)
     rows = keys >> HASH_BITS
     # A very short text counts as if it were padded, so that its few words weigh little.
-    return Features(rows, keys & ((1 << HASH_BITS) - 1), times / np.maximum(counts, MIN_WORDS)[rows])
+    shares = times / np.maximum(counts, MIN_WORDS)[rows]
+    return Features(rows, keys & ((1 << HASH_BITS) - 1), np.sqrt(shares))
