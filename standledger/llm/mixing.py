@@ -24,6 +24,8 @@ from standledger.sources.files import scratch_folder
 #: The most cells that the table of levels may have, since it is raked in one place.
 MAX_CELLS = 1_000_000
 
+#: To make the mix larger, no cell is thinned to less than this much of its raked weight.
+_LEAST_SHARE = 0.5
 _SWEEPS, _TOLERANCE = 300, 1e-6
 
 
@@ -73,7 +75,7 @@ def mix_to_targets(
     """Add each row's calibrated probability and whether it was drawn, under the names ``outputs``.
 
     ``targets`` gives the wanted token shares of each column's values. No document is repeated, so
-    the mix is as large as the scarcest value allows, and ``token_budget`` at most. Targets that
+    the mix is as large as the scarce values allow, and ``token_budget`` at most. Targets that
     contradict each other, as when a source has just one language, end in a compromise.
 
     Every row stays. Null is a value like any other, a named value without tokens is skipped, and
@@ -123,7 +125,8 @@ def calibrate(available: np.ndarray, shares: Sequence[np.ndarray], budget: float
     while size > without_full_cells:
         wanted = [share * size for share in reached]
         capped = _rake(weights * size, wanted, available)
-        if _misfit(capped, wanted) <= 1000 * _TOLERANCE * size:
+        is_even = (capped >= _LEAST_SHARE * weights * size) | (capped == available)
+        if is_even.all() and _misfit(capped, wanted) <= 1000 * _TOLERANCE * size:
             return _ratio(capped, available)
         size = max(0.97 * size, without_full_cells)
     return np.minimum(_ratio(weights * size, available), 1)
