@@ -23,7 +23,7 @@ from standledger.llm.text import in_portions
 from standledger.sources.files import scratch_folder
 
 #: The lengths of the n-grams, and the number of bits in their hashes.
-LENGTHS = (3, 4, 5)
+LENGTHS = range(3, 9)
 HASH_BITS = 22
 
 #: The value that a G statistic exceeds by chance once in a thousand times.
