@@ -43,6 +43,9 @@ HARMLESS_FORMS = (
 
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "io", "co.uk")
 
+#: Longer words, such as encoded files, would crowd all else out of the training text.
+_LONGEST_WORD = 100
+
 
 def label_excerpts(
     documents: DataFrame, *, max_documents: int = 1000, excerpts: int = 4000, words: int = 40
@@ -114,7 +117,7 @@ def _labelled_words(text: str) -> list[tuple[str, str | None]]:
 
 def _excerpt(tokens: list[tuple[str, str | None]], words: int, dice: random.Random) -> dict:
     first = dice.randrange(max(1, len(tokens) - words))
-    tokens = tokens[first : first + words]
+    tokens = [token for token in tokens[first : first + words] if len(token[0]) <= _LONGEST_WORD]
     place = dice.randint(0, len(tokens))
     for kind in dice.choices([*KINDS, None, None, None], k=5):
         place = place if dice.random() < 0.2 else dice.randint(0, len(tokens))
