@@ -11,12 +11,13 @@ import logging
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IndexToString, Normalizer, StringIndexer
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from standledger.functions.columns import pick
+from standledger.functions.columns import aggregate, pick
 from standledger.operators import dimensions as dims
-from standledger.operators.pool_flows import pool_flows, pool_ids
 from standledger.session import concurrently
 from standledger.sources.files import scratch_folder
 from standledger.sources.runs import StarRun
@@ -28,19 +29,34 @@ _ROLE = """CASE WHEN disturbance_code IS NULL THEN 'unlabelled'
                 WHEN pmod(disturbancedimid, 5) = 0 THEN 'test' ELSE 'train' END"""
 _EVENT = ["disturbancedimid", "role", "disturbance_code"]
 
+#: Each pool's inflow and outflow is hashed to one of this many features.
+_FEATURES = 4096
+
 
 def event_sizes(run: StarRun) -> DataFrame:
-    """Describe each event by the ``sizes`` of what enters and leaves each pool.
+    """Describe each event by a sparse vector, the ``sizes`` of what enters and leaves each pool.
 
     Sizes are square roots of tonnes, so that small but telling transfers stand out. Every fifth
     event with a known type gets the ``role`` of a test event.
     """
     disturbed = run["fluxes"].where("disturbancedimid IS NOT NULL")
-    flows = pool_flows(disturbed, ["disturbancedimid"], pool_ids(run), "abs(fluxvalue)")
-    # The trailing zero keeps the array from being empty in a run that lists no pools.
-    sizes = "transform(concat(inflow, outflow, array(0D)), tonnes -> sqrt(coalesce(tonnes, 0)))"
+    ends = disturbed.selectExpr(
+        "*", "posexplode(array(poolsrcdimid, pooldstdimid)) AS (side, pool)"
+    )
+    known = ends.join(dims.dimension(run, "pooldimension", "pool", _known="true"), "pool", "left")
+    hashed = pick(
+        known,
+        ["disturbancedimid"],
+        feature=f"pmod(hash(side, pool), {_FEATURES})",
+        tonnes="if(_known, coalesce(abs(fluxvalue), 0), 0)",
+    )
+    sizes = aggregate(hashed, ["disturbancedimid", "feature"], size="sqrt(sum(tonnes))")
+    flows = aggregate(
+        sizes, ["disturbancedimid"], flows="array_sort(collect_list((feature, size)))"
+    )
     typed = flows.join(dims.event_causes(run), "disturbancedimid", "left")
-    return pick(typed, ["disturbancedimid", "disturbance_code"], role=_ROLE, sizes=sizes)
+    vector = _sparse_vector(F.col("flows.feature"), F.col("flows.size"))
+    return typed.withColumn("role", F.expr(_ROLE)).select(*_EVENT, vector.alias("sizes"))
 
 
 def fit_type_model(training: DataFrame) -> PipelineModel:
@@ -64,7 +80,7 @@ def suggest_types(run: StarRun, target: str) -> TableStore:
     store = TableStore(run.spark, target)
     version = store.new_version()
     with scratch_folder(run.spark, "types") as work:
-        events = work.keep("events", event_sizes(run)).withColumn("sizes", array_to_vector("sizes"))
+        events = work.keep("events", event_sizes(run))
         training = events.where("role = 'train'")
         if training.isEmpty():
             return store.replace({"predictions": pick(events, _EVENT, predicted_code="int(NULL)")})
@@ -83,3 +99,11 @@ def suggest_types(run: StarRun, target: str) -> TableStore:
     log.info("the type model's accuracy is %s on %d test events", *score)
     store.commit(tables, {"model": f"{version}/model", **score.asDict()})
     return store
+
+
+def _sparse_vector(indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON."""
+    fields = {"type": F.lit(0), "size": F.lit(_FEATURES), "indices": indices, "values": values}
+    vector = F.struct(*(column.alias(name) for name, column in fields.items()))
+    text = F.to_json(F.struct(vector.alias("vector")))
+    return F.from_json(text, StructType().add("vector", VectorUDT()))["vector"]

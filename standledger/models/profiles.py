@@ -2,117 +2,116 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
-from functools import partial
 
-from pyspark.ml.clustering import KMeans, KMeansModel
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from standledger.functions.columns import aggregate, pick, quoted
-from standledger.operators.pool_flows import pool_list
-from standledger.session import concurrently
+from standledger.functions.columns import aggregate, join_on, pick
+from standledger.models.kmeans import assign_clusters
 from standledger.sources.files import Keeper, broadcast_if_small, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
 
-_STOCKS_PER_TASK = 2_000_000
-_MIN_TASKS = 4
+log = logging.getLogger(__name__)
 
-_DISTANCE = """sqrt(aggregate(zip_with(profile, mean, (a, b) -> (a - b) * (a - b)),
-                              0D, (so_far, square) -> so_far + square))"""
+#: While clusters are formed, this many of the commonest pools have a coordinate each, and any
+#: others are hashed onto as many more. Means and distances are exact over all pools.
+_OWN_COORDINATES = 64
 
 
-def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, starts: int = 3) -> TableStore:
+def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, starts: int = 400) -> TableStore:
     """Cluster the strata of a run's last year by each pool's share of their carbon, with k-means.
 
     Stores each stratum's cluster and distance from the cluster's mean in ``strata``, and the
     mean profiles in ``cluster_profiles``. No cluster is empty, and there are fewer than
-    ``clusters`` only if there are fewer distinct profiles.
+    ``clusters`` only if there are fewer distinct profiles. The note ``unexplained`` is the summed
+    squared distance as a share of that to the overall mean.
     """
     with scratch_folder(run.spark, "profiles") as work:
         stocks = work.keep("stocks", _final_stocks(run))
-        pools = pool_list(stocks.select("pool"))
-        tasks = _MIN_TASKS + stocks.count() // _STOCKS_PER_TASK
-
-        profiles = work.keep("profiles", _profiles(stocks, run.classifiers, pools))
-        if pools:
-            assigned = work.keep("assigned", _assign(profiles, clusters, starts, tasks))
-            assigned = without_empty_clusters(assigned, clusters, work.keep)
-        else:
-            assigned = profiles.withColumn("cluster_id", F.lit(0))
-        means = work.keep("means", _means(assigned))
-        strata = pick(
-            assigned.join(broadcast_if_small(means), "cluster_id"),
-            [*run.classifiers, "total_tc", "cluster_id"],
-            distance=_DISTANCE,
-        )
-        shares = F.explode(F.map_from_arrays(_names(pools), "mean")).alias("pool", "mean_share")
-        tables = {"strata": strata, "cluster_profiles": means.select("cluster_id", shares)}
-        return TableStore(run.spark, target).replace(tables)
+        strata, shares = _shares(stocks, run.classifiers, work.keep)
+        points = work.keep("points", _points(shares, work.keep))
+        assigned = assign_clusters(points, clusters, starts, work.keep).drop("profile")
+        shares = shares.join(assigned, "_stratum")
+        sizes = [size for _, size in sorted(assigned.groupBy("cluster_id").count().collect())]
+        means = work.keep("means", _mean_shares(shares, sizes))
+        distances = work.keep("distances", _distances(shares, means))
+
+        unexplained = _unexplained(distances, shares, sum(sizes))
+        log.info("the clusters leave a share of %s of the squared distances", unexplained)
+        columns = [*run.classifiers, "total_tc", "cluster_id", "distance"]
+        tables = {
+            "strata": pick(strata.join(distances, "_stratum"), columns),
+            "cluster_profiles": means,
+        }
+        return TableStore(run.spark, target).replace(tables, {"unexplained": unexplained})
 
 
 def _final_stocks(run: FlatRun) -> DataFrame:
     pools = run["raw_pools"]
     last_year = pools.selectExpr("max(year)").first()[0]
     held = pools.where(F.col("year") == last_year).where("pool IS NOT NULL AND pool_tc > 0")
-    return aggregate(held, [*run.classifiers, "pool"], pool_tc="double(sum(pool_tc))")
-
-
-def _profiles(stocks: DataFrame, classifiers: Sequence[str], pools: list[str]) -> DataFrame:
-    strata = aggregate(
-        stocks,
-        classifiers,
-        total_tc="sum(pool_tc)",
-        _held="map_from_entries(collect_list((pool, pool_tc)))",
+    return aggregate(held, ["year", *run.classifiers, "pool"], pool_tc="double(sum(pool_tc))")
+
+
+def _shares(
+    stocks: DataFrame, classifiers: Sequence[str], keep: Keeper
+) -> tuple[DataFrame, DataFrame]:
+    """The numbered strata with their totals, and the ``share`` of each pool that a stratum has."""
+    keys = ["year", *classifiers]
+    totals = aggregate(stocks, keys, total_tc="sum(pool_tc)")
+    strata = keep("strata", totals.withColumn("_stratum", F.monotonically_increasing_id()))
+    shares = pick(join_on(stocks, strata, keys), ["_stratum", "pool"], share="pool_tc / total_tc")
+    return strata, keep("shares", shares)
+
+
+def _points(shares: DataFrame, keep: Keeper) -> DataFrame:
+    """Each stratum's ``profile`` as an array of bounded length."""
+    common = aggregate(shares, ["pool"], strata="count(*)").orderBy(F.desc("strata"), "pool")
+    listed = common.limit(_OWN_COORDINATES).selectExpr("array_sort(collect_list(pool)) AS pools")
+    places = keep("places", listed.selectExpr("posexplode(pools) AS (place, pool)"))
+    own = places.count()
+    length = own if own < _OWN_COORDINATES else 2 * own
+    placed = pick(
+        shares.join(broadcast_if_small(places), "pool", "left"),
+        ["_stratum"],
+        place=f"coalesce(place, {own} + pmod(hash(pool), {_OWN_COORDINATES}))",
+        share="if(place IS NULL AND xxhash64(pool) < 0, -share, share)",
+    )
+    by_place = aggregate(placed, ["_stratum", "place"], share="sum(share)")
+    held = aggregate(by_place, ["_stratum"], held="map_from_entries(collect_list((place, share)))")
+    profile = f"transform(sequence(0, {length - 1}), at -> coalesce(try_element_at(held, at), 0))"
+    return pick(held, ["_stratum"], profile=profile)
+
+
+def _mean_shares(shares: DataFrame, sizes: Sequence[int]) -> DataFrame:
+    """Each cluster's ``mean_share`` of every pool."""
+    means = (f"sum(if(cluster_id = {n}, share, 0)) / {size}" for n, size in enumerate(sizes or [1]))
+    by_pool = aggregate(shares, ["pool"], means=f"array({', '.join(means)})")
+    listed = by_pool.selectExpr("pool", "posexplode(means) AS (cluster_id, mean_share)")
+    return listed.select("cluster_id", "pool", "mean_share")
+
+
+def _distances(shares: DataFrame, means: DataFrame) -> DataFrame:
+    """The distance over the pools that a stratum has, and over the rest of its cluster's mean."""
+    extent = {"pools": "count_if(mean_share > 0)", "norm": "sum(mean_share * mean_share)"}
+    own = aggregate(
+        shares.join(broadcast_if_small(means), ["cluster_id", "pool"]),
+        ["_stratum", "cluster_id"],
+        apart="sum(pow(share - mean_share, 2))",
+        **{f"own_{name}": measure for name, measure in extent.items()},
     )
     return pick(
-        strata.where("total_tc IS NOT NULL").withColumn("_pools", _names(pools)),
-        [*classifiers, "total_tc"],
-        profile="transform(_pools, pool -> coalesce(try_element_at(_held, pool), 0) / total_tc)",
+        own.join(aggregate(means, ["cluster_id"], **extent), "cluster_id"),
+        ["_stratum", "cluster_id"],
+        distance="sqrt(apart + if(own_pools = pools, 0, greatest(norm - own_norm, 0)))",
     )
 
 
-def _assign(profiles: DataFrame, clusters: int, starts: int, tasks: int) -> DataFrame:
-    """Add the ``cluster_id`` of the tightest of several k-means runs."""
-    points = profiles.withColumn("_point", array_to_vector("profile"))
-    # The start of k-means depends on how rows lie in partitions, so that is fixed by content.
-    arranged = points.repartition(tasks, *quoted(profiles.columns)).sortWithinPartitions("profile")
-
-    def fit(seed: int) -> KMeansModel:
-        columns = {"featuresCol": "_point", "predictionCol": "cluster_id"}
-        return KMeans(k=clusters, seed=seed, maxIter=100, **columns).fit(arranged)
-
-    fits = concurrently(profiles.sparkSession, {seed: partial(fit, seed) for seed in range(starts)})
-    # Costs that differ only by rounding are a tie, which the lowest seed wins.
-    best = min(fits.values(), key=lambda model: float(f"{1 + model.summary.trainingCost:.6g}"))
-    return best.transform(points).drop("_point")
-
-
-def without_empty_clusters(assigned: DataFrame, clusters: int, keep: Keeper) -> DataFrame:
-    """Give each empty cluster the worst-fitting profile of a mixed one, and close gaps in ids."""
-    while True:
-        used = aggregate(assigned, ["cluster_id"], mixed="min(profile) != max(profile)").collect()
-        ids = sorted(row.cluster_id for row in used)
-        mixed = [row.cluster_id for row in used if row.mixed]
-        if len(ids) == clusters or not mixed:
-            break
-        fits = assigned.where(F.col("cluster_id").isin(mixed)).join(_means(assigned), "cluster_id")
-        misfit = fits.orderBy(F.expr(_DISTANCE).desc(), "profile").first().profile
-        free = min(set(range(clusters)) - set(ids))
-        moved = F.when(F.col("profile") == F.lit(misfit), free).otherwise(F.col("cluster_id"))
-        assigned = keep(f"assigned-{free}", assigned.withColumn("cluster_id", moved))
-    place = F.array_position(F.lit(ids), F.col("cluster_id")) - 1
-    return assigned.withColumn("cluster_id", place.cast("int"))
-
-
-def _means(assigned: DataFrame) -> DataFrame:
-    """One row per cluster, with its ``mean`` profile."""
-    shares = assigned.selectExpr("cluster_id", "posexplode(profile) AS (place, share)")
-    by_pool = aggregate(shares, ["cluster_id", "place"], share="avg(share)")
-    return aggregate(by_pool, ["cluster_id"], mean="array_sort(collect_list((place, share))).share")
-
-
-def _names(pools: list[str]) -> Column:
-    return F.lit(pools).cast("array<string>")
+def _unexplained(distances: DataFrame, shares: DataFrame, strata: int) -> float | None:
+    spread = f"sum(share * share) - try_divide(pow(sum(share), 2), {strata})"
+    overall = aggregate(shares, ["pool"], spread=spread).selectExpr("sum(spread)").scalar()
+    within = distances.selectExpr("sum(distance * distance) AS squares")
+    return within.select(F.try_divide("squares", overall)).first()[0]

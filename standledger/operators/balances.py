@@ -13,9 +13,7 @@ from standledger.functions.years import year_before
 from standledger.operators import dimensions as dims
 from standledger.operators import routing
 from standledger.operators.batches import batched
-from standledger.operators.pool_flows import pool_flows, pool_ids, sum_arrays, sums_by_pool
 from standledger.operators.star import StarReports
-from standledger.operators.star_events import placed_events
 from standledger.operators.star_fluxes import with_state_and_cause
 from standledger.operators.totals import Totals, indicator_name
 from standledger.sources.runs import BATCH, FlatRun, StarRun
@@ -65,22 +63,22 @@ def accounting_identities(
 
 def pool_mass_balance(run: StarRun) -> DataFrame:
     """Compare each pool's yearly change with its inflow minus outflow, for each work unit."""
-    pools = pool_ids(run)
-    held = sums_by_pool("coalesce(poolvalue, 0)", "poolid", pools)
-    by_location = pool_flows(run["fluxes"], ["locationdimid"], pools).unionByName(
-        aggregate(run["pools"], ["locationdimid"], stock=held), allowMissingColumns=True
+    ends = "pooldstdimid, fluxvalue, 0D, poolsrcdimid, 0D, fluxvalue"
+    flows = run["fluxes"].selectExpr(
+        "locationdimid", f"stack(2, {ends}) AS (pool_id, inflow, outflow)"
     )
+    held = pick(run["pools"], ["locationdimid"], pool_id="poolid", stock="coalesce(poolvalue, 0)")
+    known = dims.dimension(run, "pooldimension", "pool_id")
+    entries = flows.unionByName(held, allowMissingColumns=True).join(known, "pool_id", "left_semi")
+    sums = {name: f"sum({name})" for name in ("stock", "inflow", "outflow")}
     locations = dims.placed_locations(batched(run)).where("year > 0")
     homes = pick(locations, ["locationdimid", "year"], batch=BATCH)
-    ids = f"CAST(array({', '.join(f'{pool}L' for pool in pools)}) AS array<bigint>)"
-    sums = {name: sum_arrays(name, pools) for name in ("stock", "inflow", "outflow")}
-    by_batch = aggregate(by_location.join(homes, "locationdimid"), ["batch", "year"], **sums)
-    yearly = pick(
-        by_batch.selectExpr("*", f"posexplode({ids}) AS (place, pool_id)"),
+    yearly = aggregate(
+        aggregate(entries, ["locationdimid", "pool_id"], **sums).join(homes, "locationdimid"),
         ["batch", "pool_id", "year"],
-        stock="stock[place]",
-        inflow_tc="coalesce(inflow[place], 0)",
-        outflow_tc="coalesce(outflow[place], 0)",
+        stock="sum(stock)",
+        inflow_tc=total("inflow"),
+        outflow_tc=total("outflow"),
     )
     changes = pick(
         yearly,
@@ -142,7 +140,7 @@ def fluxless_disturbances(reports: StarReports) -> DataFrame:
     """The events that moved no carbon, which make total exceed effective disturbed area."""
     active = pick(reports.run["fluxes"], ["disturbancedimid"], _moved_carbon="true").distinct()
     return aggregate(
-        placed_events(reports.run, reports.locations()).join(active, "disturbancedimid", "left"),
+        reports.events().placed().join(active, "disturbancedimid", "left"),
         ["year", *CAUSE],
         events="count(*)",
         dist_area=total("area"),

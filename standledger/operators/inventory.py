@@ -10,7 +10,6 @@ from standledger.functions.amounts import ratio, total
 from standledger.functions.columns import aggregate, join_on, pick
 from standledger.functions.labels import CAUSE, EVENT_AGES, IS_DISTURBANCE, IS_EMISSION, IS_HARVEST
 from standledger.operators.star import StarReports
-from standledger.operators.star_events import placed_events, transfers
 from standledger.sources.runs import FlatRun
 
 #: Grams per mole of each gas, and of the one carbon atom in it.
@@ -54,17 +53,16 @@ def emission_factors(run: FlatRun, by: Sequence[str]) -> DataFrame:
 def land_class_transitions(reports: StarReports) -> DataFrame:
     """The yearly land-use change matrix: area, its share of the earlier class, and carbon lost."""
     keys = ["year", "unfccc_land_class_previous", "unfccc_land_class"]
-    run, locations = reports.run, reports.locations()
-    events = placed_events(run, locations).where("year > 0")
+    events = reports.events().placed().where("year > 0")
     areas = aggregate(events, keys, dist_area=total("area"))
     leaving = "sum(dist_area) OVER (PARTITION BY year, unfccc_land_class_previous)"
     shares = pick(areas, areas.columns, share=ratio("dist_area", leaving))
-    return _with_exits(shares, transfers(run, locations, [*keys, "to_pool"]), keys)
+    return _with_exits(shares, reports.events().transfers([*keys, "to_pool"]), keys)
 
 
 def disturbance_matrices(reports: StarReports) -> DataFrame:
     """Where each disturbance type sent each pool's carbon, in tonnes and as a share."""
-    moved = transfers(reports.run, reports.locations(), [*CAUSE, "from_pool", "to_pool"])
+    moved = reports.events().transfers([*CAUSE, "from_pool", "to_pool"])
     leaving = f"sum(flux_tc) OVER (PARTITION BY {', '.join(CAUSE)}, from_pool)"
     return pick(moved, moved.columns, share=ratio("flux_tc", leaving))
 

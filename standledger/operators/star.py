@@ -9,20 +9,22 @@ from pyspark.sql import DataFrame
 from standledger.catalogue.rules import Rules
 from standledger.functions.columns import aggregate
 from standledger.operators import dimensions as dims
-from standledger.operators import routing, star_events
+from standledger.operators import routing
 from standledger.operators.simulation_errors import error_areas
+from standledger.operators.star_events import Events
 from standledger.operators.star_fluxes import FluxAccounts, flux_groups
 from standledger.operators.star_options import StarOptions
 from standledger.operators.totals import Totals, mask_words
 from standledger.session import Memo
 from standledger.sources.files import Keeper, keep_nothing
 from standledger.sources.runs import StarRun, scope_of
+from standledger.sources.schemas import check_classifier_names
 
 
 class StarReports:
     """Builds the reports of one star run as lazy DataFrames.
 
-    Several reports start from the placed locations, the flux groups or the areas by state. A job
+    Several reports start from the placed locations, the events, the flux groups or the areas. A job
     that writes many reports passes ``keep``, so that these working tables are computed only once.
     """
 
@@ -100,21 +102,23 @@ class StarReports:
     def error_indicators(self) -> DataFrame:
         """The area affected by each simulation error, by year and stratum."""
         own_area = self.options.error_area == "location"
+        if own_area:
+            check_classifier_names(self.run.classifiers, "locations")
         rows = error_areas(self.run, self.locations(), own_area)
         labels = ["year", *self.run.classifiers, "module", "error"]
         return self.options.report(rows, [*labels, "locations"] if own_area else labels, "area")
 
     def disturbance_indicators(self) -> DataFrame:
         """The area and carbon of the events that moved carbon, by the states before and after."""
-        return star_events.disturbance_indicators(self.run, self.locations(), self.options)
+        return self.events().disturbance_indicators(self.options)
 
     def total_disturbed_areas(self) -> DataFrame:
         """All disturbed area, whether or not the events moved any carbon."""
-        return star_events.total_disturbed_areas(self.run, self.locations(), self.options)
+        return self.events().total_disturbed_areas(self.options)
 
     def disturbance_fluxes(self) -> DataFrame:
         """Pool-to-pool transfers caused by disturbances, by the states before and after."""
-        return star_events.disturbance_fluxes(self.run, self.locations(), self.options)
+        return self.events().disturbance_fluxes(self.options)
 
     # Earlier stages, from which analyses can continue without going through report rows
 
@@ -124,6 +128,10 @@ class StarReports:
             "locations", lambda: self._keep("r_location", dims.placed_locations(self.run))
         )
 
+    def events(self) -> Events:
+        """The run's events with their types and earlier states."""
+        return self._shared.get("events", lambda: Events(self.run, self.locations(), self._keep))
+
     def accounts(self) -> FluxAccounts:
         """The run's flux groups, and the totals that follow from them."""
 

@@ -1,4 +1,4 @@
-"""The disturbance reports of a star run. Each takes the run's placed ``locations``."""
+"""The disturbance reports of a star run."""
 
 from __future__ import annotations
 
@@ -11,61 +11,69 @@ from standledger.functions.columns import aggregate, pick
 from standledger.functions.labels import CAUSE, EVENT_AGES, previous
 from standledger.operators import dimensions as dims
 from standledger.operators.star_options import StarOptions
+from standledger.sources.files import Keeper, keep_nothing
 from standledger.sources.runs import StarRun
+from standledger.sources.schemas import check_classifier_names
 
 
-def placed_events(run: StarRun, locations: DataFrame) -> DataFrame:
-    """The events with a known type and two placed locations, and the states of both."""
-    events = dims.with_earlier_state(run, dims.events(run), locations)
-    return dims.lookup_location(run, events, dims.states(run, locations))
+class Events:
+    """A run's events among its placed ``locations``.
 
-
-def transfers(run: StarRun, locations: DataFrame, by: Sequence[str]) -> DataFrame:
-    """The ``flux_tc`` that events moved between known pools, by any of their labels."""
-    fluxes = _event_fluxes(run, locations, ["poolsrcdimid", "pooldstdimid"])
-    return aggregate(dims.with_pool_names(run, fluxes), [*run.scope, *by], flux_tc="sum(flux_tc)")
-
-
-def total_disturbed_areas(run: StarRun, locations: DataFrame, options: StarOptions) -> DataFrame:
-    labels = _transition(run)
-    rows = aggregate(placed_events(run, locations), [*run.scope, *labels], dist_area="sum(area)")
-    return options.report(rows, labels, "dist_area")
-
-
-def disturbance_indicators(run: StarRun, locations: DataFrame, options: StarOptions) -> DataFrame:
-    labels = [*_transition(run), *EVENT_AGES.values()]
-    keys = [*run.scope, *labels]
-    sums = {"dist_area": "sum(area)", "dist_carbon": "sum(flux_tc)"}
-    if options.disturbance_area == "per_module":
-        rows = aggregate(_event_fluxes(run, locations, ["moduleinfodimid"]), keys, **sums)
-    else:
-        once = {"area": "max(area)", "flux_tc": "sum(flux_tc)"}
-        events = aggregate(_event_fluxes(run, locations, []), [*keys, "disturbancedimid"], **once)
-        rows = aggregate(events, keys, events="count(*)", **sums)
-        labels.append("events")
-    report = options.report(rows, labels, *sums)
-    return pick(report, report.columns, dist_carbon_per_ha=ratio("dist_carbon", "dist_area"))
-
-
-def disturbance_fluxes(run: StarRun, locations: DataFrame, options: StarOptions) -> DataFrame:
-    labels = [*_transition(run), *EVENT_AGES.values(), "from_pool", "to_pool"]
-    return options.report(transfers(run, locations, labels), labels, "flux_tc")
-
-
-def _transition(run: StarRun) -> list[str]:
-    land_classes = ["unfccc_land_class", "unfccc_land_class_previous"]
-    return [*run.classifiers, *previous(run.classifiers), *land_classes, "year", *CAUSE]
-
-
-def _event_fluxes(run: StarRun, locations: DataFrame, ids: list[str]) -> DataFrame:
-    """Disturbance fluxes after spin-up by location, event and ``ids``, with both states.
-
-    The later state is that of the flux's own location, which needn't be the event's.
+    All that follows needs each event's type and earlier state, so ``keep`` can store that join.
     """
-    disturbed = run["fluxes"].where("disturbancedimid IS NOT NULL")
-    by_id = dims.sum_by_ids(
-        disturbed, ["locationdimid", "disturbancedimid", *ids], flux_tc="sum(fluxvalue)"
-    )
-    placed = dims.lookup_location(run, by_id, dims.states(run, locations).where("year > 0"))
-    events = dims.with_earlier_state(run, dims.events(run), locations).drop("locationdimid")
-    return dims.lookup_event(placed, events, "inner").withColumnsRenamed(EVENT_AGES)
+
+    def __init__(self, run: StarRun, locations: DataFrame, keep: Keeper = keep_nothing):
+        self.run = run
+        self._states = dims.states(run, locations)
+        self._labelled = keep("r_event", dims.with_earlier_state(run, dims.events(run), locations))
+
+    def placed(self) -> DataFrame:
+        """The events with a known type and two placed locations, and the states of both."""
+        return dims.lookup_location(self.run, self._labelled, self._states)
+
+    def transfers(self, by: Sequence[str]) -> DataFrame:
+        """The ``flux_tc`` that events moved between known pools, by any of their labels."""
+        fluxes = dims.with_pool_names(self.run, self._fluxes(["poolsrcdimid", "pooldstdimid"]))
+        return aggregate(fluxes, [*self.run.scope, *by], flux_tc="sum(flux_tc)")
+
+    def total_disturbed_areas(self, options: StarOptions) -> DataFrame:
+        labels = self._transition()
+        rows = aggregate(self.placed(), [*self.run.scope, *labels], dist_area="sum(area)")
+        return options.report(rows, labels, "dist_area")
+
+    def disturbance_indicators(self, options: StarOptions) -> DataFrame:
+        labels = [*self._transition(), *EVENT_AGES.values()]
+        keys = [*self.run.scope, *labels]
+        sums = {"dist_area": "sum(area)", "dist_carbon": "sum(flux_tc)"}
+        if options.disturbance_area == "per_module":
+            rows = aggregate(self._fluxes(["moduleinfodimid"]), keys, **sums)
+        else:
+            check_classifier_names(self.run.classifiers, "events")
+            once = {"area": "max(area)", "flux_tc": "sum(flux_tc)"}
+            events = aggregate(self._fluxes([]), [*keys, "disturbancedimid"], **once)
+            rows = aggregate(events, keys, events="count(*)", **sums)
+            labels.append("events")
+        report = options.report(rows, labels, *sums)
+        return pick(report, report.columns, dist_carbon_per_ha=ratio("dist_carbon", "dist_area"))
+
+    def disturbance_fluxes(self, options: StarOptions) -> DataFrame:
+        labels = [*self._transition(), *EVENT_AGES.values(), "from_pool", "to_pool"]
+        return options.report(self.transfers(labels), labels, "flux_tc")
+
+    def _transition(self) -> list[str]:
+        classifiers = self.run.classifiers
+        land_classes = ["unfccc_land_class", "unfccc_land_class_previous"]
+        return [*classifiers, *previous(classifiers), *land_classes, "year", *CAUSE]
+
+    def _fluxes(self, ids: list[str]) -> DataFrame:
+        """Disturbance fluxes after spin-up by location, event and ``ids``, with both states.
+
+        The later state is that of the flux's own location, which needn't be the event's.
+        """
+        disturbed = self.run["fluxes"].where("disturbancedimid IS NOT NULL")
+        by_id = dims.sum_by_ids(
+            disturbed, ["locationdimid", "disturbancedimid", *ids], flux_tc="sum(fluxvalue)"
+        )
+        placed = dims.lookup_location(self.run, by_id, self._states.where("year > 0"))
+        events = self._labelled.drop("locationdimid")
+        return dims.lookup_event(placed, events, "inner").withColumnsRenamed(EVENT_AGES)

@@ -76,7 +76,7 @@ RESERVED_NAMES = frozenset(
     pooldstdimid indicator indicator_id flux_indicator_id flux_indicator_collection_id year
     land_class unfccc_land_class age_range age_class_start age_class_end pre_dist_age_range
     post_dist_age_range disturbance_code disturbance_type module error pool from_pool to_pool
-    area flux_tc pool_tc dist_area dist_carbon dist_carbon_per_ha events locations
+    area flux_tc pool_tc dist_area dist_carbon dist_carbon_per_ha
     """.split()
 )
 
@@ -140,16 +140,21 @@ def conform(table: str, frame: DataFrame, core: Columns, keep_decimals: bool = F
     return frame.selectExpr(*(changes.get(name, quote(name)) for name in frame.columns))
 
 
+def age_classifiers(columns: Sequence[str]) -> list[str]:
+    """The columns of ``raw_ages`` other than its core columns, which match only in lower case."""
+    return [name for name in columns if name not in FLAT_TABLES["raw_ages"]]
+
+
 def flat_classifiers(columns: Sequence[str]) -> list[str]:
     """The columns of a flat table that are neither core columns nor earlier labels."""
     core = {name for table in FLAT_TABLES.values() for name in table}
     return [c for c in columns if c.lower() not in core and not c.lower().endswith(PREVIOUS_SUFFIX)]
 
 
-def check_classifier_names(classifiers: Sequence[str]) -> list[str]:
+def check_classifier_names(classifiers: Sequence[str], *also_taken: str) -> list[str]:
     """Return the classifiers, unless one of them would collide with another report column."""
     labels = [*classifiers, "unfccc_land_class", "age_range"]
-    taken = RESERVED_NAMES | {name.lower() + PREVIOUS_SUFFIX for name in labels}
+    taken = {*RESERVED_NAMES, *also_taken, *(name.lower() + PREVIOUS_SUFFIX for name in labels)}
     clashes = [name for name in classifiers if name.lower() in taken or name.startswith("_")]
     if clashes:
         raise InputError(f"rename the classifier(s) {', '.join(clashes)}: reports need the name")

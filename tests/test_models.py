@@ -2,12 +2,14 @@
 
 import re
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
-from standledger.models import disturbance_types, growth, profiles
+from standledger.models import disturbance_types, growth, kmeans, profiles
+from standledger.operators.balances import pool_mass_balance
 from standledger.queries import analysis
 from standledger.queries.project import Project
 from standledger.queries.statements import statement
@@ -139,5 +141,49 @@ def test_empty_clusters_are_filled_with_the_worst_fitting_profiles(spark):
     rows = [([0.0], 1), ([0.1], 1), ([0.9], 1), ([0.9], 1), ([0.2], 1)]
     assigned = sample.frame(spark, "profile array<double>, cluster_id int", rows)
     with scratch_folder(spark, "test") as work:
-        filled = rows_of(profiles.without_empty_clusters(assigned, 2, work.keep))
+        filled = rows_of(kmeans.without_empty_clusters(assigned, 2, work.keep))
     assert sorted(filled) == [([0.0], 1), ([0.1], 1), ([0.2], 1), ([0.9], 0), ([0.9], 0)]
+
+
+def test_awkward_profiles_get_the_best_split_and_its_ratio_is_stored(spark, target):
+    shares = np.random.default_rng(3).dirichlet(np.full(30, 0.7), size=9)
+    rows = [
+        (2001, f"s{s}", "FL", "0-19", f"p{p}", share) for (s, p), share in np.ndenumerate(shares)
+    ]
+    store = profiles.cluster_profiles(sample.flat_run(spark, raw_pools=rows), target, clusters=3)
+
+    def squares(split):
+        parts = [shares[np.array(split) == cluster] for cluster in set(split)]
+        return sum(((part - part.mean(axis=0)) ** 2).sum() for part in parts)
+
+    best = min(squares((0, *split)) for split in product(range(3), repeat=8)) / squares([0] * 9)
+    assert best > 0.5 and store.head.notes["unexplained"] == pytest.approx(best)
+
+
+def test_thousands_of_pools_are_no_obstacle(spark, tmp_path):
+    pools = range(2500)
+    events = range(1, 200)
+    star = sample.star_run(
+        spark,
+        pooldimension=[(pool, f"p{pool}") for pool in pools],
+        pools=[
+            (location, pool, amount) for pool in pools for location, amount in ((2, 1.0), (5, 3.0))
+        ],
+        disturbancedimension=[(event, 6, 2, 1 + event % 2, 1.0) for event in events],
+        fluxes=[(5, 1, None, None, pool, 2.0) for pool in pools[1:]]
+        + [(6, 1, event, 2400 + event % 2, event, 1.0) for event in events],
+    )
+    balances = pool_mass_balance(star).groupBy("balanced").count()
+    assert_same_rows(balances, [(True, 2499), (False, 1)])
+    types = disturbance_types.suggest_types(star, f"{tmp_path}/types")
+    assert types.head.notes["test_accuracy"] == 1
+
+    stocks = [(2001, name, "FL", "0-19", f"p{pool}", 1.0) for name in "ab" for pool in pools]
+    stocks += [
+        (2001, name, "FL", "0-19", f"p{pool}", 1.0) for name, pool in zip("cdd", (1, 1, 2499))
+    ]
+    store = profiles.cluster_profiles(
+        sample.flat_run(spark, raw_pools=stocks), f"{tmp_path}/clusters", 2
+    )
+    distances = store.read("strata").select("species", "distance")
+    assert_same_rows(distances, [("a", 0), ("b", 0), ("c", 0.125**0.5), ("d", 0.125**0.5)])
