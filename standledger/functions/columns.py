@@ -7,7 +7,6 @@ Working columns start with an underscore, which a classifier may not.
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,8 +31,13 @@ def aggregate(frame: DataFrame, keys: Iterable[str], /, **measures: str) -> Data
     return frame.groupBy(*quoted(keys)).agg(*map(F.expr, _aliased(measures)))
 
 
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """Stack tables by column name, in halves so that the plan stays shallow."""
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    halves = frames[: len(frames) // 2], frames[len(frames) // 2 :]
+    return DataFrame.unionByName(*(union_all(half, fill_missing) for half in halves), fill_missing)
 
 
 def join_on(

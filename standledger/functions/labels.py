@@ -35,3 +35,8 @@ def previous(names: Iterable[str]) -> list[str]:
 def age_range(start: str, end: str) -> str:
     """An age class as text: ``20-39``, ``200+`` if its end is -1, ``N/A`` if its start is."""
     return f"if({start} = -1, 'N/A', concat({start}, if({end} = -1, '+', concat('-', {end}))))"
+
+
+def batch_name(table: str, batch: int | None) -> str:
+    """The name of one batch's table: ``fluxes_7``, ``fluxes_m7`` for -7, ``fluxes`` for null."""
+    return table if batch is None else f"{table}_{str(batch).replace('-', 'm')}"

@@ -17,9 +17,12 @@ _SALTS = 1024
 _SALTED_IDS = 64
 
 
-def busiest(rows: DataFrame, ids: str, min_rows: int) -> Column:
-    """A subquery for the most frequent values of the SQL ``ids``, of those above ``min_rows``."""
-    counts = aggregate(rows.selectExpr(f"{ids} AS id"), ["id"], n="count(*)")
+def busiest(rows: DataFrame, ids: str, min_rows: int, weight: str = "1") -> Column:
+    """A subquery for the most frequent values of the SQL ``ids``, of those above ``min_rows``.
+
+    ``weight`` is SQL for how many rows each stands for.
+    """
+    counts = aggregate(rows.selectExpr(f"{ids} AS id", f"{weight} AS n"), ["id"], n="sum(n)")
     busy = counts.where(f"id IS NOT NULL AND n > {min_rows}")
     top = busy.orderBy(F.desc("n"), "id").limit(_SALTED_IDS)
     return top.selectExpr("collect_list(id)").scalar()
@@ -28,8 +31,8 @@ def busiest(rows: DataFrame, ids: str, min_rows: int) -> Column:
 def salted(
     rows: DataFrame, table: DataFrame, key: str, busy: Column, deal_by: str
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``SALT`` to join on. ``deal_by`` is SQL that varies within a busy id."""
-    is_busy = F.array_contains(busy, F.col(key))
+    """Both sides with a ``SALT`` to join on. The SQL ``deal_by`` varies within a busy ``key``."""
+    is_busy = F.array_contains(busy, F.expr(key))
     salt = F.when(is_busy, F.expr(f"hash({deal_by}) & {_SALTS - 1}")).otherwise(0)
     salts = F.sequence(F.lit(0), F.when(is_busy, _SALTS - 1).otherwise(0))
     return rows.withColumn(SALT, salt), table.withColumn(SALT, F.explode(salts))

@@ -97,13 +97,13 @@ class FlatReports:
 
     def flux_aggregates(self) -> DataFrame:
         """The flux indicators added up into flux collections, across disturbance types."""
-        totals = self.flux_totals().combine(self.rules.flux_collections, self.run.state)
+        totals = self._to_combine().combine(self.rules.flux_collections, self.run.state)
         return totals.rows("flux_tc")
 
     def stock_changes(self) -> DataFrame:
         """Net changes in carbon stocks, such as NBP: signed sums of flux collections."""
         formulas = self.rules.stock_changes_of_fluxes("flat")
-        return self.flux_totals().combine(formulas, self.run.state).rows("flux_tc")
+        return self._to_combine().combine(formulas, self.run.state).rows("flux_tc")
 
     def stock_change_density(self) -> DataFrame:
         """Yearly stock changes per hectare, as a star run has them. Not one of the nine reports."""
@@ -143,6 +143,10 @@ class FlatReports:
         """All disturbed area, whether or not the events moved any carbon."""
         return aggregate(self.run["raw_disturbances"], self.run.event_labels, dist_area="sum(area)")
 
+    def _to_combine(self) -> Totals:
+        """The stored flux totals if there are any. A lone report sums by state, in one shuffle."""
+        return self.sum_fluxes(self.run.state) if self._keep is keep_nothing else self.flux_totals()
+
 
 def date_spinup(rows: DataFrame, spinup_year: Column) -> DataFrame:
     """Show the years of 0 or less as the calendar year of the initial state."""

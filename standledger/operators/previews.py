@@ -15,6 +15,8 @@ from standledger.sources.runs import FlatRun
 #: 2 ** 15 registers give distinct counts a standard error of about 0.6 percent.
 _SKETCH_BITS = 15
 
+_BLOCK = 1 << 20
+
 
 def estimate_report_sizes(run: FlatRun, rules: Rules) -> DataFrame:
     """Each flux indicator's exact ``input_rows``, and its estimated ``report_rows`` and ``strata``.
@@ -60,15 +62,20 @@ def yearly_flux_totals(fluxes: DataFrame) -> DataFrame:
 def weighted_sample(
     fluxes: DataFrame, years: DataFrame, base_rate: float = 0.075, size_rate: float = 0.04
 ) -> DataFrame:
-    """Sample flux rows that lie in Parquet files, with a ``weight`` that makes sums unbiased.
+    """Sample flux rows, with a ``weight`` that makes sums unbiased.
 
     A row's chance is ``base_rate`` plus ``size_rate`` times its size relative to the mean in
     ``years``, which keeps a few huge amounts from dominating the error. The draw is a hash of the
-    row's place in its file. So identical rows are drawn separately, no row is shuffled, and
-    neither the number of tasks nor a retried task changes the sample.
+    row's content and its number among identical rows. So those are drawn separately, and the
+    sample is the same whatever files the rows lie in, and in whatever order.
     """
-    place = "xxhash64(_metadata.file_name, _metadata.row_index, year, flux_tc)"
-    drawn = pick(fluxes, fluxes.columns, _draw=f"shiftrightunsigned({place}, 11) / pow(2, 53)")
+    distinct = aggregate(fluxes, fluxes.columns, _copies="count(*)")
+    # Copies are numbered in two steps, so that no array grows with their count.
+    blocks = distinct.selectExpr("*", f"explode(sequence(0, _copies - 1, {_BLOCK})) AS _first")
+    last = f"least(_first + {_BLOCK}, _copies) - 1"
+    numbered = blocks.selectExpr("*", f"explode(sequence(_first, {last})) AS _copy")
+    dice = row_hash([*fluxes.columns, "_copy"])
+    drawn = pick(numbered, fluxes.columns, _draw=f"shiftrightunsigned({dice}, 11) / pow(2, 53)")
     # Narrowing the mean hides its last digits, which depend on the order of the addition.
     sizes = pick(years, ["year"], _mean="float(mean_size)")
     relative_size = f"coalesce({ratio('abs(flux_tc)', '_mean')}, 0)"

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from standledger.functions.columns import aggregate, join_on
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from standledger.functions.columns import aggregate, join_on, quoted
+from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, previews
-from standledger.sources.files import broadcast_if_small, has_row_places, scratch_folder
+from standledger.sources.files import broadcast_if_small, scratch_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
 
+_BUSY_ROWS = 1_000
+
 
 def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
     """Store each fact table's rows that have no usable location, unchanged and with a ``status``.
@@ -17,9 +23,9 @@ def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
     """
     with scratch_folder(run.spark, "quarantine") as work:
         by_location = work.keep("by_location", audits.facts_by_location(run))
-        faulty = broadcast_if_small(work.keep("faulty", audits.unplaced_ids(by_location)))
+        faulty = work.keep("faulty", audits.unplaced_ids(by_location))
         tables = {
-            name: join_on(run[name], faulty, ["locationdimid"]) for name in audits.LOCATED_FACTS
+            name: unplaced_rows(run[name], by_location, faulty) for name in audits.LOCATED_FACTS
         }
         tables["summary"] = aggregate(
             by_location, ["table_name", "status"], row_count="sum(row_count)", amount="sum(amount)"
@@ -27,12 +33,28 @@ def quarantine_unplaced(run: StarRun, target: str) -> TableStore:
         return TableStore(run.spark, target).replace(tables)
 
 
+def unplaced_rows(facts: DataFrame, by_location: DataFrame, faulty: DataFrame) -> DataFrame:
+    """The facts whose location id is among the ``faulty`` ones, with its ``status``.
+
+    If those are too many to broadcast, no busy id may reach the join whole: placed ones are dropped
+    at the scan, null ids need no join, and faulty ones are salted.
+    """
+    if (hinted := broadcast_if_small(faulty)) is not faulty:
+        return join_on(facts, hinted, ["locationdimid"])
+    placed, unplaced = (
+        busiest(by_location.where(condition), "locationdimid", _BUSY_ROWS, weight="row_count")
+        for condition in ("status = 'placed'", "status != 'placed'")
+    )
+    doubtful = facts.where(~F.array_contains(placed, F.col("locationdimid")))
+    sides = salted(doubtful, faulty, "locationdimid", unplaced, ", ".join(quoted(facts.columns)))
+    nowhere = facts.where("locationdimid IS NULL").withColumn("status", F.lit("no_location"))
+    return join_on(*sides, ids=["locationdimid", SALT]).drop(SALT).unionByName(nowhere)
+
+
 def store_flux_sample(run: FlatRun, target: str) -> TableStore:
     """Store a weighted tenth of the flux rows as ``flux_sample``, and exact ``yearly_totals``."""
     fluxes = run["raw_fluxes"]
     with scratch_folder(run.spark, "sample") as work:
-        if not has_row_places(fluxes):
-            fluxes = work.keep("fluxes", fluxes)
         years = work.keep("years", previews.yearly_flux_totals(fluxes))
         sample = previews.weighted_sample(fluxes, broadcast_if_small(years))
         tables = {"flux_sample": sample, "yearly_totals": years}

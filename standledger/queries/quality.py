@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from standledger.operators import audits, balances, distributions, previews, simulation_errors
 from standledger.plans import screening
 from standledger.queries.project import BUILT_IN, FLUX_TABLES, UNIT, ZONE, Project
+from standledger.sources import schemas
 
 
 def star_input_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,11 +30,11 @@ def quarantine_unplaced_facts(spark: SparkSession, folder: str) -> DataFrame:
 def classifier_values(spark: SparkSession, folder: str) -> DataFrame:
     """The classifiers of both runs, and the values that reports can be filtered by."""
     project = Project(spark, folder)
-    star, flat = project.star_run, project.flat_run
+    star, ages = project.star_run, project.source.read("raw_ages")
     return audits.classifier_values(
         {
             "star": (star["classifiersetdimension"], star.classifiers),
-            "flat": (flat["raw_ages"], flat.classifiers),
+            "flat": (ages, schemas.age_classifiers(ages.columns)),
         }
     )
 

@@ -7,7 +7,6 @@ import uuid
 from collections.abc import Callable
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -125,7 +124,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     if not root:
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="standledger-"))
+        own = OwnFolder(ClusterPath(spark, f"file://{tempfile.gettempdir()}"), "standledger")
+        own.remove_at_exit()
+        context.setCheckpointDir(str(own))
         root = context.getCheckpointDir()
     return OwnFolder(ClusterPath(spark, root), purpose)
 
@@ -137,15 +138,6 @@ def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
-def has_row_places(table: DataFrame) -> bool:
-    """Whether a table comes straight from Parquet files, so that each row has a place in one."""
-    try:
-        metadata = table.select(table.metadataColumn("_metadata"))
-    except AnalysisException:
-        return False
-    return "row_index" in metadata.schema[0].dataType.names
-
-
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a stored table if its files are small; else leave the join to Spark."""
     spark = table.sparkSession

@@ -104,11 +104,17 @@ class FlatRun(Run):
 
     @cached_property
     def classifiers(self) -> list[str]:
-        """Taken from ``raw_ages``, or from the first table of a delivery that lacks it."""
+        """Taken from ``raw_ages``, or from the first table of a delivery that lacks it.
+
+        A column such as ``Area`` is a classifier, unless it has to stand in for a missing ``area``.
+        """
         table = next(iter(self.present), "raw_ages")
         columns = self.source.read(table).columns
         if table == "raw_ages":
-            found = [name for name in columns if name.lower() not in schemas.FLAT_TABLES[table]]
+            missing = schemas.FLAT_TABLES[table].keys() - columns
+            found = [
+                name for name in schemas.age_classifiers(columns) if name.lower() not in missing
+            ]
         else:
             found = schemas.flat_classifiers(columns)
         return schemas.check_classifier_names(found)

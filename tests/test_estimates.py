@@ -6,10 +6,12 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
+from standledger import FlatRun, open_source
 from standledger.operators import distributions, previews
 from standledger.plans.screening import quarantine_unplaced, store_flux_sample
 from standledger.queries import analysis, quality
 from standledger.queries.statements import statement
+from standledger.sources.csv_folders import write_csv
 from tests import sample
 from tests.compare import assert_same_rows, duck, rows_of
 
@@ -88,7 +90,25 @@ def test_identical_rows_are_drawn_separately_and_a_huge_one_is_certain(spark, ta
     assert_good_sample((*row, row[2]) for row in years)
 
 
-def test_quarantined_rows_are_unchanged_and_say_what_they_lack(spark, target):
+def test_the_sample_ignores_file_names_formats_and_order(spark, tmp_path, target):
+    rows = [(*sample.GROWN, *sample.ANNUAL, "A", "B", float(n % 700)) for n in range(2000)]
+    write_csv(sample.table(spark, "raw_fluxes", rows), f"{tmp_path}/text/raw_fluxes")
+    sample.table(spark, "raw_fluxes", rows[::-1]).write.parquet(f"{tmp_path}/files/raw_fluxes")
+    first, *others = (
+        rows_of(store_flux_sample(FlatRun(open_source(spark, source)), target).read("flux_sample"))
+        for source in (f"csv:{tmp_path}/text", f"csv:{tmp_path}/text", f"{tmp_path}/files")
+    )
+    assert 100 < len(first) < 300
+    for other in others:
+        assert_same_rows(other, first)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 22], ids=["salted", "broadcast"])
+def test_quarantined_rows_are_unchanged_and_say_what_they_lack(
+    spark, target, monkeypatch, broadcast_bytes
+):
+    monkeypatch.setattr("standledger.sources.files.BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr("standledger.plans.screening._BUSY_ROWS", 1)
     locations = [(1, 1, 1, 1, 1, 1.0), (2, 9, None, 1, 1, 1.0), (3, 2, 1, 1, None, 1.0)]
     pools = [(place, 1, 5.0) for place in (1, 2, 3, 3, 99, None)]
     run = sample.star_run(spark, locationdimension=locations, pools=pools)
