@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import closing, contextmanager, suppress
 from functools import partial
+from itertools import pairwise
 
 from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
@@ -22,8 +23,13 @@ from standledger.sources.tables import TableSource
 
 log = logging.getLogger(__name__)
 
+#: How many connections read or write one table, unless a job says otherwise.
+CONNECTIONS = 8
+
 _INCOMING = "incoming_"
 _COPY_ATTEMPTS = 3
+_HISTOGRAM_BINS = 1024
+_HISTOGRAM_LEVELS = 3
 
 
 class Database(TableSource):
@@ -41,7 +47,7 @@ class Database(TableSource):
         url: str,
         schema: str | None = None,
         *,
-        connections: int = 8,
+        connections: int = CONNECTIONS,
         batch_size: int = 10_000,
         properties: Mapping[str, str] | None = None,
     ):
@@ -82,24 +88,45 @@ class Database(TableSource):
     def _open(self, name: str) -> DataFrame:
         table = self._qualified(self._tables[name])
         whole = self.spark.read.jdbc(self.url, table, properties=self._options)
-        shares = self._shares(whole.schema)
+        shares = self._shares(table, whole.schema)
         if not shares:
             return whole
         return self.spark.read.jdbc(self.url, table, predicates=shares, properties=self._options)
 
-    def _shares(self, schema: StructType) -> list[str]:
+    def _shares(self, table: str, schema: StructType) -> list[str]:
         """Conditions that deal all of a table's rows out to the connections, each exactly once.
 
-        Ids are far apart and one may fill much of a table, so ranges of one column would leave
-        a single connection with most rows. Mixing the first id with the last evens that out.
+        They are ranges of its first whole-number column, which an index can serve. Ids lie in
+        clusters that are far apart, so the ranges are cut by rows rather than by width.
         """
-        n = self.connections
         numbers = [field.name for field in schema if isinstance(field.dataType, IntegralType)]
-        if n == 1 or not numbers:
+        if self.connections == 1 or not numbers:
+            return []
+        key = self._quote(numbers[0])
+        bins = self._histogram(table, key)
+        share, cuts, before = sum(rows for *_, rows in bins) / self.connections, [], 0
+        for low, _, rows in bins:
+            if before >= share * (len(cuts) + 1):
+                cuts.append(low)
+            before += rows
+        if not cuts:
             return []
-        ids = map(self._quote, dict.fromkeys([numbers[0], numbers[-1]]))
-        mixed = " + ".join(f"ABS(MOD(COALESCE({column}, 0), {n}))" for column in ids)
-        return [f"MOD({mixed}, {n}) = {share}" for share in range(n)]
+        between = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        return [f"{key} < {cuts[0]} OR {key} IS NULL", *between, f"{key} >= {cuts[-1]}"]
+
+    def _histogram(self, table: str, key: str) -> list[tuple[int, ...]]:
+        """The lowest key, highest key and rows of consecutive bins. Full bins are looked into."""
+        figures = "SELECT MIN(k), MAX(k), COUNT(k) FROM"
+        bins = self._integers(f"{figures} (SELECT {key} AS k FROM {table}) keyed")
+        enough = bins[0][2] / self.connections
+        for _ in range(_HISTOGRAM_LEVELS):
+            for low, high, rows in [b for b in bins if b[2] > enough and b[0] < b[1]]:
+                width = (high - low) // _HISTOGRAM_BINS + 1
+                binned = f"SELECT {key} AS k, FLOOR({key} / {width}) AS b FROM {table}"
+                inside = f"{binned} WHERE {key} BETWEEN {low} AND {high}"
+                bins.remove((low, high, rows))
+                bins += self._integers(f"{figures} ({inside}) keyed GROUP BY b")
+        return sorted(b for b in bins if b[2])
 
     def _fill(self, name: str, frame: DataFrame) -> None:
         """Fill a side table, and start over if a retried task has written its rows twice."""
@@ -116,10 +143,16 @@ class Database(TableSource):
         writer.jdbc(self.url, self._qualified(table), mode, self._options)
 
     def _row_count(self, table: str) -> int:
+        return self._integers(f"SELECT COUNT(*) FROM {self._qualified(table)}")[0][0]
+
+    def _integers(self, query: str) -> list[tuple[int, ...]]:
+        """The result of a query that has few rows, all of whole numbers."""
         with self._connect() as connection, closing(connection.createStatement()) as statement:
-            result = statement.executeQuery(f"SELECT COUNT(*) FROM {self._qualified(table)}")
-            result.next()
-            return result.getLong(1)
+            result, rows = statement.executeQuery(query), []
+            columns = range(1, result.getMetaData().getColumnCount() + 1)
+            while result.next():
+                rows.append(tuple(map(result.getLong, columns)))
+            return rows
 
     def _execute(self, *commands: str) -> None:
         with self._connect() as connection, closing(connection.createStatement()) as statement:
@@ -171,8 +204,7 @@ class Database(TableSource):
 def embedded_database(spark: SparkSession) -> Iterator[str]:
     """The URL of a new in-memory Derby database, for trying the database jobs on one machine.
 
-    It opens no port, so only this process sees it, and it is gone when the block ends. It
-    inserts into a table one row at a time, so more than one writing connection gains nothing.
+    It opens no port, so only this process sees it, and it is gone when the block ends.
     """
     properties = spark._jvm.java.lang.System.getProperties()
     properties.putIfAbsent("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

@@ -6,7 +6,7 @@ from pyspark.sql import SparkSession
 
 from standledger.errors import InputError
 from standledger.sources.csv_folders import CsvFolder
-from standledger.sources.database import Database
+from standledger.sources.database import CONNECTIONS, Database
 from standledger.sources.files import ClusterPath
 from standledger.sources.sqlite_file import SqliteFile
 from standledger.sources.store import TableStore
@@ -15,17 +15,20 @@ from standledger.sources.tables import CatalogSchema, ParquetFolder, Staged, Tab
 Source = TableSource | str
 
 
-def open_source(spark: SparkSession, source: Source, schema: str | None = None) -> TableSource:
+def open_source(
+    spark: SparkSession, source: Source, schema: str | None = None, connections: int = CONNECTIONS
+) -> TableSource:
     """Open ``jdbc:URL``, ``sqlite:FILE``, ``catalog:SCHEMA``, ``csv:FOLDER`` or a Parquet folder.
 
     ``schema`` is lower-cased. It picks a schema of a database, or the subfolder of that name if
-    the folder has one. A folder that an earlier job wrote is read as of its newest commit.
+    the folder has one. A folder that an earlier job wrote is read as of its newest commit. Each
+    table of a database is read over up to ``connections`` connections.
     """
     if isinstance(source, TableSource):
         return source
     schema = schema.lower() if schema else None
     if source.startswith("jdbc:"):
-        return Staged(Database(spark, source, schema))
+        return Staged(Database(spark, source, schema, connections=connections))
     if source.startswith("sqlite:"):
         return Staged(SqliteFile(spark, source.removeprefix("sqlite:")))
     if source.startswith("catalog:"):
