@@ -7,7 +7,8 @@ from standledger.operators.star import StarReports
 from standledger.operators.star_options import StarOptions
 from standledger.plans.batches import batch_reports, compile_batches, merge_batches
 from standledger.plans.compile import compile_flat, compile_star
-from standledger.plans.incremental import merge_fluxes
+from standledger.plans.consolidate import consolidate_table_sets
+from standledger.plans.incremental import merge_disturbances, merge_fluxes
 from standledger.plans.transfer import convert_to_flat, export_run, publish_reports
 from standledger.session import session_builder
 from standledger.sources.opening import open_source
@@ -29,10 +30,12 @@ __all__ = [
     "compile_batches",
     "compile_flat",
     "compile_star",
+    "consolidate_table_sets",
     "convert_to_flat",
     "export_run",
     "load_rules",
     "merge_batches",
+    "merge_disturbances",
     "merge_fluxes",
     "open_source",
     "publish_reports",

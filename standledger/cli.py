@@ -21,12 +21,15 @@ from standledger.errors import CatalogueError, InputError, StoreError
 from standledger.operators.star_options import StarOptions
 from standledger.plans import batches, incremental, transfer
 from standledger.plans.compile import compile_flat, compile_star
+from standledger.plans.consolidate import consolidate_table_sets
 from standledger.queries.index import all_queries
 from standledger.session import session_builder
 from standledger.sources import schemas
+from standledger.sources.database import CONNECTIONS
 from standledger.sources.opening import open_source
 from standledger.sources.runs import StarRun
 from standledger.sources.store import TableStore
+from standledger.sources.tables import TableSource
 from standledger.streaming import reports as live
 from standledger.streaming.deliveries import CATCH_UP, arrivals
 
@@ -47,15 +50,14 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _compile_star(args: Namespace) -> None:
     """Compile a star run into its twelve reports."""
-    store = compile_star(
-        _spark(), args.source, args.target, _rules(args), _star_options(args), args.source_schema
-    )
+    store = compile_star(_spark(), _source(args), args.target, _rules(args), _star_options(args))
     _hand_on(store, args)
 
 
 def _compile_flat(args: Namespace) -> None:
     """Compile a flat run into up to nine reports, under TARGET/title."""
-    store = compile_flat(_spark(), args.title, args.source, args.target, _rules(args))
+    source = open_source(_spark(), args.source, args.title, args.connections)
+    store = compile_flat(_spark(), args.title, source, args.target, _rules(args))
     if store:
         _hand_on(store, args)
 
@@ -64,7 +66,7 @@ def _compile_batches(args: Namespace) -> None:
     """Compile each batch of a star run on its own, skipping those that are complete."""
     batches.compile_batches(
         _spark(),
-        args.source,
+        _source(args),
         args.target,
         _rules(args),
         _star_options(args),
@@ -72,24 +74,43 @@ def _compile_batches(args: Namespace) -> None:
         resume=not args.afresh,
         cleanup=args.cleanup,
         wave_size=args.wave_size,
-        source_schema=args.source_schema,
+        wave_locations=args.wave_locations,
+        register=args.register,
     )
 
 
+def _consolidate(args: Namespace) -> None:
+    """Fold suffixed table sets into one star run, and compile its reports."""
+    source, options = _source(args), _star_options(args)
+    _hand_on(consolidate_table_sets(_spark(), source, args.target, _rules(args), options), args)
+
+
 def _merge_batches(args: Namespace) -> None:
     """Merge the batches of a star run into flux reports for the whole run."""
-    batches.merge_batches(_spark(), args.source, args.target, _rules(args), args.source_schema)
+    _hand_on(batches.merge_batches(_spark(), _source(args), args.target, _rules(args)), args)
 
 
 def _merge_fluxes(args: Namespace) -> None:
     """Add a late delivery of raw_fluxes to stored flat reports, once."""
-    fluxes = open_source(_spark(), args.source, args.source_schema).read("raw_fluxes")
+    fluxes = _source(args).read("raw_fluxes")
     incremental.merge_fluxes(_spark(), fluxes, args.target, args.delivery, _rules(args))
 
 
+def _merge_disturbances(args: Namespace) -> None:
+    """Add a late delivery of raw_fluxes and raw_disturbances to stored flat reports, once."""
+    incremental.merge_disturbances(
+        _spark(), _source(args), args.target, args.delivery, _rules(args)
+    )
+
+
+def _register(args: Namespace) -> None:
+    """Name a target's tables in a schema of Spark's catalog; later jobs keep the names current."""
+    TableStore(_spark(), args.target).completed().register(args.schema)
+
+
 def _convert(args: Namespace) -> None:
     """Convert a star run into the five flat tables."""
-    transfer.convert_to_flat(_spark(), args.source, args.target, args.source_schema)
+    transfer.convert_to_flat(_spark(), _source(args), args.target)
 
 
 def _publish(args: Namespace) -> None:
@@ -101,7 +122,8 @@ def _publish(args: Namespace) -> None:
 
 def _export(args: Namespace) -> None:
     """Export a run's reports for hand-over, with or without its raw tables."""
-    transfer.export_run(_spark(), args.source, args.target, args.include_raw, args.source_schema)
+    sources = [_source(args, source) for source in args.source]
+    transfer.export_run(_spark(), sources, args.target, args.include_raw)
 
 
 def _follow(args: Namespace) -> None:
@@ -180,21 +202,25 @@ def _parser() -> ArgumentParser:
         return sub
 
     command(_compile_star, "source target", _add_schema, _add_catalogue, _add_star, _add_hand_on)
-    command(_compile_flat, "title source target", _add_catalogue, _add_hand_on)
+    command(_compile_flat, "title source target", _add_connections, _add_catalogue, _add_hand_on)
+    command(_consolidate, "source target", _add_schema, _add_catalogue, _add_star, _add_hand_on)
 
     sub = command(_compile_batches, "source target", _add_schema, _add_catalogue, _add_star)
     sub.add_argument("--batch", nargs="+", type=_batch, help="redo these batches (numbers or null)")
     sub.add_argument("--afresh", action="store_true", help="keep nothing that TARGET has")
     sub.add_argument("--cleanup", action="store_true", help="remove working tables when done")
     sub.add_argument("--wave-size", type=int, default=batches.WAVE_SIZE, help="batches per commit")
+    sub.add_argument("--wave-locations", type=int, default=batches.WAVE_LOCATIONS, help="likewise")
+    sub.add_argument("--register", metavar="SCHEMA", help="name each batch's reports there")
 
-    command(_merge_batches, "source target", _add_schema, _add_catalogue)
+    command(_merge_batches, "source target", _add_schema, _add_catalogue, _add_hand_on)
     command(_merge_fluxes, "delivery source target", _add_schema, _add_catalogue)
+    command(_merge_disturbances, "delivery source target", _add_schema, _add_catalogue)
+    command(_register, "target schema")
     command(_convert, "source target", _add_schema)
 
-    sub = command(_publish, "source url")
+    sub = command(_publish, "source url", _add_connections)
     sub.add_argument("--schema", help="schema to copy into; it is created if need be")
-    sub.add_argument("--connections", type=int, default=8, help="most connections per table")
 
     sub = command(_export, "target", _add_schema)
     sub.add_argument("source", nargs="+", metavar="SOURCE", help="the reports and the raw tables")
@@ -223,6 +249,11 @@ def _parser() -> ArgumentParser:
 
 def _add_schema(parser: ArgumentParser) -> None:
     parser.add_argument("--source-schema", help="the schema of SOURCE that holds the run")
+    _add_connections(parser)
+
+
+def _add_connections(parser: ArgumentParser) -> None:
+    parser.add_argument("--connections", type=int, default=CONNECTIONS, help="per database table")
 
 
 def _add_catalogue(parser: ArgumentParser) -> None:
@@ -246,6 +277,10 @@ def _spark() -> SparkSession:
     return SparkSession.getActiveSession() or session_builder().getOrCreate()
 
 
+def _source(args: Namespace, source: str | None = None) -> TableSource:
+    return open_source(_spark(), source or args.source, args.source_schema, args.connections)
+
+
 def _rules(args: Namespace) -> Rules:
     return load_rules(_spark(), args.catalogue, args.strict)
 
@@ -263,4 +298,6 @@ def _hand_on(store: TableStore, args: Namespace) -> None:
     if args.register:
         store.register(args.register)
     if args.publish:
-        transfer.publish_reports(store.spark, store, args.publish, args.publish_schema)
+        transfer.publish_reports(
+            store.spark, store, args.publish, args.publish_schema, connections=args.connections
+        )

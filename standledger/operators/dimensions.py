@@ -36,12 +36,14 @@ def lookup_location(
     """Like ``lookup``, for rows that are given by event, of which one location may have most.
 
     A great fire is recorded patch by patch at a single location. The events show which locations
-    are that busy, and their rows are salted.
+    are that busy, and their rows are salted. Batches that reuse an id are counted apart.
     """
-    ends = "explode(array(locationdimid, previouslocationdimid))"
-    busy = busiest(run["disturbancedimension"], ends, _BUSY_EVENTS)
-    sides = salted(rows, table, key, busy, deal_by="disturbancedimid")
-    return join_on(*sides, scope_of(rows, table), how, ids=[key, SALT]).drop(SALT)
+    scope = scope_of(rows, table)
+    identity = f"xxhash64({BATCH}, {{}})" if scope else "{}"
+    ends = ", ".join(map(identity.format, ["locationdimid", "previouslocationdimid"]))
+    busy = busiest(run["disturbancedimension"], f"explode(array({ends}))", _BUSY_EVENTS)
+    sides = salted(rows, table, identity.format(key), busy, deal_by="disturbancedimid")
+    return join_on(*sides, scope, how, ids=[key, SALT]).drop(SALT)
 
 
 def lookup_event(fluxes: DataFrame, events: DataFrame, how: str = "left") -> DataFrame:

@@ -12,6 +12,9 @@ from standledger.functions.columns import aggregate, pick, quote, union_all
 #: A table's measure is the first of these columns that it has.
 MEASURES = ("dist_carbon", "flux_tc", "pool_tc", "area", "dist_area")
 
+#: Likewise, the column that says what a report's rows are about.
+LABELS = ("indicator", "disturbance_type", "error", "age_range")
+
 
 def control_totals(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
     """Each table's ``row_count`` and the ``total`` of its measure, with its name as ``report``.
@@ -30,6 +33,15 @@ def control_totals(tables: Mapping[str, DataFrame], by: Sequence[str] = ()) -> D
     return aggregate(union_all(parts), ["report", *by], **measures)
 
 
+def labelled_totals(reports: Mapping[str, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """Control totals of reports by the columns ``by``, the ``year`` and each report's ``label``."""
+    labelled = {
+        name: table.withColumn("label", F.col(next(c for c in LABELS if c in table.columns)))
+        for name, table in reports.items()
+    }
+    return control_totals(labelled, [*by, "year", "label"])
+
+
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls and summed text length, to show that a copy changed nothing."""
     parts = []

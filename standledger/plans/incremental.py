@@ -1,181 +1,159 @@
-"""Adding deliveries of new rows to stored totals, without recompiling the run.
+"""Merging late deliveries into the stored reports of a flat run, without recompiling it.
 
-Every report is grouped by the classifiers, so a delivery can only change rows of its own strata.
-The stored tables are therefore split into buckets by a hash of the classifiers, and a delivery
-rewrites just the buckets that it touches. The new buckets and the record of the delivery become
-visible in one commit, so a delivery counts once wherever a job stops.
+A delivery updates all reports that the target has and that its rows bear on, in one commit.
+Earlier deliveries aren't read again, and a merge that stops can be repeated.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from functools import partial
+from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from standledger.catalogue.rules import Catalogue, as_rules
-from standledger.functions.columns import aggregate, row_hash, union_all
-from standledger.operators.flat import FlatReports
-from standledger.session import concurrently, parallelism
-from standledger.sources.files import OwnFolder, scratch_folder
+from standledger.catalogue.rules import Catalogue, Rules, as_rules
+from standledger.errors import InputError, StoreError
+from standledger.functions.columns import pick
+from standledger.functions.labels import EVENT_AGES
+from standledger.operators.flat import FlatReports, match_events
+from standledger.plans.live_tables import Increment, LiveTables, Update, report_groups
+from standledger.sources.files import scratch_folder
+from standledger.sources.opening import Source, open_source
 from standledger.sources.runs import FlatRun
-from standledger.sources.store import StoredTable, TableStore
+from standledger.sources.store import TableStore
 from standledger.sources.tables import Frames
 
 log = logging.getLogger(__name__)
 
-#: The column, and folder prefix, that says which bucket a row lies in.
-BUCKET = "_bucket"
+#: All disturbance records and flux totals, kept so that either can meet a late counterpart.
+EVENT_RECORDS, EVENT_CARBON = "r_event_records", "r_event_carbon"
 
+_FLUXES, _EVENTS = "flux", "disturbance"
+_ADD_UP = {"flux_tc": "sum(flux_tc)"}
 
-@dataclass(frozen=True)
-class Increment:
-    """New rows for a stored table.
 
-    ``sums`` has the aggregate that merges each measure; all other columns are the key, in which
-    nulls match. Without it the rows are appended as they are.
+def merge_fluxes(
+    spark: SparkSession,
+    fluxes: DataFrame,
+    target: str,
+    delivery: str,
+    catalogue: Catalogue = None,
+    groups_per_part: int | None = None,
+) -> bool:
+    """Upsert a delivery of flat flux rows into the three flux reports at ``target``.
+
+    Amounts add to the rows with equal labels, and new labels are inserted. ``target`` may be empty
+    or hold a compiled flat run, whose disturbance reports are then revised too. Returns false, and
+    changes nothing, if ``delivery`` was merged before.
     """
+    run = FlatRun(Frames(spark, {"raw_fluxes": fluxes}))
+    return _merge(run, TableStore(spark, target), delivery, catalogue, _FLUXES, groups_per_part)
 
-    rows: DataFrame
-    sums: Mapping[str, str] | None = None
 
+def merge_disturbances(
+    spark: SparkSession,
+    source: Source,
+    target: str,
+    delivery: str,
+    catalogue: Catalogue = None,
+    groups_per_part: int | None = None,
+) -> bool:
+    """Upsert a source's ``raw_fluxes`` and ``raw_disturbances`` into the disturbance reports.
 
-#: Computes further tables from the updated buckets of the incremented ones.
-Derivation = Callable[[Mapping[str, DataFrame]], Mapping[str, DataFrame]]
+    Either table may be absent: a record waits for its fluxes, and fluxes for their record.
+    ``target`` may be empty or hold a compiled flat run, whose flux reports are then updated too,
+    which needs their ``catalogue``. Returns false if ``delivery`` was merged before.
+    """
+    given = open_source(spark, source)
+    names = [name for name in ("raw_fluxes", "raw_disturbances") if name in given.names()]
+    if not names:
+        raise InputError("the delivery has neither raw_fluxes nor raw_disturbances")
+    run = FlatRun(Frames(spark, {name: given.read(name) for name in names}))
+    return _merge(run, TableStore(spark, target), delivery, catalogue, _EVENTS, groups_per_part)
 
 
-class LiveTables:
-    """Bucketed tables in a store that deliveries are added to.
+def event_matching(run: FlatRun) -> Update:
+    """Keep both sides of a delivery, and match anew all records that they may concern."""
 
-    ``buckets`` is fixed when the tables are first written, by default to suit the cluster.
-    """
+    def derive(stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+        rows = match_events(stored[EVENT_RECORDS], stored[EVENT_CARBON], run.event_labels)
+        return {"v_disturbance_indicators": rows}
 
-    def __init__(self, store: TableStore, classifiers: Sequence[str], buckets: int | None = None):
-        self.store = store
-        self._layout = {
-            "buckets": store.head.notes.get("buckets") or buckets or parallelism(store.spark),
-            "classifiers": list(classifiers),
-        }
-        store.require_notes(**self._layout)
-        self._bucket = F.expr(f"int(pmod({row_hash(classifiers)}, {self._layout['buckets']}))")
-        self._own_parts: dict[str, OwnFolder] = {}
-
-    def by_bucket(self, totals: DataFrame) -> DataFrame:
-        """Give each bucket a task, so that grouping by ``BUCKET`` and more needs no shuffle.
-
-        This suits totals, in which a busy stratum has no more rows than a quiet one.
-        """
-        bucketed = totals.withColumn(BUCKET, self._bucket)
-        return bucketed.repartitionById(self._layout["buckets"], BUCKET)
-
-    def gathered(self, rows: DataFrame) -> DataFrame:
-        """Bring each bucket's single rows together for writing. Spark splits a large bucket."""
-        return rows.withColumn(BUCKET, self._bucket).hint("rebalance", BUCKET).drop(BUCKET)
-
-    def add(
-        self,
-        increments: Mapping[str, Increment],
-        notes: Mapping[str, object],
-        derive: Derivation | None = None,
-        everywhere: bool = False,
-    ) -> None:
-        """Merge the increments, refresh the derived tables in the same buckets, and commit.
-
-        The increments are read twice, so they should come from a stored table. ``everywhere``
-        refreshes all buckets, for a change that also concerns strata without new rows.
-        """
-        store, before = self.store, self.store.head
-        if everywhere or "buckets" not in before.notes:
-            buckets = range(self._layout["buckets"])
-        else:
-            touched = union_all(new.rows.select(self._bucket) for new in increments.values())
-            buckets = [row[0] for row in touched.distinct().collect()]
-        parts = [f"{BUCKET}={bucket}" for bucket in buckets]
-        version = store.new_version()
-
-        merged = {name: self._merged(name, new, parts) for name, new in increments.items()}
-        tables = self._write(version, merged, parts)
-        if derive:
-            updated = {name: store.read_table(table, parts) for name, table in tables.items()}
-            tables |= self._write(version, derive(updated), parts)
-        store.commit(before.tables | tables, {**before.notes, **self._layout, **notes})
-        self._remove_own_parts_except(before.folders() | store.head.folders())
-
-    def _merged(self, name: str, increment: Increment, parts: list[str]) -> DataFrame:
-        rows, stored = increment.rows, self.store.head.tables.get(name)
-        if stored:
-            outdated = [part for part in stored.parts if not _stays(part, parts)]
-            rows = self.store.read_parts(name, outdated).unionByName(rows)
-        if increment.sums is None:
-            return self.gathered(rows)
-        keys = [column for column in rows.columns if column not in increment.sums]
-        return aggregate(self.by_bucket(rows), [BUCKET, *keys], **increment.sums).drop(BUCKET)
-
-    def _write(
-        self, version: OwnFolder, tables: Mapping[str, DataFrame], parts: list[str]
-    ) -> dict[str, StoredTable]:
-        def write_one(name: str) -> StoredTable:
-            folder, rows = version.path / name, tables[name]
-            rows.withColumn(BUCKET, self._bucket).write.partitionBy(BUCKET).parquet(str(folder))
-            filled = set(folder.children()).intersection(parts)
-            fresh = {part: f"{version.name}/{name}/{part}" for part in filled}
-            self._own_parts.update(dict.fromkeys(fresh.values(), version))
-            stored = self.store.head.tables.get(name)
-            kept = {p: f for p, f in stored.parts.items() if _stays(p, parts)} if stored else {}
-            return StoredTable(rows.schema.jsonValue(), kept | fresh)
-
-        return concurrently(self.store.spark, {name: partial(write_one, name) for name in tables})
-
-    def _remove_own_parts_except(self, needed: set[str]) -> None:
-        """Keep a long stream from filling the disk with buckets that it has itself replaced."""
-        for folder in set(self._own_parts) - needed:
-            self._own_parts.pop(folder).remove(folder.partition("/")[2])
+    carbon = Increment(FlatReports(run, Rules()).event_carbon(), _ADD_UP)
+    return Update({EVENT_RECORDS: Increment(event_records(run)), EVENT_CARBON: carbon}, derive)
 
 
-def merge_fluxes(
-    spark: SparkSession,
-    fluxes: DataFrame,
-    target: str,
+def event_records(run: FlatRun) -> DataFrame:
+    return pick(run["raw_disturbances"], [*run.event_labels, *EVENT_AGES, "area"])
+
+
+def _merge(
+    run: FlatRun,
+    store: TableStore,
     delivery: str,
-    catalogue: Catalogue = None,
-    buckets: int | None = None,
+    catalogue: Catalogue,
+    wanted: str,
+    groups_per_part: int | None,
 ) -> bool:
-    """Upsert a delivery of flat flux rows into the three flux reports at ``target``.
-
-    Amounts add to the rows with equal labels, and new labels are inserted; earlier deliveries
-    aren't read again. ``target`` may be empty or hold a compiled flat run, whose other reports
-    stay as they are. Returns false, and changes nothing, if ``delivery`` was merged before.
-    """
-    store = TableStore(spark, target)
-    applied = store.head.notes.get("deliveries", [])
+    applied, stored = store.head.notes.get("deliveries", []), store.head.tables
     if delivery in applied:
-        log.info("delivery %s is already part of %s", delivery, target)
+        log.info("delivery %s is already part of %s", delivery, store.path)
         return False
-    rules = as_rules(spark, catalogue)
-    settings = {"layout": "flat", "rules": rules.fingerprint()}
-    store.require_notes(**settings)
-    if "v_disturbance_fluxes" in store.names():
-        log.warning("the disturbance reports in %s won't include delivery %s", target, delivery)
-
-    run = FlatRun(Frames(spark, {"raw_fluxes": fluxes}))
-    live = LiveTables(store, run.classifiers, buckets)
-    with scratch_folder(spark, "delivery") as work:
-        reports = FlatReports(run, rules, work.keep)
-        news = {
-            "v_flux_indicators": reports.flux_indicators(),
-            "v_flux_indicator_aggregates": reports.flux_aggregates(),
-            "v_stock_change_indicators": reports.stock_changes(),
-        }
-        live.add(
-            {name: Increment(rows, {"flux_tc": "sum(flux_tc)"}) for name, rows in news.items()},
-            {**settings, "deliveries": [*applied, delivery]},
-        )
+    has = {_FLUXES: "v_flux_indicators" in stored, _EVENTS: EVENT_RECORDS in stored}
+    if not has[wanted] and stored.keys() & {"v_flux_indicators", "v_disturbance_fluxes"}:
+        raise StoreError(f"{store.path} didn't keep its earlier fluxes for {wanted} reports")
+
+    notes = {"layout": "flat"}
+    rules = as_rules(run.spark, catalogue) if has[_FLUXES] or wanted == _FLUXES else None
+    if rules is not None:
+        notes["rules"] = rules.fingerprint()
+    store.require_notes(**notes)
+    if "v_disturbance_fluxes" in stored and not has[_EVENTS]:
+        log.warning("the disturbance reports in %s won't include delivery %s", store.path, delivery)
+        notes["stale"] = ["v_disturbance_fluxes", "v_disturbance_indicators"]
+
+    live = LiveTables(store, report_groups(run.check().classifiers), groups_per_part)
+    with scratch_folder(run.spark, "delivery") as work:
+        updates = []
+        if rules is not None and "raw_fluxes" in run:
+            updates.append(_flux_update(FlatReports(run, rules, work.keep)))
+        if has[_EVENTS] or wanted == _EVENTS:
+            updates.append(_event_update(_with_both_sides(run), store).stored(work.keep))
+        live.add(updates, {**notes, "deliveries": [*applied, delivery]})
     return True
 
 
-def _stays(part: str, rewritten: Sequence[str]) -> bool:
-    """Whether a stored part outlives a delivery. One that isn't a bucket yet gets split up."""
-    return part.startswith(BUCKET) and part not in rewritten
+def _flux_update(reports: FlatReports) -> Update:
+    news = {
+        "v_flux_indicators": reports.flux_indicators(),
+        "v_flux_indicator_aggregates": reports.flux_aggregates(),
+        "v_stock_change_indicators": reports.stock_changes(),
+    }
+    return Update({name: Increment(rows, _ADD_UP) for name, rows in news.items()})
+
+
+def _event_update(run: FlatRun, store: TableStore) -> Update:
+    reports, update = FlatReports(run, Rules()), event_matching(run)
+    areas = Increment(reports.total_disturbed_areas(), {"dist_area": "sum(dist_area)"})
+    increments = {**update.increments, "v_total_disturbed_areas": areas}
+    if "v_disturbance_fluxes" in store.names() and EVENT_CARBON not in store.head.tables:
+        # A compiled run has no flux totals yet, but its report holds the rows that they sum.
+        carbon, ages = increments[EVENT_CARBON].rows, dict(zip(EVENT_AGES.values(), EVENT_AGES))
+        compiled = pick(store.read("v_disturbance_fluxes").withColumnsRenamed(ages), carbon.columns)
+        increments[EVENT_CARBON] = Increment(carbon.union(compiled), _ADD_UP)
+    appended = {"v_disturbance_fluxes": reports.disturbance_fluxes()}
+    return replace(update, increments=increments, appended=appended)
+
+
+def _with_both_sides(run: FlatRun) -> FlatRun:
+    """The delivery with an empty table for the side that it lacks."""
+    tables, labels = run.tables(), [*run.event_labels, *EVENT_AGES]
+    if "raw_disturbances" not in tables:
+        tables["raw_disturbances"] = pick(tables["raw_fluxes"].limit(0), labels, area="flux_tc")
+    elif "raw_fluxes" not in tables:
+        pools = dict.fromkeys(["from_pool", "to_pool"], "string(NULL)")
+        tables["raw_fluxes"] = pick(
+            tables["raw_disturbances"].limit(0), labels, **pools, flux_tc="area"
+        )
+    return FlatRun(Frames(run.spark, tables))

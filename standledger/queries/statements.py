@@ -2,7 +2,8 @@
 
 A file may select from the result of another, which it names in leading lines such as
 ``-- uses: location_context, flux_routes``. A use like ``catalogue=timber_catalogue`` puts another
-file in the place of ``catalogue`` for the whole statement.
+file in the place of ``catalogue`` for the whole statement, and one like ``totals=(file)`` runs that
+file as a statement of its own.
 """
 
 from __future__ import annotations
@@ -45,7 +46,9 @@ def complete(sql: str) -> str:
 
 def _gather(uses: Mapping[str, str], chosen: Mapping[str, str], tables: dict[str, str]) -> None:
     for name, file in uses.items():
-        if name not in tables:
+        if file.startswith("("):
+            tables[name] = statement(file.strip("()"))
+        elif name not in tables:
             inner, body = _split(_text(chosen.get(name, file)))
             _gather(inner, chosen, tables)
             tables[name] = body

@@ -17,29 +17,42 @@ from __future__ import annotations
 
 import json
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standledger.errors import StoreError
-from standledger.functions.columns import quote
+from standledger.functions.columns import quote, union_all
+from standledger.functions.labels import batch_name
 from standledger.session import concurrently
 from standledger.sources.files import ClusterPath, OwnFolder
 from standledger.sources.tables import Table, TableSource, built
+from standledger.sources.views import Views, select_from_folders, select_nothing
 
 log = logging.getLogger(__name__)
 
+#: In a store of batches, the table that lists each complete ``batch``, the ``part`` of the reports
+#: that holds it, the ``rules`` that it was compiled by and the ``columns`` of each of its reports.
+COMPLETED = "completed_batches"
+
+#: Tables with this prefix are kept for later jobs, and aren't listed for readers.
+_INTERNAL = "r_"
+
 
 @dataclass
 class StoredTable:
-    """A table's schema, and the folder of each of its parts relative to the store."""
+    """A table's schema, and the folder of each of its parts relative to the store.
+
+    ``filters`` has an SQL condition for each part of which only some rows still count.
+    """
 
     schema: dict
     parts: dict[str, str]
+    filters: dict[str, str] = field(default_factory=dict)
 
 
 @dataclass
@@ -57,13 +70,15 @@ class Commit:
 class TableStore(TableSource):
     """The tables at ``path``, as of the newest commit when the store was opened or last written."""
 
+    is_parquet = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
         self.path = ClusterPath(spark, path)
         self.head = self._newest_commit()
 
     def names(self) -> list[str]:
-        return list(self.head.tables)
+        return [name for name in self.head.tables if not name.startswith(_INTERNAL)]
 
     def completed(self) -> TableStore:
         """This store, provided that a job has run to its end here."""
@@ -81,14 +96,16 @@ class TableStore(TableSource):
         """Read some parts of a table. Parts that it doesn't have are empty."""
         return self.read_table(self.head.tables[name], parts)
 
-    def read_table(self, table: StoredTable, parts: Iterable[str]) -> DataFrame:
-        """Like ``read_parts``, for a table that may not be committed yet."""
-        schema = StructType.fromJson(table.schema)
-        folders = [f"{self.path}/{table.parts[part]}" for part in parts if part in table.parts]
-        if folders:
-            return self.spark.read.schema(schema).parquet(*folders)
-        columns = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-        return self.spark.range(0, numPartitions=1).select(*columns)
+    def read_table(self, table: StoredTable, parts: Iterable[str] | None = None) -> DataFrame:
+        """Read some or all parts of a table that may not be committed yet."""
+        schema, folders = StructType.fromJson(table.schema), defaultdict(list)
+        for part in table.parts if parts is None else table.parts.keys() & parts:
+            folders[table.filters.get(part)].append(f"{self.path}/{table.parts[part]}")
+        scans = []
+        for condition, paths in folders.items():
+            rows = self.spark.read.schema(schema).parquet(*paths)
+            scans.append(rows.where(condition) if condition else rows)
+        return union_all(scans) if scans else self.spark.sql(select_nothing(schema))
 
     def folders(self, name: str) -> list[str]:
         """Where a table's files lie, for tools that read Parquet directly."""
@@ -109,14 +126,28 @@ class TableStore(TableSource):
 
         return concurrently(self.spark, {name: partial(write_one, name) for name in tables})
 
-    def commit(self, tables: Mapping[str, StoredTable], notes: Mapping | None = None) -> None:
-        """Make these tables, and only these, the store's content."""
+    def commit(
+        self, tables: Mapping[str, StoredTable], notes: Mapping | None = None, extends: bool = False
+    ) -> None:
+        """Make these tables, and only these, the store's content. Registered names follow.
+
+        The names of replaced tables are withdrawn first, so that old and new rows are never served
+        side by side. If the commit only ``extends`` the tables, their names stay in service.
+        """
         commit = Commit(self.head.number + 1, dict(tables), dict(notes or {}))
+        file, registered = self._commit_file(commit.number), self._registered()
+        before, after = (self._queries(c) if registered else {} for c in (self.head, commit))
+        if not (extends or file.exists()):
+            for views in registered:
+                views.drop(name for name in before if before[name] != after.get(name))
         try:
-            self._commit_file(commit.number).create(json.dumps(asdict(commit)))
+            file.create(json.dumps(asdict(commit)))
         except FileExistsError as error:
             raise StoreError(f"another job has changed {self.path}; run this one again") from error
         self.head = commit
+        for views in registered:
+            current = {name for name in views.existing() if before.get(name) == after.get(name)}
+            views.create({name: after[name] for name in after.keys() - current})
 
     def replace(self, tables: Mapping[str, Table], notes: Mapping | None = None) -> TableStore:
         """Replace the store's whole content by these tables."""
@@ -124,20 +155,16 @@ class TableStore(TableSource):
         return self
 
     def register(self, schema: str) -> None:
-        """List the tables in Spark's catalog, as external tables named ``schema.table``."""
-        split = [name for name in self.names() if len(self.folders(name)) != 1]
-        if split:
-            raise StoreError(f"export {', '.join(split)} first: a catalog table needs one folder")
+        """Name the tables in a schema of Spark's catalog, now and after every later commit.
+
+        A store of batches gets a name per batch and report, such as ``v_flux_indicators_7``.
+        """
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quote(schema)}")
-        for name in self.names():
-            table = f"{quote(schema)}.{quote(name)}"
-            if self.spark.catalog.tableExists(table):
-                if self.spark.catalog.getTable(table).tableType != "EXTERNAL":
-                    raise StoreError(f"{table} exists and isn't an external table")
-                self.spark.sql(f"DROP TABLE {table}")
-            folder = ClusterPath(self.spark, self.folders(name)[0]).qualified()
-            columns = StructType.fromJson(self.head.tables[name].schema)
-            self.spark.catalog.createTable(table, folder, "parquet", columns)
+        views, queries = Views(self.spark, schema, self.path.qualified()), self._queries(self.head)
+        views.drop(views.existing() - queries.keys())
+        views.create(queries)
+        if not (marker := self.path / f"_schemas/{schema.lower()}").exists():
+            marker.create("")
 
     def unused_folders(self) -> list[str]:
         """Version folders that no current table needs, for the owner to archive or delete."""
@@ -146,7 +173,29 @@ class TableStore(TableSource):
         return [f"{self.path}/{name}" for name in versions if name not in used]
 
     def _open(self, name: str) -> DataFrame:
-        return self.read_parts(name, self.head.tables[name].parts)
+        return self.read_table(self.head.tables[name])
+
+    def _registered(self) -> list[Views]:
+        schemas = [name for name in (self.path / "_schemas").children() if "." not in name]
+        known = [name for name in schemas if self.spark.catalog.databaseExists(quote(name))]
+        return [Views(self.spark, name, self.path.qualified()) for name in known]
+
+    def _queries(self, commit: Commit) -> dict[str, str]:
+        """The SQL behind each name that a commit's tables go by."""
+        select, tables = partial(select_from_folders, self.path.qualified()), commit.tables
+        queries = {}
+        if COMPLETED in tables:
+            for row in self.read_table(tables[COMPLETED]).toLocalIterator():
+                own = "batch IS NULL" if row.batch is None else f"batch = {row.batch}"
+                for name, columns in row.columns.items():
+                    rows = select([tables[name].parts[row.part]], columns)
+                    queries[batch_name(name, row.batch)] = f"{rows} WHERE {own}"
+            return queries
+        for name, table in tables.items():
+            if not name.startswith(_INTERNAL):
+                schema, folders = StructType.fromJson(table.schema), sorted(table.parts.values())
+                queries[name] = select(folders, schema.names) if folders else select_nothing(schema)
+        return queries
 
     def _commit_file(self, number: int) -> ClusterPath:
         return self.path / f"_commits/{number:06d}.json"

@@ -31,6 +31,9 @@ def built(table: Table) -> DataFrame:
 class TableSource(ABC):
     """Tables under lower-case names. A table is only opened when it is read."""
 
+    #: Whether the tables are Parquet, so that ``folders`` can say where they lie.
+    is_parquet = False
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
 
@@ -48,6 +51,10 @@ class TableSource(ABC):
             raise InputError(f"table {name} is missing; the source has {found}")
         return self._open(name)
 
+    def folders(self, name: str) -> list[str]:
+        """Where a Parquet table's files lie."""
+        raise NotImplementedError
+
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self._open(name) for name in self.names()}
 
@@ -72,6 +79,8 @@ class Staged(TableSource):
     Each source row is then read once, however many reports need it.
     """
 
+    is_parquet = True
+
     def __init__(self, source: TableSource):
         super().__init__(source.spark)
         self._source = source
@@ -81,6 +90,10 @@ class Staged(TableSource):
     def names(self) -> list[str]:
         return self._source.names()
 
+    def folders(self, name: str) -> list[str]:
+        self._open(name)
+        return [f"{self._folder}/{name}"]
+
     def _open(self, name: str) -> DataFrame:
         return self._copies.get(name, lambda: self._folder.keep(name, self._source.read(name)))
 
@@ -107,6 +120,8 @@ class CatalogSchema(TableSource):
 class ParquetFolder(TableSource):
     """A folder with one Parquet file or subfolder per table, named with or without ``.parquet``."""
 
+    is_parquet = True
+
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark)
         self._paths = table_paths(spark, path, ".parquet")
@@ -121,8 +136,11 @@ class ParquetFolder(TableSource):
     def names(self) -> list[str]:
         return [name for name in self._paths if name not in STACKS] + list(self._stack_of)
 
+    def folders(self, name: str) -> list[str]:
+        return [self._paths[self._stack_of.get(name, name)]]
+
     def _open(self, name: str) -> DataFrame:
-        path = self._paths[self._stack_of.get(name, name)]
+        (path,) = self.folders(name)
         frame = self._files.get(path, lambda: self.spark.read.parquet(path))
         return unstack(frame, name) if name in self._stack_of else frame
 

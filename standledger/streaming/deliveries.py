@@ -10,14 +10,13 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from standledger.functions.columns import pick
+from standledger.functions.columns import pick, union_all
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
 from standledger.sources.tables import Frames
@@ -77,7 +76,7 @@ def follow(
 def stacked(streams: Mapping[str, DataFrame]) -> DataFrame:
     """Several flat tables as one stream, so that one query and one commit cover them all."""
     tagged = [stream.withColumn("source_table", F.lit(name)) for name, stream in streams.items()]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tagged)
+    return union_all(tagged, fill_missing=True)
 
 
 def unstacked(batch: DataFrame, streams: Mapping[str, DataFrame]) -> FlatRun:

@@ -19,10 +19,11 @@ from standledger.functions.amounts import total
 from standledger.functions.columns import aggregate
 from standledger.functions.labels import IS_DISTURBANCE
 from standledger.operators.dimensions import placed_locations
-from standledger.operators.flat import FlatReports, date_spinup, match_events
+from standledger.operators.flat import FlatReports, date_spinup
 from standledger.operators.star_fluxes import FluxAccounts, flux_groups
 from standledger.operators.star_options import StarOptions
-from standledger.plans.incremental import BUCKET, Derivation, Increment, LiveTables
+from standledger.plans.incremental import event_matching
+from standledger.plans.live_tables import PART, Increment, LiveTables, Update, report_groups
 from standledger.sources.files import scratch_folder, working_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
@@ -45,7 +46,7 @@ def follow_flat_fluxes(
         def derive(stored: Tables) -> Tables:
             return {"v_flux_indicators": news.with_frame(stored["flux_totals"]).rows("flux_tc")}
 
-        _add(live, {"flux_totals": Increment(news.frame, news.roll_up)}, notes, derive)
+        _add(live, Update({"flux_totals": Increment(news.frame, news.roll_up)}, derive), notes)
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat fluxes", rules))
 
@@ -63,18 +64,18 @@ def follow_star_stock_changes(
     The dimensions of ``run`` are at rest. Flux totals are stored before the above-zero test, so
     that a later negative row can withdraw a group and a later positive one can bring it back.
     """
-    live = LiveTables(TableStore(run.spark, target), run.classifiers)
+    live = LiveTables(TableStore(run.spark, target), report_groups(run.classifiers))
     locations = working_folder(run.spark, "stream").keep("locations", placed_locations(run))
 
     def update(batch: DataFrame, notes: Mapping) -> None:
         news = flux_groups(run, locations, batch, rules)
 
         def derive(stored: Tables) -> Tables:
-            groups = news.with_frame(live.by_bucket(stored["flux_totals"]), [BUCKET, *news.keys])
+            groups = news.with_frame(stored["flux_totals"])
             accounts = FluxAccounts(groups, run.classifiers, rules, options)
             return {"v_stock_change_indicators": accounts.stock_changes()}
 
-        _add(live, {"flux_totals": Increment(news.frame, news.roll_up)}, notes, derive)
+        _add(live, Update({"flux_totals": Increment(news.frame, news.roll_up)}, derive), notes)
 
     settings = {**_settings("star stock changes", rules), "options": asdict(options)}
     return follow(fluxes, live.store, update, trigger, settings)
@@ -99,11 +100,12 @@ def follow_flat_pools(
         news = FlatReports(run, rules).pool_totals()
 
         def derive(stored: Tables) -> Tables:
-            rows = news.with_frame(stored["pool_totals"]).rows("pool_tc")
+            rows = news.with_frame(stored["pool_totals"], [PART, *news.keys]).rows("pool_tc")
             return {"v_pool_indicators": date_spinup(rows, F.lit((first_year or 1) - 1))}
 
         increments = {"pool_totals": Increment(news.frame, news.roll_up)}
-        _add(live, increments, {**notes, "first_year": first_year}, derive, first_year != known)
+        change = Update(increments, derive, everywhere=first_year != known)
+        _add(live, change, {**notes, "first_year": first_year})
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat pools", rules))
 
@@ -119,18 +121,7 @@ def follow_disturbances(
     live = _live_tables(streams, target)
 
     def update(batch: DataFrame, notes: Mapping) -> None:
-        run = unstacked(batch, streams)
-
-        def derive(stored: Tables) -> Tables:
-            rows = match_events(stored["event_records"], stored["event_carbon"], run.event_labels)
-            return {"v_disturbance_indicators": live.gathered(rows)}
-
-        carbon = FlatReports(run, Rules()).event_carbon()
-        increments = {
-            "event_records": Increment(run["raw_disturbances"]),
-            "event_carbon": Increment(carbon, {"flux_tc": "sum(flux_tc)"}),
-        }
-        _add(live, increments, notes, derive)
+        _add(live, event_matching(unstacked(batch, streams)), notes)
 
     return follow(stacked(streams), live.store, update, trigger, _settings("flat disturbances"))
 
@@ -154,37 +145,27 @@ def follow_progress(
 
     def derive(stored: Tables) -> Tables:
         years = {"years_done": "count_if(done)", "last_year": "max(year) FILTER (WHERE done)"}
-        rows = aggregate(live.by_bucket(stored["unit_years"]), [BUCKET, unit], **years, **roll_up)
-        return {"progress": rows.drop(BUCKET)}
+        return {"progress": aggregate(stored["unit_years"], [unit], **years, **roll_up)}
 
     def update(batch: DataFrame, notes: Mapping) -> None:
         news = aggregate(batch, [unit, "year"], done="bool_or(source_table = 'raw_ages')", **sums)
         increments = {"unit_years": Increment(news, {"done": "bool_or(done)", **roll_up})}
-        _add(live, increments, notes, derive)
+        _add(live, Update(increments, derive), notes)
 
     known = areas.where((F.col("year") > 0) & F.col("source_table").isin(*STACKS["raw_areas"]))
     return follow(known, live.store, update, trigger, _settings("progress"))
 
 
-def _add(
-    live: LiveTables,
-    increments: Mapping[str, Increment],
-    notes: Mapping,
-    derive: Derivation,
-    everywhere: bool = False,
-) -> None:
+def _add(live: LiveTables, update: Update, notes: Mapping) -> None:
     """Store a micro-batch's totals first, so that merging them doesn't read its files again."""
     with scratch_folder(live.store.spark, "delivery") as work:
-        kept = {
-            name: Increment(work.keep(name, new.rows), new.sums) for name, new in increments.items()
-        }
-        live.add(kept, notes, derive, everywhere)
+        live.add([update.stored(work.keep)], notes)
 
 
 def _live_tables(streams: Tables, target: str) -> LiveTables:
     spark = next(iter(streams.values())).sparkSession
     run = FlatRun(Frames(spark, streams)).check()
-    return LiveTables(TableStore(spark, target), run.classifiers)
+    return LiveTables(TableStore(spark, target), report_groups(run.classifiers))
 
 
 def _settings(subject: str, rules: Rules = Rules()) -> dict[str, str]:

@@ -169,5 +169,5 @@ class Stopped(Exception):
     """Stands in for whatever ends a job half-way."""
 
 
-def stop(*arguments: object) -> None:
+def stop(*arguments: object, **options: object) -> None:
     raise Stopped

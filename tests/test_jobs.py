@@ -1,15 +1,19 @@
 """Compiling, converting, exporting and publishing whole runs."""
 
 import json
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from standledger import (
+    FlatReports,
     InputError,
     TableStore,
     compile_flat,
     convert_to_flat,
     export_run,
+    merge_disturbances,
     merge_fluxes,
 )
 from standledger.cli import main
@@ -18,7 +22,7 @@ from standledger.sources.csv_folders import write_csv
 from standledger.sources.database import Database, embedded_database
 from standledger.sources.tables import Frames
 from tests import sample
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, rows_of
 from tests.sample import ANNUAL, BURNT, DYING, GROWN
 
 FLUX_REPORTS = {"v_flux_indicators", "v_flux_indicator_aggregates", "v_stock_change_indicators"}
@@ -35,7 +39,7 @@ def catalogue_file(tmp_path):
 
 def test_the_command_line_compiles_and_publishes_a_star_run(spark, star, target, catalogue_file):
     with embedded_database(spark) as url:
-        Database(spark, url, "run", connections=1).replace(sample.star_tables(spark))
+        Database(spark, url, "run").replace(sample.star_tables(spark))
         source = [url, target, "--source-schema", "Run", "--catalogue", catalogue_file]
         assert main(["compile-star", *source, "--publish", url, "--publish-schema", "Out"]) == 0
         published = Database(spark, url, "out")
@@ -106,6 +110,26 @@ def test_an_export_has_raw_tables_on_request_and_never_bookkeeping(spark, target
     assert export_run(spark, [source], target).names() == names[:2]
 
 
+def test_a_second_export_leaves_no_raw_file_and_touches_nothing_else(spark, target):
+    source = Frames(spark, dict.fromkeys(["v_a", "raw_ages"], spark.range(1)))
+    export_run(spark, [source], target, include_raw=True)
+    Path(target, "letter.txt").write_text("enclosed")
+    export_run(spark, [source], target)
+    assert not list(Path(target).rglob("raw*")) and len(list(Path(target).glob("version-*"))) == 1
+    assert Path(target, "letter.txt").read_text() == "enclosed"
+
+
+def test_an_export_refuses_a_target_with_raw_tables_that_it_may_not_remove(spark, target):
+    tables = dict.fromkeys(["v_a", "raw_ages"], spark.range(1))
+    TableStore(spark, target).replace(tables)
+    with embedded_database(spark) as url:
+        Database(spark, url).replace(tables)
+        for place in (target, url):
+            with pytest.raises(StoreError, match="still holds raw_ages"):
+                export_run(spark, [Frames(spark, tables)], place)
+    assert TableStore(spark, target).read("raw_ages").count() == 1
+
+
 def growth(spark, *rows):
     grown = [(*state, *ANNUAL, "Atmosphere", "SoftwoodMerch", amount) for state, amount in rows]
     return sample.table(spark, "raw_fluxes", grown)
@@ -126,10 +150,10 @@ def test_a_late_delivery_counts_once_in_a_compiled_run(spark, flat, target):
         merge_fluxes(spark, late, f"{target}/run", "later")
 
 
-def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_bucket(
+def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_part(
     spark, flat, target, monkeypatch
 ):
-    merge_fluxes(spark, flat.run["raw_fluxes"], target, "first", flat.rules, buckets=64)
+    merge_fluxes(spark, flat.run["raw_fluxes"], target, "first", flat.rules, groups_per_part=1)
     before = set(TableStore(spark, target).folders("v_flux_indicators"))
     late = growth(spark, (BURNT, 1.0))
     with monkeypatch.context() as patch:
@@ -140,4 +164,72 @@ def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_bucket(
 
     store = TableStore(spark, target)
     assert_same_rows(store.read("v_stock_change_indicators"), [*NET[:2], ("Net", *BURNT, -39)])
-    assert len(before) == 2 and len(before & set(store.folders("v_flux_indicators"))) == 1
+    assert len(before) == 3 and len(before & set(store.folders("v_flux_indicators"))) == 2
+
+
+def test_what_a_work_unit_or_a_year_rewrites_does_not_grow_with_the_report(spark, rules, tmp_path):
+    def delivery(units, years):
+        return growth(
+            spark, *(((year, f"u{unit}", "FL", "20+"), 1.0) for unit in units for year in years)
+        )
+
+    def rewritten(target, name, rows):
+        merge_fluxes(spark, rows, target, name, rules, groups_per_part=25)
+        newest = max(Path(target).glob("version-*"))
+        return spark.read.parquet(f"{newest}/v_flux_indicators").count()
+
+    costs, years = [], range(2001, 2007)
+    for units in (100, 1000):
+        target = f"{tmp_path}/{units}"
+        assert rewritten(target, "first", delivery(range(units), years)) == 6 * units
+        stored = TableStore(spark, target).read("v_flux_indicators")
+        rows = rows_of(stored.select("species", "_metadata.file_path"))
+        sizes, cost = Counter(file for _, file in rows), Counter()
+        for unit, file in set(rows):
+            cost[unit] += sizes[file]
+        assert rewritten(target, "one unit", delivery([3], years)) == cost["u3"]
+        costs.append(cost.total() / units)
+    assert costs[1] <= 1.5 * costs[0] and costs[1] <= 400
+    assert rewritten(target, "one year", delivery(range(1000), [2003])) <= 1200
+    total = TableStore(spark, target).read("v_flux_indicators").selectExpr(
+        "count(*)", "sum(flux_tc)"
+    )
+    assert_same_rows(total, [(6000, 7006)])
+
+
+@pytest.mark.parametrize("compiled", [True, False], ids=["compiled run", "empty target"])
+def test_late_fluxes_and_records_meet_their_counterparts(spark, flat, target, compiled):
+    fluxes, records = sample.FLAT_ROWS["raw_fluxes"], sample.FLAT_ROWS["raw_disturbances"]
+    nibbled = (*DYING, *sample.INSECT, "SoftwoodMerch", "CO2", 1.0)
+    first, run = sample.flat_run(
+        spark, raw_fluxes=fluxes[:4], raw_disturbances=records[1:]
+    ), f"{target}/run"
+    if compiled:
+        compile_flat(spark, "run", first.source, target, flat.rules)
+    else:
+        merge_disturbances(spark, first.source, run, "first")
+    TableStore(spark, run).register("merged")
+    assert spark.table("merged.v_disturbance_indicators").isEmpty()
+
+    late = {"raw_disturbances": records[:1] * 2, "raw_fluxes": [*fluxes[4:], nibbled]}
+    for name, rows in late.items():
+        source = Frames(spark, {name: sample.table(spark, name, rows)})
+        offers = [merge_disturbances(spark, source, run, name, flat.rules) for _ in range(2)]
+        assert offers == [True, False]
+
+    everything = sample.flat_run(
+        spark, raw_fluxes=[*fluxes, nibbled], raw_disturbances=[records[0], *records]
+    )
+    whole = FlatReports(everything, flat.rules).all()
+    for name in [*EVENT_REPORTS, "v_total_disturbed_areas", *(FLUX_REPORTS if compiled else ())]:
+        assert_same_rows(spark.table(f"merged.{name}"), whole[name]())
+
+
+def test_reports_that_a_merge_cannot_revise_are_marked_or_refused(spark, flat, target):
+    export_run(
+        spark, [compile_flat(spark, "run", flat.run.source, target, flat.rules)], f"{target}/copy"
+    )
+    merge_fluxes(spark, flat.run["raw_fluxes"], f"{target}/copy", "late", flat.rules)
+    assert set(TableStore(spark, f"{target}/copy").head.notes["stale"]) == EVENT_REPORTS
+    with pytest.raises(StoreError, match="didn't keep its earlier fluxes"):
+        merge_disturbances(spark, flat.run.source, f"{target}/copy", "later", flat.rules)

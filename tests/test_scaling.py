@@ -7,11 +7,17 @@ from pyspark.sql import functions as F
 
 from standledger import StarReports
 from standledger.functions.salting import SALT, busiest, salted
-from standledger.operators import dimensions, star_events
+from standledger.operators import audits, dimensions
+from standledger.operators.star_events import Events
+from standledger.plans.screening import unplaced_rows
 from standledger.queries import analysis, flat, star
 from standledger.queries.project import BUILT_IN, Project
+from standledger.sources.files import scratch_folder
+from standledger.sources.runs import BATCH
+from standledger.sources.table_sets import TableSets
 from tests import sample
 from tests.compare import assert_same_rows
+from tests.test_batches import table_sets
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -106,7 +112,7 @@ def test_annual_fluxes_are_spread_over_the_tasks_of_the_event_join(spark, settin
 def test_the_events_of_a_busy_location_are_salted(spark, settings):
     settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
     run = sample.star_run(spark, disturbancedimension=[(n, 4, 2, 1, 1.0) for n in range(8000)])
-    events = star_events.placed_events(run, dimensions.placed_locations(run))
+    events = Events(run, dimensions.placed_locations(run)).placed()
     sizes = [task["count"] for task in events.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
@@ -154,3 +160,56 @@ def test_a_stand_with_a_third_of_all_locations_is_split(spark, plan, settings):
 def test_the_top_sources_are_picked_within_each_task_first(spark, small_project, plan):
     text = plan(analysis.top_carbon_sources(spark, small_project))
     assert re.search("WindowGroupLimit .*Partial", text)
+
+
+@pytest.mark.parametrize("query", [flat.flat_flux_aggregates, flat.flat_stock_changes])
+def test_a_lone_flat_roll_up_shuffles_once(spark, small_project, plan, query):
+    assert plan(query(spark, small_project)).count("Exchange") == 1
+
+
+def test_the_disturbance_reports_share_one_join_to_the_earlier_states(spark, small_project, plan):
+    with scratch_folder(spark, "test") as work:
+        reports = Project(spark, small_project).star(keep=work.keep).all()
+        for name in ("v_disturbance_indicators", "v_total_disturbed_areas", "v_disturbance_fluxes"):
+            assert not re.search(r"Join.*previouslocationdimid", plan(reports[name]()))
+
+
+def test_ids_that_many_batches_reuse_are_not_taken_for_busy(spark, monkeypatch):
+    ids = spark.range(60_000).selectExpr(f"id div 100 AS {BATCH}", "id % 100 AS locationdimid")
+    columns = (
+        f"locationdimid AS {name}"
+        for name in ("id", "previouslocationdimid", "disturbancetypedimid")
+    )
+    events = ids.selectExpr("*", *columns, "1D AS area")
+    sides = []
+
+    def watched(*arguments, **options):
+        sides[:] = salted(*arguments, **options)
+        return sides
+
+    monkeypatch.setattr(dimensions, "salted", watched)
+    run = sample.star_run(spark, disturbancedimension=events)
+    joined = dimensions.lookup_location(
+        run, events.withColumnRenamed("id", "disturbancedimid"), ids
+    )
+    assert joined.count() == sides[1].count() == 60_000
+
+
+def test_one_scan_reads_a_table_of_all_sets(spark, plan):
+    sets = TableSets(table_sets(spark, dict.fromkeys(range(5), {})))
+    fluxes = sets.stack("fluxes", sets.numbers)
+    assert plan(fluxes).count("FileScan") == 1
+    assert_same_rows(fluxes.groupBy(BATCH).count(), [(batch, 6) for batch in range(5)])
+
+
+def test_no_busy_location_meets_the_quarantine_join_whole(spark, settings):
+    settings({**NO_BROADCASTS, "spark.sql.adaptive.enabled": "false"})
+    pools = spark.range(24_000, numPartitions=8).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 2L WHEN 1 THEN 99L END AS locationdimid",
+        "id AS poolid",
+        "1D AS poolvalue",
+    )
+    by_location = audits.facts_by_location(sample.star_run(spark, pools=pools))
+    rows = unplaced_rows(pools, by_location, audits.unplaced_ids(by_location))
+    sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 16_000 and max(sizes) < 1500

@@ -66,6 +66,14 @@ def test_classifiers_are_discovered_in_column_order(spark):
     assert run["classifiersetdimension"].first().Zone == "7"
 
 
+def test_flat_classifiers_are_told_from_core_columns_by_case(spark):
+    ages = sample.flat_tables(spark)["raw_ages"]
+    shouted = ages.toDF(*map(str.upper, ages.columns))
+    assert sample.flat_run(spark, raw_ages=shouted).classifiers == ["SPECIES"]
+    with pytest.raises(InputError, match=r"rename the classifier\(s\) Area"):
+        sample.flat_run(spark, raw_ages=ages.selectExpr("*", "'north' AS Area")).check()
+
+
 def test_faulty_input_is_named(spark):
     with pytest.raises(InputError, match=r"lacks the table\(s\) pools"):
         sample.star_run(spark, pools=None).check()
@@ -185,6 +193,31 @@ def test_registered_tables_follow_the_store(spark, target):
         assert open_source(spark, "catalog:listed").read("v_a").count() == count
 
 
+def test_no_name_outlives_its_table_and_no_foreign_table_is_replaced(spark, target):
+    TableStore(spark, target).replace(
+        dict.fromkeys(["v_a", "v_b"], spark.range(1))
+    ).register("kept")
+    spark.sql("CREATE VIEW kept.v_c AS SELECT 7 AS id")
+    TableStore(spark, target).replace({"v_a": spark.range(2)})
+    named = open_source(spark, "catalog:kept")
+    assert {name: named.read(name).count() for name in named.names()} == {"v_a": 2, "v_c": 1}
+    with pytest.raises(StoreError, match="tables of its own named v_c"):
+        TableStore(spark, f"{target}-2").replace({"v_c": spark.range(0)}).register("kept")
+
+
+def test_a_database_is_read_in_even_ranges_of_clustered_ids(spark, database):
+    ids = spark.range(4000).selectExpr("nullif(id + shiftleft(id % 2, 40), 6) AS id")
+    Database(spark, database).replace({"facts": ids})
+    read = Database(spark, database, connections=5).read("facts")
+    tasks = rows_of(
+        read.groupBy(F.spark_partition_id()).agg(F.count("*"), F.min("id"), F.max("id"))
+    )
+    assert len(tasks) == 5 and all(750 < rows < 850 for _, rows, _, _ in tasks)
+    bounds = [bound for task in sorted(tasks) for bound in task[2:]]
+    assert bounds == sorted(bounds)
+    assert len(open_source(spark, database, connections=3).read("facts").inputFiles()) == 3
+
+
 def test_only_tables_of_a_checked_size_are_hinted_for_broadcast(spark, target, monkeypatch):
     spark.range(10).write.parquet(target)
     stored, unstored = spark.read.parquet(target), spark.range(10)

@@ -152,7 +152,7 @@ def test_rounding_follows_the_sign_test_and_happens_at_every_stage(spark, rules)
     )
 
 
-@pytest.mark.parametrize("names", [[], ["a.b", "a b", "name", "back`tick", "Batch"]])
+@pytest.mark.parametrize("names", [[], ["a.b", "a b", "name", "back`tick", "Batch", "Events"]])
 def test_classifiers_may_have_any_name_or_be_absent(spark, rules, names):
     sets = sample.star_tables(spark)["classifiersetdimension"]
     sets = sets.select("id", *(sets.species.alias(name) for name in names))

@@ -57,8 +57,8 @@ def test_a_delivery_counts_once_wherever_the_stream_fails(
     def start():
         return reports.follow_flat_fluxes(inbox.stream("raw_fluxes"), flat.rules, target)
 
-    def commit_and_stop(*arguments):
-        commit(*arguments)
+    def commit_and_stop(*arguments, **options):
+        commit(*arguments, **options)
         sample.stop()
 
     commit = TableStore.commit
@@ -139,11 +139,11 @@ def test_the_command_line_follows_progress(spark, inbox, target):
     assert_same_rows(TableStore(spark, target).read("progress"), expected)
 
 
-def test_a_long_stream_removes_the_buckets_that_it_replaced(
+def test_a_long_stream_removes_the_parts_that_it_replaced(
     inbox, rules, tmp_path, target, caught_up
 ):
     for _ in range(4):
         inbox.deliver("raw_fluxes", FLUXES[:1])
     query = reports.follow_flat_fluxes(inbox.stream("raw_fluxes"), rules, target)
     assert_same_rows(caught_up(query, "v_flux_indicators").select("flux_tc"), [(48,)])
-    assert len(list(tmp_path.glob("target/*/v_flux_indicators/_bucket=*"))) == 2
+    assert len(list(tmp_path.glob("target/*/v_flux_indicators/_part=*"))) == 2
