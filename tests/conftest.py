@@ -26,14 +26,25 @@ def spark(tmp_path_factory):
     return session
 
 
+def given_project(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_project():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_project("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_project():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_project("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_project():
+    return given_project("sf0.1")
 
 
 @pytest.fixture(scope="session")
