@@ -25,7 +25,7 @@ CAPACITY = 2048
 OPEN_BINS = 1024
 
 #: Every shard ends with some part-filled sequences, so larger shards waste less.
-DOCUMENTS_PER_SHARD = 50_000
+LOTS_PER_SHARD = 32
 
 
 class BestFit:
@@ -107,22 +107,23 @@ def cut_pieces(
     return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def shards_for(documents: DataFrame) -> int:
-    return max(1, math.ceil(documents.count() / DOCUMENTS_PER_SHARD))
-
-
 def pack_pieces(
-    pieces: DataFrame, shards: int, *, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
+    pieces: DataFrame, expected: int, *, capacity: int = CAPACITY, open_bins: int = OPEN_BINS
 ) -> DataFrame:
     """Give each row of ``doc_id, piece, length`` a ``sequence_id`` and an ``offset`` in it.
 
-    Pieces are dealt to ``shards`` packers and arrive there in the order of a hash, which shuffles
-    the corpus and is the same after a retry. Other columns travel along, except earlier ones of
-    those two names. Equal pieces are each placed, and no pieces give no sequences.
+    ``expected`` is roughly how many rows there are; the number of documents will do. A hash deals
+    them into lots of about ``open_bins``, which shuffles the corpus and is the same after a retry.
+    A packer gets one lot after another, each with its longest pieces first, so that the short ones
+    find gaps to fill. Other columns travel along, except earlier ones of the two new names. Equal
+    pieces are each placed, and no pieces give no sequences.
     """
     pieces = pieces.drop("sequence_id", "offset")
     schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
-    arrival = F.xxhash64("doc_id", "piece", "length")
+    lots = max(1, expected // open_bins)
+    shards = math.ceil(lots / LOTS_PER_SHARD)
+    dice = F.xxhash64("doc_id", "piece", "length")
+    lot = F.pmod(dice, F.lit(lots))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current = None
@@ -137,8 +138,8 @@ def pack_pieces(
             yield pa.record_batch([*batch.columns[:-1], *places], schema.names)
 
     # A shard goes by the id of its first sequence.
-    dealt = pieces.withColumn("sequence_id", F.pmod(arrival, F.lit(shards)))
-    ordered = dealt.repartition("sequence_id").sortWithinPartitions("sequence_id", arrival)
+    dealt = pieces.withColumn("sequence_id", lot % shards).repartition("sequence_id")
+    ordered = dealt.sortWithinPartitions("sequence_id", lot, F.desc("length"), dice)
     return ordered.mapInArrow(pack, schema)
 
 

@@ -110,7 +110,7 @@ def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     documents = read_table(spark, folder, "documents")
     pieces = packing.cut_pieces(documents, default_tokenizer())
     checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return packing.pack_pieces(checked, packing.shards_for(documents))
+    return packing.pack_pieces(checked, documents.count())
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:

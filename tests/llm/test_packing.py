@@ -59,7 +59,7 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark):
     texts += ["a" + " a" * extra for extra in (125, 126, 127, 254)]
     table = corpus.with_clashing_columns(documents(spark, texts))
     pieces = packing.cut_pieces(table, queries.default_tokenizer(), capacity=128)
-    packed = packing.pack_pieces(pieces, 3, capacity=128).cache()
+    packed = packing.pack_pieces(pieces, len(texts), capacity=128, open_bins=4).cache()
     sequences = {
         row[0]: np.frombuffer(row[1], "<u4") for row in rows_of(packing.assemble_sequences(packed))
     }
@@ -76,7 +76,7 @@ def test_sequences_hold_every_document_whole_and_without_gaps(spark):
 @pytest.mark.parametrize("rows", [0, 5000])
 def test_repeated_rows_are_each_placed(spark, rows):
     table = documents(spark, [None] * rows, [7] * rows)
-    packed = packing.pack_pieces(packing.cut_pieces(table, queries.default_tokenizer()), 1)
+    packed = packing.pack_pieces(packing.cut_pieces(table, queries.default_tokenizer()), rows)
     places = sorted(rows_of(packed.select("sequence_id", "offset")))
     assert places == [divmod(place, 2048) for place in range(rows)]
 
@@ -92,4 +92,4 @@ def test_the_query_checksums_the_true_ids_and_wastes_little(spark, medium_projec
         assert row.ids_crc32 == zlib.crc32(own)
     tokens = sum(len(own) + 1 for own in ids.values())
     assert sum(row.length for row in pieces) == tokens
-    assert len({row.sequence_id for row in pieces}) <= 1.03 * tokens / 2048
+    assert len({row.sequence_id for row in pieces}) <= 1.005 * tokens / 2048
