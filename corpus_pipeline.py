@@ -2,11 +2,13 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, whatever those are called, and a stage
-that is given no rows returns none.
+that is given no rows returns none. As a script: ``corpus_pipeline.py TABLES OUTPUT``.
 """
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from standledger.llm import mixing, packing, pii, quality
 from standledger.llm.frames import unused_name
 from standledger.llm.near_duplicates import drop_near_duplicates
 from standledger.llm.queries import GOOD_FROM, default_tokenizer, mix_targets, read_table
+from standledger.session import session_builder
 from standledger.sources.files import working_folder
 
 
@@ -58,7 +61,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     A null text is empty. ``packing.assemble_sequences`` joins the result into one row a sequence.
     """
     pieces = packing.cut_pieces(docs, default_tokenizer())
-    return packing.pack_pieces(pieces, packing.shards_for(docs))
+    return packing.pack_pieces(pieces, docs.count())
 
 
 STAGES = [
@@ -80,3 +83,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             work.remove(previous)
         previous = name
     return docs
+
+
+if __name__ == "__main__":
+    tables, output = sys.argv[1:]
+    packed = run(session_builder("corpus").getOrCreate(), tables)
+    packing.assemble_sequences(packed).write.parquet(output)
