@@ -33,12 +33,20 @@ _SWEEPS, _TOLERANCE = 300, 1e-6
 class Flattened:
     """A target that raises each value's present share to ``power``: 1 keeps it, 0 evens it out.
 
-    The ``levels`` largest values get a target each, and all others share one.
+    No share grows more than ``max_boost`` times, or one rare value would shrink the whole mix to
+    its own size. The ``levels`` largest values get a target each, and all others share one.
     """
 
     power: float = 0.5
+    max_boost: float = 1.5
     levels: int = 99
 
+    def weights(self, tokens: np.ndarray) -> np.ndarray:
+        weights, most = tokens**self.power, self.max_boost * _ratio(tokens, tokens.sum())
+        for _ in range(_SWEEPS):
+            weights = np.minimum(_ratio(weights, weights.sum()), most)
+        return weights
+
 
 #: Either relative weights by value, where values that aren't named weigh nothing, or a rule.
 Target = Mapping[object, float] | Flattened
@@ -191,7 +199,7 @@ def _token_table(totals: DataFrame, names: Sequence[str], levels: Sequence[list]
 
 def _target_shares(target: Target, present: np.ndarray) -> np.ndarray:
     if isinstance(target, Flattened):
-        weights = present**target.power
+        weights = target.weights(present)
     else:
         weights = np.array([*target.values(), 0], float).reshape(present.shape)
     if (weights < 0).any():

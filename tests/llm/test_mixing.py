@@ -28,7 +28,7 @@ def shares(rows, column, weight):
 
 def test_all_three_marginals_are_met_at_once(skewed):
     sources, languages = {"web": 0.5, "books": 0.3, None: 0.2}, {"en": 0.5, "de": 0.5}
-    targets = {"source": sources | {"absent": 1}, "lang": languages, "subject": Flattened(0)}
+    targets = {"source": sources | {"absent": 1}, "lang": languages, "subject": Flattened(0, 9)}
     mixed = mix_to_targets(corpus.with_clashing_columns(skewed), targets).cache()
     wanted = {"source": sources, "lang": languages, "subject": dict.fromkeys(range(5), 0.2)}
     for column, target in wanted.items():
@@ -54,6 +54,11 @@ def test_rare_values_share_one_level_and_are_not_dropped(skewed):
     assert mixed.where("sampled").count() == 60_000
 
 
+def test_one_tiny_source_does_not_shrink_the_whole_mix(skewed):
+    sources = skewed.withColumn("source", F.expr("doc_id = 1"))
+    assert mix_to_targets(sources, {"source": Flattened()}).where("sampled").count() > 19_500
+
+
 def test_raking_keeps_the_odds_ratio_and_survives_contradicting_targets():
     wanted = [np.array([[0.5], [0.5]]), np.array([[0.3, 0.7]])]
     probabilities = mixing.calibrate(np.array([[90.0, 10], [20, 30]]), wanted, budget=10)
