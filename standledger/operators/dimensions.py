@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from standledger.functions.columns import aggregate, join_on, pick, quote
 from standledger.functions.labels import CAUSE, age_range, previous
 from standledger.functions.salting import SALT, busiest, salted
+from standledger.sources.files import is_small
 from standledger.sources.runs import BATCH, StarRun, scope_of
 
 _AGE_BOUNDS = ("age_class_start", "age_class_end")
@@ -36,8 +37,11 @@ def lookup_location(
     """Like ``lookup``, for rows that are given by event, of which one location may have most.
 
     A great fire is recorded patch by patch at a single location. The events show which locations
-    are that busy, and their rows are salted. Batches that reuse an id are counted apart.
+    are that busy, and their rows are salted, unless one task could hold all events anyway.
+    Batches that reuse an id are counted apart.
     """
+    if is_small(run["disturbancedimension"]):
+        return lookup(rows, table, key, how)
     scope = scope_of(rows, table)
     identity = f"xxhash64({BATCH}, {{}})" if scope else "{}"
     ends = ", ".join(map(identity.format, ["locationdimid", "previouslocationdimid"]))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from standledger.functions.columns import aggregate, join_on, quoted
 from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, previews
-from standledger.sources.files import broadcast_if_small, scratch_folder
+from standledger.sources.files import broadcast_if_small, is_small, scratch_folder
 from standledger.sources.runs import FlatRun, StarRun
 from standledger.sources.store import TableStore
 
@@ -39,8 +39,8 @@ def unplaced_rows(facts: DataFrame, by_location: DataFrame, faulty: DataFrame) -
     If those are too many to broadcast, no busy id may reach the join whole: placed ones are dropped
     at the scan, null ids need no join, and faulty ones are salted.
     """
-    if (hinted := broadcast_if_small(faulty)) is not faulty:
-        return join_on(facts, hinted, ["locationdimid"])
+    if is_small(faulty):
+        return join_on(facts, F.broadcast(faulty), ["locationdimid"])
     placed, unplaced = (
         busiest(by_location.where(condition), "locationdimid", _BUSY_ROWS, weight="row_count")
         for condition in ("status = 'placed'", "status != 'placed'")

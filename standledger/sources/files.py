@@ -138,11 +138,13 @@ def working_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     return folder
 
 
+def is_small(table: DataFrame) -> bool:
+    """Whether a table is stored, in files that are small enough for any task to hold."""
+    files = table.inputFiles()
+    sizes = (ClusterPath(table.sparkSession, unquote(file)).size() for file in files)
+    return 0 < len(files) <= BROADCAST_FILES and sum(sizes) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """Hint a broadcast of a stored table if its files are small; else leave the join to Spark."""
-    spark = table.sparkSession
-    files = table.inputFiles()
-    if not 0 < len(files) <= BROADCAST_FILES:
-        return table
-    size = sum(ClusterPath(spark, unquote(file)).size() for file in files)
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+    return F.broadcast(table) if is_small(table) else table

@@ -10,13 +10,14 @@ from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, dimensions
 from standledger.operators.star_events import Events
 from standledger.plans.screening import unplaced_rows
-from standledger.queries import analysis, flat, star
+from standledger.queries import analysis, flat, jobs, star
 from standledger.queries.project import BUILT_IN, Project
+from standledger.queries.statements import statement
 from standledger.sources.files import scratch_folder
 from standledger.sources.runs import BATCH
 from standledger.sources.table_sets import TableSets
 from tests import sample
-from tests.compare import assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.test_batches import table_sets
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -117,6 +118,14 @@ def test_the_events_of_a_busy_location_are_salted(spark, settings):
     assert sum(sizes) == 8000 and max(sizes) < 1500
 
 
+def test_a_compile_is_the_same_when_no_table_counts_as_small(spark, odd_project, monkeypatch):
+    monkeypatch.setattr("standledger.sources.files.BROADCAST_BYTES", 0)
+    monkeypatch.setattr(dimensions, "_BUSY_EVENTS", 2)
+    assert_matches_sql(
+        jobs.compile_star(spark, odd_project), statement("compile_star"), odd_project
+    )
+
+
 def test_salting_changes_no_row_of_a_join(spark):
     rows = spark.range(20_000).selectExpr("id", "if(id < 500, NULL, id % 100) AS key")
     table = spark.range(5, 200).selectExpr("id AS key", "-id AS label")
