@@ -50,20 +50,16 @@ def emissions(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 def best_tags(network: Network, scores: np.ndarray) -> np.ndarray:
     """The best sequence of tags in each window, by Viterbi's algorithm."""
-    moves = network.transitions
-    # A window is all tag 0 if no other tag can gain anywhere, even by its best transitions.
-    bonus = moves.max(axis=0) - moves[0, 0] + np.maximum(moves[:, 0] - moves[0, 0], 0)
-    bonus = np.maximum(bonus, np.maximum(moves[:, 0] - moves[0, 0], 0))
-    is_open = ((scores[:, 1:] + bonus[1:, None]).max(axis=1) > scores[:, 0]).any(axis=0)
-    tags = np.zeros((len(scores), len(is_open)), np.int8)
-    if is_open.any():
-        best = scores[:, :, is_open]
-        for time in range(1, len(best)):
-            best[time] += (best[time - 1][:, None] + moves[:, :, None]).max(axis=0)
-        onward = 0
-        for time in reversed(range(len(best))):
-            tags[time, is_open] = chosen = (best[time] + onward).argmax(axis=0)
-            onward = moves[:, chosen]
+    moves, best = network.transitions, scores.copy()
+    for time in range(1, len(best)):
+        best[time] += (best[time - 1][:, None] + moves[:, :, None]).max(axis=0)
+    # Most windows end in tag 0 and reach it from tag 0 everywhere, so they need no tracing back.
+    is_plain = ((best[:-1] + moves[:, :1]).max(axis=1) == best[:-1, 0] + moves[0, 0]).all(axis=0)
+    traced = np.flatnonzero(~is_plain | (best[-1].argmax(axis=0) > 0))
+    tags, onward = np.zeros((len(best), len(is_plain)), np.int8), 0
+    for time in reversed(range(len(best))):
+        tags[time, traced] = chosen = (best[time].take(traced, axis=1) + onward).argmax(axis=0)
+        onward = moves.take(chosen, axis=1)
     return tags
 
 

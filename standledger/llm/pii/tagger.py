@@ -19,7 +19,7 @@ CORE, MARGIN = 256, 24
 #: Tag 0 is outside any span. Kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``.
 TAGS = 2 * len(KINDS) + 1
 
-_WINDOWS_AT_ONCE = 768
+_WINDOWS_AT_ONCE = 1536
 _TRAINING_LENGTH, _TRAINING_WINDOWS = 72, 48
 
 
