@@ -67,7 +67,8 @@ class PartVisitor:
         return _visited(shown, "text", F.lit(None), self.count_tokens(shown))
 
     def visit_image(self, part: Column) -> Column:
-        across, down = (_at_least_one(part[side] / self.patch_pixels) for side in ("width", "height"))
+        across = _at_least_one(part["width"] / self.patch_pixels)
+        down = _at_least_one(part["height"] / self.patch_pixels)
         return self.placeholder("image", part, across * down)
 
     def visit_audio(self, part: Column) -> Column:
@@ -130,7 +131,8 @@ def format_conversations(
         (_total(F.col("parts.tokens")) + visitor.count_tokens(F.col("role")) + 3).alias("tokens"),
     )
     segment = F.floor(F.col("turn") / turns_per_segment).alias("segment")
-    segments = visited.groupBy("conv_id", segment).agg(F.sort_array(F.collect_list(turn)).alias("turns"))
+    in_order = F.sort_array(F.collect_list(turn))
+    segments = visited.groupBy("conv_id", segment).agg(in_order.alias("turns"))
     placed = _with_starts(F.col("turns"), first=F.lit(0), gap=len(END), lead="header")
 
     def said(turn: Column) -> Column:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standledger.functions.columns import quote
-from standledger.llm.arrays import as_binary, as_lists, bytes_of, ranges, runs, smallest_reachable
+from standledger.llm.arrays import as_binary, as_lists, bytes_of, runs, smallest_reachable
 from standledger.llm.frames import lookup, map_groups
 from standledger.llm.vectors import as_matrix, extent_of, is_usable, normalised
 from standledger.operators.graphs import connected_components
@@ -76,12 +76,12 @@ class Bands:
     def shape(self, group_size: int) -> tuple[int, int]:
         """The cheapest number of bands, and of hyperplanes in each. One band has none."""
         together = 1 - math.acos(self.threshold) / math.pi
-        shapes = [(1, 0)] + [
-            (math.ceil(math.log(self.miss) / math.log1p(-min(together**planes, 0.999))), planes)
-            for planes in range(1, 48)
-            if together > 0
-        ]
-        return min(shapes, key=lambda shape: shape[0] * (self.row_cost + group_size / 2 ** shape[1]))
+        costs = {(1, 0): self.row_cost + group_size}
+        for planes in range(1, 48):
+            if 0 < together**planes < 1:
+                bands = math.ceil(math.log(self.miss) / math.log1p(-(together**planes)))
+                costs[bands, planes] = bands * (self.row_cost + group_size / 2**planes)
+        return min(costs, key=costs.get)
 
     def buckets(self, units: np.ndarray, group_sizes: np.ndarray) -> pa.ListArray:
         """Each vector's bucket in every band of its group."""
@@ -89,8 +89,9 @@ class Bands:
         for start, count in zip(*runs(group_sizes[order])):
             bands, planes = self.shape(group_sizes[order[start]])
             normals = np.random.default_rng(1).normal(size=(units.shape[1], bands * planes))
-            sides = (units[order[start : start + count]] @ normals > 0).reshape(count, bands, planes)
-            lists.append(as_lists((sides @ 2 ** np.arange(planes)).ravel(), np.full(count, bands)))
+            sides = units[order[start : start + count]] @ normals > 0
+            buckets = sides.reshape(count * bands, planes) @ 2 ** np.arange(planes)
+            lists.append(as_lists(buckets, np.full(count, bands)))
         return pa.concat_arrays(lists).take(np.argsort(order))
 
 
@@ -124,7 +125,8 @@ def embedding_duplicates(
     with scratch_folder(spark, "embedding-duplicates") as work:
         distinct = rows.where("label IS NOT NULL").groupBy("label", "embedding")
         distinct = distinct.agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"))
-        distinct = work.keep("distinct", distinct.withColumn("number", F.monotonically_increasing_id()))
+        distinct = distinct.withColumn("number", F.monotonically_increasing_id())
+        distinct = work.keep("distinct", distinct)
         quantiser = Quantiser(extent_of(distinct).dimension)
         coded = work.keep("coded", _encode(distinct, quantiser, bands or Bands(threshold), work))
         compare = partial(_compare_tiles, quantiser=quantiser, threshold=threshold)
@@ -164,7 +166,8 @@ def _encode(distinct: DataFrame, quantiser: Quantiser, bands: Bands, work: OwnFo
 
     sizes = work.keep("group-sizes", distinct.groupBy("label").count())
     sized = lookup(distinct, sizes, ["label"], spread_by="number", row_bytes=256)
-    return sized.withColumn("coded", encode("embedding", "count")).select(*distinct.columns, "coded.*")
+    coded = sized.withColumn("coded", encode("embedding", "count"))
+    return coded.select(*distinct.columns, "coded.*")
 
 
 def _tiles(coded: DataFrame, block_rows: int, work: OwnFolder) -> DataFrame:
@@ -198,14 +201,15 @@ def _compare_tiles(
     bars = (threshold - quantiser.margin(factors, threshold)).astype(np.float32)
     links, labels = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for start, count in zip(*runs(batch["tile"].to_numpy())):
-        rows = ranges(start, np.array([count]))
+        rows = np.arange(start, start + count)
         left, right = rows[sides[rows] != 2], rows[sides[rows] != 1]
         possible = quantiser.estimate(codes[left], factors[left], units[right]) >= bars[left, None]
         possible &= left[:, None] < right
         tall, wide = possible.any(axis=1), possible.any(axis=0)
         left, right, possible = left[tall], right[wide], possible[tall][:, wide]
         # A pair that shares several buckets counts in the first.
-        for buckets in batch["earlier"][start : start + count].flatten().to_numpy().reshape(count, -1).T:
+        earlier = batch["earlier"][start : start + count].flatten().to_numpy()
+        for buckets in earlier.reshape(count, -1).T:
             possible &= buckets[left - start, None] != buckets[right - start]
         linked = possible & (units[left] @ units[right].T >= threshold)
         links[left] += linked @ copies[right]

@@ -86,13 +86,13 @@ def score_texts(
     """
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
     size = texts.selectExpr("sum(coalesce(octet_length(text), 0) + 64)").first()[0] or 0
-    blocks = F.lit(size // block_bytes + 1)
-    dealt = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks)).repartition("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(size // block_bytes + 1))
+    dealt = texts.withColumn("block", block).repartition("block")
+    order, ends, denominator = model.order, model.texts, model.tokens + model.vocabulary + 1
 
-    def score(block: pa.Table, entries: pa.Table) -> pa.Table:
-        return _score_block(block, entries, order, ends, denominator)
+    def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
+        return _score_block(rows, entries, order, ends, denominator)
 
-    order, ends, denominator = model.order, model.texts, model.tokens + model.vocabulary + 1
     needed = dealt.sortWithinPartitions("block").mapInArrow(
         partial(_needed_entries, order=order), "block long, key long, word string"
     )
@@ -158,11 +158,13 @@ def _tally(texts: pa.StringArray, order: int) -> pa.Table:
     words, counts = split_words(pc.ascii_lower(texts))
     keys, key_counts = np.unique(_grams(words, counts, order)[0], return_counts=True)
     words, word_counts = words.value_counts().flatten()
-    parts = [
-        [keys, pa.repeat("", len(keys)), key_counts],
-        [np.zeros(len(words), np.int64), words, word_counts],
-    ]
-    return pa.concat_tables(pa.table(part, schema=_COUNTS) for part in parts)
+    return _entries(keys, words).append_column("count", [key_counts, word_counts])
+
+
+def _entries(keys: np.ndarray, words: pa.StringArray) -> pa.Table:
+    """Rows of ``key, word`` for some trie entries, followed by some words."""
+    of_trie = pa.table({"key": keys, "word": pa.repeat("", len(keys))})
+    return pa.concat_tables([of_trie, pa.table({"key": pa.repeat(0, len(words)), "word": words})])
 
 
 def _summed(tallies: Iterator[pa.Table]) -> Iterator[pa.Table]:
@@ -184,8 +186,8 @@ def _summed(tallies: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    tallies = (_tally(texts, order) for batch in batches for texts in in_portions(batch["text"], 2 << 20))
-    for table in _summed(tallies):
+    portions = (texts for batch in batches for texts in in_portions(batch["text"], 2 << 20))
+    for table in _summed(_tally(texts, order) for texts in portions):
         yield from table.to_batches()
 
 
@@ -202,8 +204,8 @@ def _needed_entries(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[p
         keys = [np.unique(_endings(grams[grams != 0], length + 1)) for length in range(order + 1)]
         keys = np.concatenate(keys + [-np.unique(symbols >> 8) for symbols in keys])
         words = seen["word"].filter(grams == 0).combine_chunks()
-        for key, word in ((keys, pa.repeat("", len(keys))), (np.zeros(len(words), np.int64), words)):
-            yield pa.record_batch({"block": np.full(len(key), block), "key": key, "word": word})
+        wanted = _entries(keys, words)
+        yield from wanted.add_column(0, "block", pa.repeat(block, len(wanted))).to_batches()
 
 
 def _score_block(

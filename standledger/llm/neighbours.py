@@ -159,7 +159,8 @@ def _score_tiles(batch: pa.RecordBatch, index: HashTables, k: int) -> Iterator[p
         ids, matrix, buckets = _by_bucket(rows, index.extent.dimension, k)
         for first in range(0, len(queries), _AT_ONCE):
             part = queries[first : first + _AT_ONCE]
-            askers, points = part["vec_id"].to_numpy(), as_matrix(part["embedding"], matrix.shape[1])
+            askers = part["vec_id"].to_numpy()
+            points = as_matrix(part["embedding"], index.extent.dimension)
             scores = _probed_scores(points, part["buckets"], matrix, buckets)
             scores[askers[:, None] == ids] = -np.inf
             # Matrix products round differently from place to place. Whatever comes that close to
@@ -198,7 +199,8 @@ def _probed_scores(
     order = np.argsort(wanted)
     askers = owners_of(pc.list_value_length(probes).to_numpy())[order]
     starts, counts = runs(wanted[order])
-    lows, highs = (np.searchsorted(buckets, wanted[order[starts]], end) for end in ("left", "right"))
+    visited = wanted[order[starts]]
+    lows, highs = np.searchsorted(buckets, visited), np.searchsorted(buckets, visited, "right")
     for start, count, low, high in zip(starts, counts, lows, highs):
         visitors = askers[start : start + count]
         scores[visitors, low:high] = points[visitors] @ matrix[low:high].T

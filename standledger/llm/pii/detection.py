@@ -83,7 +83,8 @@ def mask_personal_data(documents: DataFrame, tagger: Network) -> DataFrame:
             masked[row] = "".join([*parts, text[done:]])
         return {"masked": pa.array(masked, pa.string())}
 
-    return documents.withColumn("text", F.coalesce(per_text(mask, "masked string")["masked"], "text"))
+    masked = per_text(mask, "masked string")["masked"]
+    return documents.withColumn("text", F.coalesce(masked, "text"))
 
 
 def _spans(tagger: Network, texts: pa.StringArray) -> dict[int, list[Span]]:

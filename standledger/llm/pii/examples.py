@@ -68,7 +68,9 @@ def label_excerpts(
                 rows = [_excerpt(tokens, words, dice) for _ in range(per_document)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return sample.mapInArrow(label, "text string, spans array<struct<kind:string,start:long,end:long>>")
+    return sample.mapInArrow(
+        label, "text string, spans array<struct<kind:string,start:long,end:long>>"
+    )
 
 
 def generate(kind: str | None, dice: random.Random) -> str:

@@ -70,7 +70,9 @@ def train(network: Network, batches: Iterable[tuple[np.ndarray, np.ndarray]], st
         _, slopes = loss_and_gradient(network, symbols, tags)
         shrink = min(1, 20 / (1e-9 + np.sqrt(sum((slope**2).sum() for slope in slopes))))
         rate = 0.02 * min(1, step / 10, 2.5 * (1.01 - step / steps))
-        for name, weights, slope, mean, square in zip(Network._fields, network, slopes, means, squares):
+        for name, weights, slope, mean, square in zip(
+            Network._fields, network, slopes, means, squares
+        ):
             mean += 0.1 * (shrink * slope - mean)
             square += 0.02 * ((shrink * slope) ** 2 - square)
             change = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.98**step)) + 1e-6)

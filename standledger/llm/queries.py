@@ -33,7 +33,11 @@ def default_tokenizer() -> str:
 
 def mix_targets(topic: str = "topic") -> dict[str, mixing.Target]:
     """Damp large sources by a square root, and large languages and topics more gently."""
-    return {"source": mixing.Flattened(0.5), "lang": mixing.Flattened(0.7), topic: mixing.Flattened(0.7)}
+    return {
+        "source": mixing.Flattened(0.5),
+        "lang": mixing.Flattened(0.7),
+        topic: mixing.Flattened(0.7),
+    }
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,7 +102,7 @@ def personal_data_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixture_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probability and draw in a mix that evens out sources, languages and topics."""
+    """Each document's probability and draw in a mix that evens out source, language and topic."""
     described = read_table(spark, folder, "documents").select(
         "doc_id", "source", "lang", mixing.describe_texts().alias("about")
     )
@@ -126,7 +130,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     )
     scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(labelled))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")
+    )
 
 
 def _is_held_out(folds: int) -> Column:
