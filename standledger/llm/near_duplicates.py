@@ -40,6 +40,7 @@ from standledger.sources.files import OwnFolder, scratch_folder, working_folder
 CROWD_PATHS, CROWD_PATH_LENGTH, CROWD_DOCUMENTS = 12, 6, 32
 
 _MEMBER = "node long, doc_id long, size long, crowd long, sketch binary"
+_CELL = "cell long, doc_id long"
 
 
 def near_duplicates(
@@ -53,8 +54,8 @@ def near_duplicates(
     """Group documents that are linked, directly or not, by a Jaccard similarity of ``threshold``.
 
     Returns for each row ``doc_id``, ``n_shingles``, ``component_id`` (the group's smallest id) and
-    ``kept`` (whether that is its own). Every link is confirmed on the full sets, and each is found
-    with a probability of at least ``recall``. A task gets about ``task_documents`` of one node.
+    ``kept`` (whether that is its own). Every link is confirmed on the full sets, and the hardest
+    to find has a chance of about ``recall``. A task gets about ``task_documents`` of one node.
 
     Words lie between ASCII white space, with A-Z lowered. A text with too few words is one shingle;
     a null text or one without words has none and is linked with nothing. Rows that share an id are
@@ -81,7 +82,7 @@ def near_duplicates(
             "explode(nodes) AS node", "doc_id", "size", "coalesce(crowd, doc_id) AS crowd", "sketch"
         )
         tiles = _descend(members, forest, task_documents, work)
-        cells = map_groups(tiles, "tile", ["doc_id"], forest.candidate_cells, "cell long, doc_id long")
+        cells = map_groups(tiles, "tile", ["doc_id"], forest.candidate_cells, _CELL)
         links = [
             confirm(work.keep("cells", cells.distinct())),
             crowds.toDF("a", "b"),
@@ -156,7 +157,9 @@ def _crowd_cells(originals: DataFrame, work: OwnFolder) -> DataFrame:
     """Deal each member of a crowd into a block on its two busiest paths, so that blocks overlap."""
     walkers = originals.selectExpr("doc_id", "size", "explode(paths) AS path")
     load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    busy = walkers.groupBy("path").agg(F.count("*").alias("walkers"), F.ceil(F.sum(load)).alias("blocks"))
+    busy = walkers.groupBy("path").agg(
+        F.count("*").alias("walkers"), F.ceil(F.sum(load)).alias("blocks")
+    )
     busy = work.keep("busy-paths", busy.where(F.col("walkers") >= CROWD_DOCUMENTS))
     cell = F.xxhash64("path", F.pmod(F.xxhash64("doc_id", "path"), "blocks")).alias("cell")
     choices = F.sort_array(F.collect_set(F.struct("walkers", "path", cell)), asc=False)
@@ -215,7 +218,8 @@ def _confirm(texts: DataFrame, cells: DataFrame, *, width: int, threshold: float
         for start, count in zip(*runs(batch["cell"].to_numpy())):
             own = sizes[start : start + count]
             common = overlaps(shingles[offsets[start] : offsets[start + count]], own)
-            linked = least.denominator * common >= least.numerator * (own[:, None] + own - common)
+            union = np.maximum(own[:, None] + own - common, 1)
+            linked = least.denominator * common >= least.numerator * union
             labels[start : start + count] = start + smallest_reachable(count, *linked.nonzero())
         ids = batch["doc_id"].to_numpy()
         joined = ids != ids[labels]
