@@ -19,8 +19,8 @@ MAX_PROBES, MAX_FUNCTIONS = 256, 40
 #: A slot is this many times as wide as neighbours are far apart.
 _WIDTH_IN_DISTANCES = 3.0
 
-#: Visiting a bucket costs about as much as scoring this many candidates.
-_PROBE_COST = 100
+#: Beyond a table's first few probes, each costs about as much as scoring this many candidates.
+_FREE_PROBES, _PROBE_COST = 32, 100
 
 
 @dataclass(frozen=True)
@@ -87,7 +87,7 @@ def tune(
     distances = np.linalg.norm(_lift_queries(queries) - _lift_rows(neighbours, extent), axis=1)
     width = _WIDTH_IN_DISTANCES * max(np.quantile(distances, 0.9), 1e-3)
     queries, asker = np.unique(queries, axis=0, return_inverse=True)
-    best, least = HashTables(extent), np.inf
+    best, least, share = HashTables(extent), np.inf, 1.0
     for functions in range(1, MAX_FUNCTIONS + 1):
         trial = HashTables(extent, tables, functions, width, MAX_PROBES)
         sequence = trial.probe_sequence(queries)
@@ -96,8 +96,10 @@ def tune(
         if reached[-1] < recall:
             break
         probes = int(np.argmax(reached >= recall)) + 1
-        scored = _visits(sequence[..., :probes], trial.buckets(sample)) / len(sample)
-        cost = _PROBE_COST * tables * probes + extent.rows * scored
+        visits = _visits(sequence[..., :probes], trial.buckets(sample))
+        # Once buckets are too fine for the sample to show, each function is taken to halve them.
+        share = visits / (tables * len(sample)) or share / 2
+        cost = _PROBE_COST * max(probes, _FREE_PROBES) + extent.rows * share
         if cost < least:
             best, least = replace(trial, probes=probes), cost
     return best

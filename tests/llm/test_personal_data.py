@@ -82,9 +82,8 @@ def test_decoding_finds_the_best_of_all_paths():
     for _ in range(30):
         moves, scores = random.normal(size=(3, 3)), random.normal(size=(4, 3, 200))
         scores[:, 0] += np.linspace(0, 6, 200)
-        totals = scores[np.arange(4), paths].sum(1) + moves[
-            paths[:, :-1], paths[:, 1:]
-        ].sum(1)[:, None]
+        steps = moves[paths[:, :-1], paths[:, 1:]].sum(axis=1)
+        totals = scores[np.arange(4), paths].sum(axis=1) + steps[:, None]
         weights = network.new_network(3, random)._replace(transitions=moves)
         best = paths[totals.argmax(axis=0)].T
         assert (network.best_tags(weights, scores) == best).all()
