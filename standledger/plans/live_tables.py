@@ -94,9 +94,9 @@ class LiveTables:
         store.commit(tables, notes, extends=True)
         self._remove_own_parts_except(before.folders() | store.head.folders())
 
-    def _locate(self, update: Update, starts: list[int] | None) -> tuple[
-        set[str] | None, list[int]
-    ]:
+    def _locate(
+        self, update: Update, starts: list[int] | None
+    ) -> tuple[set[str] | None, list[int]]:
         """The parts that an update outdates (``None`` for all), and where parts start after it."""
         known = starts or [0]
         groups = union_all(
@@ -107,7 +107,7 @@ class LiveTables:
         touched = self._with_part(groups, known).groupBy(PART).agg(found).collect()
         outdated = {str(known[part]) for part, _ in touched}
         later = sorted({*known, *(start for _, new in touched for start in new)})
-        return outdated if starts and not update.everywhere else None, later
+        return (outdated if starts and not update.everywhere else None), later
 
     def _apply(
         self, update: Update, version: OwnFolder, outdated: set[str] | None, starts: list[int]
