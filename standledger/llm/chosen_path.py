@@ -33,7 +33,7 @@ TOKENS = 128
 LEAF_DOCUMENTS = 64
 
 #: A block of documents whose full sets are compared holds about this many, or this many shingles.
-BLOCK_DOCUMENTS, BLOCK_SHINGLES = 512, 512_000
+BLOCK_DOCUMENTS, BLOCK_SHINGLES = 100, 500_000
 
 #: A pair is confirmed unless its sketches fall this many standard deviations below the threshold.
 _SKETCH_MARGIN = 4.5
