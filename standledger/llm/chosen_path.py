@@ -67,7 +67,7 @@ class Forest:
     def branch(
         self, nodes: np.ndarray, rows: np.ndarray, tokens: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The children that documents ``rows`` enter from ``nodes``, and the entry each came from."""
+        """The children that documents ``rows`` enter from ``nodes``, and each one's parent."""
         dice = mix(nodes)
         fans = (1 / self.threshold + (dice >> 11) / 2**53).astype(np.int64)
         parents = owners_of(fans)
@@ -111,7 +111,7 @@ class Forest:
     def _leaves(
         self, members: pa.RecordBatch, sketches: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each level: rows ordered by leaf, and with how many following rows to compare each."""
+        """Level by level: rows ordered by leaf, and with how many of the next to compare each."""
         tiles, nodes, depths, crowds = (
             members[name].to_numpy() for name in ("tile", "node", "depth", "crowd")
         )
