@@ -167,17 +167,20 @@ def test_a_stopped_merge_can_be_repeated_and_rewrites_only_its_part(
     assert len(before) == 3 and len(before & set(store.folders("v_flux_indicators"))) == 2
 
 
-def test_what_a_work_unit_or_a_year_rewrites_does_not_grow_with_the_report(spark, rules, tmp_path):
+def test_what_a_work_unit_or_a_year_rewrites_does_not_grow_with_the_report(spark, tmp_path):
+    rules = sample.rules(spark, flux_collections={}, stock_changes={})
+
     def delivery(units, years):
         return growth(
             spark, *(((year, f"u{unit}", "FL", "20+"), 1.0) for unit in units for year in years)
         )
 
     def rewritten(target, name, rows):
-        merge_fluxes(spark, rows, target, name, rules, groups_per_part=25)
+        merge_fluxes(spark, rows, target, name, rules, groups_per_part=10)
         newest = max(Path(target).glob("version-*"))
         return spark.read.parquet(f"{newest}/v_flux_indicators").count()
 
+    # Parts vary in size, so even the smaller report needs dozens for its average to mean much.
     costs, years = [], range(2001, 2007)
     for units in (100, 1000):
         target = f"{tmp_path}/{units}"
@@ -189,8 +192,8 @@ def test_what_a_work_unit_or_a_year_rewrites_does_not_grow_with_the_report(spark
             cost[unit] += sizes[file]
         assert rewritten(target, "one unit", delivery([3], years)) == cost["u3"]
         costs.append(cost.total() / units)
-    assert costs[1] <= 1.5 * costs[0] and costs[1] <= 400
-    assert rewritten(target, "one year", delivery(range(1000), [2003])) <= 1200
+    assert costs[1] <= 1.5 * costs[0] and costs[1] <= 160
+    assert rewritten(target, "one year", delivery(range(1000), [2003])) <= 1100
     total = TableStore(spark, target).read("v_flux_indicators").selectExpr(
         "count(*)", "sum(flux_tc)"
     )
