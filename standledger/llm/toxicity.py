@@ -6,6 +6,7 @@ An n-gram counts once per text, so a few toxic words in a very long text aren't
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
@@ -29,6 +30,9 @@ HASH_BITS = 22
 #: The value that a G statistic exceeds by chance once in a thousand times.
 _SIGNIFICANT = 10.83
 
+#: A task meets most hashes, so its counts travel as dense slices of this many, not as rows.
+_SLICE = 1 << 14
+
 
 def train_toxicity(
     labelled: DataFrame,
@@ -108,15 +112,28 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for label in (0, 1):
             for texts in in_portions(batch["text"].filter(pc.equal(batch["target"], label))):
                 np.add.at(counts[label], _ngrams_present(texts)[1], np.int32(1))
-    seen = np.flatnonzero(counts.any(axis=0))
-    yield pa.record_batch({"bucket": seen, "clean": counts[0, seen], "toxic": counts[1, seen]})
+    for first in range(0, 1 << HASH_BITS, _SLICE):
+        part = counts[:, first : first + _SLICE]
+        narrow = part.astype(np.min_scalar_type(part.max()))
+        yield pa.record_batch({"first": [first], "counts": [narrow.tobytes()]})
+
+
+def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    totals = defaultdict(lambda: np.zeros((2, _SLICE), np.int64))
+    for batch in batches:
+        for first, counts in zip(*batch.to_pydict().values()):
+            totals[first] += np.frombuffer(counts, f"u{len(counts) // (2 * _SLICE)}").reshape(2, -1)
+    for first, (clean, toxic) in totals.items():
+        seen = np.flatnonzero(clean + toxic)
+        yield pa.record_batch({"bucket": first + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
 def _telling_ngrams(examples: DataFrame, max_features: int, min_ratio: float) -> _ScaledNgrams:
-    sums = [F.sum(label).alias(label) for label in ("clean", "toxic")]
-    partial = examples.mapInArrow(_count_ngrams, "bucket long, clean int, toxic int")
+    sums = [F.sum(label) for label in ("clean", "toxic")]
+    slices = examples.mapInArrow(_count_ngrams, "first long, counts binary").repartition("first")
+    totals = slices.mapInArrow(_add_slices, "bucket long, clean long, toxic long")
     with scratch_folder(examples.sparkSession, "ngrams") as work:
-        counts = work.keep("counts", partial.groupBy("bucket").agg(*sums))
+        counts = work.keep("counts", totals)
         all_clean, all_toxic = ((total or 0) + 1.0 for total in counts.agg(*sums).first())
         clean, toxic = F.col("clean"), F.col("toxic")
         rate = (clean + toxic) / (all_clean + all_toxic)
