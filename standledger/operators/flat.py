@@ -84,9 +84,13 @@ class FlatReports:
         marked = self.run["raw_pools"].withColumn("_held", held)
         return Totals.of_facts(marked, self.run.state, "pool_tc", rules, mask_words("_held", rules))
 
-    def event_carbon(self) -> DataFrame:
-        """The carbon moved by disturbances, as ``flux_tc`` by all labels but the pools."""
-        fluxes = self.run["raw_fluxes"].where(IS_DISTURBANCE)
+    def event_carbon(self, reported: DataFrame | None = None) -> DataFrame:
+        """The carbon moved by disturbances, as ``flux_tc`` by all labels but the pools.
+
+        ``reported`` is a stored copy of ``disturbance_fluxes``, which saves reading all fluxes.
+        """
+        reported = self.disturbance_fluxes() if reported is None else reported
+        fluxes = reported.withColumnsRenamed(_AGE_COLUMNS)
         return aggregate(fluxes, [*self.run.event_labels, *EVENT_AGES], flux_tc="sum(flux_tc)")
 
     # Reports
@@ -134,10 +138,10 @@ class FlatReports:
         fluxes = self.run["raw_fluxes"].where(IS_DISTURBANCE)
         return pick(fluxes, [c for c in fluxes.columns if c not in EVENT_AGES], **_AGE_COLUMNS)
 
-    def disturbance_indicators(self) -> DataFrame:
+    def disturbance_indicators(self, reported: DataFrame | None = None) -> DataFrame:
         """The area, carbon and carbon per hectare of each disturbance record that has fluxes."""
         records = self.run["raw_disturbances"]
-        return match_events(records, self.event_carbon(), self.run.event_labels)
+        return match_events(records, self.event_carbon(reported), self.run.event_labels)
 
     def total_disturbed_areas(self) -> DataFrame:
         """All disturbed area, whether or not the events moved any carbon."""

@@ -139,9 +139,8 @@ def _event_update(run: FlatRun, store: TableStore) -> Update:
     increments = {**update.increments, "v_total_disturbed_areas": areas}
     if "v_disturbance_fluxes" in store.names() and EVENT_CARBON not in store.head.tables:
         # A compiled run has no flux totals yet, but its report holds the rows that they sum.
-        carbon, ages = increments[EVENT_CARBON].rows, dict(zip(EVENT_AGES.values(), EVENT_AGES))
-        compiled = pick(store.read("v_disturbance_fluxes").withColumnsRenamed(ages), carbon.columns)
-        increments[EVENT_CARBON] = Increment(carbon.union(compiled), _ADD_UP)
+        compiled = reports.event_carbon(store.read("v_disturbance_fluxes"))
+        increments[EVENT_CARBON] = Increment(reports.event_carbon().union(compiled), _ADD_UP)
     appended = {"v_disturbance_fluxes": reports.disturbance_fluxes()}
     return replace(update, increments=increments, appended=appended)
 
