@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from standledger.llm.workers import map_batches
+
 #: A lookup table is only broadcast if its counted rows take no more than this.
 BROADCAST_BYTES = 24 << 20
 
@@ -18,9 +20,6 @@ ROWS_PER_SALT = 100_000
 #: How many such keys are spread. None of the others can hold a ten-thousandth of the rows.
 SALTED_KEYS = 10_000
 
-#: Small groups are handed to a function together, up to about this size.
-GROUP_BATCH_BYTES = 4 << 20
-
 
 def unused_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of the frame's own columns has."""
@@ -85,7 +84,7 @@ def map_groups(
 
     def over_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, open_key = [], None
-        for batch in _at_most(batches, GROUP_BATCH_BYTES):
+        for batch in batches:
             keys = batch[key].to_numpy()
             if keys[-1] != open_key:
                 cut = int(np.searchsorted(keys, keys[-1]))
@@ -96,10 +95,5 @@ def map_groups(
         if pending:
             yield from function(pa.concat_batches(pending))
 
-    return frame.repartition(key).sortWithinPartitions(key, *order).mapInArrow(over_groups, schema)
-
-
-def _at_most(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        step = max(1, len(batch) * size // max(1, batch.nbytes))
-        yield from (batch[start : start + step] for start in range(0, len(batch), step))
+    ordered = frame.repartition(key).sortWithinPartitions(key, *order)
+    return map_batches(ordered, over_groups, schema)

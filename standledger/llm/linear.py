@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from standledger.llm.arrays import as_lists
 from standledger.llm.text import in_portions, per_text
+from standledger.llm.workers import map_batches
 from standledger.sources.files import scratch_folder
 
 
@@ -65,7 +66,7 @@ def fit_scorer(
 
     with scratch_folder(examples.sparkSession, "examples") as work:
         examples = examples.selectExpr("string(text) AS text", "double(target) AS target")
-        vectors = work.keep("vectors", examples.mapInArrow(vectorise, schema))
+        vectors = work.keep("vectors", map_batches(examples, vectorise, schema))
         ones, zeros = vectors.agg(F.sum("target"), F.sum(1 - F.col("target"))).first()
         if not (ones and zeros and size):
             odds = ((ones or 0) + 1) / ((zeros or 0) + 1)

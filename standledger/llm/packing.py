@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from standledger.llm.arrays import as_binary, offsets_of, owners_of, ranges
-from standledger.llm.text import in_portions
 from standledger.llm.tokens import Encoder
+from standledger.llm.workers import joined_up_to, map_batches, release_memory
 from standledger.sources.files import ClusterPath
 
 CAPACITY = 2048
@@ -27,6 +27,8 @@ OPEN_BINS = 1024
 #: Every shard ends with some part-filled sequences, so larger shards waste less.
 LOTS_PER_SHARD = 32
 
+_BYTES_AT_ONCE = 3_500_000
+
 
 class BestFit:
     """An online packer that never has more than ``open_bins`` unfinished bins.
@@ -84,27 +86,25 @@ def cut_pieces(
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # A worker keeps a broadcast value between tasks, and with it the words already tokenized.
         encoder = shared.value.setdefault("encoder", Encoder(shared.value["definition"]))
-        for batch in batches:
-            done = 0
-            for texts in in_portions(batch["text"], 4 << 20):
-                ids, counts = encoder.encode(texts)
-                ids = np.insert(ids, offsets_of(counts)[1:], end_id).astype("<u4")
-                pieces = counts // capacity + 1
-                owner, piece = owners_of(pieces), ranges(0, pieces)
-                first = (counts % capacity + 1)[owner]
-                lengths = np.where(piece == 0, first, capacity)
-                columns = {
-                    "doc_id": batch["doc_id"].take(done + owner),
-                    "piece": piece.astype(np.int32),
-                    "start": first + piece * capacity - lengths,
-                    "length": lengths,
-                    "ids": as_binary(ids, lengths),
-                }
-                yield pa.record_batch(columns)
-                done += len(texts)
+        for batch in joined_up_to(batches, _BYTES_AT_ONCE):
+            ids, counts = encoder.encode(batch["text"].fill_null(""))
+            ids = np.insert(ids, offsets_of(counts)[1:], end_id).astype("<u4")
+            pieces = counts // capacity + 1
+            owner, piece = owners_of(pieces), ranges(0, pieces)
+            first = (counts % capacity + 1)[owner]
+            lengths = np.where(piece == 0, first, capacity)
+            columns = {
+                "doc_id": batch["doc_id"].take(owner),
+                "piece": piece.astype(np.int32),
+                "start": first + piece * capacity - lengths,
+                "length": lengths,
+                "ids": as_binary(ids, lengths),
+            }
+            yield pa.record_batch(columns)
+            release_memory()
 
     texts = documents.selectExpr("bigint(doc_id) AS doc_id", "string(text) AS text")
-    return texts.mapInArrow(cut, "doc_id long, piece int, start long, length long, ids binary")
+    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
 def pack_pieces(
@@ -140,7 +140,7 @@ def pack_pieces(
     # A shard goes by the id of its first sequence.
     dealt = pieces.withColumn("sequence_id", lot % shards).repartition("sequence_id")
     ordered = dealt.sortWithinPartitions("sequence_id", lot, F.desc("length"), dice)
-    return ordered.mapInArrow(pack, schema)
+    return map_batches(ordered, pack, schema)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

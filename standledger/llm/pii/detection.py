@@ -17,6 +17,7 @@ from standledger.llm.pii.network import Network
 from standledger.llm.pii.patterns import KINDS, Span, is_plausible, pattern_spans
 from standledger.llm.pii.tagger import fit, symbols_of, tagged_spans, tags_of
 from standledger.llm.text import per_text
+from standledger.llm.workers import map_batches
 
 #: Labelled texts are cut into stretches of this many characters before they are sampled.
 STRETCH = 1024
@@ -43,7 +44,7 @@ def train_tagger(labelled: DataFrame, *, max_stretches: int = 8000, steps: int =
                     stretches["tags"].append(tags[start : start + STRETCH].tobytes())
             yield pa.record_batch(stretches)
 
-    stretches = labelled.select("text", "spans").mapInArrow(cut, "symbols binary, tags binary")
+    stretches = map_batches(labelled.select("text", "spans"), cut, "symbols binary, tags binary")
     sample = sample_at_most(stretches, max_stretches, by="symbols").toArrow()
     return fit(*(bytes_of(column.combine_chunks())[0] for column in sample.columns), steps)
 

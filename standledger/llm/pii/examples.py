@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame
 
 from standledger.llm.frames import sample_at_most
 from standledger.llm.pii.patterns import KINDS, passes_luhn, pattern_spans
+from standledger.llm.workers import map_batches
+from standledger.sources.files import working_folder
 
 #: The forms of each kind of value. In them 9 is a digit, O an octet, H a group of hex digits,
 #: W a word, N a name, D a top-level domain, K a key, and all else stands for itself.
@@ -68,9 +70,9 @@ def label_excerpts(
                 rows = [_excerpt(tokens, words, dice) for _ in range(per_document)]
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return sample.mapInArrow(
-        label, "text string, spans array<struct<kind:string,start:long,end:long>>"
-    )
+    columns = "text string, spans array<struct<kind:string,start:long,end:long>>"
+    work = working_folder(documents.sparkSession, "personal-data")
+    return work.keep("excerpts", map_batches(sample, label, columns))
 
 
 def generate(kind: str | None, dice: random.Random) -> str:

@@ -20,6 +20,7 @@ from standledger.llm.arrays import bytes_of, mix, offsets_of, owners_of, ranges,
 from standledger.llm.frames import sample_about
 from standledger.llm.linear import Features, LinearScorer, fit_scorer
 from standledger.llm.text import hash_words, per_text, shingle_hashes, split_words
+from standledger.sources.files import scratch_folder
 
 HASH_BITS = 15
 ABSTAIN, BAD, GOOD = 0, 1, 2
@@ -106,8 +107,9 @@ def train_quality(documents: DataFrame, *, max_training_rows: int = 20_000) -> L
     labels = fit_label_model(documents)
     posterior = per_text(lambda texts: {"good": labels.posterior(cast_votes(texts))}, "good double")
     sample = sample_about(documents, max_training_rows, by="doc_id")
-    examples = sample.select("text", posterior["good"].alias("target"))
-    return fit_scorer(examples, _hashed_features, 1 << HASH_BITS, penalty=0.1)
+    with scratch_folder(documents.sparkSession, "quality") as work:
+        examples = work.keep("examples", sample.select("text", posterior["good"].alias("target")))
+        return fit_scorer(examples, _hashed_features, 1 << HASH_BITS, penalty=0.1)
 
 
 def score_quality(documents: DataFrame, model: LinearScorer, output: str = "score") -> DataFrame:

@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
+from typing import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from standledger.llm.arrays import bytes_of, mix, offsets_of, portions, ranges, reduce_each
+from standledger.llm.workers import release_memory, use_small_batches
 
 #: Texts are processed in portions of this many bytes. A longer text is a portion by itself.
-PORTION_BYTES = 1 << 20
+PORTION_BYTES = 1_200_000
 
 _LOW_BYTES = np.array([256**count - 1 for count in range(9)], np.uint64)
 
@@ -32,10 +34,13 @@ def per_text(
     """A struct column of ``fields``, which ``function`` computes for a portion of texts."""
 
     @F.arrow_udf(fields)
-    def over_texts(texts: pa.Array) -> pa.Array:
-        parts = [pa.record_batch(function(part)).to_struct_array() for part in in_portions(texts)]
-        return pa.concat_arrays(parts)
+    def over_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            parts = [pa.record_batch(function(part)) for part in in_portions(texts)]
+            yield pa.concat_batches(parts).to_struct_array()
+        release_memory()
 
+    use_small_batches(SparkSession.active())
     # Marked so that Spark doesn't run it a second time for a filter on its result.
     return over_texts.asNondeterministic()(F.col(text).cast("string"))
 

@@ -21,6 +21,7 @@ from standledger.llm.arrays import bytes_of, owners_of, runs
 from standledger.llm.frames import sample_about
 from standledger.llm.linear import Features, LinearScorer, fit_scorer
 from standledger.llm.text import in_portions
+from standledger.llm.workers import map_batches
 from standledger.sources.files import scratch_folder
 
 #: The lengths of the n-grams, and the number of bits in their hashes.
@@ -130,8 +131,8 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _telling_ngrams(examples: DataFrame, max_features: int, min_ratio: float) -> _ScaledNgrams:
     sums = [F.sum(label) for label in ("clean", "toxic")]
-    slices = examples.mapInArrow(_count_ngrams, "first long, counts binary").repartition("first")
-    totals = slices.mapInArrow(_add_slices, "bucket long, clean long, toxic long")
+    slices = map_batches(examples, _count_ngrams, "first long, counts binary").repartition("first")
+    totals = map_batches(slices, _add_slices, "bucket long, clean long, toxic long")
     with scratch_folder(examples.sparkSession, "ngrams") as work:
         counts = work.keep("counts", totals)
         all_clean, all_toxic = ((total or 0) + 1.0 for total in counts.agg(*sums).first())

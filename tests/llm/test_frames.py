@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from standledger.llm import frames
+from standledger.llm import frames, workers
 from tests.compare import assert_same_rows
 
 
@@ -30,3 +30,16 @@ def test_groups_arrive_whole_however_batches_are_cut(spark, settings):
 
     counted = frames.map_groups(rows, "key", ["id"], count, "key long, rows long")
     assert_same_rows(counted, [(key, 2 * key + 1) for key in range(30)])
+
+
+@pytest.mark.parametrize(("chosen", "most"), [(None, 100), ("5m", 600)])
+def test_texts_reach_python_in_small_batches_unless_the_user_chose_a_size(spark, chosen, most):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", chosen)
+
+    def measure(batches):
+        yield pa.record_batch({"rows": [max(map(len, batches))]})
+
+    texts = session.range(2000, numPartitions=1).selectExpr("repeat('x', 10000) AS text")
+    assert most / 2 < workers.map_batches(texts, measure, "rows long").first().rows < most
