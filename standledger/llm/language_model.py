@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from standledger.llm.arrays import as_lists, bytes_of, reduce_each, runs
-from standledger.llm.text import in_portions, split_words
+from standledger.llm.text import PORTION_BYTES, in_portions, split_words
+from standledger.llm.workers import joined_up_to, map_batches
 from standledger.sources.files import working_folder
 
 #: About this much text is scored with one slice of the model.
@@ -63,8 +64,10 @@ def train_language_model(documents: DataFrame, *, order: int = 4) -> LanguageMod
     if not 0 <= order <= 6:
         raise ValueError("the order must be between 0 and 6")
     work = working_folder(documents.sparkSession, "language-model")
-    partial_counts = documents.selectExpr("string(text) AS text").mapInArrow(
-        partial(_count, order=order), "key long, word string, count long"
+    partial_counts = map_batches(
+        documents.selectExpr("string(text) AS text"),
+        partial(_count, order=order),
+        "key long, word string, count long",
     )
     counts = partial_counts.groupBy("key", "word").agg(F.sum("count").alias("count"))
     counts = work.keep("counts", counts)
@@ -93,8 +96,10 @@ def score_texts(
     def score(rows: pa.Table, entries: pa.Table) -> pa.Table:
         return _score_block(rows, entries, order, ends, denominator)
 
-    needed = dealt.sortWithinPartitions("block").mapInArrow(
-        partial(_needed_entries, order=order), "block long, key long, word string"
+    needed = map_batches(
+        dealt.sortWithinPartitions("block"),
+        partial(_needed_entries, order=order),
+        "block long, key long, word string",
     )
     slices = needed.join(model.entries, ["key", "word"])
     return dealt.groupBy("block").cogroup(slices.groupBy("block")).applyInArrow(
@@ -186,7 +191,7 @@ def _summed(tallies: Iterator[pa.Table]) -> Iterator[pa.Table]:
 
 
 def _count(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[pa.RecordBatch]:
-    portions = (texts for batch in batches for texts in in_portions(batch["text"], 2 << 20))
+    portions = (batch["text"].fill_null("") for batch in joined_up_to(batches, 2 * PORTION_BYTES))
     for table in _summed(_tally(texts, order) for texts in portions):
         yield from table.to_batches()
 
@@ -199,12 +204,15 @@ def _needed_entries(batches: Iterator[pa.RecordBatch], order: int) -> Iterator[p
         for start, count in zip(*runs(batch["block"].to_numpy()))
     )
     for block, own in groupby(pieces, lambda piece: piece["block"][0].as_py()):
-        seen = pa.Table.from_batches(_count(own, order), _COUNTS)
-        grams = seen["key"].to_numpy()
-        keys = [np.unique(_endings(grams[grams != 0], length + 1)) for length in range(order + 1)]
-        keys = np.concatenate(keys + [-np.unique(symbols >> 8) for symbols in keys])
-        words = seen["word"].filter(grams == 0).combine_chunks()
-        wanted = _entries(keys, words)
+        words, grams = [], []
+        for texts in (texts for piece in own for texts in in_portions(piece["text"])):
+            split = split_words(pc.ascii_lower(texts))
+            words.append(split[0].unique())
+            grams.append(pc.unique(_grams(*split, order)[0]))
+        longest = pa.chunked_array(grams).unique().to_numpy()
+        keys = [np.unique(_endings(longest, length + 1)) for length in range(order + 1)]
+        keys += [-np.unique(symbols >> 8) for symbols in keys]
+        wanted = _entries(np.concatenate(keys), pa.chunked_array(words).unique())
         yield from wanted.add_column(0, "block", pa.repeat(block, len(wanted))).to_batches()
 
 
@@ -217,13 +225,13 @@ def _score_block(
     keys, weights = np.append(trie["key"], np.iinfo(np.int64).max), np.append(trie["value"], 0)
 
     baselines, codes = [], []
-    for texts in in_portions(block["text"], 8 << 20):
+    for texts in in_portions(block["text"], 5 * PORTION_BYTES):
         words, counts = split_words(pc.ascii_lower(texts))
         times = seen[pc.index_in(words, known_words).fill_null(-1).to_numpy()]
         known = reduce_each(np.add, (times > 0).astype(np.int64), counts) + (ends > 0)
         unigram = reduce_each(np.add, np.log10((times + 1) / denominator), counts)
         baselines.append((counts + 1, known, unigram + math.log10((ends + 1) / denominator)))
-    for texts in in_portions(block["text"], 2 << 20):
+    for texts in in_portions(block["text"]):
         grams, lengths = _grams(*split_words(pc.ascii_lower(texts)), order)
         coded = pa.array(grams).dictionary_encode()
         logs = _log_probabilities(coded.dictionary.to_numpy(), keys, weights, order)
