@@ -49,11 +49,10 @@ def train_toxicity(
     sample of about ``max_training_rows`` rows. Rows with another label or none are ignored, and
     repeated rows count each time. Without any rows every text scores 0.5.
     """
-    examples = labelled.where("label IN (0, 1)").selectExpr(
-        "string(text) AS text", "int(label) AS target"
-    )
-    features = _telling_ngrams(examples, max_features, min_ratio)
-    sample = sample_about(examples, max_training_rows, by="text")
+    usable, columns = labelled.where("label IN (0, 1)"), ["text", "int(label) AS target"]
+    features = _telling_ngrams(usable.selectExpr(*columns), max_features, min_ratio)
+    key = "doc_id" if "doc_id" in usable.columns else "text"
+    sample = sample_about(usable, max_training_rows, by=key).selectExpr(*columns)
     return fit_scorer(sample, features, len(features.buckets), penalty=1.0)
 
 
