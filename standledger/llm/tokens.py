@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import cached_property
 
 import numpy as np
@@ -22,8 +23,8 @@ _WHITE_SPACE = np.isin(np.arange(256), list(b" \t\n\v\f\r"))
 class Encoder:
     """Gives the ids that the tokenizer gives without added special tokens.
 
-    A byte-level tokenizer never merges across the start of white space. Its texts are therefore
-    cut there, and each distinct word is tokenized once instead of at every occurrence.
+    A byte-level tokenizer never merges across the start of white space, nor a letter with a full
+    stop or comma. Its texts are therefore cut there, and each distinct word is tokenized once.
     """
 
     def __init__(self, definition: str):
@@ -36,7 +37,7 @@ class Encoder:
         if not self._is_byte_level:
             lists = pa.array(map(self._ids_of, texts.to_pylist()), self._ids.type)
             return lists.flatten().to_numpy(), pc.list_value_length(lists).to_numpy().astype(int)
-        words, counts = _cut_before_white_space(texts)
+        words, counts = _cut_into_words(texts)
         coded = words.dictionary_encode()
         lists = self._recall(coded.dictionary).take(coded.indices)
         lengths = pc.list_value_length(lists).to_numpy().astype(np.int64)
@@ -60,7 +61,7 @@ class Encoder:
             and splitter.get("use_regex", True)
             and not splitter["add_prefix_space"]
             and not any(
-                token["lstrip"] or token["rstrip"] or token["content"].split() != [token["content"]]
+                token["lstrip"] or token["rstrip"] or re.search(r"[\s.,]", token["content"])
                 for token in settings["added_tokens"]
             )
         )
@@ -107,11 +108,13 @@ def _ends_visibly(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
     return (last > 0x20) & ((last < 0x80) | ((lead >= 0xC3) & (lead <= 0xDF)))
 
 
-def _cut_before_white_space(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
+def _cut_into_words(texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
     data, lengths = bytes_of(texts)
     blanks = np.flatnonzero(data <= 0x20)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[blanks] = _WHITE_SPACE[data[blanks]] & _ends_visibly(data, blanks)
+    stops = np.flatnonzero((data == ord(".")) | (data == ord(",")))
+    is_cut[stops] = (data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))
     is_cut[offsets_of(lengths)] = True
     cuts = np.flatnonzero(is_cut)
     words = as_binary(data, np.diff(cuts)).view(pa.string())

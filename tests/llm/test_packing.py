@@ -30,7 +30,7 @@ def true_ids(texts, name="byte_bpe_50k.json"):
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_remembered_words_give_the_tokenizers_own_ids(name):
     dice = random.Random(0)
-    bits = [*"  \n\n\t\r\x00\x1c\x7f\x85\xa0 é漢𝔘'.1", "the", "'s", "ll", "<|endoftext|>"]
+    bits = [*"  \n\n\t\r\x00\x1c\x7f\x85\xa0 é漢𝔘'.,1", "the", "'s", "ll", "<|endoftext|>"]
     encoder = Encoder(definition(name))
     for count in (1, 2000, 2000):
         texts = ["".join(dice.choices(bits, k=place % 15)) for place in range(count)]
