@@ -102,8 +102,11 @@ def true_groups(matrix, labels):
     return [(row, int(linked[row].sum()), root, row == root) for row, root in roots.items()]
 
 
-@pytest.mark.parametrize("row_cost", [2000, 1], ids=["one band", "many bands"])
-def test_links_and_groups_equal_those_of_all_pairs(spark, row_cost):
+@pytest.mark.parametrize("row_cost", [2000, 1], ids=["one band", "many bands, no broadcasts"])
+def test_links_and_groups_equal_those_of_all_pairs(spark, monkeypatch, row_cost):
+    if row_cost == 1:
+        monkeypatch.setattr("standledger.llm.frames.BROADCAST_BYTES", 0)
+        monkeypatch.setattr("standledger.llm.frames.ROWS_PER_SALT", 50)
     matrix = clustered(1500, 150, 0.14)
     matrix[1::10] = matrix[1]
     labels = [None if row % 50 == 7 else int(row % 7 == 0) for row in range(1500)]

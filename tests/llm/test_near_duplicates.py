@@ -60,6 +60,14 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert_same_rows(kept.select("doc_id", "count"), [(n, "own") for n in (4, 7, 1, 2, None)])
 
 
+def test_the_same_rows_stay_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr("standledger.llm.frames.BROADCAST_BYTES", 0)
+    monkeypatch.setattr("standledger.llm.frames.ROWS_PER_SALT", 5)
+    texts = [prose(1)] * 30 + [edited(prose(2), 1 + n % 4, n) for n in range(90)]
+    kept = drop_near_duplicates(documents(spark, texts)).select("doc_id")
+    assert_same_rows(kept, [(row[0],) for row in brute_force(texts, 5) if row[3]])
+
+
 def test_no_documents_give_no_groups(spark):
     assert rows_of(near_duplicates(documents(spark, []))) == []
 
