@@ -6,8 +6,9 @@ cell's raked weight, divided by the tokens it has, is the probability of keeping
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +18,10 @@ from pyspark.sql import functions as F
 
 from standledger.functions.columns import quote
 from standledger.llm.arrays import owners_of
-from standledger.llm.frames import unused_name
+from standledger.llm.frames import lookup, unused_name
+from standledger.llm.raking import cell_probabilities
 from standledger.llm.text import hash_words, per_text, split_words
-from standledger.sources.files import scratch_folder
-
-#: The most cells that the table of levels may have, since it is raked in one place.
-MAX_CELLS = 1_000_000
-
-#: To make the mix larger, no cell is thinned to less than this much of its raked weight.
-_LEAST_SHARE = 0.5
-_SWEEPS, _TOLERANCE = 300, 1e-6
+from standledger.sources.files import scratch_folder, working_folder
 
 
 @dataclass(frozen=True)
@@ -34,18 +29,11 @@ class Flattened:
     """A target that raises each value's present share to ``power``: 1 keeps it, 0 evens it out.
 
     No share grows more than ``max_boost`` times, or one rare value would shrink the whole mix to
-    its own size. The ``levels`` largest values get a target each, and all others share one.
+    its own size. Every value gets a target of its own, however many there are.
     """
 
     power: float = 0.5
     max_boost: float = 1.5
-    levels: int = 99
-
-    def weights(self, tokens: np.ndarray) -> np.ndarray:
-        weights, most = tokens**self.power, self.max_boost * _ratio(tokens, tokens.sum())
-        for _ in range(_SWEEPS):
-            weights = np.minimum(_ratio(weights, weights.sum()), most)
-        return weights
 
 
 #: Either relative weights by value, where values that aren't named weigh nothing, or a rule.
@@ -87,122 +75,80 @@ def mix_to_targets(
     contradict each other, as when a source has just one language, end in a compromise.
 
     Every row stays. Null is a value like any other, a named value without tokens is skipped, and
-    a null or negative token count is zero. The draw hashes ``doc_id`` and ``seed``, so it survives
-    retries, and rows that share an id share their draw.
+    a null or negative token count is zero. A combination of values without any tokens costs nothing
+    and is drawn unless a target gives one of them no weight. The draw hashes ``doc_id`` and
+    ``seed``, so it survives retries, and rows that share an id share their draw.
     """
-    values = [F.col(quote(name)) for name in targets]
-    names = [f"value{axis}" for axis in range(len(values))]
-    totals = documents.groupBy(*map(Column.alias, values, names)).agg(
+    spark = documents.sparkSession
+    key, chance = unused_name(documents, "key"), unused_name(documents, "chance")
+    # Unlike bare columns, structs match in a join where their fields are null.
+    values = F.struct(*(F.col(quote(name)).alias(f"value{n}") for n, name in enumerate(targets)))
+    totals = documents.groupBy(values.alias(key)).agg(
         F.sum(F.greatest(F.col(quote(tokens)).cast("double"), F.lit(0.0))).alias("tokens")
     )
-    with scratch_folder(documents.sparkSession, "mix") as work:
-        totals = work.keep("totals", totals)
-        levels = [_levels(totals, name, target) for name, target in zip(names, targets.values())]
-        available = _token_table(totals, names, levels)
-    shares = [
-        _target_shares(target, _marginal(available, axis))
-        for axis, target in enumerate(targets.values())
-    ]
-    probabilities = calibrate(available, shares, token_budget).ravel()
-
-    cell, chance = unused_name(documents, "cell"), unused_name(documents, "chance")
-    filled = np.flatnonzero(probabilities)
-    table = documents.sparkSession.createDataFrame(
-        pa.table({cell: filled, chance: probabilities[filled]})
-    )
+    with scratch_folder(spark, "mix") as work:
+        totals = work.keep("totals", totals.withColumn("cell", F.monotonically_increasing_id()))
+        longest = totals.agg(F.max(F.octet_length(F.col(key).cast("string")))).first()[0]
+        join = partial(lookup, row_bytes=48 + 16 * len(targets) + (longest or 0))
+        cells, is_wanted = totals, F.lit(True)
+        for axis, target in enumerate(targets.values()):
+            value = F.col(key)[f"value{axis}"]
+            cells = cells.withColumn("own", F.struct(value.alias("value")))
+            sizes = cells.groupBy("own").agg(
+                F.min("cell").alias(f"level{axis}"), F.sum("tokens").alias("tokens")
+            )
+            sizes = work.keep(f"sizes-{axis}", sizes)
+            shares = sizes.withColumn(f"share{axis}", _target_share(target, sizes)).drop("tokens")
+            cells = work.keep(f"cells-{axis}", join(cells, shares, ["own"], spread_by="cell"))
+            if not isinstance(target, Flattened):
+                is_wanted &= _named_weight(target, value) > 0
+        found = cell_probabilities(cells.drop(key, "own"), len(targets), token_budget, work)
+        kept = F.when(F.col("tokens") > 0, F.col("probability")).otherwise(is_wanted.cast("double"))
+        table = totals.join(found, "cell").select(key, kept.alias(chance))
+        table = working_folder(spark, "mix").keep("probabilities", table)
+
     probability = F.coalesce(chance, F.lit(0.0))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(f"mix {seed}"), "doc_id"), 11) / 2.0**53
     return (
-        documents.withColumn(cell, _cell_number(values, levels))
-        .join(F.broadcast(table), cell, "left")
+        join(documents.withColumn(key, values), table, [key], spread_by="doc_id")
         .withColumns(dict(zip(outputs, (probability, draw < probability))))
-        .drop(cell, chance)
+        .drop(key, chance)
     )
 
 
-def calibrate(available: np.ndarray, shares: Sequence[np.ndarray], budget: float) -> np.ndarray:
-    """The probability for each cell of a token table that gives its marginals the wanted shares."""
-    weights = _rake(available, shares, np.inf)
-    if not weights.any():
-        return weights
-    weights /= weights.sum()
-    reached = [_marginal(weights, axis) for axis in range(weights.ndim)]
-    most = min(_largest_multiple(_marginal(available, axis), s) for axis, s in enumerate(reached))
-    size, without_full_cells = min(budget, most), _largest_multiple(available, weights)
-    # Cells that run out are held at all they have, while the others make up for them.
-    while size > without_full_cells:
-        wanted = [share * size for share in reached]
-        capped = _rake(weights * size, wanted, available)
-        is_even = (capped >= _LEAST_SHARE * weights * size) | (capped == available)
-        if is_even.all() and _misfit(capped, wanted) <= 1000 * _TOLERANCE * size:
-            return _ratio(capped, available)
-        size = max(0.97 * size, without_full_cells)
-    return np.minimum(_ratio(weights * size, available), 1)
-
-
-def _rake(start: np.ndarray, wanted: Sequence[np.ndarray], caps: np.ndarray | float) -> np.ndarray:
-    """Scale along one axis after another until the capped table has the wanted marginals."""
-    weights = start.copy()
-    for _ in range(_SWEEPS):
-        for axis, marginal in enumerate(wanted):
-            weights *= _ratio(marginal, _marginal(np.minimum(weights, caps), axis))
-        weights = np.minimum(weights, caps / _TOLERANCE)
-        if _misfit(np.minimum(weights, caps), wanted) <= _TOLERANCE * wanted[0].sum():
-            break
-    return np.minimum(weights, caps)
-
-
-def _marginal(table: np.ndarray, axis: int) -> np.ndarray:
-    return table.sum(tuple(other for other in range(table.ndim) if other != axis), keepdims=True)
-
-
-def _misfit(table: np.ndarray, wanted: Sequence[np.ndarray]) -> float:
-    return max(np.abs(_marginal(table, axis) - sums).sum() for axis, sums in enumerate(wanted))
-
-
-def _ratio(top: np.ndarray, bottom: np.ndarray) -> np.ndarray:
-    return np.divide(top, bottom, out=np.zeros(top.shape), where=bottom > 0)
-
-
-def _largest_multiple(limits: np.ndarray, shares: np.ndarray) -> float:
-    return (limits[shares > 0] / shares[shares > 0]).min()
-
-
-def _levels(totals: DataFrame, name: str, target: Target) -> list:
-    """The values that have a target of their own. One more level holds all the others."""
-    if not isinstance(target, Flattened):
-        return list(target)
-    sizes = totals.groupBy(name).agg(F.sum("tokens").alias("tokens"))
-    return [row[0] for row in sizes.orderBy(F.desc("tokens"), name).take(target.levels)]
-
-
-def _cell_number(values: Sequence[Column], levels: Sequence[list]) -> Column:
-    number = F.lit(0).cast("long")
-    for value, named in zip(values, levels):
-        level = F.when(F.lit(False), 0)
-        for place, name in enumerate(named):
-            level = level.when(value.eqNullSafe(name), place)
-        number = number * (len(named) + 1) + level.otherwise(len(named))
-    return number
+def _target_share(target: Target, sizes: DataFrame) -> Column:
+    """The wanted share for each row of ``sizes``, which has the ``tokens`` of every value."""
+    has_tokens = F.col("tokens") > 0
+    if isinstance(target, Flattened):
+        weight = _flattened_weight(target, sizes.where(has_tokens))
+    else:
+        weight = _named_weight(target, F.col("own.value"))
+    weight = F.when(has_tokens, weight).otherwise(0.0)
+    return weight / (sizes.agg(F.sum(weight)).first()[0] or 1.0)
 
 
-def _token_table(totals: DataFrame, names: Sequence[str], levels: Sequence[list]) -> np.ndarray:
-    shape = [len(named) + 1 for named in levels]
-    if np.prod(shape, dtype=float) > MAX_CELLS:
-        raise ValueError(f"the targets cross into more than {MAX_CELLS} cells; name fewer values")
-    cell = _cell_number([F.col(name) for name in names], levels)
-    cells, tokens = totals.groupBy(cell).agg(F.sum("tokens")).toArrow().columns
-    table = np.zeros(shape)
-    table.flat[cells.to_numpy()] = tokens.to_numpy()
-    return table
+def _named_weight(weights: Mapping[object, float], value: Column) -> Column:
+    weight = F.when(F.lit(False), 0.0)
+    for name, own in weights.items():
+        if own < 0:
+            raise ValueError("target weights must not be negative")
+        weight = weight.when(value.eqNullSafe(name), float(own))
+    return weight.otherwise(0.0)
 
 
-def _target_shares(target: Target, present: np.ndarray) -> np.ndarray:
-    if isinstance(target, Flattened):
-        weights = target.weights(present)
-    else:
-        weights = np.array([*target.values(), 0], float).reshape(present.shape)
-    if (weights < 0).any():
+def _flattened_weight(rule: Flattened, sizes: DataFrame) -> Column:
+    """Hold the values that reach their largest boost there, and scale up the rest to fill in."""
+    if rule.max_boost < 0:
         raise ValueError("target weights must not be negative")
-    weights = np.where(present > 0, weights, 0)
-    return _ratio(weights, weights.sum())
+    raised, most = F.pow("tokens", float(rule.power)), F.col("tokens") * rule.max_boost
+    scale, held_before = 0.0, -1
+    while True:
+        is_held = raised * scale >= most
+        held, left, free = sizes.agg(
+            F.count_if(is_held),
+            F.sum("tokens") - F.sum(F.when(is_held, most).otherwise(0.0)),
+            F.sum(F.when(~is_held, raised)),
+        ).first()
+        if held <= held_before or not free:
+            return F.least(raised * scale, most)
+        scale, held_before = left / free, held

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from standledger.llm import mixing
+from standledger.llm import frames, mixing, raking
 from standledger.llm.mixing import Flattened, mix_to_targets
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
@@ -48,22 +48,51 @@ def test_the_budget_holds_and_the_draw_ignores_partitioning(skewed):
     assert_same_rows(mix(skewed.repartition(5)).where("sampled"), mixed.where("sampled"))
 
 
-def test_rare_values_share_one_level_and_are_not_dropped(skewed):
+def test_rare_values_are_not_dropped(skewed):
     domains = skewed.withColumn("source", F.expr("if(doc_id % 3 = 0, -1, doc_id)"))
-    mixed = mix_to_targets(domains.union(domains), {"source": Flattened(1, levels=2)})
+    mixed = mix_to_targets(domains.union(domains), {"source": Flattened(1)})
     assert mixed.where("sampled").count() == 60_000
 
 
+def test_each_of_a_thousand_small_sources_has_its_own_target(spark):
+    rows = spark.range(3000).selectExpr(
+        "id AS doc_id", "if(id < 1000, -1, id % 1000) AS source", "100 AS n_tokens"
+    )
+    mixed = mix_to_targets(rows, {"source": Flattened(0.5)})
+    roots = {-1: 1000**0.5} | dict.fromkeys(range(1000), 2**0.5)
+    wanted = {source: root / sum(roots.values()) for source, root in roots.items()}
+    assert shares(mixed, "source", "probability") == pytest.approx(wanted)
+    assert mixed.where("source >= 0 AND sampled").count() == 2000
+
+
+def test_a_table_too_large_for_memory_gets_the_same_probabilities(spark, monkeypatch):
+    cells = [(0, "a", "en", 30), (1, "a", None, 29), (2, None, "en", 10), (3, None, None, 10)]
+    cells += [(4, "unnamed", "en", 5), (5, "a", "de", 0), (6, "unnamed", "de", 0)]
+    rows = spark.createDataFrame(cells, "doc_id long, source string, lang string, n_tokens long")
+    targets = {"source": {"a": 1, None: 1}, "lang": Flattened(0)}
+    # A few sweeps show that both ways take the same steps.
+    monkeypatch.setattr(raking, "_SWEEPS", 2)
+    in_memory = rows_of(mix_to_targets(rows, targets))
+    assert [row[4] for row in sorted(in_memory)[4:]] == [0, 1, 0]
+    monkeypatch.setattr(raking, "CELLS_IN_MEMORY", 0)
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 400)
+    assert_same_rows(mix_to_targets(rows, targets), in_memory)
+
+
 def test_one_tiny_source_does_not_shrink_the_whole_mix(skewed):
     sources = skewed.withColumn("source", F.expr("doc_id = 1"))
     assert mix_to_targets(sources, {"source": Flattened()}).where("sampled").count() > 19_500
 
 
 def test_raking_keeps_the_odds_ratio_and_survives_contradicting_targets():
-    wanted = [np.array([[0.5], [0.5]]), np.array([[0.3, 0.7]])]
-    probabilities = mixing.calibrate(np.array([[90.0, 10], [20, 30]]), wanted, budget=10)
+    def calibrate(table, budget):
+        levels, wanted = np.indices((2, 2)).reshape(2, 4), np.array([[0.5, 0.5], [0.3, 0.7]])
+        cells = raking.HeldCells(table.ravel(), levels, wanted)
+        return raking.calibrate(cells, budget).reshape(2, 2)
+
+    probabilities = calibrate(np.array([[90.0, 10], [20, 30]]), budget=10)
     assert np.linalg.det(probabilities) == pytest.approx(0)
-    tied = mixing.calibrate(np.diag([100.0, 100]), wanted, budget=np.inf)
+    tied = calibrate(np.diag([100.0, 100]), budget=np.inf)
     assert np.isfinite(tied).all() and tied.max() == pytest.approx(1) and tied.diagonal().all()
 
 
