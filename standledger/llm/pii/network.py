@@ -50,9 +50,20 @@ def emissions(network: Network, symbols: np.ndarray) -> np.ndarray:
 
 def best_tags(network: Network, scores: np.ndarray) -> np.ndarray:
     """The best sequence of tags in each window, by Viterbi's algorithm."""
+    return trace_back(network, path_scores(network, scores))
+
+
+def path_scores(network: Network, scores: np.ndarray) -> np.ndarray:
+    """The score of the best path to each tag at each place."""
     moves, best = network.transitions, scores.copy()
     for time in range(1, len(best)):
         best[time] += (best[time - 1][:, None] + moves[:, :, None]).max(axis=0)
+    return best
+
+
+def trace_back(network: Network, best: np.ndarray) -> np.ndarray:
+    """The tags along the path that ends with the highest of these path scores."""
+    moves = network.transitions
     # Most windows end in tag 0 and reach it from tag 0 everywhere, so they need no tracing back.
     is_plain = ((best[:-1] + moves[:, :1]).max(axis=1) == best[:-1, 0] + moves[0, 0]).all(axis=0)
     traced = np.flatnonzero(~is_plain | (best[-1].argmax(axis=0) > 0))

@@ -10,11 +10,19 @@ import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
 from standledger.llm.arrays import bytes_of, offsets_of, ranges
-from standledger.llm.pii.network import Network, best_tags, emissions, new_network, train
+from standledger.llm.pii.network import (
+    Network,
+    emissions,
+    new_network,
+    path_scores,
+    trace_back,
+    train,
+)
 from standledger.llm.pii.patterns import KINDS, Span
 
-#: A window decides the tags of its core, and sees a margin of its neighbours on either side.
-CORE, MARGIN = 256, 24
+#: A window scores the tags of its core, and sees a margin of its neighbours on either side. The
+#: margin is as long as the longest form of value that is generated for training.
+CORE, MARGIN = 256, 43
 
 #: Tag 0 is outside any span. Kind ``k`` begins with tag ``2k + 1`` and goes on with ``2k + 2``.
 TAGS = 2 * len(KINDS) + 1
@@ -22,6 +30,9 @@ TAGS = 2 * len(KINDS) + 1
 _WINDOWS_AT_ONCE = 1536
 _TRAINING_LENGTH, _TRAINING_WINDOWS = 72, 48
 
+#: Path scores that differ by less than this are equal but for rounding in single precision.
+_ROUNDING = 2e-3
+
 
 def symbols_of(texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
     """One symbol per code point, the first byte of its encoding, and each text's length."""
@@ -62,8 +73,8 @@ def fit(symbols: np.ndarray, tags: np.ndarray, steps: int, seed: int = 0) -> Net
 def tagged_spans(network: Network, texts: pa.StringArray) -> Iterator[tuple[int, Span]]:
     """The spans that the network marks, each with the number of its text.
 
-    Every window is decoded on its own. The cores are then joined into one sequence of tags per
-    text, and spans are read from that, so a value that straddles two windows comes out whole.
+    The scores of all cores of a text are decoded as one sequence, and spans are read from that, so
+    two windows cannot disagree about a value that straddles them.
     """
     symbols, lengths = symbols_of(texts)
     windows = -(-lengths // CORE)
@@ -73,11 +84,9 @@ def tagged_spans(network: Network, texts: pa.StringArray) -> Iterator[tuple[int,
     starts = np.repeat(origins[:-1], windows) + CORE * ranges(0, windows)
 
     tags = np.zeros(len(line), np.int8)
-    views = sliding_window_view(line, CORE + 2 * MARGIN)
-    for some in np.array_split(starts, len(starts) // _WINDOWS_AT_ONCE + 1):
-        decoded = best_tags(network, emissions(network, views[some - MARGIN].T))
-        marked = decoded.any(axis=0)
-        tags[some[marked] + np.arange(CORE)[:, None]] = decoded[MARGIN:-MARGIN, marked]
+    decoded = _joined_tags(network, line, starts)
+    marked = decoded.any(axis=0)
+    tags[starts[marked] + np.arange(CORE)[:, None]] = decoded[:, marked]
 
     inside = np.flatnonzero(tags)
     begins = (tags[inside] % 2 == 1) | (tags[inside - 1] == 0)
@@ -87,3 +96,39 @@ def tagged_spans(network: Network, texts: pa.StringArray) -> Iterator[tuple[int,
         start, end = places[0] - origins[row], min(places[-1] + 1 - origins[row], lengths[row])
         if start < end:
             yield row, Span(kind, int(start), int(end), by_pattern=False)
+
+
+def _joined_tags(network: Network, line: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The tags of the cores at ``starts``, as one Viterbi pass over adjoining cores gives them.
+
+    Cores are decoded side by side, from a guess at the scores with which paths enter them and at
+    the tag that comes next. Wherever a neighbour proves a guess wrong, the core is decoded again.
+    """
+    views, moves = sliding_window_view(line, CORE + 2 * MARGIN), network.transitions
+    follows = np.diff(starts, prepend=starts[:1]) == CORE
+    goes_on = np.roll(follows, -1)
+
+    def across_seam(last: np.ndarray) -> np.ndarray:
+        return ((last - last.max(axis=0))[:, None] + moves[:, :, None]).max(axis=0)
+
+    tags = np.zeros((CORE, len(starts)), np.int8)
+    entering, leaving = np.zeros((2, TAGS, len(starts)), moves.dtype)
+    onward, unsettled, is_guess = moves[:, :1] * goes_on, np.arange(len(starts)), True
+    while len(unsettled):
+        for some in np.array_split(unsettled, len(unsettled) // _WINDOWS_AT_ONCE + 1):
+            scores = emissions(network, views[starts[some] - MARGIN].T)[MARGIN:-MARGIN]
+            if is_guess:
+                ends = path_scores(network, scores[-MARGIN:, :, :-1])[-1]
+                entering[:, some[1:]] = across_seam(ends) * follows[some[1:]]
+            scores[0] += entering[:, some]
+            best = path_scores(network, scores)
+            leaving[:, some] = best[-1]
+            best[-1] += onward[:, some]
+            tags[:, some] = trace_back(network, best)
+        entered = across_seam(np.roll(leaving, 1, axis=1)) * follows
+        onward = moves[:, np.roll(tags[0], -1)] * goes_on
+        enters_wrong = np.abs(entered - entering).max(axis=0) > _ROUNDING
+        ends_wrong = (leaving + onward).argmax(axis=0) != tags[-1]
+        entering[:, enters_wrong] = entered[:, enters_wrong]
+        unsettled, is_guess = np.flatnonzero(enters_wrong | ends_wrong), False
+    return tags

@@ -6,12 +6,13 @@ import re
 from itertools import product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from standledger.llm import pii, queries
 from standledger.llm.pii import examples, network
 from standledger.llm.pii.patterns import KINDS, pattern_spans
-from standledger.llm.pii.tagger import CORE
+from standledger.llm.pii.tagger import CORE, MARGIN, TAGS, tagged_spans
 from tests.compare import rows_of
 from tests.llm import corpus
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -89,6 +90,29 @@ def test_decoding_finds_the_best_of_all_paths():
         assert (network.best_tags(weights, scores) == best).all()
 
 
+def test_windows_are_decoded_as_one_sequence(monkeypatch):
+    random = np.random.default_rng(2)
+    table = random.normal(size=(256, TAGS))
+    moves = random.normal(size=(TAGS, TAGS)) / 10 + 8 * np.diag(np.arange(TAGS) % 2 == 0)
+    weights = network.new_network(TAGS, random)._replace(transitions=moves)
+
+    def by_symbol(_, symbols):
+        return table[symbols].swapaxes(1, 2)
+
+    monkeypatch.setattr("standledger.llm.pii.tagger.emissions", by_symbol)
+    monkeypatch.setattr("standledger.llm.pii.tagger._WINDOWS_AT_ONCE", 7)
+    letters = random.integers(33, 127, (20, 5 * CORE), np.uint8)
+    texts = pa.array([row.tobytes().decode() for row in letters])
+    in_windows = list(tagged_spans(weights, texts))
+    monkeypatch.setattr("standledger.llm.pii.tagger.CORE", 5 * CORE)
+    assert in_windows and in_windows == list(tagged_spans(weights, texts))
+
+
+def test_the_margin_holds_the_longest_generated_value():
+    dice = random.Random(7)
+    assert max(len(examples.generate(kind, dice)) for kind in KINDS * 2000) <= MARGIN
+
+
 def test_new_values_are_found_wherever_a_window_ends(spark, tagger):
     dice, texts, planted = random.Random(5), [], []
     for seed in range(400):
