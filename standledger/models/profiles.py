@@ -4,22 +4,26 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, join_on, pick
 from standledger.models.kmeans import assign_clusters
-from standledger.sources.files import Keeper, broadcast_if_small, scratch_folder
+from standledger.sources.files import Keeper, OwnFolder, broadcast_if_small, scratch_folder
 from standledger.sources.runs import FlatRun
 from standledger.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
-#: While clusters are formed, this many of the commonest pools have a coordinate each, and any
-#: others are hashed onto as many more. Means and distances are exact over all pools.
+#: For the first clusters, this many of the commonest pools have a coordinate each, and any others
+#: are hashed onto as many more. The final clusters, means and distances are exact over all pools.
 _OWN_COORDINATES = 64
 
+#: Distances that agree to this many decimal places are equal but for rounding.
+_PLACES = 12
+
 
 def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, starts: int = 400) -> TableStore:
     """Cluster the strata of a run's last year by each pool's share of their carbon, with k-means.
@@ -34,8 +38,10 @@ def cluster_profiles(run: FlatRun, target: str, clusters: int = 6, starts: int =
         strata, shares = _shares(stocks, run.classifiers, work.keep)
         points = work.keep("points", _points(shares, work.keep))
         assigned = assign_clusters(points, clusters, starts, work.keep).drop("profile")
+        if shares.select("pool").distinct().count() > _OWN_COORDINATES:
+            assigned = _reassigned(shares, assigned, clusters, work)
         shares = shares.join(assigned, "_stratum")
-        sizes = [size for _, size in sorted(assigned.groupBy("cluster_id").count().collect())]
+        sizes = list(_sizes(assigned).values())
         means = work.keep("means", _mean_shares(shares, sizes))
         distances = work.keep("distances", _distances(shares, means))
 
@@ -86,6 +92,53 @@ def _points(shares: DataFrame, keep: Keeper) -> DataFrame:
     return pick(held, ["_stratum"], profile=profile)
 
 
+def _reassigned(
+    shares: DataFrame, assigned: DataFrame, clusters: int, work: OwnFolder
+) -> DataFrame:
+    """Move strata to the nearest mean over all pools until none moves.
+
+    While there are too few clusters, the worst-fitting profile becomes the mean of another.
+    """
+    for step in count():
+        sizes = _sizes(assigned)
+        place = F.array_position(F.lit(list(sizes)), F.col("cluster_id")) - 1
+        assigned = assigned.select("_stratum", place.cast("int").alias("cluster_id"))
+        members = shares.join(assigned, "_stratum")
+        means = work.keep(f"pass-{step}/means", _mean_shares(members, list(sizes.values())))
+        if len(sizes) < clusters:
+            means = work.keep(f"pass-{step}/more", means, _worst_fit(members, means, len(sizes)))
+        to_all = shares.withColumn("cluster_id", F.explode(F.lit(list(range(clusters)))))
+        earlier = assigned.withColumnRenamed("cluster_id", "earlier")
+        order = f"(round(distance, {_PLACES}), cluster_id != earlier, cluster_id)"
+        nearest = aggregate(
+            _distances(to_all, means).join(earlier, "_stratum"),
+            ["_stratum", "earlier"],
+            cluster_id=f"min_by(cluster_id, {order})",
+        )
+        assigned = work.keep(f"pass-{step}/assigned", nearest)
+        if step:
+            work.remove(f"pass-{step - 1}")
+        if assigned.where("cluster_id != earlier").isEmpty():
+            return assigned.drop("earlier")
+
+
+def _worst_fit(members: DataFrame, means: DataFrame, cluster_id: int) -> DataFrame:
+    """The profile farthest from its cluster's mean, as a new mean; no rows if all fit exactly."""
+    # Ties are broken by the profile, since the numbers of strata depend on the partitioning.
+    marks = aggregate(members, ["_stratum"], mark="bit_xor(xxhash64(pool, float(share)))")
+    fits = _distances(members, means).join(marks, "_stratum")
+    distance = F.round("distance", _PLACES)
+    worst = fits.where(distance > 0).orderBy(distance.desc(), "mark").first()
+    if not worst:
+        return means.limit(0)
+    own = f"sum(if(_stratum = {worst['_stratum']}, share, 0))"
+    return aggregate(members, ["pool"], mean_share=own).withColumn("cluster_id", F.lit(cluster_id))
+
+
+def _sizes(assigned: DataFrame) -> dict[int, int]:
+    return dict(sorted(assigned.groupBy("cluster_id").count().collect()))
+
+
 def _mean_shares(shares: DataFrame, sizes: Sequence[int]) -> DataFrame:
     """Each cluster's ``mean_share`` of every pool."""
     means = (f"sum(if(cluster_id = {n}, share, 0)) / {size}" for n, size in enumerate(sizes or [1]))

@@ -137,6 +137,18 @@ def test_equal_profiles_share_a_cluster_when_there_are_few(spark, target):
     assert set(clusters.values()) == {0, 1, 2} and clusters["a"] == clusters["b"]
 
 
+def test_strata_that_differ_only_in_pools_with_one_hash_are_told_apart(spark, target):
+    names = spark.range(2000).selectExpr("concat('rare', id) AS pool")
+    alike = names.where("pmod(hash(pool), 64) = 0 AND xxhash64(pool) < 0").take(2)
+    rows = [(2001, name, "FL", "0-19", f"p{pool}", 1.0) for name in "abcd" for pool in range(64)]
+    rows += [(2001, name, "FL", "0-19", rare.pool, 64.0) for name, rare in zip("abcd", alike * 2)]
+    store = profiles.cluster_profiles(sample.flat_run(spark, raw_pools=rows), target)
+    strata = store.read("strata")
+    clusters = dict(rows_of(strata.select("species", "cluster_id")))
+    assert clusters["a"] == clusters["c"] != clusters["b"] == clusters["d"]
+    assert_same_rows(strata.select("cluster_id", "distance"), [(0, 0), (1, 0)] * 2)
+
+
 def test_empty_clusters_are_filled_with_the_worst_fitting_profiles(spark):
     rows = [([0.0], 1), ([0.1], 1), ([0.9], 1), ([0.9], 1), ([0.2], 1)]
     assigned = sample.frame(spark, "profile array<double>, cluster_id int", rows)
