@@ -38,19 +38,18 @@ _SLICE = 1 << 14
 def train_toxicity(
     labelled: DataFrame,
     *,
-    max_features: int = 32_768,
     min_ratio: float = 1.0,
     max_training_rows: int = 200_000,
 ) -> LinearScorer:
     """Train on rows of ``text`` and ``label`` (1 for toxic, 0 for clean).
 
-    The ratios are counted over all rows. The ``max_features`` most telling n-grams with an
+    The ratios are counted over all rows. All n-grams that depend significantly on the label with an
     absolute log ratio of ``min_ratio`` or more become features, and their weights are fitted on a
     sample of about ``max_training_rows`` rows. Rows with another label or none are ignored, and
     repeated rows count each time. Without any rows every text scores 0.5.
     """
     usable, columns = labelled.where("label IN (0, 1)"), ["text", "int(label) AS target"]
-    features = _telling_ngrams(usable.selectExpr(*columns), max_features, min_ratio)
+    features = _telling_ngrams(usable.selectExpr(*columns), min_ratio)
     key = "doc_id" if "doc_id" in usable.columns else "text"
     sample = sample_about(usable, max_training_rows, by=key).selectExpr(*columns)
     return fit_scorer(sample, features, len(features.buckets), penalty=1.0)
@@ -128,7 +127,7 @@ def _add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"bucket": first + seen, "clean": clean[seen], "toxic": toxic[seen]})
 
 
-def _telling_ngrams(examples: DataFrame, max_features: int, min_ratio: float) -> _ScaledNgrams:
+def _telling_ngrams(examples: DataFrame, min_ratio: float) -> _ScaledNgrams:
     sums = [F.sum(label) for label in ("clean", "toxic")]
     slices = map_batches(examples, _count_ngrams, "first long, counts binary").repartition("first")
     totals = map_batches(slices, _add_slices, "bucket long, clean long, toxic long")
@@ -144,8 +143,6 @@ def _telling_ngrams(examples: DataFrame, max_features: int, min_ratio: float) ->
         ratio = F.log((toxic + 1) / all_toxic) - F.log((clean + 1) / all_clean)
         chosen = (
             counts.where((evidence >= _SIGNIFICANT) & (F.abs(ratio) >= min_ratio))
-            .orderBy(evidence.desc(), "bucket")
-            .limit(max_features)
             .select("bucket", ratio.alias("ratio"))
             .toArrow()
             .sort_by("bucket")

@@ -79,6 +79,14 @@ def test_toxicity_holds_on_new_texts_even_very_long_ones(spark):
     assert [score >= 0.3 for score in found] == [True] * len(toxic) + [False] * len(clean)
 
 
+def test_every_telling_ngram_gets_a_weight_however_many_there_are(spark):
+    # Random letters, made up for the test. Each text has over 20,000 n-grams of its own.
+    dice = random.Random(0)
+    rows = [("".join(dice.choices("abcdefghijklmnop", k=5000)), label) for label in (0, 1)]
+    model = toxicity.train_toxicity(frame(spark, "text string, label int", rows * 12).coalesce(2))
+    assert (model.weights > 0).sum() > 40_000
+
+
 @pytest.mark.parametrize(("rows", "rate"), [([], 0.5), ([("a", 0), (None, 0)], 0.25)])
 def test_without_both_labels_toxicity_is_the_smoothed_rate(spark, rows, rate):
     model = toxicity.train_toxicity(frame(spark, "text string, label int", rows))
