@@ -11,12 +11,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructField, StructType
 
 from standledger.errors import InputError
+from standledger.session import parallelism
 from standledger.sources.schemas import AMOUNT, ID, TEXT
 from standledger.sources.tables import TableSource
 
 #: The Spark type for a declared type that contains one of these, as SQLite itself decides it.
 _AFFINITIES = {"INT": ID, "CHAR": TEXT, "CLOB": TEXT, "TEXT": TEXT}
 
+#: No row takes fewer bytes, so the file's size bounds the number of ranges where ids have gaps.
+_LEAST_ROW_BYTES = 6
+
 
 class SqliteFile(TableSource):
     """The tables of a SQLite file, which every executor must see under the same path.
@@ -31,6 +35,7 @@ class SqliteFile(TableSource):
             raise InputError(f"SQLite file {path} doesn't exist")
         self._uri = f"{Path(path).resolve().as_uri()}?mode=ro"
         self._rows_per_range = rows_per_range
+        self._most_rows = Path(path).stat().st_size // _LEAST_ROW_BYTES + 1
         tables = self._ask("SELECT name FROM sqlite_master WHERE type = 'table'")
         self._tables = {name.lower(): name for (name,) in tables if not name.startswith("sqlite_")}
 
@@ -38,38 +43,39 @@ class SqliteFile(TableSource):
         return list(self._tables)
 
     def _open(self, name: str) -> DataFrame:
-        uri, table = self._uri, _quote(self._tables[name])
+        table = _quote(self._tables[name])
         columns = self._ask("SELECT name, type FROM pragma_table_info(?)", self._tables[name])
         schema = StructType([StructField(c, self._type(table, c, kind)) for c, kind in columns])
-        arrow_schema = to_arrow_schema(schema)
-        selection = ", ".join(map(_quote, schema.names))
-        query = f"SELECT {selection} FROM {table} WHERE _rowid_ >= ? ORDER BY _rowid_ LIMIT ?"
-        size = self._rows_per_range
+        return self._scan(table, ", ".join(map(_quote, schema.names)), schema)
+
+    def _scan(self, table: str, selection: str, schema: StructType) -> DataFrame:
+        """Select from equally wide ranges between the least and the greatest row id."""
+        uri, size, arrow_schema = self._uri, self._rows_per_range, to_arrow_schema(schema)
+        # SQLite only finds an end without a scan if it is asked for one at a time.
+        [(low,)] = self._ask(f"SELECT min(_rowid_) FROM {table}")
+        [(high,)] = self._ask(f"SELECT max(_rowid_) FROM {table}")
+        span = 0 if low is None else high - low + 1
+        count = -(-min(span, self._most_rows) // size)
+        query = f"SELECT {selection} FROM {table} WHERE _rowid_ BETWEEN ? AND ?"
 
         # A nested function is sent to the executors by value, so they don't need this package.
         def read_ranges(batches):
             import pyarrow as pa
 
             with closing(sqlite3.connect(uri, uri=True)) as connection:
-                for first in (start for batch in batches for start in batch[0].to_pylist()):
-                    rows = connection.execute(query, (first, size)).fetchall()
-                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
-
-        starts = self._range_starts(table)
-        ranges = self.spark.createDataFrame(starts, "first bigint").repartition(max(1, len(starts)))
-        return ranges.mapInArrow(read_ranges, schema)
-
-    def _range_starts(self, table: str) -> list[tuple[int]]:
-        """The first row id of each range. Ranges have equally many rows however ids are spread."""
-        query = f"SELECT _rowid_ FROM {table} WHERE _rowid_ >= ? ORDER BY 1 LIMIT 1 OFFSET ?"
-        starts = self._ask(query, -(2**63), 0)
-        while starts and (following := self._ask(query, *starts[-1], self._rows_per_range)):
-            starts += following
-        return starts
+                for place in (place for batch in batches for place in batch[0].to_pylist()):
+                    first, end = low + span * place // count, low + span * (place + 1) // count
+                    cursor = connection.execute(query, (first, end - 1))
+                    while rows := cursor.fetchmany(size):
+                        yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+
+        tasks = max(1, min(count, parallelism(self.spark)))
+        return self.spark.range(count, numPartitions=tasks).mapInArrow(read_ranges, schema)
 
     def _type(self, table: str, column: str, declared: str) -> DataType:
         if not declared:
-            kinds = self._ask(f"SELECT DISTINCT typeof({_quote(column)}) FROM {table}")
+            selection, schema = f"DISTINCT typeof({_quote(column)})", StructType().add("kind", TEXT)
+            kinds = self._scan(table, selection, schema).distinct().collect()
             return TEXT if ("text",) in kinds else AMOUNT if ("real",) in kinds else ID
         matches = (kind for word, kind in _AFFINITIES.items() if word in declared.upper())
         return next(matches, AMOUNT)

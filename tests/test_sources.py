@@ -143,6 +143,23 @@ def test_a_sqlite_file_is_read_whole_in_ranges_of_row_ids(spark, tmp_path):
     assert open_source(spark, f"sqlite:{tmp_path}/run 1.db").read("empty").isEmpty()
 
 
+def test_only_tasks_scan_the_rows_of_a_sqlite_file(spark, tmp_path, monkeypatch):
+    rows, steps, connect = [(n, n) for n in range(5000)] + [(5000, 0.5)], [], sqlite3.connect
+    with closing(connect(tmp_path / "run.db")) as connection, connection:
+        connection.execute("CREATE TABLE facts (id INTEGER, untyped)")
+        connection.executemany("INSERT INTO facts VALUES (?, ?)", rows)
+
+    def counting(*arguments, **options):
+        connection = connect(*arguments, **options)
+        connection.set_progress_handler(lambda: steps.append(1), 1)
+        return connection
+
+    monkeypatch.setattr(sqlite3, "connect", counting)
+    facts = SqliteFile(spark, f"{tmp_path}/run.db", rows_per_range=2000).read("facts")
+    assert sorted(rows_of(facts)) == rows
+    assert len(steps) < 1000
+
+
 def test_a_stopped_copy_leaves_the_database_as_it_was_and_can_be_repeated(spark, database):
     Database(spark, database).replace({"v_a": spark.range(2), "notes": spark.range(1)})
     failing = spark.range(9, numPartitions=3).selectExpr("if(id = 8, raise_error('stop'), id) id")
