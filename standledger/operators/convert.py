@@ -7,39 +7,48 @@ function takes the run's placed ``locations``.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, pick, quoted
 from standledger.functions.labels import previous
 from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import dimensions as dims
 from standledger.operators.simulation_errors import error_areas
+from standledger.session import parallelism
 from standledger.sources.runs import StarRun
 
 _BUSY_ROWS = 20_000
 
+#: About how many facts one task adds up, so that its sums fit in memory.
+_TASK_ROWS = 1_000_000
+
 
 def raw_fluxes(run: StarRun, locations: DataFrame) -> DataFrame:
     """Only the disturbance fluxes, a small part of all, go through the join with the events."""
-    fluxes, states = run["fluxes"], _packed_states(run, locations)
-    ids = ["locationdimid", "poolsrcdimid", "pooldstdimid"]
-    annual = _placed(pick(fluxes.where("disturbancedimid IS NULL"), [*ids, "fluxvalue"]), states)
+    fluxes, ids = run["fluxes"], ["locationdimid", "poolsrcdimid", "pooldstdimid"]
+    annual = pick(fluxes.where("disturbancedimid IS NULL"), ids, flux_tc="fluxvalue")
 
     disturbed = fluxes.where("disturbancedimid IS NOT NULL")
-    by_event = aggregate(disturbed, [*ids, "disturbancedimid"], fluxvalue="sum(fluxvalue)")
+    by_event = aggregate(disturbed, [*ids, "disturbancedimid"], flux_tc="sum(fluxvalue)")
     changes = pick(_events(run, locations), ["disturbancedimid"], _change=_packed(_change(run)))
-    changed = dims.lookup_event(dims.lookup_location(run, by_event, states), changes)
+    changed = dims.lookup_event(by_event, changes).drop("disturbancedimid")
 
-    rows = dims.with_pool_names(run, annual.unionByName(changed, allowMissingColumns=True), "left")
-    sums = aggregate(rows, ["_state", "_change", "from_pool", "to_pool"], flux_tc="sum(fluxvalue)")
-    return sums.select("_state.*", "_change.*", "from_pool", "to_pool", "flux_tc")
+    rows = annual.unionByName(changed, allowMissingColumns=True)
+    named, keys = partial(dims.with_pool_names, run, how="left"), ["from_pool", "to_pool"]
+    states = _packed_states(run, locations)
+    sums = _sum_by_state(fluxes, rows, states, named, ["_change", *keys], "flux_tc")
+    return sums.select("_state.*", "_change.*", *keys, "flux_tc")
 
 
 def raw_pools(run: StarRun, locations: DataFrame) -> DataFrame:
-    pools = pick(run["pools"], ["locationdimid", "poolid", "poolvalue"])
+    pools = pick(run["pools"], ["locationdimid", "poolid"], pool_tc="poolvalue")
     names = dims.dimension(run, "pooldimension", "poolid", pool="poolname")
-    rows = dims.lookup(_placed(pools, _packed_states(run, locations)), names, "poolid", "left")
-    sums = aggregate(rows, ["_state", "pool"], pool_tc="sum(poolvalue)")
+    named = partial(dims.lookup, table=names, key="poolid", how="left")
+    sums = _sum_by_state(pools, pools, _packed_states(run, locations), named, ["pool"], "pool_tc")
     return sums.select("_state.*", "pool", "pool_tc")
 
 
@@ -77,15 +86,40 @@ def _events(run: StarRun, locations: DataFrame) -> DataFrame:
     return dims.with_earlier_state(run, dims.events(run, "left"), locations, "left")
 
 
-def _placed(facts: DataFrame, states: DataFrame) -> DataFrame:
-    """Join stored rows to their state. Few share all ids, so summing them first wouldn't pay."""
-    busy = busiest(facts, "locationdimid", _BUSY_ROWS)
-    rows, copies = salted(facts, states, "locationdimid", busy, deal_by="spark_partition_id()")
-    return rows.join(copies, ["locationdimid", SALT])
+def _sum_by_state(
+    stored: DataFrame,
+    facts: DataFrame,
+    states: DataFrame,
+    named: Callable[[DataFrame], DataFrame],
+    keys: list[str],
+    amount: str,
+) -> DataFrame:
+    """Add up facts from the table ``stored`` by ``_state`` and the ``keys`` that ``named`` gives.
+
+    Few facts share all labels, so they are shuffled unsummed and as narrow ids, by location. Where
+    that brings all facts of a state together, their sums are final. Only the other states go
+    through a second shuffle, with their labels.
+    """
+    spark, place, total = facts.sparkSession, ["locationdimid", SALT], {amount: f"sum({amount})"}
+    tasks = max(parallelism(spark), stored.count() // _TASK_ROWS)
+    (ids,) = spark.range(1).select(busiest(stored, "locationdimid", _BUSY_ROWS)).first()
+    busy = F.lit(ids).cast("array<bigint>")
+    sides = salted(facts, states, "locationdimid", busy, deal_by="spark_partition_id()")
+    rows, copies = (side.repartition(tasks, *place) for side in sides)
+    rows, copies = named(rows), copies.hint("shuffle_hash")
+
+    # As one sum the test can't be pushed to the facts, so both branches share their shuffle.
+    is_together = F.col("_others") + F.array_contains(busy, F.col("locationdimid")).cast("int") == 0
+    together = aggregate(rows, [*place, *keys], **total).join(copies.where(is_together), place)
+    apart = aggregate(rows.join(copies.where(~is_together), place), ["_state", *keys], **total)
+    return pick(together, apart.columns).union(apart)
 
 
 def _packed_states(run: StarRun, locations: DataFrame) -> DataFrame:
-    return pick(locations, ["locationdimid"], _state=_packed(run.state))
+    """Each location's ``_state``, and how many ``_others`` have the same."""
+    states = pick(locations, ["locationdimid"], _state=_packed(run.state))
+    shared = aggregate(states, ["_state"], _others="count(*) - 1").where("_others > 0")
+    return states.join(shared, "_state", "left").fillna({"_others": 0})
 
 
 def _packed(labels: list[str]) -> str:

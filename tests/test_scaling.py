@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from standledger import StarReports
 from standledger.functions.salting import SALT, busiest, salted
-from standledger.operators import audits, dimensions
+from standledger.operators import audits, convert, dimensions
 from standledger.operators.star_events import Events
 from standledger.plans.screening import unplaced_rows
 from standledger.queries import analysis, flat, jobs, star
@@ -222,3 +222,29 @@ def test_no_busy_location_meets_the_quarantine_join_whole(spark, settings):
     rows = unplaced_rows(pools, by_location, audits.unplaced_ids(by_location))
     sizes = [task["count"] for task in rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 16_000 and max(sizes) < 1500
+
+
+def test_a_conversion_shuffles_no_labels_for_a_state_with_one_location(spark, plan, settings):
+    settings(NO_BROADCASTS)
+    run = sample.star_run(spark, pools=[(4, sample.MERCH, 1.0), (4, sample.MERCH, 2.0)])
+    pools = convert.raw_pools(run, dimensions.placed_locations(run))
+    assert [tuple(row) for row in pools.collect()] == [(*sample.BURNT, "SoftwoodMerch", 3)]
+    assert not re.search(r"Exchange hashpartitioning\(_state#\d+, pool", plan(pools))
+
+
+def test_a_conversion_joins_the_sums_of_busy_and_of_equal_locations(spark, monkeypatch):
+    monkeypatch.setattr(convert, "_BUSY_ROWS", 50)
+    fluxes = spark.range(400, numPartitions=4).selectExpr(
+        "CASE WHEN id < 20 THEN 2 + id % 2 WHEN id < 30 THEN 5 ELSE 4 END AS locationdimid",
+        "1L AS moduleinfodimid",
+        "if(id % 3 = 0, 99L, NULL) AS disturbancedimid",
+        f"{sample.AIR}L AS poolsrcdimid",
+        "id + 100 AS pooldstdimid",
+        "1D AS fluxvalue",
+    )
+    run = sample.star_run(spark, fluxes=fluxes)
+    sums = {sample.GROWN: 20, sample.DYING: 10, sample.BURNT: 370}
+    assert_same_rows(
+        convert.raw_fluxes(run, dimensions.placed_locations(run)),
+        [(*state, *sample.ANNUAL, "Atmosphere", None, total) for state, total in sums.items()],
+    )
