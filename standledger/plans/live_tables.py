@@ -12,7 +12,7 @@ counting or rebalancing, and don't depend on the order of the deliveries.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from standledger.functions.columns import aggregate, pick, row_hash, union_all
-from standledger.session import concurrently
+from standledger.session import concurrently, parallelism
 from standledger.sources.files import Keeper, OwnFolder
 from standledger.sources.store import StoredTable, TableStore
 
@@ -31,6 +31,9 @@ PART = "_part"
 #: The average number of groups in a part. Each has a few hundred report rows.
 GROUPS_PER_PART = 2_000
 
+#: The average number of parts that one task of a large merge adds up and writes.
+_PARTS_PER_TASK = 4
+
 
 @dataclass(frozen=True)
 class Increment:
@@ -103,10 +106,10 @@ class LiveTables:
             pick(new.rows, self._layout["group"]) for new in update.increments.values()
         )
         is_start = F.pmod(F.xxhash64(self._position), F.lit(self._layout["groups_per_part"])) == 0
-        found = F.collect_set(F.when(is_start, self._position))
-        touched = self._with_part(groups, known).groupBy(PART).agg(found).collect()
+        found = F.when(is_start, self._position)
+        touched = self._with_part(groups, known).select(PART, found).distinct().collect()
         outdated = {str(known[part]) for part, _ in touched}
-        later = sorted({*known, *(start for _, new in touched for start in new)})
+        later = sorted({*known, *(start for _, start in touched if start is not None)})
         return (outdated if starts and not update.everywhere else None), later
 
     def _apply(
@@ -119,16 +122,20 @@ class LiveTables:
             return {part: folder for part, folder in parts.items() if part not in outdated}
 
         def merged(name: str, new: Increment) -> DataFrame:
-            rows = new.rows
+            rows, kept = new.rows, staying(name)
             if name in stored:
-                rewritten = stored[name].parts.keys() - staying(name)
-                rows = store.read_parts(name, rewritten).unionByName(rows)
+                rows = store.read_parts(name, stored[name].parts.keys() - kept).unionByName(rows)
             if new.sums is None:
                 return rows
+            # Few rows share a key, so summing ahead of the shuffle would only fill memory.
+            parts = max(1, len(starts) - len(kept))
+            tasks = min(parts, max(parallelism(store.spark), parts // _PARTS_PER_TASK))
+            rows = self._with_part(rows, starts).repartition(tasks, PART)
             return aggregate(rows, rows.drop(*new.sums).columns, **new.sums)
 
         write = partial(self._write, version, starts)
-        fresh = write({name: merged(name, new) for name, new in update.increments.items()})
+        summed = {name for name, new in update.increments.items() if new.sums is not None}
+        fresh = write({name: merged(name, new) for name, new in update.increments.items()}, summed)
         if update.derive:
             updated = {
                 name: self._with_part(store.read_table(fresh[name]), starts) for name in fresh
@@ -142,12 +149,19 @@ class LiveTables:
         return fresh
 
     def _write(
-        self, version: OwnFolder, starts: list[int], tables: Mapping[str, DataFrame]
+        self,
+        version: OwnFolder,
+        starts: list[int],
+        tables: Mapping[str, DataFrame],
+        dealt: Collection[str] = (),
     ) -> dict[str, StoredTable]:
+        """Write tables in parts. Those named in ``dealt`` are already shuffled by part."""
+
         def write_one(name: str) -> StoredTable:
             folder, rows = version.path / name, tables[name]
             rows = rows if PART in rows.columns else self._with_part(rows, starts)
-            rows.hint("rebalance", PART).write.partitionBy(PART).parquet(str(folder))
+            rows = rows if name in dealt else rows.hint("rebalance", PART)
+            rows.write.partitionBy(PART).parquet(str(folder))
             parts = {
                 str(starts[int(child.removeprefix(f"{PART}="))]): f"{version.name}/{name}/{child}"
                 for child in folder.children()

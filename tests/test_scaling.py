@@ -3,9 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from standledger import StarReports
+from standledger import StarReports, merge_fluxes
 from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, convert, dimensions
 from standledger.operators.star_events import Events
@@ -248,3 +249,23 @@ def test_a_conversion_joins_the_sums_of_busy_and_of_equal_locations(spark, monke
         convert.raw_fluxes(run, dimensions.placed_locations(run)),
         [(*state, *sample.ANNUAL, "Atmosphere", None, total) for state, total in sums.items()],
     )
+
+
+@pytest.fixture
+def written(monkeypatch):
+    """The table that was last written to a folder of each name."""
+    tables, original = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, **options):
+        tables[path.rpartition("/")[2]] = writer._df
+        original(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    return tables
+
+
+def test_a_merge_adds_up_rows_only_once_they_are_dealt_by_part(spark, rules, target, written, plan):
+    for delivery in ("first", "late"):
+        merge_fluxes(spark, sample.flat_run(spark)["raw_fluxes"], target, delivery, rules, 1)
+    after, before = plan(written["v_flux_indicators"]).split("Exchange")
+    assert "Aggregate" in after and "Aggregate" not in before
