@@ -90,8 +90,45 @@ class Forest:
         """Finish the trees below some nodes, and group the documents that may be linked into cells.
 
         A cell is named after its members, so one that several trees find is confirmed only once.
+        In a cluster that exceeds a block, a document only gets a cell with its likeliest partner.
+        Its crowds are *contested*: each has a row without a cell, with the crowd as ``doc_id``, the
+        least ``partner_size`` of its candidates and, as ``anchor``, the least crowd among them all.
         """
         ids, sizes, crowds = (members[name].to_numpy() for name in ("doc_id", "size", "crowd"))
+        for rows, pairs, agreeing in self._candidates(members):
+            entries, pairs = np.unique(pairs, return_inverse=True)
+            rows, clusters = rows[entries], smallest_reachable(len(entries), *pairs)
+            loads = np.maximum(sizes[rows], BLOCK_SHINGLES // BLOCK_DOCUMENTS)
+            fits = np.bincount(clusters, loads)[clusters] <= BLOCK_SHINGLES
+            names = np.zeros(len(rows), np.uint64)
+            np.add.at(names, clusters, mix(ids[rows]))
+            yield _cell_rows(cell=names.view(np.int64)[clusters[fits]], doc_id=ids[rows[fits]])
+            if (is_large := ~fits[pairs[0]]).any():
+                ends = rows[pairs[:, is_large]]
+                likeliest = ids[ends[:, _least_of_each(ends[0], TOKENS - agreeing[is_large])]]
+                names = mix(likeliest).sum(axis=0).view(np.int64)
+                yield _cell_rows(cell=np.tile(names, 2), doc_id=likeliest.ravel())
+                own, partners = crowds[ends].ravel(), ends[::-1].ravel()
+                anchors = np.minimum(own, crowds[partners])
+                yield _cell_rows(
+                    doc_id=np.unique(own),
+                    partner_size=sizes[partners[_least_of_each(own, sizes[partners])]],
+                    anchor=anchors[_least_of_each(own, anchors)],
+                )
+
+    def candidate_blocks(self, members: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """A cell for every two of the members' ``block`` values between which a link may lie."""
+        blocks = members["block"].to_numpy()
+        for rows, pairs, _ in self._candidates(members):
+            ends = np.unique(np.sort(blocks[rows[pairs]], axis=0), axis=1)
+            names = mix(ends).sum(axis=0).view(np.int64)
+            yield pa.record_batch({"cell": np.tile(names, 2), "block": ends.ravel()})
+
+    def _candidates(
+        self, members: pa.RecordBatch
+    ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """Rows by leaf, pairs of places among them that may be linked, and their equal tokens."""
+        sizes, crowds = (members[name].to_numpy() for name in ("size", "crowd"))
         sketches = _sketches(members)
         spread = math.sqrt(TOKENS * self.threshold * (1 - self.threshold))
         needed = TOKENS * self.threshold - _SKETCH_MARGIN * spread
@@ -105,8 +142,8 @@ class Forest:
                 pairs = pairs[:, (crowds[a] != crowds[b]) & (smaller + 1 > self.threshold * larger)]
                 a, b = rows[pairs]
                 agreeing = np.bitwise_count((sketches[a] == sketches[b]).view(np.uint64)).sum(1)
-                if (agreeing >= needed).any():
-                    yield _cells(pairs[:, agreeing >= needed], ids[rows], sizes[rows])
+                if (is_close := agreeing >= needed).any():
+                    yield rows, pairs[:, is_close], agreeing[is_close]
 
     def _leaves(
         self, members: pa.RecordBatch, sketches: np.ndarray
@@ -136,20 +173,13 @@ def _sketches(members: pa.RecordBatch) -> np.ndarray:
     return bytes_of(members["sketch"])[0].reshape(-1, TOKENS)
 
 
-def _cells(pairs: np.ndarray, ids: np.ndarray, sizes: np.ndarray) -> pa.RecordBatch:
-    """Cut each cluster of candidate pairs into blocks; a cell covers the pairs of two blocks."""
-    entries, pairs = np.unique(pairs, return_inverse=True)
-    clusters = smallest_reachable(len(entries), *pairs)
-    order = np.argsort(clusters, stable=True)
-    before = offsets_of(np.maximum(sizes[entries[order]], BLOCK_SHINGLES // BLOCK_DOCUMENTS))[:-1]
-    starts, lengths = runs(clusters[order])
-    within = (before - np.repeat(before[starts], lengths)) // BLOCK_SHINGLES
-    blocks = np.empty(len(entries), np.int64)
-    blocks[order] = owners_of(runs(clusters[order], within)[1])
-
-    cells = blocks[pairs[0]] * len(entries) + blocks[pairs[1]]
-    cells, members = np.divmod(np.unique(cells * len(entries) + pairs), len(entries))
-    members = ids[entries[members]]
-    starts, lengths = runs(cells)
-    names = np.repeat(np.add.reduceat(mix(members), starts), lengths)
-    return pa.record_batch({"cell": names.view(np.int64), "doc_id": members})
+def _least_of_each(keys: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The place of each key's least value."""
+    order = np.lexsort((values, keys))
+    return order[runs(keys[order])[0]]
+
+
+def _cell_rows(**columns: np.ndarray) -> pa.RecordBatch:
+    nulls = pa.nulls(len(columns["doc_id"]), pa.int64())
+    names = ("cell", "doc_id", "partner_size", "anchor")
+    return pa.record_batch({name: columns.get(name, nulls) for name in names})

@@ -5,7 +5,10 @@
    then on their members are only compared with documents outside their crowd.
 3. The trees of ``chosen_path`` branch the documents. Spark descends while a node is too large for
    a task; tasks do the rest and compare the leaves exhaustively on sketches.
-4. Only documents that may have a link are read again and compared on their full sets.
+4. Only documents that may have a link are read again and compared on their full sets. In a
+   large cluster of candidates, each is at first compared with just its likeliest partner.
+5. Documents of such clusters that share too few shingles for any link are ruled out by a count.
+   The rest are dealt into blocks, and every two blocks with a candidate pair are confirmed once.
 """
 
 from __future__ import annotations
@@ -19,12 +22,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from standledger.functions.columns import union_all
+from standledger.functions.columns import aggregate, union_all
 from standledger.llm.arrays import (
     as_binary,
     as_lists,
     mix,
     offsets_of,
+    owners_of,
+    ranges,
     reduce_each,
     runs,
     smallest_reachable,
@@ -33,14 +38,17 @@ from standledger.llm.chosen_path import BLOCK_DOCUMENTS, BLOCK_SHINGLES, TOKENS,
 from standledger.llm.frames import lookup, map_groups
 from standledger.llm.shingles import minwise_tokens, overlaps, shingle_sets
 from standledger.llm.text import in_portions, per_text
+from standledger.llm.workers import map_batches
 from standledger.operators.graphs import connected_components
 from standledger.sources.files import OwnFolder, scratch_folder, working_folder
 
 #: Documents that follow one of these long paths together in such numbers are a crowd.
 CROWD_PATHS, CROWD_PATH_LENGTH, CROWD_DOCUMENTS = 12, 6, 32
 
-_MEMBER = "node long, doc_id long, size long, crowd long, sketch binary"
-_CELL = "cell long, doc_id long"
+#: A shingle is rare if at most this many documents of large clusters hold it.
+RARE_HOLDERS = 16
+
+_CELL = "cell long, doc_id long, partner_size long, anchor long"
 
 
 def near_duplicates(
@@ -77,18 +85,29 @@ def near_duplicates(
             how="left_anti",
         )
         crowd_links = work.keep("crowd-links", confirm(_crowd_cells(originals, work)))
-        crowds = connected_components(crowd_links).selectExpr("node AS doc_id", "root AS crowd")
-        members = lookup(originals, crowds, ["doc_id"], spread_by="doc_id").selectExpr(
-            "explode(nodes) AS node", "doc_id", "size", "coalesce(crowd, doc_id) AS crowd", "sketch"
-        )
-        tiles = _descend(members, forest, task_documents, work)
+        crowds = connected_components(crowd_links)
+        crowded = _with_crowds(originals, crowds)
+        tiles = _descend(crowded, forest, task_documents, work)
         cells = map_groups(tiles, "tile", ["doc_id"], forest.candidate_cells, _CELL)
+        least = {name: f"min({name})" for name in ("partner_size", "anchor")}
+        cells = work.keep("cells", aggregate(cells, ["cell", "doc_id"], **least))
         links = [
-            confirm(work.keep("cells", cells.distinct())),
+            confirm(cells.where("cell IS NOT NULL").drop(*least)),
             crowds.toDF("a", "b"),
             copies.selectExpr("doc_id AS a", "original AS b"),
         ]
-        groups = connected_components(union_all(links)).withColumnRenamed("node", "doc_id")
+        groups = connected_components(union_all(links))
+
+        contested = cells.where("cell IS NULL").selectExpr("doc_id AS crowd", *least)
+        if not contested.isEmpty():
+            rivals = lookup(crowded, contested, ["crowd"], spread_by="doc_id", how="inner")
+            rivals = work.keep("rivals", _with_crowds(rivals.drop("crowd"), groups))
+            rivals = _sharing_enough(rivals, texts, shingle_words, threshold, work)
+            cells = _block_cells(rivals, forest, task_documents, OwnFolder(work.path, "blocks"))
+            late = work.keep("late-links", confirm(cells))
+            if not late.isEmpty():
+                groups = connected_components(late.union(groups))
+        groups = groups.withColumnRenamed("node", "doc_id")
         result = lookup(signatures, groups, ["doc_id"], spread_by="fingerprint").selectExpr(
             "doc_id",
             "size AS n_shingles",
@@ -124,7 +143,6 @@ def _signature(forest: Forest, width: int) -> Column:
     def sign(texts: pa.StringArray) -> dict:
         shingles, sizes = shingle_sets(texts, width)
         tokens = minwise_tokens(shingles, sizes, TOKENS)
-        halves = [reduce_each(np.add, mix(values), sizes) for values in (shingles, ~shingles)]
         paths = tokens[:, : CROWD_PATHS * CROWD_PATH_LENGTH].reshape(len(texts), CROWD_PATHS, -1)
 
         def by_row(matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -132,7 +150,7 @@ def _signature(forest: Forest, width: int) -> Column:
 
         return {
             "size": sizes,
-            "fingerprint": as_binary(*by_row(np.stack(halves, axis=1))),
+            "fingerprint": _fingerprints(shingles, sizes),
             "sketch": as_binary(*by_row(tokens.astype(np.uint8))),
             "nodes": as_lists(*by_row(forest.first_level(tokens))),
             "paths": as_lists(*by_row(paths.sum(axis=2).view(np.int64))),
@@ -142,6 +160,11 @@ def _signature(forest: Forest, width: int) -> Column:
     return per_text(sign, fields)
 
 
+def _fingerprints(shingles: np.ndarray, sizes: np.ndarray) -> pa.BinaryArray:
+    halves = [reduce_each(np.add, mix(values), sizes) for values in (shingles, ~shingles)]
+    return as_binary(np.stack(halves, axis=1).ravel(), np.full(len(sizes), 2))
+
+
 def _copies(signatures: DataFrame, work: OwnFolder) -> DataFrame:
     """The documents whose whole set, by its 128-bit fingerprint, an earlier ``original`` has."""
     sets = signatures.where("size > 0").select("doc_id", "fingerprint")
@@ -156,10 +179,7 @@ def _copies(signatures: DataFrame, work: OwnFolder) -> DataFrame:
 def _crowd_cells(originals: DataFrame, work: OwnFolder) -> DataFrame:
     """Deal each member of a crowd into a block on its two busiest paths, so that blocks overlap."""
     walkers = originals.selectExpr("doc_id", "size", "explode(paths) AS path")
-    load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
-    busy = walkers.groupBy("path").agg(
-        F.count("*").alias("walkers"), F.ceil(F.sum(load)).alias("blocks")
-    )
+    busy = walkers.groupBy("path").agg(F.count("*").alias("walkers"), _blocks_needed())
     busy = work.keep("busy-paths", busy.where(F.col("walkers") >= CROWD_DOCUMENTS))
     cell = F.xxhash64("path", F.pmod(F.xxhash64("doc_id", "path"), "blocks")).alias("cell")
     choices = F.sort_array(F.collect_set(F.struct("walkers", "path", cell)), asc=False)
@@ -171,8 +191,79 @@ def _crowd_cells(originals: DataFrame, work: OwnFolder) -> DataFrame:
     return work.keep("crowd-cells", cells.selectExpr("explode(choices.cell) AS cell", "doc_id"))
 
 
-def _descend(members: DataFrame, forest: Forest, limit: int, work: OwnFolder) -> DataFrame:
+def _blocks_needed() -> Column:
+    load = F.greatest(F.col("size") / BLOCK_SHINGLES, F.lit(1 / BLOCK_DOCUMENTS))
+    return F.ceil(F.sum(load)).alias("blocks")
+
+
+def _block_cells(rivals: DataFrame, forest: Forest, limit: int, work: OwnFolder) -> DataFrame:
+    """Cells that cover all candidate pairs. Blocks are fixed first, so two of them meet once."""
+    sided = rivals.withColumn("side", F.expr("xxhash64(anchor, crowd = anchor)"))
+    sides = work.keep("sides", sided.groupBy("side").agg(_blocks_needed()))
+    block = F.xxhash64("side", F.pmod(F.xxhash64("doc_id", "side"), "blocks"))
+    dealt = lookup(sided, sides, ["side"], spread_by="doc_id").withColumn("block", block)
+    tiles = _descend(dealt, forest, limit, work, "block")
+    met = map_groups(tiles, "tile", ["doc_id"], forest.candidate_blocks, "cell long, block long")
+    met = work.keep("meetings", met.distinct())
+    cells = lookup(dealt, met, ["block"], spread_by="doc_id", how="inner")
+    return work.keep("cells", cells.select("cell", "doc_id").distinct())
+
+
+def _with_crowds(signatures: DataFrame, components: DataFrame) -> DataFrame:
+    """Add each document's ``crowd``: the smallest id that it is known to be connected with."""
+    roots = components.selectExpr("node AS doc_id", "root AS crowd")
+    found = lookup(signatures, roots, ["doc_id"], spread_by="doc_id")
+    return found.withColumn("crowd", F.coalesce("crowd", "doc_id"))
+
+
+def _sharing_enough(
+    rivals: DataFrame, texts: DataFrame, width: int, threshold: float, work: OwnFolder
+) -> DataFrame:
+    """The rivals that could still be linked with another of at least their ``partner_size``.
+
+    Two documents have at most all frequent shingles of either in common, and those rare ones that
+    both hold. The latter are counted exactly, so the bound loses no link.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in in_portions(batch["text"])):
+            shingles, sizes = shingle_sets(part, width)
+            order = np.argsort(shingles)
+            starts, counts = runs(shingles[order])
+            listed = counts * (counts <= RARE_HOLDERS)
+            owners = owners_of(sizes)[order[ranges(starts, listed)]]
+            holders = as_lists(_fingerprints(shingles, sizes).take(owners), listed)
+            distinct = shingles[order[starts]].view(np.int64)
+            yield pa.record_batch({"shingle": distinct, "n": counts, "holders": holders})
+
+    own = lookup(texts, rivals.select("doc_id"), ["doc_id"], spread_by="doc_id", how="left_semi")
+    held = map_batches(own, count, "shingle long, n long, holders array<binary>")
+    everyone = "sort_array(array_distinct(flatten(collect_list(holders))))"
+    rare = aggregate(held, ["shingle"], n="sum(n)", holders=everyone).where(f"n <= {RARE_HOLDERS}")
+    pairs = (
+        aggregate(rare, ["holders"], n="count(*)")
+        .selectExpr("*", "explode(holders) AS fingerprint")
+        .selectExpr("n", "fingerprint", "explode(holders) AS other")
+    )
+    common = aggregate(pairs, ["fingerprint", "other"], n="sum(n)")
+    # Paired with itself, a document has all its rare shingles.
+    unshared = aggregate(common, ["fingerprint"], n="max(n) - max(if(other = fingerprint, 0, n))")
+    counted = lookup(rivals, work.keep("unshared", unshared), ["fingerprint"], spread_by="doc_id")
+    part, whole = _exactly(threshold).as_integer_ratio()
+    enough = f"{part + whole} * (size - coalesce(n, 0)) >= {part} * (size + partner_size)"
+    return work.keep("open-rivals", counted.where(enough))
+
+
+def _exactly(threshold: float) -> Fraction:
+    return Fraction(threshold).limit_denominator(1_000_000)
+
+
+def _descend(
+    crowded: DataFrame, forest: Forest, limit: int, work: OwnFolder, *carried: str
+) -> DataFrame:
     """Branch large nodes until every member lies in a ``tile`` that one task can hold."""
+    columns = ["doc_id", "size", "crowd", "sketch", *carried]
+    members = crowded.selectExpr("explode(nodes) AS node", *columns)
     tiles = []
     for depth in range(1, forest.max_depth + 1):
         crowds = members.groupBy("node", "crowd").count()
@@ -188,15 +279,15 @@ def _descend(members: DataFrame, forest: Forest, limit: int, work: OwnFolder) ->
         large = work.keep(f"large-{depth}", large)
         members = lookup(members, large, ["node"], spread_by="doc_id")
         branches = F.expr(f"coalesce(other_blocks, 0) > 1 AND {depth} < {forest.max_depth}")
-        tiles.append(_tiles(members.where(~branches)).withColumn("depth", F.lit(depth)))
+        tiles.append(_tiles(members.where(~branches), columns).withColumn("depth", F.lit(depth)))
         if large.where(branches).isEmpty():
             break
         moving = members.where(branches).drop(*large.columns[1:])
-        members = work.keep(f"members-{depth}", moving.mapInArrow(forest.descend, _MEMBER))
+        members = work.keep(f"members-{depth}", moving.mapInArrow(forest.descend, moving.schema))
     return union_all(tiles)
 
 
-def _tiles(members: DataFrame) -> DataFrame:
+def _tiles(members: DataFrame, columns: list[str]) -> DataFrame:
     """A small node is one tile. In a large one every two blocks meet, but for its main crowd's."""
     others, main = F.coalesce("other_blocks", F.lit(1)), F.coalesce("main_blocks", F.lit(0))
     is_main, dice = F.col("crowd") == F.col("main_crowd"), F.xxhash64("doc_id")
@@ -204,12 +295,12 @@ def _tiles(members: DataFrame) -> DataFrame:
     partners = F.sequence(F.lit(0), F.when(is_main, others).otherwise(others + main) - 1)
     tile = F.xxhash64("node", F.least(block, "partner"), F.greatest(block, "partner"))
     paired = members.where(others > 0).withColumn("partner", F.explode(partners))
-    return paired.select(tile.alias("tile"), "node", "doc_id", "size", "crowd", "sketch")
+    return paired.select(tile.alias("tile"), "node", *columns)
 
 
 def _confirm(texts: DataFrame, cells: DataFrame, *, width: int, threshold: float) -> DataFrame:
     """Compare the full sets within each cell; gives just enough links ``a, b`` to connect them."""
-    least = Fraction(threshold).limit_denominator(1_000_000)
+    least = _exactly(threshold)
 
     def compare(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         parts = [shingle_sets(part, width) for part in in_portions(batch["text"])]

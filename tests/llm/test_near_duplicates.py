@@ -1,5 +1,6 @@
 """The chosen-path join against a comparison of all pairs."""
 
+from importlib import import_module
 from itertools import combinations
 
 import numpy as np
@@ -52,6 +53,21 @@ def test_crowds_and_shared_passages_lose_no_link_when_nodes_outgrow_a_task(spark
     assert_same_rows(found, brute_force(texts, 2))
 
 
+def test_near_misses_of_a_crowd_are_not_confirmed_against_all_its_members(spark, monkeypatch):
+    module, sent = import_module("standledger.llm.near_duplicates"), []
+    original = module._confirm
+
+    def watched(texts, cells, **options):
+        sent.append(cells.count())
+        return original(texts, cells, **options)
+
+    monkeypatch.setattr(module, "_confirm", watched)
+    texts = [edited(prose(2), 1 if n < 700 else 11, n) for n in range(1200)]
+    found = near_duplicates(documents(spark, texts), shingle_words=2)
+    assert_same_rows(found, brute_force(texts, 2))
+    assert sum(sent) < 20 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     texts = [prose(1), prose(1), edited(prose(1), 1, 1), prose(2), None, None, prose(1)]
     table = corpus.with_clashing_columns(documents(spark, texts, [4, 4, 9, 7, 1, 2, None]))
