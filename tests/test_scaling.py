@@ -6,13 +6,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from standledger import StarReports, merge_fluxes
+from standledger import StarReports, compile_batches, merge_fluxes
 from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, convert, dimensions
 from standledger.operators.star_events import Events
 from standledger.plans.screening import unplaced_rows
 from standledger.queries import analysis, flat, jobs, star
-from standledger.queries.project import BUILT_IN, Project
+from standledger.queries.project import BUILT_IN, INDICATOR_REPORTS, Project
 from standledger.queries.statements import statement
 from standledger.sources.files import scratch_folder
 from standledger.sources.runs import BATCH
@@ -264,6 +264,20 @@ def written(monkeypatch):
     return tables
 
 
+def assert_sorted_as_totals(store, written, plan):
+    for name in INDICATOR_REPORTS:
+        assert "Sort" not in plan(written[name]).split("Generate")[0]
+        for file in store.read(name).inputFiles():
+            batches = [row.batch for row in store.spark.read.parquet(file).collect()]
+            assert batches == sorted(batches)
+
+
+def test_batches_are_sorted_before_totals_become_report_rows(spark, rules, target, written, plan):
+    sets = [(1, 3, "Pine"), (2, 1, None), (3, 2, "Pine")]
+    source = sample.star_run(spark, classifiersetdimension=sets).source
+    assert_sorted_as_totals(compile_batches(spark, source, target, rules), written, plan)
+
+
 def test_a_merge_adds_up_rows_only_once_they_are_dealt_by_part(spark, rules, target, written, plan):
     for delivery in ("first", "late"):
         merge_fluxes(spark, sample.flat_run(spark)["raw_fluxes"], target, delivery, rules, 1)
