@@ -283,3 +283,10 @@ def test_a_merge_adds_up_rows_only_once_they_are_dealt_by_part(spark, rules, tar
         merge_fluxes(spark, sample.flat_run(spark)["raw_fluxes"], target, delivery, rules, 1)
     after, before = plan(written["v_flux_indicators"]).split("Exchange")
     assert "Aggregate" in after and "Aggregate" not in before
+
+
+def test_a_resumed_run_sorts_no_report_rows(spark, rules, target, written, plan):
+    sets = [(1, 3, "Pine"), (2, 1, None), (3, 2, "Pine")]
+    source = sample.star_run(spark, classifiersetdimension=sets).source
+    compile_batches(spark, source, target, rules, only=[1])
+    assert_sorted_as_totals(compile_batches(spark, source, target, rules), written, plan)
