@@ -251,3 +251,11 @@ def test_working_tables_lie_in_the_checkpoint_folder_and_are_removed(spark):
         assert file.qualified().startswith(files.ClusterPath(spark, root).qualified())
         assert file.exists()
     assert not file.exists()
+
+
+def test_a_large_partition_becomes_csv_files_that_several_tasks_can_read(spark, tmp_path):
+    write_csv(spark.range(450_000, numPartitions=1), f"{tmp_path}/numbers")
+    lines = [file.read_text().count("\n") for file in (tmp_path / "numbers").glob("*.csv")]
+    assert sorted(lines) == [50_001, 200_001, 200_001]
+    read = open_source(spark, f"csv:{tmp_path}").read("numbers")
+    assert_same_rows(read.selectExpr("count(*)", "count(DISTINCT id)"), [(450_000, 450_000)])
