@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from standledger import StarReports, compile_batches, merge_fluxes
 from standledger.functions.salting import SALT, busiest, salted
 from standledger.operators import audits, convert, dimensions
+from standledger.operators.batches import only_jobs
 from standledger.operators.star_events import Events
 from standledger.plans.screening import unplaced_rows
 from standledger.queries import analysis, flat, jobs, star
@@ -290,3 +291,34 @@ def test_a_resumed_run_sorts_no_report_rows(spark, rules, target, written, plan)
     source = sample.star_run(spark, classifiersetdimension=sets).source
     compile_batches(spark, source, target, rules, only=[1])
     assert_sorted_as_totals(compile_batches(spark, source, target, rules), written, plan)
+
+
+def test_a_wave_leaves_out_the_facts_of_jobs_with_ids_between_its_own(spark):
+    ids = [-(2**63), -65, -64, -2, -1, 0, 1, 62, 63, 64, 127, 128, 2**63 - 1]
+    run = sample.star_run(
+        spark,
+        locationdimension=[(id, 3 if n % 2 else 1, 1, 1, 1, 1.0) for n, id in enumerate(ids)],
+        pools=[(id, sample.MERCH, 1.0) for id in [*ids, *ids, 7, None]],
+    )
+    for job, own in ((1, ids[::2]), (2, ids[1::2])):
+        pools = only_jobs(run, [job])["pools"]
+        assert_same_rows(pools, [(id, sample.MERCH, 1.0) for id in own * 2])
+
+
+def test_flux_totals_are_not_shuffled_to_meet_their_labels(spark, rules, plan, settings):
+    settings(NO_BROADCASTS)
+    fluxes = [(4, 1, event, sample.MERCH, sample.CO2, 1.0) for event in (None, 0, 0, 1, 99)]
+    events = [(0, 4, 2, 2, 1.0), (1, 4, 2, 1, 1.0)]
+    run = sample.star_run(spark, fluxes=fluxes, disturbancedimension=events)
+    report = StarReports(run, rules).flux_indicators()
+    of_totals = re.findall(r"\) Exchange\nInput .*(bit_or|_seen0)#", plan(report, "formatted"))
+    assert len(of_totals) == 2
+    assert_same_rows(
+        report.select("disturbance_code", "flux_tc"), [(None, 2.0), (2, 2.0), (1, 1.0)]
+    )
+
+
+def test_only_failing_locations_are_joined_to_their_stands(star, plan, settings):
+    settings(NO_BROADCASTS)
+    last_join = re.search(r"Join .*", plan(star.error_indicators()))[0]
+    assert "age_class_start" in last_join
